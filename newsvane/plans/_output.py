@@ -1,0 +1,12 @@
+"""Storing the result of a query."""
+
+from pyspark.sql import DataFrame
+
+from newsvane.session import work_folder
+
+
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table in the shared folder and return what it holds."""
+    path = work_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
