@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsvane.operators import network
+from newsvane.operators import communities, network
 from newsvane.sources.tables import read_table
 
 
@@ -26,5 +26,10 @@ def story_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.stories(_postings(spark, data_dir))
 
 
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity's densely linked community, to colour and group the word clouds."""
+    return communities.entity_communities(_postings(spark, data_dir))
+
+
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.article_entities(read_table(spark, data_dir, "mentions"))
