@@ -29,3 +29,10 @@ def parse_json_object(text: Column, schema: str) -> Column:
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for numbers, lists and everything else."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def json_strings(value: Column) -> Column:
+    """The items of a variant that is a JSON list, or null. If any is no string, some will be null."""
+    all_strings = F.schema_of_variant(value) == "ARRAY<STRING>"
+    unusable = F.array_repeat(F.lit(None), F.array_size(value.try_cast("array<variant>")))
+    return F.when(all_strings, value.cast("array<string>")).otherwise(unusable)

@@ -1,5 +1,7 @@
 """Titles, colours and HTML for the word clouds."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,4 +62,7 @@ def _score_text(score: Column) -> Column:
 
 
 def _fill(template: str, *values: Column) -> Column:
-    return F.format_string(template, *(value.cast("string") for value in values))
+    """``format_string`` for ``%s`` only, which does not parse the template again for every row."""
+    first, *others = map(F.lit, template.split("%s"))
+    parts = ((value.cast("string"), text) for value, text in zip(values, others, strict=True))
+    return F.concat(first, *chain.from_iterable(parts))

@@ -36,7 +36,7 @@ class ArticleArchive:
             .withColumns({"first_event_time": F.col("event_time"), "deliveries": F.lit(1)})
         )
         incoming = materialize(_newest_versions(deliveries))
-        known = self._table.read(only=incoming)
+        known = self._table.read(only=incoming.select("url"))
         self._table.upsert(_newest_versions(incoming.unionByName(known)), load)
 
 

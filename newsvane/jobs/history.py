@@ -32,15 +32,14 @@ def backfill_daily_reports(
     keys = ["report_date", *rollup.REPORT_KEY]
     reports = rollup.coverage(rollup.url_sentiment(mentions, *keys), *keys, count_as="value")
     table = _by_date(messages.sparkSession, path, DAILY_REPORTS, "report_date")
-    table.replace_partitions(reports)
+    table.replace_partitions(reports, spread_by=rollup.REPORT_KEY)
     return table
 
 
 def rebuild_state(mentions: DataFrame, path: str) -> PartitionedTable:
     """Store the pooled scores of every window, from which any past report can be derived."""
     table = _by_date(mentions.sparkSession, path, schemas.STATE, "window_date")
-    state = rollup.window_url_scores(mentions)
-    table.replace_partitions(state.withColumn("window_date", utc_date("window_start")))
+    table.replace_partitions(_with_date(rollup.window_url_scores(mentions)), spread_by=rollup.STATE_KEY)
     return table
 
 
@@ -56,7 +55,7 @@ def compact_window_lines(lines: DataFrame, folder: str) -> tuple[PartitionedTabl
     raw = lines.select("file_name", "line_no", "json_line")
     with cached(window_lines.check_lines(raw)) as checked:
         scores = window_lines.unzip_groups(window_lines.accepted_groups(checked))
-        history.replace_partitions(scores.withColumn("window_date", utc_date("window_start")))
+        history.replace_partitions(_with_date(scores), spread_by=["file_name", "line_no"])
         bad_lines.replace(window_lines.rejected_lines(checked))
     return history, bad_lines
 
@@ -72,5 +71,9 @@ def describe_score_history(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window_date", utc_date("window_start"))
+
+
 def _by_date(spark: SparkSession, path: str, schema: str, date: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{schema}, {date} date", partition_by=date)

@@ -27,7 +27,7 @@ def fit_ridge(
     An example has a list of ``terms`` and a ``label``, and is predicted as the sum of its terms'
     weights. The weights minimise the squared errors plus ``penalty`` times their own squares.
     """
-    examples = materialize(examples.hint("rebalance"))
+    examples = materialize(examples)
     vocabulary = materialize(
         examples.select(F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
@@ -57,7 +57,7 @@ def _fit_with_mllib(
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(alone)
     model = LinearRegression(
         weightCol="importance", fitIntercept=False, solver="l-bfgs", maxIter=_MAX_STEPS, tol=1e-9
-    ).fit(counter.transform(rows))
+    ).fit(materialize(counter.transform(rows).drop("terms").hint("rebalance")))
     weights = pa.table({"term": list(counter.vocabulary), "weight": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(weights)
 

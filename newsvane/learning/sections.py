@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.text import category_label, words
 from newsvane.operators.feed import first_link
-from newsvane.session import materialize
+from newsvane.session import materialize, store
 
 # A word that every document is given and that only breaks ties, in favour of the commonest section.
 _FALLBACK = ""
@@ -49,7 +49,7 @@ class SectionModel:
         )
         commonest = sizes.orderBy(F.desc("count"), "label").limit(1)
         evidence = evidence.union(commonest.select("word", "label", F.lit(0.0)))
-        return cls(evidence.toDF("word", "label", "evidence"))
+        return cls(store(evidence.toDF("word", "label", "evidence"), "section-model"))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by ``predicted_category``. The other columns must identify a document."""

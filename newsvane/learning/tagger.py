@@ -18,7 +18,7 @@ _TOKEN = rf"(?:\p{{Lu}}\.){{2,}}+|#?\p{{L}}[\p{{L}}\p{{M}}-]*+|\p{{N}}++|[^{SPAC
 _OUTSIDE, _BEGINS, _CONTINUES = 0.0, 1.0, 2.0
 
 # Features are hashed, so the model has this size however large the vocabulary is.
-_FEATURE_SLOTS = 2**16
+_FEATURE_SLOTS = 2**15
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class NameTagger:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, sentences: DataFrame, steps: int = 30, penalty: float = 1.0) -> Self:
+    def fit(cls, sentences: DataFrame, steps: int = 20, penalty: float = 1.0) -> Self:
         """Learn from the rows that have both a ``sentence`` and ``name_spans``."""
         marked = sentences.dropna(subset=["sentence", "name_spans"])
         tokens = _tokens(marked).select("clues", "label")

@@ -1,20 +1,15 @@
-"""Densely linked communities of entities, by a parallel form of the Louvain method.
+"""Densely linked communities of entities."""
 
-Nodes move to the neighbouring group that raises modularity most; then each group becomes one node
-and the same is done again (Blondel et al., "Fast unfolding of communities", 2008).
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.operators.graph import contract, follow
+from newsvane.operators.graph import louvain
 from newsvane.operators.network import entity_links, link_edges
-from newsvane.operators.skew import salted_join
+from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize
 
-# If all nodes moved at once, neighbours would keep swapping groups.
-_MOVING_PERCENT = 70
-
 
 def entity_communities(postings: DataFrame) -> DataFrame:
     """Every ``entity`` with its ``community``, which is named after its most covered member.
@@ -22,27 +17,34 @@ def entity_communities(postings: DataFrame) -> DataFrame:
     Communities are found among the linked entities. An entity without a link joins the community
     that leads most of its articles, or stays alone if none does; ``is_linked`` tells them apart.
     """
-    linked = louvain(link_edges(entity_links(postings))).toDF("entity", "group")
-    leading = _commonest_group(salted_join(postings, linked, ["entity"]), "url")
-    unlinked = materialize(salted_join(postings, linked, ["entity"], "left_anti"))
-    adopted = _commonest_group(salted_join(unlinked, leading, ["url"]), "entity")
-    members = materialize(
+    # Hashes keep the many passes narrow. A collision would only put two entities in one community.
+    edges = link_edges(entity_links(postings)).withColumns(
+        {end: F.xxhash64(end) for end in ("node", "neighbour")}
+    )
+    entities = materialize(
         postings.groupBy("entity")
-        .agg(F.count("*").alias("articles"))
-        .join(linked, "entity", "left")
-        .join(adopted.toDF("entity", "adopted_by"), "entity", "left")
-        .select(
+        .agg(F.count("*").alias("articles"), F.xxhash64("entity").alias("node"))
+        .join(louvain(edges), "node", "left")
+    )
+    join = partial(lookup_join, lookup_rows=entities.count())
+    is_linked = F.col("group").isNotNull()
+    placed = join(postings, entities, ["entity"], size="articles")
+    leading = _commonest_group(placed.where(is_linked), "url")
+    votes = lookup_join(placed.where(~is_linked).select("url", "entity"), leading, ["url"])
+    adopted = _commonest_group(votes, "entity").toDF("entity", "adopted_by")
+    members = materialize(
+        entities.join(adopted, "entity", "left").select(
             "entity",
             "articles",
-            F.col("group").isNotNull().alias("is_linked"),
-            F.coalesce("group", "adopted_by", "entity").alias("group"),
+            is_linked.alias("is_linked"),
+            F.coalesce("group", "adopted_by", "node").alias("group"),
         )
     )
     communities = members.groupBy("group").agg(
         F.min(F.struct(-F.col("articles"), "entity")).entity.alias("community"),
         F.count("*").alias("community_size"),
     )
-    return salted_join(members, communities, ["group"], size="community_size").select(
+    return join(members, communities, ["group"], size="community_size").select(
         "entity", "community", "community_size", "articles", "is_linked"
     )
 
@@ -50,48 +52,3 @@ def entity_communities(postings: DataFrame) -> DataFrame:
 def _commonest_group(rows: DataFrame, key: str) -> DataFrame:
     best = F.max(F.struct("count", "group")).group.alias("group")
     return rows.groupBy(key, "group").count().groupBy(key).agg(best)
-
-
-def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
-    """The ``group`` of each ``node`` of a graph with whole-number weights. The result is repeatable."""
-    edges = materialize(edges)
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
-    total_strength = nodes.agg(F.sum("strength")).first()[0] or 1
-    groups = None
-    for level in range(levels):
-        state = nodes.withColumn("group", F.col("node"))
-        for sweep in range(sweeps):
-            state = materialize(_move_nodes(edges, state, total_strength, level * sweeps + sweep))
-        found = state.select("node", "group")
-        groups = found if groups is None else follow(groups, found)
-        if level + 1 < levels:
-            weight = F.sum("weight").alias("weight")
-            edges = materialize(contract(edges, found).groupBy("node", "neighbour").agg(weight))
-            nodes = state.groupBy(F.col("group").alias("node")).agg(
-                F.sum("strength").alias("strength")
-            )
-    return groups
-
-
-def _move_nodes(edges: DataFrame, state: DataFrame, total_strength: int, seed: int) -> DataFrame:
-    """One sweep. Adaptive execution splits the join partitions of hubs and of large groups."""
-    volumes = state.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
-    offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option")).join(
-        volumes.hint("rebalance"), "option"
-    )
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    # An edge of no weight from each node to itself makes staying one of its options.
-    staying = state.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    is_own = F.col("option") == F.col("group")
-    others_volume = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total_strength * others_volume
-    return (
-        edges.where(may_move)
-        .unionByName(staying)
-        .join(offers, "neighbour")
-        .groupBy("node", "option", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .join(state, "node")
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, is_own, "option")).option.alias("group"))
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsvane.functions import markup
 from newsvane.operators.report_views import number_articles
 from newsvane.operators.rollup import REPORT_KEY, report_of
-from newsvane.operators.skew import PAGE, number_rows, paginate, salted_join
+from newsvane.operators.skew import lookup_join, number_rows, paginate
 
 ARTICLES_PER_LINE = 50_000
 
@@ -29,19 +29,19 @@ def nest_report(articles: DataFrame, articles_per_line: int = ARTICLES_PER_LINE)
     totals = articles.groupBy(*REPORT_KEY).agg(
         *(figure.alias(name) for name, figure in figures.items())
     )
-    rows = salted_join(
+    rows = lookup_join(
         articles.select(*REPORT_KEY, "url", "sentiment"), totals, REPORT_KEY, size="value"
     )
     ranked_entity = F.struct(
         (-F.col("value")).alias("rank"), F.struct("name", *figures, "url_sentiments").alias("entity")
     )
     return (
-        paginate(rows, ["country"], [F.desc("value"), "name", "url"], articles_per_line)
-        .groupBy("country", *PAGE, "name")
+        paginate(rows, ["country", F.desc("value"), "name", "url"], articles_per_line)
+        .groupBy("country", "page", "name")
         .agg(*(F.max(name).alias(name) for name in figures), _sorted_articles())
-        .groupBy("country", *PAGE)
+        .groupBy("country", "page")
         .agg(F.sort_array(F.collect_list(ranked_entity)).entity.alias("entities"))
-        .drop(*PAGE)
+        .drop("page")
     )
 
 
@@ -138,7 +138,7 @@ def tooltip_pages(articles: DataFrame, links_per_page: int = 50) -> DataFrame:
         .groupBy(*REPORT_KEY, F.ceil(number / links_per_page).alias("page_no"))
         .agg(F.array_join(links, markup.LINK_SEPARATOR).alias("links"))
     )
-    return salted_join(pages, report_of(articles), REPORT_KEY, size="value").select(
+    return lookup_join(pages, report_of(articles), REPORT_KEY, size="value").select(
         *REPORT_KEY,
         "page_no",
         F.ceil(F.col("value") / links_per_page).alias("page_count"),

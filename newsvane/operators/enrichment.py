@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from newsvane.functions.text import category_label
 from newsvane.operators.feed import newest_crawls
 from newsvane.operators.rollup import REPORT_KEY, coverage, url_sentiment
-from newsvane.operators.skew import salted_join
+from newsvane.operators.skew import lookup_join
 
 
 def category_report(mentions: DataFrame, feed: DataFrame) -> DataFrame:
     """Coverage and sentiment of each entity by news section; ``''`` is the unknown section."""
     sections = newest_crawls(feed, category=category_label("raw_category"))
-    articles = salted_join(url_sentiment(mentions, "entity"), sections, ["url"], "left")
+    articles = lookup_join(url_sentiment(mentions, "entity"), sections, ["url"], "left")
     return coverage(articles.fillna({"category": ""}), "category", "entity")
 
 
@@ -25,7 +25,7 @@ def headline_prominence(mentions: DataFrame, feed: DataFrame) -> DataFrame:
     texts = newest_crawls(feed, title=F.col("title.text"), summary=F.col("summary.text"))
     entity = F.col("entity")
     return (
-        salted_join(mentions.select("entity", "url").distinct(), texts, ["url"])
+        lookup_join(mentions.select("entity", "url").distinct(), texts, ["url"])
         .groupBy("entity")
         .agg(
             F.count("*").alias("articles"),
@@ -53,7 +53,7 @@ def extreme_headlines(articles: DataFrame, feed: DataFrame) -> DataFrame:
         .unpivot(list(REPORT_KEY), ["best", "worst"], "side", "article")
         .select(*REPORT_KEY, "side", "article.url", "article.sentiment")
     )
-    titled = salted_join(extremes, newest_crawls(feed, title=F.col("title.text")), ["url"], "left")
+    titled = lookup_join(extremes, newest_crawls(feed, title=F.col("title.text")), ["url"], "left")
     return titled.groupBy(*REPORT_KEY).agg(
         *(
             F.max(F.when(F.col("side") == side, F.col(field))).alias(f"{side}_{field}")

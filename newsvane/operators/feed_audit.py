@@ -7,7 +7,7 @@ from newsvane.functions.text import outlet
 from newsvane.functions.times import stored_second
 from newsvane.operators.articles import readable_articles
 from newsvane.operators.feed import first_link, is_publishable, pending_documents
-from newsvane.operators.skew import exact_median, join_null_safe, salted_join
+from newsvane.operators.skew import aggregate_with_median, lookup_join
 
 
 def backlog(feed: DataFrame, mark: str | None) -> DataFrame:
@@ -39,7 +39,7 @@ def unpublished(feed: DataFrame, mark: str | None, messages: DataFrame) -> DataF
         .select("object_id", first_link("final_url").alias("url"), "feed_region", "time_stamp")
     )
     delivered = readable_articles(messages).select("url").distinct()
-    return salted_join(due, delivered, ["url"], "left_anti").select(*due.columns)
+    return lookup_join(due, delivered, ["url"], "left_anti").select(*due.columns)
 
 
 def bookmark_gaps(feed: DataFrame, bookmarks: DataFrame) -> DataFrame:
@@ -76,7 +76,6 @@ def health(feed: DataFrame) -> DataFrame:
     def is_missing(text: str) -> Column:
         return F.coalesce(text, F.lit("")) == ""
 
-    keys = ["feed_region", "outlet"]
     counters = {
         "documents": F.lit(True),
         "valid": is_publishable(),
@@ -90,9 +89,11 @@ def health(feed: DataFrame) -> DataFrame:
             "delay": stored_second("object_id") - F.unix_seconds("time_stamp"),
         }
     )
-    counts = documents.groupBy(*keys).agg(
+    return aggregate_with_median(
+        documents,
+        ["feed_region", "outlet"],
+        "delay",
+        "median_delay",
         *(F.count_if(test).alias(name) for name, test in counters.items()),
         F.count_distinct(first_link("final_url")).alias("distinct_urls"),
     )
-    delays = exact_median(documents, keys, "delay", "median_delay")
-    return join_null_safe(counts, delays, keys, "left")

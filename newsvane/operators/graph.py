@@ -1,17 +1,24 @@
 """Iterative algorithms on undirected graphs.
 
 A graph is a DataFrame of ``node`` and ``neighbour``, with a ``weight`` where one is needed, that
-lists every edge in both directions.
+lists every edge in both directions. Each algorithm counts the nodes once. Tables with one row for
+each node are broadcast if that count is small, and joined with the hubs salted if it is not.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.operators.skew import salted_join
+from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize
 
 EDGES_PER_SHARD = 20_000
-_STEPS_BETWEEN_CHECKPOINTS = 5
+
+_STEPS_BETWEEN_CHECKPOINTS = 10
+
+# If all nodes changed their community at once, neighbours would keep swapping places.
+_MOVING_PERCENT = 70
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -21,59 +28,36 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others)
 
 
-class Adjacency:
-    """A graph stored as neighbour lists, along which nodes send values.
-
-    A hub's list is cut into shards, so that its messages are sent by many tasks. What arrives at a
-    hub is combined on the map side by the aggregation that follows.
-    """
-
-    def __init__(self, edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD):
-        edges = materialize(edges)
-        self._shards = F.ceil(F.col("degree") / edges_per_shard)
-        self.nodes = materialize(
-            edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        )
-        hubs = self.nodes.where(F.col("degree") > edges_per_shard)
-        shard = F.coalesce(F.pmod(F.hash("neighbour"), self._shards), F.lit(0))
-        self._lists = materialize(
-            salted_join(edges, hubs, ["node"], "left", size="degree")
-            .groupBy("node", shard.alias("shard"))
-            .agg(F.collect_list(F.struct("neighbour", "weight")).alias("edges"))
-        )
-
-    def send(self, senders: DataFrame) -> DataFrame:
-        """One row for each edge of the ``senders``, which have ``node``, ``degree`` and values.
-
-        It holds the receiving ``node``, the edge's ``weight`` and the sender's values.
-        """
-        values = [name for name in senders.columns if name not in ("node", "degree")]
-        return (
-            senders.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-            .join(self._lists, ["node", "shard"])
-            .select(F.inline("edges").alias("node", "weight"), *values)
-        )
-
-
 def page_rank(
     edges: DataFrame, steps: int = 20, damping: float = 0.85, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
-    """``node``, ``degree`` and weighted ``rank`` after a fixed number of steps from equal ranks."""
-    graph = Adjacency(edges, edges_per_shard)
-    node_count = max(graph.nodes.count(), 1)
-    ranks = graph.nodes.withColumn("rank", F.lit(1 / node_count))
+    """``node``, ``degree`` and weighted ``rank`` after a fixed number of steps from equal ranks.
+
+    The edges are packed into neighbour lists once, so that a step joins only as many rows as there
+    are nodes. A hub's list is cut into shards, which different tasks work through.
+    """
+    sizes = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
+    shards = F.ceil(F.col("degree") / edges_per_shard)
+    edges = materialize(edges)
+    nodes = materialize(edges.groupBy("node").agg(*sizes))
+    node_count = max(nodes.count(), 1)
+    lists = materialize(
+        lookup_join(edges, nodes, ["node"], lookup_rows=node_count, size="degree")
+        .groupBy("node", F.pmod(F.hash("neighbour"), shards).alias("shard"))
+        .agg(F.collect_list(F.struct("neighbour", "weight")).alias("edges"))
+    )
+
     share = (F.col("rank") / F.col("strength")).alias("share")
-    received = F.sum(F.col("share") * F.col("weight"))
+    rank = (1 - damping) / node_count + damping * F.sum(F.col("share") * F.col("weight"))
+    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
     for step in range(1, steps + 1):
         # Edges run both ways, so what arrives also tells degree and strength, and saves a join.
         ranks = (
-            graph.send(ranks.select("node", "degree", share))
+            ranks.select("node", share, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+            .join(lists, ["node", "shard"])
+            .select(F.inline("edges").alias("node", "weight"), "share")
             .groupBy("node")
-            .agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("strength"),
-                ((1 - damping) / node_count + damping * received).alias("rank"),
-            )
+            .agg(*sizes, rank.alias("rank"))
         )
         if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
             ranks = materialize(ranks)
@@ -81,13 +65,13 @@ def page_rank(
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, which is named after its smallest node.
+    """Each ``node`` with its ``component``, named after its smallest node, and that one's ``size``.
 
     Every pass merges each node into the one among itself and its neighbours that has the smallest
     hash. The graph shrinks by a constant factor on average, whatever its shape, so even a long
     chain takes few passes (Boegeholz et al., "In-database connected component analysis", 2020).
     """
-    merges = []
+    merges, node_count = [], None
     edges = materialize(edges)
     while not merges or not edges.isEmpty():
         draws = [
@@ -96,31 +80,80 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ]
         merged = materialize(edges.groupBy("node").agg(F.min(F.least(*draws)).node.alias("group")))
         merges.append(merged)
-        edges = materialize(contract(edges, merged).distinct())
+        node_count = node_count or merged.count()
+        between = _regroup(edges, merged, node_count).where(F.col("node") != F.col("neighbour"))
+        edges = materialize(between.distinct())
 
-    groups = merges.pop()
-    while merges:
-        groups = follow(merges.pop(), groups)
+    groups = _compose(merges, node_count)
     names = groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return materialize(salted_join(groups, names, ["group"], size="size").select("node", "component"))
+    return lookup_join(groups, names, ["group"], lookup_rows=node_count, size="size").drop("group")
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their ``group`` and drop the edges inside a group.
+def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+    """A ``group`` for each ``node`` such that groups are densely linked. The result is repeatable.
 
-    Both inputs are stored tables, which lets adaptive execution split the partitions of hubs.
+    Nodes move to the neighbouring group that raises modularity most; then each group becomes one
+    node and the same is done again (Blondel et al., "Fast unfolding of communities", 2008).
     """
-    for end in ("node", "neighbour"):
-        renamed = groups.select(F.col("node").alias(end), "group")
-        edges = edges.join(renamed, end).drop(end).withColumnRenamed("group", end)
-    return edges.where(F.col("node") != F.col("neighbour"))
+    edges = materialize(edges)
+    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
+    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    merges = []
+    for level in range(levels):
+        state = nodes.withColumn("group", F.col("node"))
+        for seed in range(level * sweeps, (level + 1) * sweeps):
+            state = materialize(_move_nodes(edges, state, node_count, total_strength or 1, seed))
+        merges.append(state.select("node", "group"))
+        if level + 1 < levels:
+            edges = materialize(
+                _regroup(edges, merges[-1], node_count)
+                .where(F.col("node") != F.col("neighbour"))
+                .groupBy("node", "neighbour")
+                .agg(F.sum("weight").alias("weight"))
+            )
+            strength = F.sum("strength").alias("strength")
+            nodes = state.groupBy(F.col("group").alias("node")).agg(strength)
+    return _compose(merges, node_count)
 
 
-def follow(groups: DataFrame, later: DataFrame) -> DataFrame:
-    """Move each ``node`` on to the group that its ``group`` was ``later`` merged into, if any."""
-    merged = later.select(F.col("node").alias("group"), F.col("group").alias("later_group"))
-    return materialize(
-        groups.join(merged, "group", "left").select(
-            "node", F.coalesce("later_group", "group").alias("group")
-        )
+def _move_nodes(
+    edges: DataFrame, state: DataFrame, node_count: int, total_strength: float, seed: int
+) -> DataFrame:
+    """One sweep, in which most nodes take the best of their neighbours' groups."""
+    join = partial(lookup_join, lookup_rows=node_count)
+    volumes = state.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
+    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
+    offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
+    staying = state.select("node", F.col("group").alias("option"), F.lit(0).alias("weight"))
+    options = (
+        join(edges.where(may_move), offers, ["neighbour"])
+        .drop("neighbour")
+        .unionByName(staying)
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    own_part = F.when(F.col("option") == F.col("group"), F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") / total_strength * (F.col("volume") - own_part)
+    tie_break = F.hash("option") * 1e-18
+    return (
+        join(join(options, volumes, ["option"]), state, ["node"])
+        .groupBy("node", "strength")
+        .agg(F.max_by("option", gain * (1 + tie_break)).alias("group"))
     )
+
+
+def _regroup(edges: DataFrame, groups: DataFrame, node_count: int) -> DataFrame:
+    """Replace both ends of each edge by their ``group``."""
+    for end in ("node", "neighbour"):
+        joined = lookup_join(edges, groups.toDF(end, "group"), [end], lookup_rows=node_count)
+        edges = joined.drop(end).withColumnRenamed("group", end)
+    return edges
+
+
+def _compose(merges: list[DataFrame], node_count: int) -> DataFrame:
+    """Each first ``node``'s last ``group``, where the groups of one merge are the nodes of the next."""
+    groups = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        followed = lookup_join(earlier, groups.toDF("group", "later"), ["group"], "left", node_count)
+        groups = materialize(followed.select("node", F.coalesce("later", "group").alias("group")))
+    return groups

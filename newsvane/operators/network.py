@@ -4,11 +4,13 @@ Two entities are linked if they share at least two articles. All counts are exac
 cut short and no entity's partners are capped.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.operators.graph import both_directions, connected_components, page_rank
-from newsvane.operators.skew import salted_join, top_per_group
+from newsvane.operators.skew import lookup_join, top_per_group
 from newsvane.session import materialize
 
 PAIR = ("entity_a", "entity_b")
@@ -32,16 +34,17 @@ def entity_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     """
     sizes = postings.groupBy("url").agg(F.count("*").alias("size"))
     long_articles = materialize(sizes.where(F.col("size") > block_size))
-    if long_articles.isEmpty():
+    long_count = long_articles.count()
+    if long_count == 0:
         return _count_pairs(postings.withColumn("blocks", F.lit(1))).where(F.col("shared") >= 2)
 
-    sized = materialize(salted_join(postings, long_articles, ["url"], "left", size="size"))
+    sized = materialize(lookup_join(postings, long_articles, ["url"], "left", long_count, "size"))
     in_long = sized.where(F.col("size").isNotNull())
     longest = materialize(
         in_long.groupBy("entity").agg(F.max(F.struct("size", "url")).alias("longest"))
     )
     paired_up = (
-        salted_join(in_long, longest, ["entity"])
+        lookup_join(in_long, longest, ["entity"])
         .where(F.col("url") != F.col("longest.url"))
         .drop("longest")
         .unionByName(sized.where(F.col("size").isNull()))
@@ -91,25 +94,26 @@ def _meetings_sat_out(pairs: DataFrame, longest: DataFrame, in_long: DataFrame)
 
     That can only be the shorter of their two longest articles.
     """
-    with_a = materialize(salted_join(pairs, longest.toDF("entity_a", "longest_a"), ["entity_a"]))
-    with_both = salted_join(with_a, longest.toDF("entity_b", "longest_b"), ["entity_b"])
+    with_a = materialize(lookup_join(pairs, longest.toDF("entity_a", "longest_a"), ["entity_a"]))
+    with_both = lookup_join(with_a, longest.toDF("entity_b", "longest_b"), ["entity_b"])
     a_is_shorter = F.col("longest_a") <= F.col("longest_b")
     questions = with_both.select(
         *PAIR,
         F.least("longest_a", "longest_b").url.alias("url"),
         F.when(a_is_shorter, F.col("entity_b")).otherwise(F.col("entity_a")).alias("entity"),
     )
-    confirmed = salted_join(materialize(questions), in_long, ["url", "entity"], "left_semi")
+    confirmed = lookup_join(materialize(questions), in_long, ["url", "entity"], "left_semi")
     return confirmed.select(*PAIR, F.lit(1).alias("shared"))
 
 
 def sized_links(postings: DataFrame) -> DataFrame:
     """The links with each end's own number of articles, ``articles_a`` and ``articles_b``."""
-    counts = postings.groupBy("entity").count()
+    counts = materialize(postings.groupBy("entity").count())
+    join = partial(lookup_join, lookup_rows=counts.count())
     links = entity_links(postings)
     for end in "ab":
         ends = counts.toDF(f"entity_{end}", f"articles_{end}")
-        links = salted_join(links, ends, [f"entity_{end}"], size=f"articles_{end}")
+        links = join(links, ends, [f"entity_{end}"], size=f"articles_{end}")
     return links.select(*PAIR, "shared", "articles_a", "articles_b")
 
 
@@ -151,13 +155,12 @@ def influence(postings: DataFrame) -> DataFrame:
 def stories(postings: DataFrame, one_in: int = 5) -> DataFrame:
     """Entities joined by chains of strong links: sharing one in ``one_in`` of their articles."""
     strong = sized_links(postings).where(F.col("shared") * one_in >= _articles_with_either())
-    members = connected_components(link_edges(strong).drop("weight")).toDF("entity", "story")
-    sizes = members.groupBy("story").agg(F.count("*").alias("story_size"))
+    components = connected_components(link_edges(strong).drop("weight"))
+    members = materialize(components.toDF("entity", "story", "story_size"))
+    join = partial(lookup_join, lookup_rows=members.count())
     reach = (
-        salted_join(postings, members, ["entity"])
+        join(postings, members, ["entity"])
         .groupBy("story")
         .agg(F.count_distinct("url").alias("story_articles"))
     )
-    return salted_join(members, sizes.join(reach, "story"), ["story"]).select(
-        "entity", "story", "story_size", "story_articles"
-    )
+    return join(members, reach, ["story"]).select(*members.columns, "story_articles")

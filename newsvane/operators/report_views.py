@@ -13,7 +13,8 @@ from newsvane.operators.rollup import (
     report_of,
     score_totals,
 )
-from newsvane.operators.skew import number_rows, salted_join, top_per_group
+from newsvane.operators.skew import lookup_join, number_rows, top_per_group
+from newsvane.session import materialize
 
 
 def top_entities(articles: DataFrame, limit: int = 50) -> DataFrame:
@@ -57,7 +58,7 @@ def spelling_merged_report(mentions: DataFrame) -> DataFrame:
 
 def alias_resolved_report(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The report by preferred name. Unlisted entities and redirect loops keep their own text."""
-    scores = salted_join(_spelling_scores(mentions), preferred_names(gazetteer), ["entity"], "left")
+    scores = lookup_join(_spelling_scores(mentions), preferred_names(gazetteer), ["entity"], "left")
     named = scores.withColumn("name", F.coalesce("name", "entity"))
     return _merged_report(named, "name").drop("commonest")
 
@@ -73,6 +74,7 @@ def _spelling_scores(mentions: DataFrame) -> DataFrame:
 def _merged_report(scores: DataFrame, merged_by: str) -> DataFrame:
     """Report on ``merged_by`` instead of the entity; an article with two spellings counts once."""
     keys = ["country", merged_by]
+    scores = materialize(scores)
     spellings = (
         scores.groupBy(*keys, "entity")
         .agg((-F.sum("mention_count")).alias("rarity"))

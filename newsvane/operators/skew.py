@@ -10,15 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvane.session import materialize
+from newsvane.session import estimated_bytes, materialize
 
 ROWS_PER_SHARD = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 # A key beyond this many larger ones holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
 
 _SLICE = "_slice"
-PAGE = (_SLICE, "_page")
 
 Order = Sequence[Column | str]
 
@@ -32,6 +32,30 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
+    size: str | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` with one row for each key (inner, left, semi or anti).
+
+    The lookup is broadcast if it is known to be small: by ``lookup_rows``, a counted upper bound,
+    or by Spark's own statistics. Otherwise this is a :func:`salted_join`. A session that turns
+    automatic broadcasts off always gets the latter.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if lookup_rows is None:
+        is_small = estimated_bytes(lookup) <= limit
+    else:
+        is_small = limit >= 0 and lookup_rows <= MAX_BROADCAST_ROWS
+    if is_small:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how, size)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -40,11 +64,10 @@ def salted_join(
     size: str | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with one row for each key (inner, left, semi or anti).
+    """A shuffle join that deals the facts of a hot key out over as many shards as they need.
 
-    The facts of a hot key are dealt out over as many shards as they need, and only that key's
-    lookup row is copied to each. ``size`` names a lookup column that tells roughly how many facts
-    its key has; without it they are counted.
+    Only that key's lookup row is copied to each shard. ``size`` names a lookup column that tells
+    roughly how many facts its key has; without it they are counted.
     """
     keys = list(keys)
     sizes = lookup.withColumn("count", F.col(size)) if size else facts.groupBy(*keys).count()
@@ -58,32 +81,36 @@ def salted_join(
     # A sum of floats may differ in its last bit when a lost task is redone; a shard must not.
     stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
     own_shard = F.when(shards > 1, F.pmod(F.xxhash64(*stable), shards)).otherwise(0)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    all_shards = F.explode(F.sequence(F.lit(0), shards - 1))
     left = facts.join(hot_keys, keys, "left").select(*facts.columns, own_shard.alias("_shard"))
-    right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, every_shard.alias("_shard"))
+    right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, all_shards.alias("_shard"))
     return left.join(right, [*keys, "_shard"], how).drop("_shard")
 
 
-def paginate(rows: DataFrame, keys: Sequence[str], order: Order, page_size: int) -> DataFrame:
-    """Cut each group, in order, into pages of at most ``page_size`` rows.
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that keeps the left side's keys, and in which a null key matches a null key."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
-    Grouping by the keys and the added :data:`PAGE` columns needs no further shuffle and collects
-    bounded lists. A small group stays on one page, unless a slice happens to end inside it.
-    """
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    page = F.floor((F.row_number().over(within_slice) - 1) / page_size)
-    return _ordered_slices(rows, keys, order).withColumn(PAGE[-1], page)
+
+def paginate(rows: DataFrame, order: Order, page_size: int) -> DataFrame:
+    """Add ``page``, which cuts the rows, in an order without ties, into runs of at most ``page_size``."""
+    # The ids count up within a partition and leave a wide gap before the next one.
+    page = F.expr(f"monotonically_increasing_id() div {page_size}")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("page", page)
 
 
 def total_before(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the group. The order must have no ties."""
-    sliced = _with_carry(materialize(_ordered_slices(rows, keys, order)), keys, F.sum, amount)
     within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     local = F.sum(amount).over(within_slice.rowsBetween(Window.unboundedPreceding, -1))
     total = F.coalesce("_carry", F.lit(0)) + F.coalesce(local, F.lit(0))
-    return sliced.select(*rows.columns, total.alias(name))
+    return _sliced(rows, keys, order, F.sum, amount).select(*rows.columns, total.alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -93,60 +120,29 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 
 def greatest_before(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` among all rows with a strictly earlier ``time``; null with none."""
-    sliced = _with_carry(materialize(_ordered_slices(rows, [], [time])), [], F.max, F.col(value))
     within_slice = Window.partitionBy(_SLICE).orderBy(F.unix_micros(time))
     local = F.max(value).over(within_slice.rangeBetween(Window.unboundedPreceding, -1))
+    sliced = _sliced(rows, [], [time], F.max, F.col(value))
     return sliced.select(*rows.columns, F.greatest("_carry", local).alias(name))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each group's non-null values, the two middle ones averaged.
-
-    Spark's own ``median`` gathers all of a group's values in the memory of one task.
-    """
-    tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    sliced = materialize(_ordered_slices(tallies, keys, [value]))
-    group = Window.partitionBy(*keys)
-    slice_ranks = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(F.sum("count").alias("_size"))
-        .select(
-            *keys,
-            _SLICE,
-            (F.sum("_size").over(group.orderBy(_SLICE)) - F.col("_size")).alias("_earlier"),
-            F.sum("_size").over(group).alias("_total"),
-        )
-    )
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(value)
-    ranked = join_null_safe(sliced, slice_ranks, [*keys, _SLICE]).withColumn(
-        "_through", F.col("_earlier") + F.sum("count").over(within_slice)
-    )
-    through = F.col("_through")
-    is_middle = F.col("_total").between(2 * (through - F.col("count")), 2 * through)
-    return ranked.where(is_middle).groupBy(*keys).agg(F.avg(value).alias(name))
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def _sliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    combine: Callable[[Column], Column],
+    value: Column,
 ) -> DataFrame:
-    """An inner or left equi-join in which a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
+    """Cut the sorted rows into slices of similar size, one for each task; a large group spans several.
 
-def _ordered_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut the sorted rows into numbered slices of similar size; a large group spans several.
-
-    The cuts come from a sample, so a result that is read twice has to be materialised.
+    ``_carry`` is ``value`` combined over the group's rows in all earlier slices.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
-def _with_carry(
-    sliced: DataFrame, keys: Sequence[str], combine: Callable[[Column], Column], value: Column
-) -> DataFrame:
-    """Add ``_carry``: ``value`` combined over the group's rows in all earlier slices."""
+    # The cuts come from a sample, so they have to be fixed before the slices are read twice.
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        return sliced.withColumn("_carry", F.lit(None))
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(*keys, _SLICE)
@@ -155,4 +151,43 @@ def _with_carry(
         .where(F.col("_carry").isNotNull())
     )
     # Only a slice's first group can continue an earlier slice: at most one row for each slice.
-    return join_null_safe(sliced, F.broadcast(carries), [*keys, _SLICE], "left")
+    carried = join_null_safe(sliced, F.broadcast(carries), [*keys, _SLICE], "left")
+    return carried.repartitionById(slice_count, _SLICE)
+
+
+def aggregate_with_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    *figures: Column,
+    max_in_memory: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Group by ``keys`` and add to the other ``figures`` the exact median of ``value``.
+
+    Spark's own ``median`` gathers a group's values in the memory of one task, so it is used only
+    for groups of up to ``max_in_memory``. Larger ones are ranked in slices.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > max_in_memory))
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*figures, F.median(value).alias(name))
+
+    def keyed(table: DataFrame) -> DataFrame:
+        """Structs are equal even where their fields are null."""
+        return table.withColumn("_key", F.struct(*keys))
+
+    marks = keyed(large).select("_key", "_size")
+    marked = lookup_join(keyed(rows), marks, ["_key"], "left", large.count(), size="_size")
+    tallies = marked.dropna(subset=["_size", value]).groupBy(*keys, "_size", value).count()
+    before, count = F.col("_before"), F.col("count")
+    large_medians = (
+        total_before(tallies, keys, [value], count, "_before")
+        .where(F.col("_size").between(2 * before, 2 * (before + count)))
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("_median"))
+    )
+    small_median = F.median(F.when(F.col("_size").isNull(), F.col(value)))
+    grouped = marked.groupBy(*keys).agg(*figures, small_median.alias(name))
+    merged = join_null_safe(grouped, large_medians, keys, "left")
+    return merged.withColumn(name, F.coalesce(name, "_median")).drop("_median")

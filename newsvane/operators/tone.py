@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.text import outlet
 from newsvane.operators.rollup import coverage, url_sentiment, windowed
-from newsvane.operators.skew import exact_median, salted_join
+from newsvane.operators.skew import aggregate_with_median, lookup_join
 from newsvane.session import materialize
 
 
@@ -35,21 +35,22 @@ def polarization(mentions: DataFrame, min_articles: int = 2) -> DataFrame:
     keys = ["region", "entity"]
     articles = materialize(url_sentiment(mentions, *keys).drop("url"))
     leaning = F.col("leaning")
-    counts = (
-        articles.withColumn("leaning", _settled(F.col("sentiment")))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("articles"),
-            F.count_if(leaning > 0).alias("favourable"),
-            F.count_if(leaning == 0).alias("neutral"),
-            F.count_if(leaning < 0).alias("unfavourable"),
-            F.stddev_pop("sentiment").alias("spread"),
-        )
-        .where(F.col("articles") >= min_articles)
-    )
-    return counts.join(exact_median(articles, keys, "sentiment", "median_sentiment"), keys).select(
-        *keys, "articles", "favourable", "neutral", "unfavourable", "median_sentiment", "spread"
+    figures = {
+        "articles": F.count("*"),
+        "favourable": F.count_if(leaning > 0),
+        "neutral": F.count_if(leaning == 0),
+        "unfavourable": F.count_if(leaning < 0),
+    }
+    described = aggregate_with_median(
+        articles.withColumn("leaning", _settled(F.col("sentiment"))),
+        keys,
+        "sentiment",
+        "median_sentiment",
+        *(figure.alias(name) for name, figure in figures.items()),
+        F.stddev_pop("sentiment").alias("spread"),
     )
+    well_covered = described.where(F.col("articles") >= min_articles)
+    return well_covered.select(*keys, *figures, "median_sentiment", "spread")
 
 
 def cross_country_sentiment(mentions: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def outlet_slant(mentions: DataFrame, min_articles: int = 2) -> DataFrame:
     others = (F.col("all_total") - F.col("total")) / elsewhere
     regulars = by_outlet.where(F.col("articles") >= min_articles)
     return (
-        salted_join(regulars, overall, ["entity"], size="outlets")
+        lookup_join(regulars, overall, ["entity"], size="outlets")
         .where(elsewhere >= min_articles)
         .select(
             "outlet",

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.arrays import bind, computed_once
-from newsvane.functions.json_text import json_string, parse_json_object
+from newsvane.functions.json_text import json_string, json_strings, parse_json_object
 from newsvane.functions.text import parse_score
 from newsvane.functions.times import format_window_edge, interval_text, parse_window_start, shifted
-from newsvane.operators.skew import PAGE, paginate
+from newsvane.operators.skew import lookup_join
 from newsvane.settings import WINDOW
 
 GROUP = ("window_start", "region", "entity")
-MAX_PAIRS_PER_LINE = 20_000
+PAIRS_PER_LINE = 20_000
 
 # The keys of the two lists in a line.
 SCORES_KEY = "collect_list(sentiment)"
@@ -48,22 +48,29 @@ def tally_mentions(mentions: DataFrame) -> DataFrame:
     )
 
 
-def window_groups(tallies: DataFrame, max_pairs: int = MAX_PAIRS_PER_LINE) -> DataFrame:
+def window_groups(tallies: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame:
     """Each group's sorted ``pairs`` of URL and score, one for each mention in the ``tallies``.
 
-    A group with more than ``max_pairs`` mentions continues on further rows, which different tasks
-    build. The roll-up pools a group's lines, so that changes no result.
+    A group with more than ``pairs_per_line`` mentions is dealt out over rows of about that size,
+    which different tasks build. The roll-up pools a group's lines, so that changes no result.
     """
-    copies = F.col("copies")
-    last_copy = F.least(F.col("first_copy") + max_pairs - 1, copies)
-    pairs = tallies.withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(max_pairs)))
-    ).select(*GROUP, "url", "sentiment", F.explode(F.sequence("first_copy", last_copy)).alias("copy"))
+    large_groups = (
+        tallies.groupBy(*GROUP)
+        .agg(F.sum("copies").alias("size"))
+        .where(F.col("size") > pairs_per_line)
+    )
+    # Even the copies of a single mention may be too many for one line, so they go in bundles.
+    bundle = max(pairs_per_line // 100, 1)
+    copies, first = F.col("copies"), F.col("first_copy")
+    line = F.pmod(F.xxhash64("url", "sentiment", first), F.ceil(F.col("size") / pairs_per_line))
+    bundle_size = F.least(copies - first + 1, F.lit(bundle)).cast("int")
+    bundles = F.collect_list(F.array_repeat(F.struct("url", "sentiment"), bundle_size))
     return (
-        paginate(pairs, GROUP, ["url", "sentiment", "copy"], max_pairs)
-        .groupBy(*GROUP, *PAGE)
-        .agg(F.sort_array(F.collect_list(F.struct("url", "sentiment"))).alias("pairs"))
-        .drop(*PAGE)
+        lookup_join(tallies, large_groups, GROUP, "left", size="size")
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(bundle))))
+        .groupBy(*GROUP, line.alias("line"))
+        .agg(F.sort_array(F.flatten(bundles)).alias("pairs"))
+        .drop("line")
     )
 
 
@@ -96,9 +103,6 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def _check(line: Column) -> Column:
-    def strings(key: str) -> Column:
-        return F.transform(line[key].try_cast("array<variant>"), json_string)
-
     def judge(leaf: Column) -> Column:
         required = (leaf.start, leaf.region, leaf.entity, leaf.urls, leaf.scores)
         reason = (
@@ -121,8 +125,8 @@ def _check(line: Column) -> Column:
             parse_window_start(start).alias("window_start"),
             json_string(line.region).alias("region"),
             json_string(line.entity).alias("entity"),
-            strings(URLS_KEY).alias("urls"),
-            F.transform(strings(SCORES_KEY), parse_score).alias("scores"),
+            json_strings(line[URLS_KEY]).alias("urls"),
+            F.transform(json_strings(line[SCORES_KEY]), parse_score).alias("scores"),
         )
 
     start_text = json_string(F.try_variant_get(line.window, "$.start", "variant"))

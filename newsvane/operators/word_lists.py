@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.arrays import dictionary
 from newsvane.functions.text import words
-from newsvane.operators.skew import salted_join
+from newsvane.operators.skew import lookup_join
 
 MAX_INLINE_WORDS = 100_000
 
@@ -40,7 +40,7 @@ def _join_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
         .groupBy("_digest")
         .agg(F.collect_list(F.struct("lang", "polarity")).alias("hits"))
     )
-    scored = salted_join(keyed, hits, ["_digest"], "left")
+    scored = lookup_join(keyed, hits, ["_digest"], "left")
     return scored.select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators import agendas, enrichment, gazetteer, sketches, tone, trends
-from newsvane.plans._output import store
+from newsvane.session import store
 from newsvane.sources.tables import read_table
 
 

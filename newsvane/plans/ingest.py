@@ -9,8 +9,7 @@ from newsvane.jobs.archive import ArticleArchive
 from newsvane.jobs.ingest import Ingest
 from newsvane.operators import articles, feed_audit
 from newsvane.operators.feed import latest_bookmark, split_rejects
-from newsvane.plans._output import store
-from newsvane.session import work_folder
+from newsvane.session import store, work_folder
 from newsvane.sources.feed import read_feed
 from newsvane.sources.tables import read_table
 from newsvane.sources.topics import FolderTopic

@@ -18,7 +18,14 @@ from newsvane.streaming.extraction import start_extraction
 from newsvane.streaming.headlines import mentions_with_headlines
 from newsvane.streaming.heavy_entities import HeavyEntities
 from newsvane.streaming.redeliveries import first_deliveries
-from newsvane.streaming.replay import catch_up, replay, replay_through, split_at, split_evenly
+from newsvane.streaming.replay import (
+    catch_up,
+    replay,
+    replay_through,
+    split_at,
+    split_evenly,
+    state_sized_for,
+)
 from newsvane.streaming.rolling_report import RollingReport
 from newsvane.streaming.totals import EntityTotals
 from newsvane.streaming.windows import window_coverage
@@ -44,13 +51,14 @@ def mention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into window files, and return the totals of the groups that they hold."""
     folder = work_folder(spark, "extraction")
     windows = WindowFiles(spark, f"{folder}/windows")
-    start_extraction(
-        stream_table(spark, data_dir, "news_messages", spread=True),
-        read_table(spark, data_dir, "stop_words"),
-        read_table(spark, data_dir, "polarity_lexicon"),
-        windows,
-        f"{folder}/checkpoint",
-    ).awaitTermination()
+    with state_sized_for(read_table(spark, data_dir, "news_messages")):
+        start_extraction(
+            stream_table(spark, data_dir, "news_messages", spread=True),
+            read_table(spark, data_dir, "stop_words"),
+            read_table(spark, data_dir, "polarity_lexicon"),
+            windows,
+            f"{folder}/checkpoint",
+        ).awaitTermination()
     return summarize_groups(windows.read_groups())
 
 
@@ -91,7 +99,7 @@ def window_stream_restart(
 def stream_window_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct articles and their sentiment for each closed half hour, country and entity."""
     counts = window_coverage(stream_table(spark, data_dir, "mentions"))
-    return catch_up(counts.select(*GROUP, "articles", "avg_sentiment"), work_folder(spark, "counts"))
+    return _caught_up(counts.select(*GROUP, "articles", "avg_sentiment"), data_dir, "mentions")
 
 
 def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +109,7 @@ def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = with_report_names(hours).select(
         "window_start", "window_end", *REPORT_KEY, F.col("articles").alias("value"), "avg_sentiment"
     )
-    return catch_up(reports, work_folder(spark, "sliding-report"))
+    return _caught_up(reports, data_dir, "mentions")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +128,7 @@ def stream_mentions_with_headlines(spark: SparkSession, data_dir: str) -> DataFr
     joined = mentions_with_headlines(
         stream_table(spark, data_dir, "mentions"), stream_table(spark, data_dir, "news_messages")
     )
-    return catch_up(joined, work_folder(spark, "headlines"))
+    return _caught_up(joined, data_dir, "mentions", "news_messages")
 
 
 def stream_coverage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +162,11 @@ def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def _caught_up(stream: DataFrame, data_dir: str, *sources: str) -> DataFrame:
+    spark = stream.sparkSession
+    with state_sized_for(*(read_table(spark, data_dir, name) for name in sources)):
+        return catch_up(stream, work_folder(spark, "stream"))
+
+
 def _mention_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return split_evenly(read_table(spark, data_dir, "mentions"), "arrived_at")

@@ -7,8 +7,7 @@ from newsvane.operators.articles import decode_articles, usable_articles
 from newsvane.operators.feed import article_bodies
 from newsvane.operators.gazetteer import find_listed_names
 from newsvane.operators.language_models import word_list_models
-from newsvane.plans._output import store
-from newsvane.session import materialize
+from newsvane.session import materialize, store
 from newsvane.sources.tables import read_table
 
 

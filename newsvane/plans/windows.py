@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsvane import schemas
 from newsvane.jobs import history
 from newsvane.operators import mention_audit, rollup, window_lines
-from newsvane.plans._output import store
-from newsvane.session import work_folder
+from newsvane.session import store, work_folder
 from newsvane.sources.stored import SnapshotTable
 from newsvane.sources.tables import read_table
 from newsvane.sources.window_files import WindowFiles

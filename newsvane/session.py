@@ -16,8 +16,18 @@ SESSION_SETTINGS = {
     # Unlike the INT96 default, this type carries the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A roll-up cycle or a graph pass compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# One machine has few cores and small files, so it splits its work more finely than a cluster.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+_ABSURD_BYTES = 10**100
+
 
 def build_session(
     app_name: str = "newsvane",
@@ -28,7 +38,19 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        fill_in_settings(spark, {**SINGLE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": cores})
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the ``defaults`` that the session has no value of its own for, and name them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -58,8 +80,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimiser reckons with when it chooses how to join ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table in the shared folder and return what it holds."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
+    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors.
+
+    A checkpoint is quickest, but inherits the optimiser's size estimate, which is multiplied at
+    every join and in a loop soon has millions of digits. A table starts again from its true size.
+    """
+    if estimated_bytes(rows) > _ABSURD_BYTES:
+        return store(rows, "intermediate")
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

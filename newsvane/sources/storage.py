@@ -11,6 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -53,5 +57,5 @@ class CommittedFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

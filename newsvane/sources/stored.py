@@ -20,6 +20,7 @@ from newsvane.sources.tables import empty_table
 
 _LABEL = re.compile(r"[A-Za-z0-9][\w.-]*")
 _VERSION = re.compile(r"(?P<number>\d{10})-(?P<label>.+)")
+_LANES_PER_PARTITION = 32
 
 
 @dataclass
@@ -124,9 +125,11 @@ class SnapshotTable(_VersionedTable):
 class PartitionedTable(_VersionedTable):
     """A table in which each write replaces the partitions it has rows for, and no others."""
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gives few, large files without sending a busy partition to a single task.
-        self._add_version(rows.hint("rebalance", self.partition_by), None)
+    def replace_partitions(self, rows: DataFrame, spread_by: Sequence[str]) -> None:
+        """Write few, large files; a busy partition gets as many writers as its size calls for."""
+        lane = F.pmod(F.hash(*spread_by), _LANES_PER_PARTITION)
+        balanced = rows.withColumn("_lane", lane).hint("rebalance", self.partition_by, "_lane")
+        self._add_version(balanced.drop("_lane"), None)
 
     def read(self) -> DataFrame:
         parts, taken = [], set()
@@ -164,7 +167,7 @@ class KeyedTable(_VersionedTable):
             self._add_version(self.read(), label + self._FULL)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key is in ``only``."""
+        """The current rows, or just those that match a row of ``only``, which holds key columns."""
         versions = self._live_versions()
         rows = self._union(
             [
@@ -172,13 +175,14 @@ class KeyedTable(_VersionedTable):
                 for age, version in enumerate(reversed(versions))
             ]
         )
-        values = [name for name in rows.columns if name not in (*self.keys, "_age")]
+        columns = rows.drop("_age").columns
+        values = [name for name in columns if name not in self.keys]
         if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
+            rows = rows.join(only, only.columns, "left_semi")
         if len(versions) > 1:
             newest = F.min_by(F.struct(*values), "_age").alias("newest")
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.where(~F.col(self.DELETED).eqNullSafe(True)).drop(self.DELETED, "_age")
+        return rows.where(~F.col(self.DELETED).eqNullSafe(True)).select(*columns).drop(self.DELETED)
 
     def _live_versions(self) -> list[str]:
         versions = self.versions()

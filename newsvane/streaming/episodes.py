@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvane.functions.times import shifted, window_start
-from newsvane.operators.skew import salted_join
+from newsvane.operators.skew import lookup_join
 from newsvane.session import cached
 from newsvane.settings import LATENESS
 from newsvane.sources.stored import AppendTable, SnapshotTable
@@ -63,7 +63,7 @@ class CoverageEpisodes:
             cached(merged.groupBy(*_KEY, "slot", "url").agg(*_combined())) as articles,
             cached(self._slot_episodes(articles)) as slots,
         ):
-            placed = salted_join(articles, slots, [*_KEY, "slot"], size="size")
+            placed = lookup_join(articles, slots, [*_KEY, "slot"], size="size")
             episodes = (
                 placed.where("is_over")
                 .groupBy(*_KEY, "episode")

@@ -1,6 +1,7 @@
 """Running streaming jobs over stored rows, to backfill their output or to try them on past data."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from itertools import pairwise
 
@@ -8,8 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsvane.session import estimated_bytes
 from newsvane.sources.stored import AppendTable
-from newsvane.streaming.runtime import start_appending
+from newsvane.streaming.runtime import SMALL_STATE, default_settings, start_appending
+
+# State takes up to a hundred times the space of the compressed rows that it comes from.
+_MAX_BYTES_FOR_HEAP_STATE = 10 * 1024 * 1024
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime | Column]) -> list[DataFrame]:
@@ -28,14 +33,21 @@ def split_evenly(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]:
     return split_at(rows, time, [F.timestamp_seconds(F.lit(cut)) for cut in cuts])
 
 
+def state_sized_for(*tables: DataFrame) -> AbstractContextManager:
+    """Let the queries started in this context keep their state on the heap if ``tables`` are small."""
+    is_small = sum(map(estimated_bytes, tables)) <= _MAX_BYTES_FOR_HEAP_STATE
+    return default_settings(tables[0].sparkSession, SMALL_STATE if is_small else {})
+
+
 def replay(
     deliveries: Sequence[DataFrame], folder: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Feed a job one delivery after another, as one batch each, restarting it in between."""
     inbox = AppendTable(deliveries[0].sparkSession, f"{folder}/inbox", deliveries[0].schema.toDDL())
-    for number, delivery in enumerate(deliveries):
-        inbox.append(delivery, f"delivery-{number}")
-        start(inbox.stream()).awaitTermination()
+    with state_sized_for(*deliveries):
+        for number, delivery in enumerate(deliveries):
+            inbox.append(delivery, f"delivery-{number}")
+            start(inbox.stream()).awaitTermination()
 
 
 def replay_through(

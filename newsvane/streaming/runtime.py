@@ -1,6 +1,6 @@
 """Starting streaming queries with settings that suit large state."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsvane.functions.times import interval_text
-from newsvane.session import is_single_machine
+from newsvane.session import fill_in_settings, is_single_machine
+from newsvane.sources import storage
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives on disk, not on the heap, and each batch uploads only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+_LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Faster, for state that is known to fit on the heap.
+SMALL_STATE = {f"{_STATE_STORE}.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider"}
+
+# On a local disk the default manager starts shell processes for every file that it renames.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -51,22 +63,22 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-    with _default_settings(spark):
+    defaults = dict(_LARGE_STATE)
+    if is_single_machine(spark):
+        # Adaptive execution cannot shrink the 200 partitions of a stateful query.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if storage.is_on_local_disk(spark, checkpoint):
+        defaults |= _LOCAL_CHECKPOINT
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open. A query copies the settings when it starts."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_single_machine(spark):
-        # Adaptive execution cannot shrink the 200 partitions of a stateful query.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for a moment, what the session leaves open. A query copies it when it starts."""
+    filled_in = fill_in_settings(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)

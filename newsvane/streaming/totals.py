@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvane.operators.rollup import pooled_mean, score_totals
-from newsvane.session import cached
+from newsvane.session import materialize
 from newsvane.sources.stored import KeyedTable
 from newsvane.streaming.runtime import start_batches
 
@@ -44,20 +44,20 @@ class EntityTotals:
         """Add a batch. The articles are stored last, so a retry still finds their earlier scores."""
         if self._articles.has(label):
             return
-        with cached(self._changed_articles(mentions)) as changed:
-            differences = changed.drop("url", "score_sum", "score_count")
-            totals = (
-                differences.unionByName(self._totals.read(only=changed.select(*_KEY).distinct()))
-                .groupBy(*_KEY)
-                .agg(
-                    F.sum("mention_count").alias("mention_count"),
-                    F.sum("articles").alias("articles"),
-                    F.sum("sentiment_sum").alias("sentiment_sum"),
-                    F.max("last_time").alias("last_time"),
-                )
+        changed = materialize(self._changed_articles(mentions))
+        totals = (
+            changed.drop("url", "score_sum", "score_count")
+            .unionByName(self._totals.read(only=changed.select(*_KEY).distinct()))
+            .groupBy(*_KEY)
+            .agg(
+                F.sum("mention_count").alias("mention_count"),
+                F.sum("articles").alias("articles"),
+                F.sum("sentiment_sum").alias("sentiment_sum"),
+                F.max("last_time").alias("last_time"),
             )
-            self._totals.upsert(totals, label)
-            self._articles.upsert(changed.select(*_ARTICLE_KEY, "score_sum", "score_count"), label)
+        )
+        self._totals.upsert(totals, label)
+        self._articles.upsert(changed.select(*_ARTICLE_KEY, "score_sum", "score_count"), label)
 
     def _changed_articles(self, mentions: DataFrame) -> DataFrame:
         """The batch's articles with their new scores and what each adds to its entity's totals."""
@@ -66,7 +66,8 @@ class EntityTotals:
             F.max("event_time").alias("last_time"),
             *score_totals(),
         )
-        known = self._articles.read(only=fresh).toDF(*_ARTICLE_KEY, "old_sum", "old_count")
+        urls = mentions.select("url").distinct()
+        known = self._articles.read(only=urls).toDF(*_ARTICLE_KEY, "old_sum", "old_count")
         old_sum, old_count = F.col("old_sum"), F.col("old_count")
         new_sum = F.col("score_sum") + F.coalesce(old_sum, F.lit(0.0))
         new_count = F.col("score_count") + F.coalesce(old_count, F.lit(0))
