@@ -30,10 +30,8 @@ def read_feed(
     feed = spark.read.load(path, source_format, schema, **{"timeZone": "UTC", **(options or {})})
     if not crawler_names:
         return feed
-    return feed.select(
-        F.col(name).cast(field.dataType).alias(field.name)
-        for name, field in zip(feed.columns, StructType.fromDDL(schemas.FEED), strict=True)
-    )
+    renamed = zip(feed.columns, StructType.fromDDL(schemas.FEED), strict=True)
+    return feed.select([F.col(name).cast(to.dataType).alias(to.name) for name, to in renamed])
 
 
 @dataclass

@@ -23,6 +23,12 @@ _VERSION = re.compile(r"(?P<number>\d{10})-(?P<label>.+)")
 _LANES_PER_PARTITION = 32
 
 
+def _checked(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
+    return label
+
+
 @dataclass
 class _Table:
     spark: SparkSession
@@ -33,12 +39,10 @@ class _Table:
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     def _commit(self, rows: DataFrame, name: str) -> storage.CommittedFolder:
-        if not _LABEL.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {name!r}")
         writer = rows.write.format(self.file_format).options(**self.write_options)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        return storage.CommittedFolder(self.spark, self.path, name, writer.save)
+        return storage.CommittedFolder(self.spark, self.path, _checked(name), writer.save)
 
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, self.schema, **options)
@@ -56,7 +60,7 @@ class AppendTable(_Table):
         storage.make_folder(self.spark, self.path)
 
     def has(self, label: str) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{label}")
+        return storage.exists(self.spark, f"{self.path}/{_checked(label)}")
 
     def append(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):

@@ -21,6 +21,10 @@ def sql_result(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return list(_tuples(sql_result(statement, data_dir)))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert_same_rows(_tuples(actual), _tuples(expected))
