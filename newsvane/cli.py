@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
@@ -18,7 +19,8 @@ from newsvane.session import build_session
 from newsvane.sources.feed import read_feed
 from newsvane.sources.topics import FolderTopic, KafkaTopic, Topic
 from newsvane.sources.window_files import WindowFiles
-from newsvane.streaming.extraction import start_extraction
+from newsvane.sources.word_lists import default_stop_words, starter_lexicon
+from newsvane.streaming.extraction import start_extraction, start_model_extraction
 from newsvane.streaming.rolling_report import RollingReport
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -51,8 +53,13 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.tasks:
         messages = messages.repartition(args.tasks)
     every = None if args.once else timedelta(seconds=args.every)
-    files = WindowFiles(spark, args.windows)
-    start_extraction(messages, *_word_lists(spark, args), files, args.folder, every).awaitTermination()
+    stop_words, files = _stop_words(spark, args), WindowFiles(spark, args.windows)
+    if args.models:
+        query = start_model_extraction(messages, stop_words, args.models, files, args.folder, every)
+    else:
+        lexicon = _lexicon(spark, args)
+        query = start_extraction(messages, stop_words, lexicon, files, args.folder, every)
+    query.awaitTermination()
 
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,7 +74,8 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, extraction and roll-up in a row, through a topic kept in the folder."""
-    published = run_all_stages(_feed(spark, args), *_word_lists(spark, args), args.folder, args.since)
+    inputs = _feed(spark, args), _stop_words(spark, args), _lexicon(spark, args)
+    published = run_all_stages(*inputs, args.folder, args.since)
     print(published.table.current_path())
 
 
@@ -96,11 +104,16 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return FolderTopic(spark, args.topic_folder, args.topic, args.messages_per_file)
 
 
-def _word_lists(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    return (
-        spark.read.schema(schemas.STOP_WORDS).parquet(args.stop_words),
-        spark.read.schema(schemas.LEXICON).parquet(args.lexicon),
-    )
+def _stop_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.stop_words is None:
+        return default_stop_words(spark)
+    return spark.read.schema(schemas.STOP_WORDS).parquet(args.stop_words)
+
+
+def _lexicon(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.lexicon is None:
+        return starter_lexicon(spark)
+    return spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
         help=f"messages in one batch (default: {settings.MESSAGES_PER_BATCH}; all with --once)",
     )
     extract.add_argument("--tasks", type=int, help="spread each batch over this many tasks")
+    extract.add_argument(
+        "--models",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:LOADER",
+        help="use these language models instead of the name rule and the lexicon",
+    )
 
     rollup = command("rollup", _rollup, _folder_option, _windows_option)
     _schedule_options(rollup, default=settings.REFRESH_INTERVAL)
@@ -180,8 +199,8 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _word_list_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--stop-words", required=True, help="Parquet table of lang and word")
-    parser.add_argument("--lexicon", required=True, help="Parquet table of word, lang and polarity")
+    parser.add_argument("--stop-words", help="Parquet of lang and word (default: Spark's lists)")
+    parser.add_argument("--lexicon", help="Parquet of word, lang and polarity (default: a tiny one)")
 
 
 def _schedule_options(parser: argparse.ArgumentParser, default: timedelta) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.text import words
 from newsvane.learning.ridge import WEIGHTS, fit_ridge
+from newsvane.operators.skew import lookup_join
 
 # Counted in every sentence, so that its weight is the rating of a sentence without known words.
 _BASE_TERM = ""
@@ -47,9 +48,11 @@ class PolarityModel:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, sentences: DataFrame, min_sentences: int = 2, penalty: float = 5.0) -> Self:
+    def fit(
+        cls, sentences: DataFrame, min_sentences: int = 2, penalty: float = 5.0, steps: int = 30
+    ) -> Self:
         """Learn from the ``lang``, ``sentence`` and ``rating`` of each row that has all three."""
-        return cls(fit_ridge(_rated(sentences, cls._features()), penalty, min_sentences))
+        return cls(fit_ridge(_rated(sentences, cls._features()), penalty, min_sentences, steps))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -61,10 +64,11 @@ class PolarityModel:
     def score(self, sentences: DataFrame, key: str) -> DataFrame:
         """``key``, ``lang`` and a ``polarity`` in [-1, 1] for each row that has a ``sentence``."""
         total = F.coalesce(F.sum("weight"), F.lit(0.0))
+        terms = sentences.where(F.col("sentence").isNotNull()).select(
+            key, "lang", F.explode(self._features()).alias("term")
+        )
         return (
-            sentences.where(F.col("sentence").isNotNull())
-            .select(key, "lang", F.explode(self._features()).alias("term"))
-            .join(self.weights, "term", "left")
+            lookup_join(terms, self.weights, ["term"], "left", size="examples")
             .groupBy(key, "lang")
             .agg(F.least(F.greatest(total, F.lit(-1.0)), F.lit(1.0)).alias("polarity"))
         )

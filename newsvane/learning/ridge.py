@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize
 
 WEIGHTS = "term string, examples bigint, weight double"
@@ -14,18 +15,21 @@ WEIGHTS = "term string, examples bigint, weight double"
 MAX_SHARED_TERMS = 2_000_000
 
 _MAX_STEPS = 10_000
+_WEIGHT_TOLERANCE = 1e-3
 
 
 def fit_ridge(
     examples: DataFrame,
     penalty: float,
     min_examples: int = 1,
+    steps: int | None = None,
     max_shared_terms: int = MAX_SHARED_TERMS,
 ) -> DataFrame:
     """The ``weight`` of each ``term`` that occurs in at least ``min_examples`` of the ``examples``.
 
     An example has a list of ``terms`` and a ``label``, and is predicted as the sum of its terms'
     weights. The weights minimise the squared errors plus ``penalty`` times their own squares.
+    ``steps`` stops the search early, for when predictions matter and the exact weights do not.
     """
     examples = materialize(examples)
     vocabulary = materialize(
@@ -38,12 +42,12 @@ def fit_ridge(
     if size == 0:
         return vocabulary.withColumn("weight", F.lit(0.0))
     if size > max_shared_terms:
-        return _fit_by_joins(examples, vocabulary, penalty)
-    return vocabulary.join(_fit_with_mllib(examples, vocabulary, size, penalty), "term")
+        return _fit_by_joins(examples, vocabulary, penalty, steps)
+    return vocabulary.join(_fit_with_mllib(examples, vocabulary, size, penalty, steps), "term")
 
 
 def _fit_with_mllib(
-    examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float
+    examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float, steps: int | None
 ) -> DataFrame:
     """The penalty enters as one more example for each term, which says that it alone is worth 0.
 
@@ -56,23 +60,25 @@ def _fit_with_mllib(
     rows = examples.withColumn("importance", F.lit(1.0)).unionByName(priors)
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(alone)
     model = LinearRegression(
-        weightCol="importance", fitIntercept=False, solver="l-bfgs", maxIter=_MAX_STEPS, tol=1e-9
+        weightCol="importance",
+        fitIntercept=False,
+        solver="l-bfgs",
+        maxIter=steps or _MAX_STEPS,
+        tol=1e-9,
     ).fit(materialize(counter.transform(rows).drop("terms").hint("rebalance")))
     weights = pa.table({"term": list(counter.vocabulary), "weight": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(weights)
 
 
 def _fit_by_joins(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 1e-3
+    examples: DataFrame, vocabulary: DataFrame, penalty: float, steps: int | None
 ) -> DataFrame:
     """Preconditioned conjugate gradients, with every vector kept as a column of a table.
 
     No weight is further from its optimum than the residual's length divided by the penalty.
     """
-    occurrences = materialize(
-        examples.withColumn("example", F.monotonically_increasing_id())
-        .select("example", "label", F.explode("terms").alias("term"))
-    )
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    occurrences = materialize(numbered.select("example", "label", F.explode("terms").alias("term")))
     scaled_residual = F.col("residual") / (F.col("examples") + penalty)
     state = (
         occurrences.groupBy("term")
@@ -81,11 +87,11 @@ def _fit_by_joins(
         .withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
     )
     previous_energy = 1.0
-    for _ in range(_MAX_STEPS):
+    for taken in range(_MAX_STEPS):
         energy, length = state.agg(
             F.sum(F.col("residual") * scaled_residual), F.sqrt(F.sum(F.col("residual") ** 2))
         ).first()
-        if length <= tolerance * penalty:
+        if length <= _WEIGHT_TOLERANCE * penalty or taken == steps:
             return state.select("term", "examples", "weight")
         direction = scaled_residual + F.col("direction") * (energy / previous_energy)
         state = _with_image(state.withColumn("direction", direction), occurrences, penalty)
@@ -100,9 +106,15 @@ def _fit_by_joins(
 
 def _with_image(state: DataFrame, occurrences: DataFrame, penalty: float) -> DataFrame:
     """Add ``image``: the matrix of the normal equations applied to ``direction``."""
-    predictions = materialize(
-        occurrences.join(state, "term").groupBy("example").agg(F.sum("direction").alias("predicted"))
+    predictions = (
+        lookup_join(occurrences, state, ["term"], size="examples")
+        .groupBy("example")
+        .agg(F.sum("direction").alias("predicted"), F.collect_list("term").alias("terms"))
+    )
+    pulls = (
+        predictions.select("predicted", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.sum("predicted").alias("pull"))
     )
-    pulls = occurrences.join(predictions, "example").groupBy("term").agg(F.sum("predicted").alias("pull"))
     image = F.col("pull") + penalty * F.col("direction")
     return materialize(state.join(pulls, "term").withColumn("image", image).drop("pull"))

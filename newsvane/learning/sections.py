@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.text import category_label, words
 from newsvane.operators.feed import first_link
+from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize, store
 
 # A word that every document is given and that only breaks ties, in favour of the commonest section.
@@ -55,9 +56,9 @@ class SectionModel:
         """Replace ``words`` by ``predicted_category``. The other columns must identify a document."""
         keys = [name for name in documents.columns if name != "words"]
         best = F.min(F.struct(-F.round("score", 9), "section")).section
+        evidence = self.evidence.withColumnRenamed("label", "section")
         return (
-            _word_rows(documents)
-            .join(self.evidence.withColumnRenamed("label", "section"), "word")
+            lookup_join(_word_rows(documents), evidence, ["word"])
             .groupBy(*keys, "section")
             .agg(F.sum("evidence").alias("score"))
             .groupBy(*keys)

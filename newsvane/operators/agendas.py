@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvane.operators.rollup import article_counts
-from newsvane.operators.skew import top_per_group
+from newsvane.operators.skew import summary_join, top_per_group
 from newsvane.session import materialize
 
 
@@ -18,9 +18,9 @@ def distinctive_entities(mentions: DataFrame, limit: int = 20) -> DataFrame:
     region_totals = agendas.groupBy("region").agg(F.sum("articles").alias("region_total"))
     expected = F.col("region_total").cast("double") * F.col("entity_total") / F.col("total")
     above_expected = (
-        agendas.withColumn("entity_total", F.sum("articles").over(Window.partitionBy("entity")))
+        summary_join(agendas, region_totals, ["region"])
+        .withColumn("entity_total", F.sum("articles").over(Window.partitionBy("entity")))
         .withColumn("total", agendas.agg(F.sum("articles")).scalar())
-        .join(region_totals, "region")
         .where(exact("articles") * exact("total") > exact("region_total") * exact("entity_total"))
         .withColumn("expected", expected)
         .withColumn("score", (F.col("articles") - F.col("expected")) / F.sqrt("expected"))

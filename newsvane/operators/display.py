@@ -54,17 +54,16 @@ def flatten_report(nested: DataFrame) -> DataFrame:
 
 def whole_entities(nested: DataFrame) -> DataFrame:
     """Each entity of a nested report on one row, with all its articles and its ``entity_no``."""
-    entities = (
+    articles = (
         nested.select("country", F.inline("entities"))
         .groupBy(*REPORT_KEY)
-        .agg(
-            F.max("value").alias("value"),
-            F.max("avg_sentiment").alias("avg_sentiment"),
-            F.sort_array(F.flatten(F.collect_list("url_sentiments"))).alias("url_sentiments"),
-        )
+        .agg(F.sort_array(F.flatten(F.collect_list("url_sentiments"))).alias("url_sentiments"))
     )
-    return number_rows(entities, ["country"], [F.desc("value"), "name"], "entity_no").select(
-        *REPORT_KEY, "entity_no", "value", "avg_sentiment", "url_sentiments"
+    order = [F.desc("value"), "name"]
+    return (
+        number_rows(flatten_report(nested), ["country"], order, "entity_no")
+        .join(articles, list(REPORT_KEY))
+        .select(*REPORT_KEY, "entity_no", "value", "avg_sentiment", "url_sentiments")
     )
 
 

@@ -103,12 +103,18 @@ def extract_mentions(
 
 def index_names(documents: DataFrame) -> DataFrame:
     """Per ``lang`` and name in a plain text archive: occurrences, documents and the first of them."""
+    # Marking each name's first occurrence inside the row saves the shuffle of a distinct count.
+    with_predecessors = bind(
+        F.sort_array(text.names("text")),
+        lambda names: F.arrays_zip(names, F.array_prepend(names, "")),
+    )
     return (
-        documents.select("doc_id", "lang", F.explode(text.names("text")).alias("entity"))
+        documents.select("doc_id", "lang", F.inline(with_predecessors).alias("entity", "before"))
+        .where(F.col("entity").isNotNull())
         .groupBy("lang", "entity")
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_distinct("doc_id").alias("document_count"),
+            F.count_if(F.col("entity") != F.col("before")).alias("document_count"),
             F.min("doc_id").alias("first_doc_id"),
         )
     )

@@ -27,15 +27,15 @@ def find_listed_names(articles: DataFrame, gazetteer: DataFrame, key: str) -> Da
         _first_token("entity").alias("first_token"), F.length("entity").alias("length")
     ).distinct()
     following = F.substr("ahead", F.col("length") + 1, F.lit(1))
-    occurrences = (
-        _possible_starts(articles.select(key, "lang", "body"), gazetteer)
-        .withColumn("first_token", _first_token("ahead"))
-        .join(lengths, "first_token")
+    starts = _possible_starts(articles.select(key, "lang", "body"), gazetteer)
+    candidates = (
+        lookup_join(starts.withColumn("first_token", _first_token("ahead")), lengths, ["first_token"])
         .where((F.length("ahead") >= F.col("length")) & ~following.rlike(f"[{_ALPHANUMERIC}]"))
         .withColumn("entity", F.left("ahead", F.col("length")))
-        .join(entries, "entity")
-        .where(F.col("entry_lang").isNull() | (F.col("entry_lang") == F.col("lang")))
+        .drop("ahead", "first_token")
     )
+    applies = F.col("entry_lang").isNull() | (F.col("entry_lang") == F.col("lang"))
+    occurrences = lookup_join(candidates, entries, ["entity"]).where(applies)
     preferred_first = F.struct(
         "start_offset", (-F.col("length")).alias("shortness"), "entry_id", "entity", "kind"
     )

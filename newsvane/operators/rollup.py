@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.times import shifted, window_start
+from newsvane.operators.skew import summary_join
 from newsvane.settings import RETENTION, WINDOW
 
 REPORT_KEY = ("country", "name")
@@ -170,7 +171,8 @@ def report_history(mentions: DataFrame, retention: timedelta = RETENTION) -> Dat
         timed.withColumn("as_of", F.explode(reports_reached)), "as_of", *REPORT_KEY
     )
     busy_windows = timed.select(F.col("window_start").alias("as_of")).distinct()
-    return coverage(articles, "as_of", *REPORT_KEY, count_as="value").join(busy_windows, "as_of")
+    reports = coverage(articles, "as_of", *REPORT_KEY, count_as="value")
+    return summary_join(reports, busy_windows, ["as_of"])
 
 
 def previous_report(mentions: DataFrame, retention: timedelta = RETENTION) -> DataFrame:

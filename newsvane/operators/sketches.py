@@ -12,11 +12,6 @@ from newsvane.operators.skew import top_per_group
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB, far less for few items.
 REGISTER_BITS = 14
 
-REACH_SUMMARIES = """
-    window_start timestamp, region string, mention_count bigint, url_sketch binary,
-    entity_sketch binary
-"""
-
 # A row without an entity holds the region's number of mentions and its greatest undercount.
 FREQUENCY_SUMMARY = "region string, entity string, mention_count bigint, undercount bigint"
 

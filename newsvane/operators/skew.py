@@ -40,7 +40,7 @@ def lookup_join(
     lookup_rows: int | None = None,
     size: str | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with one row for each key (inner, left, semi or anti).
+    """Join ``facts`` to a ``lookup`` with few rows for each key (inner, left, semi or anti).
 
     The lookup is broadcast if it is known to be small: by ``lookup_rows``, a counted upper bound,
     or by Spark's own statistics. Otherwise this is a :func:`salted_join`. A session that turns
@@ -56,6 +56,15 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, size)
 
 
+def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`lookup_join` to an aggregate that should be tiny, such as one row for each country.
+
+    Spark would take it to be as large as its input and shuffle the facts, so it is counted first.
+    """
+    summary = materialize(summary)
+    return lookup_join(facts, summary, keys, lookup_rows=summary.count())
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -66,7 +75,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the facts of a hot key out over as many shards as they need.
 
-    Only that key's lookup row is copied to each shard. ``size`` names a lookup column that tells
+    Only that key's lookup rows are copied to each shard. ``size`` names a lookup column that tells
     roughly how many facts its key has; without it they are counted.
     """
     keys = list(keys)

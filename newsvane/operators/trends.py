@@ -20,7 +20,7 @@ from newsvane.operators.rollup import (
     url_sentiment,
     windowed,
 )
-from newsvane.operators.skew import join_null_safe, top_per_group
+from newsvane.operators.skew import join_null_safe, lookup_join, top_per_group
 from newsvane.session import materialize
 from newsvane.settings import WINDOW
 
@@ -82,7 +82,8 @@ def entity_timeline(mentions: DataFrame, leaders: int = 10, windows: int = 24) -
     chosen = materialize(
         top_per_group(article_counts(recent, *keys), ["region"], order, leaders).select(*keys)
     )
-    articles = url_sentiment(recent.join(chosen, keys), *keys, "window_start")
+    followed = lookup_join(recent, chosen, keys, lookup_rows=chosen.count())
+    articles = url_sentiment(followed, *keys, "window_start")
     debuts = (
         articles.groupBy(*keys, "url")
         .agg(F.min("window_start").alias("window_start"))

@@ -60,19 +60,20 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without one; it gets a temporary folder.
+    Only a session on a single machine may go without one. It gets a temporary folder that lasts
+    as long as the process.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return _temporary_folder()
+    return _temporary_folder().name
 
 
 @cache
-def _temporary_folder() -> str:
-    return tempfile.mkdtemp(prefix="newsvane-")
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="newsvane-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvane.functions.times import interval_text
+from newsvane.operators.annotations import ModelLoader, align_mentions, annotate_with_model
 from newsvane.operators.articles import usable_articles
 from newsvane.operators.extraction import extract_mentions
 from newsvane.operators.window_lines import tally_mentions, window_groups
@@ -29,6 +31,22 @@ def start_extraction(
     return start_window_files(mentions, windows, checkpoint, every)
 
 
+def start_model_extraction(
+    messages: DataFrame,
+    stop_words: DataFrame,
+    loader: ModelLoader,
+    windows: WindowFiles,
+    checkpoint: str,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """The same, with sentences, scores and entities from the caller's language models."""
+    articles = usable_articles(messages).select(
+        F.col("msg_offset").alias("article_id"), "event_time", "region", "url", "lang", "body"
+    )
+    mentions = align_mentions(annotate_with_model(articles, loader), stop_words)
+    return start_window_files(mentions, windows, checkpoint, every)
+
+
 def start_window_files(
     mentions: DataFrame,
     windows: WindowFiles,

@@ -18,6 +18,7 @@ from newsvane.operators.word_lists import with_lexicon_hits
 from newsvane.plans import text as plans
 from newsvane.plans.common_sql import READABLE, language
 from newsvane.sources.tables import stream_table
+from newsvane.sources.word_lists import default_stop_words, starter_lexicon
 from tests.awkward_tables import random_text
 from tests.builders import LEXICON, STOP_WORDS, rows_of
 from tests.comparison import assert_same_rows, sql_rows
@@ -59,6 +60,18 @@ def test_a_name_that_starts_on_a_sentence_end_belongs_to_that_sentence(mentions_
     ]
 
 
+def test_built_in_word_lists_work_on_ordinary_prose(spark, frame):
+    lexicon = starter_lexicon(spark)
+    assert lexicon.count() == lexicon.select("word").distinct().count()
+    articles = [
+        (1, "en", "The harvest in Iowa was excellent."),
+        (2, "pt", "Uma crise atinge Recife."),
+        (3, "es", "El éxito llega a Lima."),
+    ]
+    found = extraction.extract_mentions(frame(ARTICLES, articles), default_stop_words(spark), lexicon)
+    assert dict(rows_of(found, "entity", "sentiment")) == {"Iowa": 1.0, "Recife": -0.5, "Lima": 0.5}
+
+
 def test_a_very_long_body_is_read_to_its_end(mentions_in):
     found = mentions_in(" 😀 good Lima." * 50_000)
     assert found == [(13 * n + 8, "Lima", 0.75) for n in range(50_000)]

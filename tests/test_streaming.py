@@ -15,7 +15,11 @@ from newsvane.sources.topics import FolderTopic
 from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.alerts import BreakingAlerts
 from newsvane.streaming.episodes import CoverageEpisodes
-from newsvane.streaming.extraction import start_extraction, start_window_files
+from newsvane.streaming.extraction import (
+    start_extraction,
+    start_model_extraction,
+    start_window_files,
+)
 from newsvane.streaming.headlines import mentions_with_headlines
 from newsvane.streaming.rolling_report import RollingReport
 from newsvane.streaming.runtime import SMALL_STATE, default_settings, start_appending
@@ -105,6 +109,19 @@ def test_extraction_limits_batches_and_survives_a_crash(spark, frame, tmp_path,
     assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "peru", "Lima", 1, 1, 0.75)]
 
 
+def test_language_models_run_on_the_stream(spark, frame, tmp_path):
+    def loader(lang: str):
+        return lambda bodies: [([(len(body), -1.0)], [(f" {lang} ", 0), ("G20", 0)]) for body in bodies]
+
+    topic, files = FolderTopic(spark, str(tmp_path / "topic")), WindowFiles(spark, str(tmp_path / "out"))
+    values = [article_json(region="brazil"), article_json(timestamp="2018-08-08 10:45:00")]
+    topic.publish(frame(schemas.MESSAGES, [message(0, value) for value in values]), "batch")
+    stop_words = frame(schemas.STOP_WORDS, STOP_WORDS)
+    query = start_model_extraction(topic.stream(), stop_words, loader, files, str(tmp_path / "at"))
+    query.awaitTermination()
+    assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "brazil", "pt", 1, 1, -1.0)]
+
+
 def test_closed_windows_release_their_state(spark, deliver, tmp_path):
     def start(stream):
         return start_appending(window_coverage(stream), str(tmp_path / "out"), str(tmp_path / "progress"))
