@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from newsvane.jobs.ingest import Ingest
 from newsvane.jobs.publish import PublishedReport
 from newsvane.settings import FIRST_RUN_SINCE
+from newsvane.sources.tables import spread_over_cores
 from newsvane.sources.topics import FolderTopic
 from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.extraction import start_extraction
@@ -27,8 +28,8 @@ def run_all_stages(
     rollup = RollingReport(spark, f"{folder}/rollup")
 
     Ingest(spark, f"{folder}/ingest", since).run(feed, topic)
-    start_extraction(
-        topic.stream(), stop_words, lexicon, windows, f"{folder}/extraction"
-    ).awaitTermination()
+    messages = spread_over_cores(topic.stream(), topic.read())
+    extraction = start_extraction(messages, stop_words, lexicon, windows, f"{folder}/extraction")
+    extraction.awaitTermination()
     rollup.run_cycle(windows)
     return rollup.report

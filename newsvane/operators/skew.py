@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsvane.session import estimated_bytes, materialize
+from newsvane.session import checkpoint, estimated_bytes, materialize
 
 ROWS_PER_SHARD = 200_000
 MAX_BROADCAST_ROWS = 500_000
@@ -148,7 +148,7 @@ def _sliced(
     """
     # The cuts come from a sample, so they have to be fixed before the slices are read twice.
     ranges = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
     slice_count = sliced.rdd.getNumPartitions()
     if slice_count <= 1:
         return sliced.withColumn("_carry", F.lit(None))

@@ -103,7 +103,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def _check(line: Column) -> Column:
-    def judge(leaf: Column) -> Column:
+    def validate(leaf: Column) -> Column:
         required = (leaf.start, leaf.region, leaf.entity, leaf.urls, leaf.scores)
         reason = (
             F.when(line.isNull(), "not_json")
@@ -130,7 +130,7 @@ def _check(line: Column) -> Column:
         )
 
     start_text = json_string(F.try_variant_get(line.window, "$.start", "variant"))
-    return bind(bind(start_text, read_leaves), judge)
+    return bind(bind(start_text, read_leaves), validate)
 
 
 def accepted_groups(checked: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ RESTART_TIMES = (
 def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, extraction and roll-up in a row, and return the published report."""
     report = run_all_stages(
-        read_table(spark, data_dir, "feed_documents", spread=True),
+        read_table(spark, data_dir, "feed_documents"),
         read_table(spark, data_dir, "stop_words"),
         read_table(spark, data_dir, "polarity_lexicon"),
         work_folder(spark, "all-stages"),
@@ -65,8 +65,8 @@ def mention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the waiting window files into the saved state, and return the published report."""
     folder = work_folder(spark, "rollup")
-    job, windows = RollingReport(spark, folder), WindowFiles(spark, f"{folder}/windows")
-    job.state.replace(read_table(spark, data_dir, "saved_state"))
+    job = RollingReport(spark, folder, initial_state=read_table(spark, data_dir, "saved_state"))
+    windows = WindowFiles(spark, f"{folder}/windows")
     windows.append_lines(read_table(spark, data_dir, "window_lines", spread=True), "waiting")
     job.run_cycle(windows)
     return job.report.totals()

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsvane import schemas
 from newsvane.jobs import history
+from newsvane.jobs.state import SavedState
 from newsvane.operators import mention_audit, rollup, window_lines
 from newsvane.session import store, work_folder
-from newsvane.sources.stored import SnapshotTable
 from newsvane.sources.tables import read_table
 from newsvane.sources.window_files import WindowFiles
 
@@ -53,10 +52,10 @@ def compact_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the window files into the saved state, and return it with each key's outcome."""
-    state = SnapshotTable(spark, work_folder(spark, "state"), f"{schemas.STATE}, outcome string")
-    delta = rollup.as_state(parse_window_lines(spark, data_dir))
-    state.replace(rollup.merge_state(read_table(spark, data_dir, "saved_state"), delta), "merged")
-    return state.read()
+    saved = read_table(spark, data_dir, "saved_state")
+    state = SavedState(spark, work_folder(spark, "state"), initial=saved)
+    state.merge(parse_window_lines(spark, data_dir), "window-lines")
+    return state.table.read()
 
 
 def country_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if estimated_bytes(rows) > _ABSURD_BYTES:
         return store(rows, "intermediate")
+    return checkpoint(rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, keeping their partitions as they are."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

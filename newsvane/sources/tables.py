@@ -3,42 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane import schemas
-from newsvane.sources import storage
+from newsvane.session import estimated_bytes
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table.
-
-    ``spread`` is for costly work on each row, such as text analysis. A table with too few row
-    groups to occupy every core is then dealt out over all of them; a large one is not shuffled.
-    """
-    table = spark.read.schema(schemas.TABLES[name]).parquet(_path(data_dir, name))
-    return _spread(table, data_dir, name) if spread else table
+    """Scan a table. ``spread`` prepares it for costly work on each row, such as text analysis."""
+    table = spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread_over_cores(table, table) if spread else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table in place as a stream whose first batch holds all of it."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    stream = spark.readStream.schema(schemas.TABLES[name]).parquet(_path(data_dir, f"{{{name}}}"))
-    return _spread(stream, data_dir, name) if spread else stream
-
+    stream = spark.readStream.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return spread_over_cores(stream, read_table(spark, data_dir, name)) if spread else stream
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
 
+def spread_over_cores(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal ``rows`` out over all cores if the files of their ``source`` are too few to occupy them.
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    A large source is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(source) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small and len(source.inputFiles()) < cores else rows
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(read_table(spark, data_dir, name).inputFiles()) >= cores:
-        return rows
-    if storage.size_in_bytes(spark, _path(data_dir, name)) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -58,7 +58,7 @@ class CoverageEpisodes:
         if self.open.has(label):
             return
         state = self.open.read()
-        merged = state.unionByName(self._on_time(mentions, state))
+        merged = self._on_time(mentions, state).unionByName(state)
         with (
             cached(merged.groupBy(*_KEY, "slot", "url").agg(*_combined())) as articles,
             cached(self._slot_episodes(articles)) as slots,

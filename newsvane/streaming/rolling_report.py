@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from newsvane import schemas
 from newsvane.jobs.publish import PublishedReport
+from newsvane.jobs.state import SavedState
 from newsvane.operators import rollup, window_lines
 from newsvane.session import cached
 from newsvane.settings import REFRESH_INTERVAL, RETENTION
-from newsvane.sources.stored import AppendTable, SnapshotTable
+from newsvane.sources.stored import AppendTable
 from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.runtime import start_batches
 
@@ -23,8 +23,14 @@ VERSIONS_KEPT = 12
 class RollingReport:
     """The roll-up job, with its ``state``, ``report``, ``bad_lines`` and progress under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, retention: timedelta = RETENTION):
-        self.state = SnapshotTable(spark, f"{folder}/state", schemas.STATE, keep=VERSIONS_KEPT)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        retention: timedelta = RETENTION,
+        initial_state: DataFrame | None = None,
+    ):
+        self.state = SavedState(spark, f"{folder}/state", initial_state, keep=VERSIONS_KEPT)
         self.report = PublishedReport(spark, f"{folder}/report", keep=VERSIONS_KEPT)
         self.bad_lines = AppendTable(spark, f"{folder}/bad_lines", BAD_LINES)
         self._checkpoint = f"{folder}/checkpoint"
@@ -47,6 +53,5 @@ class RollingReport:
         with cached(window_lines.check_lines(lines)) as checked:
             self.bad_lines.append(window_lines.rejected_lines(checked), label)
             scores = window_lines.unzip_groups(window_lines.accepted_groups(checked))
-            merged = rollup.merge_state(self.state.read(), rollup.as_state(scores), self._retention)
-            self.state.replace(merged.drop("outcome"), label)
+            self.state.merge(scores, label, self._retention)
         self.report.publish(rollup.merge_windows(self.state.read()), label)

@@ -165,7 +165,8 @@ def test_topics_separate_subjects_and_are_labelled_by_them(frame):
 
     rows = [(n, "u", "en", None, body("abcdefgh"[n % 8])) for n in range(160)]
     rows += [(900, "u", "en", None, ""), (901, "u", "pt", "só", "um")]
-    assigned = assign_topics(frame("msg_offset int, url string, lang string, title string, body string", rows), 24)
+    articles = frame("msg_offset int, url string, lang string, title string, body string", rows)
+    assigned = assign_topics(articles, topics=24)
     described = rows_of(describe_topics(assigned, frame(schemas.STOP_WORDS, [("en", "the")])))
     assert sum(articles for _, _, articles, _, _ in described) == len(rows)
     assert {row[:3] for row in described if row[1] == NO_TOPIC} == {("en", 0, 1), ("pt", 0, 1)}

@@ -4,6 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from newsvane import schemas
 from newsvane.jobs import history
 from newsvane.jobs.publish import ReportTable
+from newsvane.jobs.state import SavedState
 from newsvane.operators import rollup, window_lines
 from newsvane.settings import RETENTION
 from newsvane.sources.tables import read_table
@@ -78,6 +80,20 @@ def test_merging_and_evicting_in_steps_equals_one_batch(frame, first, second):
     )
 
 
+def test_saved_state_takes_a_batch_once_and_survives_a_failed_save(spark, frame, tmp_path):
+    key = (at("10:00"), "peru", "Lima", "u")
+    scores = rollup.windowed(frame(schemas.MENTIONS, [mention("u", "10:05")]))
+
+    def restored() -> SavedState:
+        return SavedState(spark, str(tmp_path), initial=frame(schemas.STATE, [(*key, 1.0, 2)]))
+
+    for _ in range(2):
+        restored().merge(scores, "first")
+    with pytest.raises(Exception, match="lost"):
+        restored().merge(scores.withColumn("url", F.raise_error("lost").cast("string")), "second")
+    assert rows_of(restored().read()) == [(*key, 1.5, 3)]
+
+
 def test_changes_turn_the_stored_report_into_the_current_one(spark, awkward_dir, tmp_path):
     mentions = read_table(spark, awkward_dir, "mentions")
     changes = rollup.report_changes(mentions)

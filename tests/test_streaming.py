@@ -86,7 +86,10 @@ def test_extraction_limits_batches_and_survives_a_crash(spark, frame, tmp_path,
     deliveries = [
         # The second value is made-up garbage.
         [article_json(), b"\xff{"],
-        [article_json(timestamp="2018-08-08 10:45:00"), article_json(body="nameless", timestamp="2018-08-08 23:00:00")],
+        [
+            article_json(timestamp="2018-08-08 10:45:00"),
+            article_json(body="no name, so no effect on the watermark", timestamp="2018-08-08 23:00:00"),
+        ],
     ]
     for number, values in enumerate(deliveries):
         messages = frame(schemas.MESSAGES, [message(0, value) for value in values])
@@ -154,8 +157,8 @@ def test_rolling_report_resumes_after_a_crash_without_doubling(spark, frame, tmp
     assert rows_of(job.report.totals()) == [("peru", "Lima", 2, -0.125, 3)]
     assert set(rows_of(job.state.read(), "window_start")) == {(at("10:00"),), (at("10:30"),)}
     assert rows_of(job.bad_lines.read(), "json_line", "reason") == [("{bad", "not_json")]
-    versions = job.state.versions()
-    assert cycle().state.versions() == versions
+    versions = job.state.table.versions()
+    assert cycle().state.table.versions() == versions
 
 
 def test_rolling_report_refreshes_while_it_runs(spark, frame, tmp_path):
