@@ -37,6 +37,7 @@ def nest_report(articles: DataFrame, articles_per_line: int = ARTICLES_PER_LINE)
     )
     return (
         paginate(rows, ["country", F.desc("value"), "name", "url"], articles_per_line)
+        .repartition("country", "page")
         .groupBy("country", "page", "name")
         .agg(*(F.max(name).alias(name) for name in figures), _sorted_articles())
         .groupBy("country", "page")

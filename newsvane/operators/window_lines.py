@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from newsvane.functions.arrays import bind, computed_once
 from newsvane.functions.json_text import json_string, json_strings, parse_json_object
 from newsvane.functions.text import parse_score
-from newsvane.functions.times import format_window_edge, interval_text, parse_window_start, shifted
+from newsvane.functions.times import format_window_edge, parse_window_start, shifted
 from newsvane.operators.skew import lookup_join
+from newsvane.session import materialize
 from newsvane.settings import WINDOW
 
 GROUP = ("window_start", "region", "entity")
@@ -37,40 +38,37 @@ _UNCHECKED_LINE = (
 )
 
 
-def tally_mentions(mentions: DataFrame) -> DataFrame:
-    """How many ``copies`` there are of each window, region, entity, URL and score."""
-    window = F.window("event_time", interval_text(WINDOW))
-    return (
-        mentions.groupBy(window, "region", "entity", "url", "sentiment")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-
-
-def window_groups(tallies: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame:
-    """Each group's sorted ``pairs`` of URL and score, one for each mention in the ``tallies``.
+def window_groups(mentions: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame:
+    """For each window, region and entity, the sorted ``pairs`` of URL and score of its mentions.
 
+    The mentions need their ``window_start``; with a ``copies`` column, a row stands for that many.
     A group with more than ``pairs_per_line`` mentions is dealt out over rows of about that size,
     which different tasks build. The roll-up pools a group's lines, so that changes no result.
     """
-    large_groups = (
-        tallies.groupBy(*GROUP)
-        .agg(F.sum("copies").alias("size"))
-        .where(F.col("size") > pairs_per_line)
-    )
-    # Even the copies of a single mention may be too many for one line, so they go in bundles.
+    copies = F.col("copies") if "copies" in mentions.columns else F.lit(1)
+    rows = mentions.select(*GROUP, F.struct("url", "sentiment").alias("pair"), copies.alias("copies"))
+    sizes = rows.groupBy(*GROUP).agg(F.sum("copies").alias("size"))
+    large = materialize(sizes.where(F.col("size") > pairs_per_line))
+    if large_count := large.count():
+        sized = lookup_join(rows, large, GROUP, "left", large_count, "size")
+        dealt = _deal_out(sized.where(F.col("size").isNotNull()), pairs_per_line)
+        rows = sized.where(F.col("size").isNull()).unionByName(dealt, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("line", F.lit(0))
+    pairs = F.flatten(F.collect_list(F.array_repeat("pair", F.col("copies").cast("int"))))
+    return rows.groupBy(*GROUP, "line").agg(F.sort_array(pairs).alias("pairs")).drop("line")
+
+
+def _deal_out(rows: DataFrame, pairs_per_line: int) -> DataFrame:
+    """Give each row a ``line``. Even the copies of one pair may fill several, so they go in bundles."""
     bundle = max(pairs_per_line // 100, 1)
     copies, first = F.col("copies"), F.col("first_copy")
-    line = F.pmod(F.xxhash64("url", "sentiment", first), F.ceil(F.col("size") / pairs_per_line))
-    bundle_size = F.least(copies - first + 1, F.lit(bundle)).cast("int")
-    bundles = F.collect_list(F.array_repeat(F.struct("url", "sentiment"), bundle_size))
     return (
-        lookup_join(tallies, large_groups, GROUP, "left", size="size")
+        rows.groupBy(*GROUP, "size", "pair")
+        .agg(F.sum(copies).alias("copies"))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(bundle))))
-        .groupBy(*GROUP, line.alias("line"))
-        .agg(F.sort_array(F.flatten(bundles)).alias("pairs"))
-        .drop("line")
+        .withColumn("line", F.pmod(F.xxhash64("pair", first), F.ceil(F.col("size") / pairs_per_line)))
+        .withColumn("copies", F.least(copies - first + 1, F.lit(bundle)))
     )
 
 

@@ -14,7 +14,7 @@ def window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the window files from the stored mentions, and return the groups that they hold."""
     mentions = read_table(spark, data_dir, "mentions").dropna(subset="sentiment")
     files = WindowFiles(spark, work_folder(spark, "windows"))
-    files.append_groups(window_lines.window_groups(window_lines.tally_mentions(mentions)), "backfill")
+    files.append_groups(window_lines.window_groups(rollup.windowed(mentions)), "backfill")
     return window_lines.whole_groups(files.read_groups())
 
 

@@ -10,9 +10,9 @@ from newsvane.functions.times import interval_text
 from newsvane.operators.annotations import ModelLoader, align_mentions, annotate_with_model
 from newsvane.operators.articles import usable_articles
 from newsvane.operators.extraction import extract_mentions
-from newsvane.operators.window_lines import tally_mentions, window_groups
+from newsvane.operators.window_lines import window_groups
 from newsvane.session import cached
-from newsvane.settings import LATENESS
+from newsvane.settings import LATENESS, WINDOW
 from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.runtime import start_batches
 
@@ -66,6 +66,12 @@ def start_window_files(
             if tallies.count():
                 windows.append_groups(window_groups(tallies), label)
 
-    scored = mentions.dropna(subset=["event_time", "sentiment"])
-    closed = tally_mentions(scored.withWatermark("event_time", interval_text(lateness)))
+    closed = (
+        mentions.dropna(subset=["event_time", "sentiment"])
+        .withWatermark("event_time", interval_text(lateness))
+        .groupBy(F.window("event_time", interval_text(WINDOW)), "region", "entity", "url", "sentiment")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
+    )
     return start_batches(closed, write_closed, checkpoint, every)

@@ -8,6 +8,9 @@ from newsvane.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import arrow_table
 
+# The tests run thousands of tiny stages, for which quick compilation beats thorough compilation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -106,9 +106,9 @@ def test_changes_turn_the_stored_report_into_the_current_one(spark, awkward_dir,
 
 
 def test_window_files_hold_paired_lists_of_strings(spark, frame, tmp_path):
-    mentions = [mention("b---1", "10:05", "Foo-", sentiment=0.5), mention("a", "10:29", "Foo-", sentiment=-1.0)]
-    tallies = window_lines.tally_mentions(frame(schemas.MENTIONS, mentions))
-    WindowFiles(spark, str(tmp_path)).append_groups(window_lines.window_groups(tallies), "batch")
+    mentions = [mention("b---1", "10:05", "Foo-"), mention("a", "10:29", "Foo-", sentiment=-1.0)]
+    timed = rollup.windowed(frame(schemas.MENTIONS, mentions))
+    WindowFiles(spark, str(tmp_path)).append_groups(window_lines.window_groups(timed), "batch")
     [line] = [line for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
     assert json.loads(line) == {
         "window": {"start": "2018-08-08T10:00:00.000Z", "end": "2018-08-08T10:30:00.000Z"},
@@ -122,9 +122,9 @@ def test_window_files_hold_paired_lists_of_strings(spark, frame, tmp_path):
 def test_a_hot_group_spreads_over_lines_and_comes_back_whole(spark, frame, tmp_path):
     copies = [mention("same", "10:00", sentiment=2**-15)] * 1501
     mentions = copies + [mention(f"u{n}", "10:00") for n in range(1500)] + [mention("u", "10:00", "Cold")]
-    tallies = window_lines.tally_mentions(frame(schemas.MENTIONS, mentions))
+    timed = rollup.windowed(frame(schemas.MENTIONS, mentions))
     files = WindowFiles(spark, str(tmp_path))
-    files.append_groups(window_lines.window_groups(tallies, pairs_per_line=300), "batch")
+    files.append_groups(window_lines.window_groups(timed, pairs_per_line=300), "batch")
 
     groups = window_lines.accepted_groups(window_lines.check_lines(files.read_lines()))
     assert max(rows_of(groups.select(F.size("pairs")))) < (450,)
