@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHORT_ARRAY = 32
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it in ``body``.
@@ -24,25 +26,36 @@ def computed_once(value: Column) -> Column:
 def scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """All states of a left fold: ``initial``, then one more after each item.
 
-    Appending to an array copies it, so the items are taken in blocks of about the square root of
-    their number instead of one by one.
+    Spark copies a fold's accumulator at every step, so gathering the states in it takes the square
+    of their number. A long array is therefore cut into blocks: a first pass finds only the state
+    at the start of each, and a second fills in the blocks one by one.
     """
 
-    def append_state(states: Column, item: Column) -> Column:
-        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+    def in_blocks(bound: Column) -> Column:
+        width = F.cbrt(F.size(bound)).cast("int")
+        firsts = F.sequence(F.lit(1), F.size(bound), width)
+
+        def skip_block(state: Column, first: Column) -> Column:
+            return F.aggregate(F.slice(bound, first, width), state, step)
+
+        def fill_block(first: Column, state: Column) -> Column:
+            return F.slice(_short_scan(F.slice(bound, first, width), state, step), F.lit(2), width)
 
-    def scan_in_blocks(bound: Column) -> Column:
-        width = F.greatest(F.sqrt(F.size(bound)).cast("int"), F.lit(16))
+        starts = F.slice(_short_scan(firsts, initial, skip_block), F.lit(1), F.size(firsts))
+        return F.concat(F.array(initial), F.flatten(F.zip_with(firsts, starts, fill_block)))
 
-        def append_block(states: Column, first: Column) -> Column:
-            last_state = F.slice(states, -1, 1)
-            block = F.aggregate(F.slice(bound, first, width), last_state, append_state)
-            return F.concat(states, F.slice(block, F.lit(2), width))
+    def by_length(bound: Column) -> Column:
+        is_short = F.size(bound) <= _SHORT_ARRAY
+        return F.when(is_short, _short_scan(bound, initial, step)).otherwise(in_blocks(bound))
 
-        block_starts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), width)
-        return F.aggregate(block_starts, F.array(initial), append_block)
+    return bind(items, by_length)
+
+
+def _short_scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    def append_state(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
 
-    return bind(items, scan_in_blocks)
+    return F.aggregate(items, F.array(initial), append_state)
 
 
 def boundaries(pieces: Column) -> Column:

@@ -6,7 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from newsvane.functions.arrays import bind
 
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Without this, the parser gives up on a text of more than twenty million characters.
+ANY_TEXT_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_TEXT_LENGTH}
 _END = "_end_of_input"
 
 

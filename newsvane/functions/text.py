@@ -9,14 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvane.functions.arrays import bind, boundaries
+from newsvane.functions.arrays import boundaries
 from newsvane.settings import DEFAULT_LANGUAGE, REGION_LANGUAGES
 
 _CLOSED_SENTENCE = r"[^.!?]*+[.!?]++"
 _OPEN_SENTENCE = r"[^.!?]++"
 SENTENCE = f"{_CLOSED_SENTENCE}|{_OPEN_SENTENCE}"
 WORD = r"\p{L}++"
-NAME = r"\p{Lu}\p{L}++(?: \p{Lu}\p{L}++)*+"
+NAME = r"\p{Lu}\p{L}++(?:[ \r\n]\p{Lu}\p{L}++)*+"
 SPACE = r"\p{IsWhite_Space}"
 
 # Signs that may stand in an entity beside its letters, as in "U.S.", "Guinea-Bissau" or "#Tag".
@@ -55,7 +55,7 @@ def sentence_scopes(text: Column | str) -> Column:
     A name that starts exactly on a sentence's end, as in ``"Bad.Lima"``, belongs to that sentence,
     so the cut moves behind such a name.
     """
-    return matches(flatten_newlines(text), f"{_CLOSED_SENTENCE}(?:{NAME})?|{_OPEN_SENTENCE}")
+    return matches(text, f"{_CLOSED_SENTENCE}(?:{NAME})?|{_OPEN_SENTENCE}")
 
 
 def words(text: Column | str) -> Column:
@@ -65,29 +65,25 @@ def words(text: Column | str) -> Column:
 
 def names(text: Column | str) -> Column:
     """Each run of capitalised words. A line break joins words as a space does."""
-    return matches(flatten_newlines(text), NAME)
+    return F.transform(matches(text, NAME), flatten_newlines)
 
 
-def located_matches(text: Column, pattern: str) -> Column:
+def located_matches(text: Column | str, pattern: str) -> Column:
     """Each match of a pattern that cannot match nothing, as ``struct<text, start_offset>``."""
-
-    def locate(found: Column, whole: Column) -> Column:
-        gaps = F.slice(F.split(whole, pattern), F.lit(1), F.size(found))
-        ends = boundaries(F.zip_with(gaps, found, lambda gap, match: F.concat(gap, match)))
-        return F.zip_with(
-            found,
-            F.slice(ends, F.lit(2), F.size(found)),
-            lambda match, end: F.struct(
-                match.alias("text"), (end - F.length(match)).alias("start_offset")
-            ),
-        )
-
-    return bind(text, lambda whole: bind(matches(whole, pattern), lambda hit: locate(hit, whole)))
+    # Each of these pieces runs from the end of one match to the end of the next.
+    ends = F.filter(boundaries(matches(text, rf"\G(?s:.*?)(?:{pattern})")), lambda end: end > 0)
+    return F.zip_with(
+        matches(text, pattern),
+        ends,
+        lambda match, end: F.struct(match.alias("text"), (end - F.length(match)).alias("start_offset")),
+    )
 
 
 def located_names(text: Column | str) -> Column:
     """The :func:`names` as ``struct<text, start_offset>``."""
-    return located_matches(flatten_newlines(text), NAME)
+    return F.transform(
+        located_matches(text, NAME), lambda name: name.withField("text", flatten_newlines(name.text))
+    )
 
 
 def strip_space(text: Column | str) -> Column:

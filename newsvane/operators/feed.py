@@ -47,8 +47,12 @@ def pending_documents(
 
 
 def high_water_mark(documents: DataFrame) -> tuple[int, str | None]:
-    """How many documents there are, valid or not, and the greatest id among them."""
-    return tuple(documents.agg(F.count("*"), F.max("object_id")).first())
+    """How many documents there are, valid or not, and the greatest id among them.
+
+    A row without an id, such as an unreadable line of a JSON feed, is no document: no bookmark
+    could ever pass it.
+    """
+    return tuple(documents.agg(F.count("object_id"), F.max("object_id")).first())
 
 
 def split_rejects(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

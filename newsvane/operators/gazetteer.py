@@ -54,11 +54,13 @@ def _first_token(text: str) -> Column:
 
 def _possible_starts(articles: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each ``start_offset`` at which a name could begin, with enough text ``ahead`` to test it."""
-    # There are no more distinct initials than Unicode has characters.
+    # Initials beyond Latin-1 are not told apart, which bounds this set and keeps the test cheap.
     initials, longest = gazetteer.agg(
-        F.collect_set(F.ascii("entity")), F.max(F.length("entity"))
+        F.collect_set(F.least(F.ascii("entity"), F.lit(0x100))), F.max(F.length("entity"))
     ).first()
     initial = "".join(rf"\x{{{code:x}}}" for code in sorted(initials))
+    if 0x100 in initials:
+        initial += r"-\x{10ffff}&&\P{Cs}"
     start = f"{_NOT_INSIDE_WORD}(?=[{initial}])" if initials else "(?!)"
 
     def locate(body: Column) -> Column:

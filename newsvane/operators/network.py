@@ -60,9 +60,16 @@ def entity_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
 
 def _count_pairs(postings: DataFrame) -> DataFrame:
-    """Count the pairs within articles. Every two of an article's ``blocks`` meet in their own group."""
-    blocks = F.col("blocks")
-    block, other = F.col("block"), F.col("other")
+    """Count the pairs within articles.
+
+    Every two of an article's ``blocks`` meet in a tile of their own, so no task gets more than a
+    bounded part of it. Equal tiles, as from a wire story that many outlets carry, are paired once.
+    """
+    blocks, block, other = F.col("blocks"), F.col("block"), F.col("other")
+
+    def side(belongs: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(belongs, F.col("entity"))))
+
     tiles = (
         postings.select(
             "url",
@@ -71,21 +78,20 @@ def _count_pairs(postings: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
         )
         .groupBy("url", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-        .agg(
-            F.collect_list(F.when(block <= other, F.col("entity"))).alias("lower"),
-            F.collect_list(F.when(block > other, F.col("entity"))).alias("upper"),
-        )
+        .agg(side(block <= other).alias("lower"), side(block > other).alias("upper"))
+        .groupBy("lower", "upper", (F.col("low") == F.col("high")).alias("is_one_block"))
+        .count()
     )
     rest_of_block = F.slice("lower", F.col("place") + 2, F.size("lower"))
-    partners = F.when(F.col("low") == F.col("high"), rest_of_block).otherwise(F.col("upper"))
+    partners = F.when(F.col("is_one_block"), rest_of_block).otherwise(F.col("upper"))
     return (
         tiles.select("*", F.posexplode("lower").alias("place", "entity"))
-        .select("entity", F.explode(partners).alias("partner"))
+        .select("entity", "count", F.explode(partners).alias("partner"))
         .groupBy(
             F.least("entity", "partner").alias("entity_a"),
             F.greatest("entity", "partner").alias("entity_b"),
         )
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("count").alias("shared"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsvane import schemas
+from newsvane.functions.json_text import ANY_TEXT_LENGTH
 from newsvane.sources import storage
 from newsvane.sources.tables import empty_table
 
@@ -27,7 +28,8 @@ def read_feed(
     its address from ``options``. ``crawler_names`` reads :data:`newsvane.schemas.CRAWLER_FEED`.
     """
     schema = schemas.CRAWLER_FEED if crawler_names else schemas.FEED
-    feed = spark.read.load(path, source_format, schema, **{"timeZone": "UTC", **(options or {})})
+    options = {"timeZone": "UTC", **ANY_TEXT_LENGTH, **(options or {})}
+    feed = spark.read.load(path, source_format, schema, **options)
     if not crawler_names:
         return feed
     renamed = zip(feed.columns, StructType.fromDDL(schemas.FEED), strict=True)
@@ -57,7 +59,10 @@ class BookmarkLog:
 
     def planned_end(self, batch: str) -> str | None:
         """The last id that an earlier attempt at this batch set out to publish."""
-        return min(storage.child_names(self.spark, f"{self.path}/_planned/{batch}"), default=None)
+        return min(storage.child_names(self.spark, self._plan_folder(batch)), default=None)
 
     def plan(self, batch: str, last_id: str) -> None:
-        storage.make_folder(self.spark, f"{self.path}/_planned/{batch}/{last_id}")
+        storage.make_folder(self.spark, storage.child(self._plan_folder(batch), last_id))
+
+    def _plan_folder(self, batch: str) -> str:
+        return storage.child(f"{self.path}/_planned", batch)

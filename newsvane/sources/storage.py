@@ -1,10 +1,20 @@
 """Folder operations on any file system that the session can reach."""
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+
+
+def child(folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``. Names can come from data, so they must be plain."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"A name may hold only letters, digits, '.', '_' and '-': {name!r}")
+    return f"{folder}/{name}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -38,13 +48,13 @@ class CommittedFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, name: str, write: Callable[[str], None]):
-        staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+        target, staging = child(parent, name), f"{parent}/_staging-{uuid.uuid4().hex}"
         write(staging)
-        self._file_system, self._location = _locate(spark, f"{parent}/{name}")
+        self._file_system, self._location = _locate(spark, target)
         if self._file_system.exists(self._location):
-            raise FileExistsError(f"Another writer has committed {parent}/{name}")
+            raise FileExistsError(f"Another writer has committed {target}")
         if not self._file_system.rename(_locate(spark, staging)[1], self._location):
-            raise OSError(f"Could not commit {parent}/{name}")
+            raise OSError(f"Could not commit {target}")
 
     def discard(self) -> None:
         """Remove the folder that this object wrote. Nothing else in the library deletes files."""

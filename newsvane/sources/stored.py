@@ -18,17 +18,10 @@ from pyspark.sql import functions as F
 from newsvane.sources import storage
 from newsvane.sources.tables import empty_table
 
-_LABEL = re.compile(r"[A-Za-z0-9][\w.-]*")
 _VERSION = re.compile(r"(?P<number>\d{10})-(?P<label>.+)")
 _LANES_PER_PARTITION = 32
 
 
-def _checked(label: str) -> str:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
-    return label
-
-
 @dataclass
 class _Table:
     spark: SparkSession
@@ -42,7 +35,7 @@ class _Table:
         writer = rows.write.format(self.file_format).options(**self.write_options)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        return storage.CommittedFolder(self.spark, self.path, _checked(name), writer.save)
+        return storage.CommittedFolder(self.spark, self.path, name, writer.save)
 
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, self.schema, **options)
@@ -60,7 +53,7 @@ class AppendTable(_Table):
         storage.make_folder(self.spark, self.path)
 
     def has(self, label: str) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{_checked(label)}")
+        return storage.exists(self.spark, storage.child(self.path, label))
 
     def append(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):
@@ -68,7 +61,7 @@ class AppendTable(_Table):
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        path = f"{self.path}/{label}" if label else self.path
+        path = storage.child(self.path, label) if label else self.path
         if not storage.exists(self.spark, path):
             return empty_table(self.spark, self.schema)
         return self._load(path, recursiveFileLookup="true")

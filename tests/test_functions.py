@@ -36,7 +36,7 @@ def check(apply):
 
 
 def test_scan_gives_every_state_across_block_edges(apply):
-    lists = [list(range(size)) for size in (0, 1, 15, 16, 17, 32, 33, 1000)]
+    lists = [list(range(size)) for size in (0, 1, 15, 16, 17, 32, 33, 34, 64, 1000, 1001)]
     totals = apply(lambda items: arrays.scan(items, F.lit(0), lambda a, b: a + b), lists, "array<int>")
     assert totals == [list(accumulate(items, initial=0)) for items in lists]
 

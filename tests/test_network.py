@@ -24,6 +24,7 @@ def test_links_are_exact_however_long_the_articles_are(frame, block_size):
     random = Random(5)
     sizes = [1, 2, 3, 5] * 15 + [20, 20, 35, 60]
     articles = [sorted(f"E{n:02d}" for n in random.sample(range(70), size)) for size in sizes]
+    articles += [articles[1], articles[3], articles[3], articles[-3]]
     postings = [(f"u{n}", entity) for n, entities in enumerate(articles) for entity in entities]
     shared = Counter(pair for entities in articles for pair in combinations(entities, 2))
     assert_same_rows(
@@ -39,6 +40,13 @@ def test_an_article_that_names_everything_is_never_paired_up(spark, frame):
     assert rows_of(network.entity_links(postings)) == [("1", "2", 2)]
 
 
+def test_copies_of_one_story_are_paired_up_once(spark):
+    """Pairing each copy would be 800 million rows."""
+    entities = F.explode(F.sequence(F.lit(1), F.lit(900)).cast("array<string>"))
+    postings = spark.range(2000).select(F.hex("id").alias("url"), entities.alias("entity"))
+    assert rows_of(network.entity_links(postings).groupBy("shared").count()) == [(2000, 900 * 899 // 2)]
+
+
 def test_page_rank_with_a_sharded_hub_equals_matrix_powers(frame, as_if_large):
     edges = [(0, n, n % 3 + 1) for n in range(1, 30)] + [(1, 2, 5), (30, 31, 2)]
     weights = np.zeros((32, 32))
