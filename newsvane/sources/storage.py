@@ -48,6 +48,7 @@ class CommittedFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, name: str, write: Callable[[str], None]):
+        self.name = name
         target, staging = child(parent, name), f"{parent}/_staging-{uuid.uuid4().hex}"
         write(staging)
         self._file_system, self._location = _locate(spark, target)

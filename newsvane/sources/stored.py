@@ -75,7 +75,17 @@ class AppendTable(_Table):
         return reader.load(self.path, self.file_format, self.schema)
 
 
+@dataclass
 class _VersionedTable(_Table):
+    """A table of numbered versions.
+
+    With ``keep``, a long-running writer removes each version that it wrote itself once it has
+    written that many newer ones. Versions of earlier runs are never removed.
+    """
+
+    keep: int | None = None
+    _written: deque = field(default_factory=deque, init=False, repr=False)
+
     def versions(self) -> list[str]:
         """The names of the committed versions, oldest first."""
         names = storage.child_names(self.spark, self.path)
@@ -84,31 +94,28 @@ class _VersionedTable(_Table):
     def has(self, label: str) -> bool:
         return any(_VERSION.fullmatch(name)["label"] == label for name in self.versions())
 
-    def _add_version(self, rows: DataFrame, label: str | None) -> storage.CommittedFolder | None:
+    def _add_version(self, rows: DataFrame, label: str | None) -> None:
         if label and self.has(label):
-            return None
+            return
         versions = self.versions()
         number = int(_VERSION.fullmatch(versions[-1])["number"]) + 1 if versions else 0
-        return self._commit(rows, f"{number:010d}-{label or uuid.uuid4().hex}")
-
+        committed = self._commit(rows, f"{number:010d}-{label or uuid.uuid4().hex}")
+        if self.keep:
+            self._written.append(committed)
+            needed = self._live_versions()
+            while len(self._written) > self.keep and self._written[0].name not in needed:
+                self._written.popleft().discard()
 
-@dataclass
-class SnapshotTable(_VersionedTable):
-    """A table that each write replaces: it is its sub-folder with the highest number.
+    def _live_versions(self) -> list[str]:
+        """The versions that a reader needs now."""
+        return self.versions()
 
-    With ``keep``, a long-running writer removes the versions that it wrote itself once it has
-    written that many newer ones. Versions of earlier runs are never removed.
-    """
 
-    keep: int | None = None
-    _written: deque = field(default_factory=deque, init=False, repr=False)
+class SnapshotTable(_VersionedTable):
+    """A table that each write replaces: it is its sub-folder with the highest number."""
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        version = self._add_version(rows, label)
-        if version and self.keep:
-            self._written.append(version)
-            if len(self._written) > self.keep:
-                self._written.popleft().discard()
+        self._add_version(rows, label)
 
     def current_path(self) -> str | None:
         versions = self.versions()
@@ -118,6 +125,9 @@ class SnapshotTable(_VersionedTable):
         path = self.current_path()
         return self._load(path) if path else empty_table(self.spark, self.schema)
 
+    def _live_versions(self) -> list[str]:
+        return self.versions()[-1:]
+
 
 class PartitionedTable(_VersionedTable):
     """A table in which each write replaces the partitions it has rows for, and no others."""
@@ -157,6 +167,9 @@ class KeyedTable(_VersionedTable):
     def __post_init__(self) -> None:
         self.schema = f"{self.schema}, {self.DELETED} boolean"
 
+    def has(self, label: str) -> bool:
+        return super().has(label) or super().has(label + self._FULL)
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store ``rows``, one for each key. One whose ``deleted`` column is true removes its key."""
         self._add_version(rows, label)

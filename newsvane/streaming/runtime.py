@@ -52,10 +52,17 @@ def start_batches(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Give each batch to ``handle`` with a label, which is the same when a batch is replayed."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-        lambda batch, number: handle(batch, f"batch-{number:010d}")
-    )
+    """Give each batch to ``handle`` with a label, which is the same when a batch is replayed.
+
+    The label names the checkpoint's query too. A new checkpoint counts from 0 again, and its
+    batches must not pass for ones that are already stored.
+    """
+
+    def with_label(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"batch-{number:010d}-{query_id}")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(with_label)
     return _start(stream.sparkSession, writer, checkpoint, every)
 
 

@@ -11,6 +11,9 @@ from newsvane.session import materialize
 from newsvane.sources.stored import KeyedTable
 from newsvane.streaming.runtime import start_batches
 
+# Superseded versions stay this long for readers that are still at work on them.
+_KEPT = 32
+
 _KEY = ["region", "entity"]
 _ARTICLE_KEY = [*_KEY, "url"]
 
@@ -29,8 +32,8 @@ class EntityTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._articles = KeyedTable(spark, f"{folder}/articles", _ARTICLES, keys=_ARTICLE_KEY)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, keys=_KEY)
+        self._articles = KeyedTable(spark, f"{folder}/articles", _ARTICLES, keys=_ARTICLE_KEY, keep=_KEPT)
+        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, keys=_KEY, keep=_KEPT)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, mentions: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -70,6 +70,15 @@ def test_keyed_table_follows_changes_through_a_compaction(spark, frame, tmp_path
     assert not any("change-0" in name for name in table.read().inputFiles())
 
 
+def test_keyed_table_prunes_only_what_a_compaction_has_replaced(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], max_changes=2, keep=1)
+    for count, key in enumerate("abcd", start=1):
+        table.upsert(frame(SCHEMA, [(1, key)]), key)
+        assert table.read().count() == count
+        assert table.has(key)
+    assert [name.split("-", 1)[1] for name in table.versions()] == ["c.full", "d"]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert Path(work_folder(spark, "job")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

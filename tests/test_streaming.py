@@ -81,6 +81,15 @@ def test_a_window_takes_old_rows_until_it_closes(spark, deliver, tmp_path):
     assert closed_after(e="10:20", f="11:15") == [first, (at("10:30"), ["b", "d"])]
 
 
+def test_a_new_checkpoint_does_not_take_stored_batches_for_its_own(spark, frame, tmp_path):
+    files = WindowFiles(spark, str(tmp_path / "windows"))
+    for run in ("first", "second"):
+        inbox = AppendTable(spark, str(tmp_path / run), schemas.MENTIONS)
+        inbox.append(frame(schemas.MENTIONS, [mention(run, "10:00"), mention("open", "11:00")]), "all")
+        start_window_files(inbox.stream(), files, str(tmp_path / f"{run}-progress")).awaitTermination()
+    assert sorted(rows_of(files.read_groups(), "pairs.url")) == [(["first"],), (["second"],)]
+
+
 def test_extraction_limits_batches_and_survives_a_crash(spark, frame, tmp_path, monkeypatch):
     topic = FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=2)
     deliveries = [
