@@ -32,6 +32,7 @@ def nest_report(articles: DataFrame, articles_per_line: int = ARTICLES_PER_LINE)
     rows = lookup_join(
         articles.select(*REPORT_KEY, "url", "sentiment"), totals, REPORT_KEY, size="value"
     )
+    by_url = F.sort_array(F.collect_list(F.struct("url", "sentiment")))
     ranked_entity = F.struct(
         (-F.col("value")).alias("rank"), F.struct("name", *figures, "url_sentiments").alias("entity")
     )
@@ -39,7 +40,7 @@ def nest_report(articles: DataFrame, articles_per_line: int = ARTICLES_PER_LINE)
         paginate(rows, ["country", F.desc("value"), "name", "url"], articles_per_line)
         .repartition("country", "page")
         .groupBy("country", "page", "name")
-        .agg(*(F.max(name).alias(name) for name in figures), _sorted_articles())
+        .agg(*(F.max(name).alias(name) for name in figures), by_url.alias("url_sentiments"))
         .groupBy("country", "page")
         .agg(F.sort_array(F.collect_list(ranked_entity)).entity.alias("entities"))
         .drop("page")
@@ -99,53 +100,53 @@ def word_clouds(report: DataFrame, styles: DataFrame) -> DataFrame:
     )
 
 
-def entity_tooltips(articles: DataFrame) -> DataFrame:
+def entity_tooltips(articles: DataFrame, links_per_part: int = 10_000) -> DataFrame:
     """Each entity's tooltip with all its links in one text.
 
-    A text grows with its entity's coverage; :func:`tooltip_pages` gives the same in bounded parts.
+    The links are sorted, numbered and written in parts, so one task only puts those together. The
+    text still grows with its entity's coverage; :func:`tooltip_pages` keeps the parts apart.
     """
-    links = F.transform(
-        "url_sentiments",
-        lambda article, place: markup.tooltip_link(article.url, place + 1, article.sentiment),
-    )
-    detail = F.concat(
-        markup.tooltip_average(F.col("avg_sentiment")), F.array_join(links, markup.LINK_SEPARATOR)
-    )
     return (
-        articles.groupBy(*REPORT_KEY)
+        _link_pages(articles, links_per_part)
+        .groupBy(*REPORT_KEY)
         .agg(
-            F.count("*").alias("value"),
-            F.avg("sentiment").alias("avg_sentiment"),
-            _sorted_articles(),
-        )
-        .select(
-            *REPORT_KEY,
-            "value",
-            "avg_sentiment",
-            markup.tooltip_head(F.col("name"), F.col("value")).alias("head_html"),
-            detail.alias("detail_html"),
+            F.sum("link_count").alias("value"),
+            (F.sum("sentiment_sum") / F.sum("link_count")).alias("avg_sentiment"),
+            _joined_in_order(F.col("page_no"), F.col("links")).alias("links"),
         )
+        .select(*REPORT_KEY, "value", "avg_sentiment", *_tooltip_texts())
     )
 
 
 def tooltip_pages(articles: DataFrame, links_per_page: int = 50) -> DataFrame:
     """Each entity's tooltip as numbered pages, each with the heading and its share of the links."""
+    pages = _link_pages(articles, links_per_page)
+    page_count = F.ceil(F.col("value") / links_per_page).alias("page_count")
+    headed = lookup_join(pages, report_of(articles), REPORT_KEY, size="value")
+    return headed.select(*REPORT_KEY, "page_no", page_count, *_tooltip_texts())
+
+
+def _link_pages(articles: DataFrame, links_per_page: int) -> DataFrame:
     number = F.col("article_no")
     link = markup.tooltip_link(F.col("url"), number, F.col("sentiment"))
-    links = F.sort_array(F.collect_list(F.struct(number, link.alias("html")))).html
-    pages = (
+    return (
         number_articles(articles)
         .groupBy(*REPORT_KEY, F.ceil(number / links_per_page).alias("page_no"))
-        .agg(F.array_join(links, markup.LINK_SEPARATOR).alias("links"))
+        .agg(
+            F.count("*").alias("link_count"),
+            F.sum("sentiment").alias("sentiment_sum"),
+            _joined_in_order(number, link).alias("links"),
+        )
     )
-    return lookup_join(pages, report_of(articles), REPORT_KEY, size="value").select(
-        *REPORT_KEY,
-        "page_no",
-        F.ceil(F.col("value") / links_per_page).alias("page_count"),
+
+
+def _joined_in_order(place: Column, html: Column) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(place, html.alias("html"))))
+    return F.array_join(in_order.html, markup.LINK_SEPARATOR)
+
+
+def _tooltip_texts() -> tuple[Column, Column]:
+    return (
         markup.tooltip_head(F.col("name"), F.col("value")).alias("head_html"),
         F.concat(markup.tooltip_average(F.col("avg_sentiment")), "links").alias("detail_html"),
     )
-
-
-def _sorted_articles() -> Column:
-    return F.sort_array(F.collect_list(F.struct("url", "sentiment"))).alias("url_sentiments")

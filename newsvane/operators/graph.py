@@ -134,6 +134,7 @@ def _move_nodes(
     )
     own_part = F.when(F.col("option") == F.col("group"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total_strength * (F.col("volume") - own_part)
+    # A nudge of a billionth settles equal gains the same way in whatever order the rows come.
     tie_break = F.hash("option") * 1e-18
     return (
         join(join(options, volumes, ["option"]), state, ["node"])

@@ -190,8 +190,7 @@ class KeyedTable(_VersionedTable):
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if len(versions) > 1:
-            newest = F.min_by(F.struct(*values), "_age").alias("newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+            rows = rows.groupBy(*self.keys).agg(*(F.min_by(name, "_age").alias(name) for name in values))
         return rows.where(~F.col(self.DELETED).eqNullSafe(True)).select(*columns).drop(self.DELETED)
 
     def _live_versions(self) -> list[str]:

@@ -111,6 +111,12 @@ def test_tooltips_list_every_article_escaped_and_numbered(spark, data_dir):
         assert list(map(float, score.findall(detail))) == pytest.approx(scores, abs=1e-6)
 
 
+def test_a_tooltip_is_the_same_however_many_parts_it_is_built_from(frame, as_if_large):
+    articles = frame(ARTICLES, HOT_ARTICLES)
+    in_parts = display.entity_tooltips(articles, links_per_part=7)
+    assert_same_rows(rows_of(in_parts), rows_of(display.entity_tooltips(articles)))
+
+
 def test_tooltip_pages_add_up_to_the_whole_tooltip(spark, sample_dir):
     whole = plans.entity_tooltips(spark, sample_dir).drop("value", "avg_sentiment")
     joined, page_counts = {}, set()
