@@ -35,7 +35,7 @@ def json_string(value: Column) -> Column:
 
 
 def json_strings(value: Column) -> Column:
-    """The items of a variant that is a JSON list, or null. If any is no string, some will be null."""
+    """The items of a variant that is a JSON list, or null. Null items show that not all were strings."""
     all_strings = F.schema_of_variant(value) == "ARRAY<STRING>"
     unusable = F.array_repeat(F.lit(None), F.array_size(value.try_cast("array<variant>")))
     return F.when(all_strings, value.cast("array<string>")).otherwise(unusable)

@@ -6,6 +6,7 @@ They are closures, so Spark sends them whole and the executors need not have thi
 import statistics
 from collections.abc import Callable, Mapping
 
+import regex
 from pyspark.sql import DataFrame
 
 from newsvane.functions.text import NAME, SENTENCE, WORD
@@ -22,8 +23,6 @@ def word_list_models(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> M
         raise ValueError(f"A model holds at most {max_words} words; extract_mentions takes more.")
 
     def load(lang: str) -> Model:
-        import regex
-
         sentence, word, name = (regex.compile(pattern) for pattern in (SENTENCE, WORD, NAME))
         scores = {listed: score for language, listed, score in entries if language == lang}
 

@@ -142,7 +142,7 @@ def stream_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time table of each country and entity, as upserts from the stream leave it."""
     folder = work_folder(spark, "totals")
     job = EntityTotals(spark, folder)
-    replay(_mention_deliveries(spark, data_dir), folder, job.start)
+    replay(_mention_deliveries(spark, data_dir, "url", "event_time", "sentiment"), folder, job.start)
     return job.read()
 
 
@@ -150,7 +150,7 @@ def stream_breaking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each entity and half hour with three articles from two or more countries."""
     folder = work_folder(spark, "alerts")
     job = BreakingAlerts(spark, folder)
-    replay(_mention_deliveries(spark, data_dir), folder, job.start)
+    replay(_mention_deliveries(spark, data_dir, "url", "event_time"), folder, job.start)
     return job.alerts.read()
 
 
@@ -168,5 +168,7 @@ def _caught_up(stream: DataFrame, data_dir: str, *sources: str) -> DataFrame:
         return catch_up(stream, work_folder(spark, "stream"))
 
 
-def _mention_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return split_evenly(read_table(spark, data_dir, "mentions"), "arrived_at")
+def _mention_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    """All mentions in order of arrival, with their region, their entity and the other ``columns``."""
+    deliveries = split_evenly(read_table(spark, data_dir, "mentions"), "arrived_at")
+    return [delivery.select("region", "entity", *columns) for delivery in deliveries]
