@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsvane import schemas
 from newsvane.functions.times import interval_text
 from newsvane.operators.annotations import ModelLoader, align_mentions, annotate_with_model
 from newsvane.operators.articles import usable_articles
 from newsvane.operators.extraction import extract_mentions
 from newsvane.operators.window_lines import window_groups
+from newsvane.operators.word_lists import MAX_INLINE_WORDS
 from newsvane.session import cached
 from newsvane.settings import LATENESS, WINDOW
+from newsvane.sources import storage
+from newsvane.sources.stored import AppendTable
 from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.runtime import start_batches
 
@@ -25,10 +29,28 @@ def start_extraction(
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Extract mentions by rules and word lists. Unusable messages are skipped, never fatal."""
+    """Extract mentions by rules and word lists. Unusable messages are skipped, never fatal.
+
+    A lexicon that is too large to travel with the plan has to be joined, which a stream cannot do
+    ahead of its windows. Each batch is then scored as a table, and its mentions are handed on to a
+    second query. A checkpoint stays with the route that it began on.
+    """
+    spark = messages.sparkSession
     articles = usable_articles(messages).select("event_time", "region", "url", "lang", "body")
-    mentions = extract_mentions(articles, stop_words, lexicon)
-    return start_window_files(mentions, windows, checkpoint, every)
+    scored = AppendTable(spark, f"{checkpoint}/mentions", schemas.MENTIONS)
+    is_large = lexicon.count() > MAX_INLINE_WORDS
+    if is_large and not storage.child_names(spark, checkpoint):
+        scored.create()
+    if not storage.exists(spark, scored.path):
+        mentions = extract_mentions(articles, stop_words, lexicon)
+        return start_window_files(mentions, windows, checkpoint, every)
+
+    def score_and_hand_on(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            scored.append(extract_mentions(batch, stop_words, lexicon).drop("lang"), label)
+        start_window_files(scored.stream(), windows, f"{checkpoint}/windowing").awaitTermination()
+
+    return start_batches(articles, score_and_hand_on, f"{checkpoint}/scoring", every)
 
 
 def start_model_extraction(

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from newsvane import schemas
 from newsvane.jobs.publish import PublishedReport
 from newsvane.operators.window_lines import summarize_groups
+from newsvane.operators.word_lists import MAX_INLINE_WORDS
 from newsvane.plans import streams as plans
 from newsvane.plans.common_sql import READABLE, TIMED, USABLE
 from newsvane.sources.stored import AppendTable, KeyedTable, SnapshotTable
@@ -121,6 +122,17 @@ def test_extraction_limits_batches_and_survives_a_crash(spark, frame, tmp_path,
     assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "peru", "Lima", 1, 1, 0.75)]
 
 
+def test_extraction_joins_a_lexicon_that_is_too_large_to_inline(spark, frame, tmp_path):
+    filler = spark.range(MAX_INLINE_WORDS).selectExpr("string(id)", "'en'", "0D")
+    word_lists = frame(schemas.STOP_WORDS, STOP_WORDS), frame(schemas.LEXICON, LEXICON).union(filler)
+    topic, files = FolderTopic(spark, str(tmp_path / "topic")), WindowFiles(spark, str(tmp_path / "out"))
+    for minute in ("05", "10", "45"):
+        value = article_json(timestamp=f"2018-08-08 10:{minute}:00")
+        topic.publish(frame(schemas.MESSAGES, [message(0, value)]), minute)
+        start_extraction(topic.stream(), *word_lists, files, str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "peru", "Lima", 2, 1, 1.5)]
+
+
 def test_language_models_run_on_the_stream(spark, frame, tmp_path):
     def loader(lang: str):
         return lambda bodies: [([(len(body), -1.0)], [(f" {lang} ", 0), ("G20", 0)]) for body in bodies]
