@@ -46,11 +46,11 @@ class SectionModel:
             counts.where(F.col("word") != _FALLBACK)
             .join(priors, "label")
             .withColumn("total", F.sum("count").over(word) + smoothing)
-            .select("word", "label", divergence * F.log1p(F.col("count") / (smoothing * prior)))
+            .select("word", "label", divergence * F.log1p(F.col("count") / (smoothing * prior)), "count")
         )
         commonest = sizes.orderBy(F.desc("count"), "label").limit(1)
-        evidence = evidence.union(commonest.select("word", "label", F.lit(0.0)))
-        return cls(store(evidence.toDF("word", "label", "evidence"), "section-model"))
+        evidence = evidence.union(commonest.select("word", "label", F.lit(0.0), "count"))
+        return cls(store(evidence.toDF("word", "label", "evidence", "documents"), "section-model"))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by ``predicted_category``. The other columns must identify a document."""
@@ -58,7 +58,7 @@ class SectionModel:
         best = F.min(F.struct(-F.round("score", 9), "section")).section
         evidence = self.evidence.withColumnRenamed("label", "section")
         return (
-            lookup_join(_word_rows(documents), evidence, ["word"])
+            lookup_join(_word_rows(documents), evidence, ["word"], size="documents")
             .groupBy(*keys, "section")
             .agg(F.sum("evidence").alias("score"))
             .groupBy(*keys)

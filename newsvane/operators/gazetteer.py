@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from newsvane.functions.arrays import bind, boundaries, scan
 from newsvane.functions.text import flatten_newlines
-from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize
 
 _ALPHANUMERIC = r"\p{L}\p{Nd}"
@@ -21,22 +20,23 @@ def find_listed_names(articles: DataFrame, gazetteer: DataFrame, key: str) -> Da
 
     ``key`` identifies an article. An entry applies if it has the article's ``lang`` or none, and
     must not touch a letter or digit on either side. The gazetteer is joined, so it can be of any
-    size: first by leading word to learn which lengths to try, then by the exact text.
+    size: first by leading word to learn which lengths to try, then by the exact text. A hot name
+    is left to adaptive execution to split, since counting names for a salt would read the text again.
     """
     entries = gazetteer.select("entity", "entry_id", "kind", F.col("lang").alias("entry_lang"))
     lengths = entries.select(
         _first_token("entity").alias("first_token"), F.length("entity").alias("length")
     ).distinct()
     following = F.substr("ahead", F.col("length") + 1, F.lit(1))
-    starts = _possible_starts(articles.select(key, "lang", "body"), gazetteer)
-    candidates = (
-        lookup_join(starts.withColumn("first_token", _first_token("ahead")), lengths, ["first_token"])
+    occurrences = (
+        _possible_starts(articles.select(key, "lang", "body"), gazetteer)
+        .withColumn("first_token", _first_token("ahead"))
+        .join(lengths, "first_token")
         .where((F.length("ahead") >= F.col("length")) & ~following.rlike(f"[{_ALPHANUMERIC}]"))
         .withColumn("entity", F.left("ahead", F.col("length")))
-        .drop("ahead", "first_token")
+        .join(entries, "entity")
+        .where(F.col("entry_lang").isNull() | (F.col("entry_lang") == F.col("lang")))
     )
-    applies = F.col("entry_lang").isNull() | (F.col("entry_lang") == F.col("lang"))
-    occurrences = lookup_join(candidates, entries, ["entity"]).where(applies)
     preferred_first = F.struct(
         "start_offset", (-F.col("length")).alias("shortness"), "entry_id", "entity", "kind"
     )

@@ -78,8 +78,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("node"))
             for end in ("node", "neighbour")
         ]
-        merged = materialize(edges.groupBy("node").agg(F.min(F.least(*draws)).node.alias("group")))
-        merges.append(merged)
+        choice = F.min(F.least(*draws)).node.alias("group")
+        merged = materialize(edges.groupBy("node").agg(choice, F.count("*").alias("strength")))
+        merges.append(merged.select("node", "group"))
         node_count = node_count or merged.count()
         between = _regroup(edges, merged, node_count).where(F.col("node") != F.col("neighbour"))
         edges = materialize(between.distinct())
@@ -106,7 +107,7 @@ def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
         merges.append(state.select("node", "group"))
         if level + 1 < levels:
             edges = materialize(
-                _regroup(edges, merges[-1], node_count)
+                _regroup(edges, state, node_count)
                 .where(F.col("node") != F.col("neighbour"))
                 .groupBy("node", "neighbour")
                 .agg(F.sum("weight").alias("weight"))
@@ -123,11 +124,11 @@ def _move_nodes(
     join = partial(lookup_join, lookup_rows=node_count)
     volumes = state.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
     may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
+    offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option"), "strength")
     staying = state.select("node", F.col("group").alias("option"), F.lit(0).alias("weight"))
     options = (
-        join(edges.where(may_move), offers, ["neighbour"])
-        .drop("neighbour")
+        join(edges.where(may_move), offers, ["neighbour"], size="strength")
+        .drop("neighbour", "strength")
         .unionByName(staying)
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
@@ -137,17 +138,18 @@ def _move_nodes(
     # A nudge of a billionth settles equal gains the same way in whatever order the rows come.
     tie_break = F.hash("option") * 1e-18
     return (
-        join(join(options, volumes, ["option"]), state, ["node"])
+        join(join(options, volumes, ["option"], size="volume"), state, ["node"], size="strength")
         .groupBy("node", "strength")
         .agg(F.max_by("option", gain * (1 + tie_break)).alias("group"))
     )
 
 
 def _regroup(edges: DataFrame, groups: DataFrame, node_count: int) -> DataFrame:
-    """Replace both ends of each edge by their ``group``."""
+    """Replace both ends of each edge by their ``group``. A node's ``strength`` tells if it is a hub."""
     for end in ("node", "neighbour"):
-        joined = lookup_join(edges, groups.toDF(end, "group"), [end], lookup_rows=node_count)
-        edges = joined.drop(end).withColumnRenamed("group", end)
+        ends = groups.select(F.col("node").alias(end), "group", "strength")
+        joined = lookup_join(edges, ends, [end], lookup_rows=node_count, size="strength")
+        edges = joined.drop(end, "strength").withColumnRenamed("group", end)
     return edges
 
 

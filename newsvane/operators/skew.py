@@ -79,9 +79,11 @@ def salted_join(
     roughly how many facts its key has; without it they are counted.
     """
     keys = list(keys)
-    sizes = lookup.withColumn("count", F.col(size)) if size else facts.groupBy(*keys).count()
+    counted = lookup.select(*keys, F.col(size).alias("count")) if size else facts.groupBy(*keys).count()
     hot_keys = F.broadcast(
-        sizes.where(F.col("count") > rows_per_shard)
+        counted.where(F.col("count") > rows_per_shard)
+        .groupBy(*keys)
+        .agg(F.max("count").alias("count"))
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_SALTED_KEYS)
         .select(*keys, F.ceil(F.col("count") / rows_per_shard).alias("_shards"))

@@ -30,6 +30,13 @@ def test_salted_join_equals_a_plain_join(frame, how):
     assert_same_rows(rows_of(salted), rows_of(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_takes_several_sized_lookup_rows_for_a_key(frame):
+    facts = frame(SCHEMA, ROWS)
+    lookup = frame("key string, size int", [("hot", 600), ("hot", 90), ("hot", 1), ("k1", None)])
+    salted = skew.salted_join(facts, lookup, ["key"], size="size", rows_per_shard=20)
+    assert_same_rows(rows_of(salted), rows_of(facts.join(lookup, "key")))
+
+
 def test_salted_join_spreads_the_hot_key(frame):
     lookup = frame("key string, size int", [("hot", 600)])
     joined = skew.salted_join(frame(SCHEMA, ROWS), lookup, ["key"], size="size", rows_per_shard=10)

@@ -33,6 +33,7 @@ def test_query_agrees_with_sql(spark, data_dir, name):
         "lateness_tradeoff",
         "outlet_slant",
         "publish_nested_report",
+        "story_components",
         "stream_coverage_episodes",
         "unpublished_documents",
         "window_groups",
