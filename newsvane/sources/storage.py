@@ -39,6 +39,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that were just written to ``folder`` the ending of their real format."""
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            file_system, location = _locate(spark, child(folder, name))
+            if not file_system.rename(location, _locate(spark, child(folder, name.removesuffix(old) + new))[1]):
+                raise OSError(f"Could not rename {folder}/{name}")
+
+
 class CommittedFolder:
     """A folder that appears complete or not at all.
 
