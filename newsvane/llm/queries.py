@@ -7,17 +7,25 @@ runs cheap to compare. The operators themselves return the outputs.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.llm.bpe import BpeTokenizer
+from newsvane.llm.decontamination import contamination_report
 from newsvane.llm.embedding_dedup import near_duplicate_vectors
+from newsvane.llm.language_id import LanguageIdentifier
+from newsvane.llm.language_model import LanguageModel
+from newsvane.llm.pii import PiiModel
+from newsvane.llm.pii_labelers import BASE_KINDS
+from newsvane.llm.quality import QualityModel, grade_documents, grade_of
 from newsvane.llm.simhash import near_duplicate_groups
 from newsvane.llm.substring_dedup import remove_repeated_passages
 from newsvane.llm.tables import read_corpus_table
 
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
+_HELD_OUT_FOLD = 2
+
 
 def word_tokenizer(tokenizer_dir: str | None = None) -> BpeTokenizer:
     """The lower-casing tokenizer in ``tokenizer_dir``, by default in ``$TOKENIZER_DIR``."""
@@ -36,6 +44,35 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and its closest one."""
+    return contamination_report(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+    docs = _documents(spark, data_dir)
+    found = docs.select("doc_id", PiiModel.fit(docs).spans("text").alias("spans"))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, BASE_KINDS), digest, listed("spans").alias("spans"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from toxic (0) to clean (2), and whether it is likely clean."""
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    ratings = labels.select("doc_id", grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
+    return grade_documents(docs, QualityModel.fit(docs, ratings))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
@@ -47,6 +84,16 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that learns from six sevenths of the corpus."""
+    docs, held_out = _documents(spark, data_dir), is_held_out(folds=7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, with a digest of the rest."""
     return remove_repeated_passages(_documents(spark, data_dir)).select(
@@ -54,5 +101,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never sees a quarter of the labels."""
+    docs, held_out = _documents(spark, data_dir), is_held_out(folds=4)
+    guess = LanguageIdentifier.fit(docs.where(~held_out)).predict("text")
+    return docs.select("doc_id", guess.alias("guess")).select("doc_id", held_out.alias("held_out"), "guess.*")
+
+
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` that is kept from learning. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", spread=True)
