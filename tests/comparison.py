@@ -27,6 +27,7 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -38,6 +39,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _kind(kind: pa.DataType):
+    """A type without what the engines spell differently: zone names, item names and nullability."""
+    if pa.types.is_list(kind):
+        return [_kind(kind.value_type)]
+    if pa.types.is_struct(kind):
+        return {field.name: _kind(field.type) for field in kind}
+    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+
+
 def _tuples(table: pa.Table):
     return zip(*(column.to_pylist() for column in table.columns))
 
