@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.operators.articles import readable_articles
-from newsvane.session import materialize
 from newsvane.sources.stored import KeyedTable
 
 ARCHIVE = """
@@ -16,28 +15,26 @@ _VERSION = ("msg_offset", "event_time", "region", "title", "body")
 
 
 class ArticleArchive:
+    """A load costs its own size, however large the archive is. ``table.compact()`` speeds up readers."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ARCHIVE, keys=["url"])
+        self.table = KeyedTable(spark, path, ARCHIVE, combine=_newest_versions)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def merge(self, messages: DataFrame, load: str) -> None:
         """Insert the new URLs of a named load and update the known ones. A load counts only once.
 
         The version with the greatest time and then offset wins, so loads can come in any order.
         """
-        if self._table.has(load):
-            return
         deliveries = (
             readable_articles(messages)
             .dropna(subset=["url", "event_time"])
             .select("url", *_VERSION)
             .withColumns({"first_event_time": F.col("event_time"), "deliveries": F.lit(1)})
         )
-        incoming = materialize(_newest_versions(deliveries))
-        known = self._table.read(only=incoming.select("url"))
-        self._table.upsert(_newest_versions(incoming.unionByName(known)), load)
+        self.table.upsert(_newest_versions(deliveries), load)
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:

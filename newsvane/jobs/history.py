@@ -24,7 +24,10 @@ BAD_LINES = "file_name string, line_no bigint, json_line string, reason string"
 def backfill_daily_reports(
     messages: DataFrame, stop_words: DataFrame, lexicon: DataFrame, path: str
 ) -> PartitionedTable:
-    """Extract all messages again, as after a change of word lists, into one report for each day."""
+    """Extract all messages again, as after a change of word lists, into one report for each day.
+
+    A day that has articles but no longer any mention loses its earlier report.
+    """
     articles = usable_articles(messages).select(
         utc_date("event_time").alias("report_date"), "region", "url", "lang", "body"
     )
@@ -32,7 +35,8 @@ def backfill_daily_reports(
     keys = ["report_date", *rollup.REPORT_KEY]
     reports = rollup.coverage(rollup.url_sentiment(mentions, *keys), *keys, count_as="value")
     table = _by_date(messages.sparkSession, path, DAILY_REPORTS, "report_date")
-    table.replace_partitions(reports, spread_by=rollup.REPORT_KEY)
+    days = [day for (day,) in articles.select(F.col("report_date").cast("string")).distinct().collect()]
+    table.replace_partitions(reports, spread_by=rollup.REPORT_KEY, covered=days)
     return table
 
 

@@ -3,16 +3,18 @@
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from functools import reduce
 
 from pyspark.sql import SparkSession
 
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.=-]*")
 
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` in ``folder``. Names can come from data, so they must be plain."""
     if not _PLAIN_NAME.fullmatch(name):
-        raise ValueError(f"A name may hold only letters, digits, '.', '_' and '-': {name!r}")
+        raise ValueError(f"A name may hold only letters, digits, '.', '_', '=' and '-': {name!r}")
     return f"{folder}/{name}"
 
 
@@ -67,10 +69,54 @@ class CommittedFolder:
             raise OSError(f"Could not commit {target}")
 
     def discard(self) -> None:
-        """Remove the folder that this object wrote. Nothing else in the library deletes files."""
+        """Remove the folder that this object wrote."""
         self._file_system.delete(self._location, True)
 
 
+class PublishedFiles:
+    """Files at fixed places in a folder, each of which appears or changes by one rename."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        file_system = _locate(spark, folder)[0]
+        # A checksum file could not be renamed in the same step as its file.
+        self._file_system = file_system.getRaw() if is_on_local_disk(spark, folder) else file_system
+        self._own_files = {}
+
+    def read(self, path: str) -> str | None:
+        """The text of a small file; ``None`` if there is none."""
+        if not self._file_system.exists(location := self._location(path)):
+            return None
+        with closing(self._file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, path: str, text: str) -> None:
+        staging = f"{self._folder}/_staging-{uuid.uuid4().hex}"
+        with closing(self._file_system.create(_locate(self._spark, staging)[1])) as stream:
+            stream.write(text.encode())
+        self.move_in(staging, path)
+
+    def move_in(self, source: str, path: str) -> None:
+        """Publish a file that was just written elsewhere on the same file system."""
+        written, target = _locate(self._spark, source)[1], self._location(path)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(written, target):
+            # HDFS replaces a file only through this other interface.
+            hadoop, context = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext
+            options = context._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            files.rename(written, target, options)
+        self._own_files[path] = target
+
+    def withdraw(self, path: str) -> bool:
+        """Remove a file if this object wrote it, and tell whether it did."""
+        return path in self._own_files and self._file_system.delete(self._own_files.pop(path), False)
+
+    def _location(self, path: str):
+        return _locate(self._spark, reduce(child, path.split("/"), self._folder))[1]
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,7 @@ the table as it was. Files are never changed in place, so readers always see a w
 import re
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,11 +31,18 @@ class _Table:
     partition_by: str | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def _commit(self, rows: DataFrame, name: str) -> storage.CommittedFolder:
+    def _commit(self, rows: DataFrame, name: str, partitions: Sequence[str] = ()) -> storage.CommittedFolder:
+        """Write a sub-folder. The given ``partitions`` exist in it even if they get no rows."""
         writer = rows.write.format(self.file_format).options(**self.write_options)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        return storage.CommittedFolder(self.spark, self.path, name, writer.save)
+
+        def write(folder: str) -> None:
+            writer.save(folder)
+            for value in partitions:
+                storage.make_folder(self.spark, storage.child(folder, f"{self.partition_by}={value}"))
+
+        return storage.CommittedFolder(self.spark, self.path, name, write)
 
     def _load(self, paths: str | list[str], **options: str) -> DataFrame:
         return self.spark.read.load(paths, self.file_format, self.schema, **options)
@@ -55,16 +62,19 @@ class AppendTable(_Table):
     def has(self, label: str) -> bool:
         return storage.exists(self.spark, storage.child(self.path, label))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        if not self.has(label):
-            self._commit(rows, label)
+    def labels(self) -> list[str]:
+        return [name for name in storage.child_names(self.spark, self.path) if name[0].isalnum()]
+
+    def append(self, rows: DataFrame, label: str) -> storage.CommittedFolder | None:
+        """Add a batch and return its folder, unless the label is already there."""
+        return None if self.has(label) else self._commit(rows, label)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        path = storage.child(self.path, label) if label else self.path
-        if not storage.exists(self.spark, path):
+    def read(self, *labels: str) -> DataFrame:
+        """All rows, or those of the given batches."""
+        wanted = [storage.child(self.path, label) for label in labels] or [self.path]
+        if not (paths := [path for path in wanted if storage.exists(self.spark, path)]):
             return empty_table(self.spark, self.schema)
-        return self._load(path, recursiveFileLookup="true")
+        return self._load(paths, recursiveFileLookup=str(self.partition_by is None))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that takes each file once."""
@@ -94,12 +104,12 @@ class _VersionedTable(_Table):
     def has(self, label: str) -> bool:
         return any(_VERSION.fullmatch(name)["label"] == label for name in self.versions())
 
-    def _add_version(self, rows: DataFrame, label: str | None) -> None:
+    def _add_version(self, rows: DataFrame, label: str | None, partitions: Sequence[str] = ()) -> None:
         if label and self.has(label):
             return
         versions = self.versions()
         number = int(_VERSION.fullmatch(versions[-1])["number"]) + 1 if versions else 0
-        committed = self._commit(rows, f"{number:010d}-{label or uuid.uuid4().hex}")
+        committed = self._commit(rows, f"{number:010d}-{label or uuid.uuid4().hex}", partitions)
         if self.keep:
             self._written.append(committed)
             needed = self._live_versions()
@@ -130,13 +140,16 @@ class SnapshotTable(_VersionedTable):
 
 
 class PartitionedTable(_VersionedTable):
-    """A table in which each write replaces the partitions it has rows for, and no others."""
+    """A table in which each write replaces some partitions and leaves the others alone."""
 
-    def replace_partitions(self, rows: DataFrame, spread_by: Sequence[str]) -> None:
-        """Write few, large files; a busy partition gets as many writers as its size calls for."""
+    def replace_partitions(self, rows: DataFrame, spread_by: Sequence[str], covered: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any other that is ``covered``.
+
+        Files are few and large; a busy partition gets as many writers as its size calls for.
+        """
         lane = F.pmod(F.hash(*spread_by), _LANES_PER_PARTITION)
         balanced = rows.withColumn("_lane", lane).hint("rebalance", self.partition_by, "_lane")
-        self._add_version(balanced.drop("_lane"), None)
+        self._add_version(balanced.drop("_lane"), None, covered)
 
     def read(self) -> DataFrame:
         parts, taken = [], set()
@@ -152,14 +165,14 @@ class PartitionedTable(_VersionedTable):
 
 @dataclass
 class KeyedTable(_VersionedTable):
-    """A table changed by upserts and deletes, in which the newest row of each key counts.
+    """A table changed by upserts, which read nothing and write only their own rows.
 
-    A change costs as much as its own rows, however large the table is. After ``max_changes`` of
-    them the table is written out in full, which bounds what a reader has to combine.
+    Readers combine the rows of a key: the newest counts, unless ``combine`` says how they add up.
+    :meth:`compact` writes the table out in full, which spares readers that work.
     """
 
     keys: Sequence[str] = ()
-    max_changes: int = 16
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     DELETED = "deleted"
     _FULL = ".full"
@@ -167,31 +180,23 @@ class KeyedTable(_VersionedTable):
     def __post_init__(self) -> None:
         self.schema = f"{self.schema}, {self.DELETED} boolean"
 
-    def has(self, label: str) -> bool:
-        return super().has(label) or super().has(label + self._FULL)
-
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Store ``rows``, one for each key. One whose ``deleted`` column is true removes its key."""
+        """Store one row for each key. Where the newest counts, one marked ``deleted`` removes its key."""
         self._add_version(rows, label)
-        if len(self._live_versions()) > self.max_changes:
-            self._add_version(self.read(), label + self._FULL)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only``, which holds key columns."""
-        versions = self._live_versions()
-        rows = self._union(
-            [
-                self._load(f"{self.path}/{version}").withColumn("_age", F.lit(age))
-                for age, version in enumerate(reversed(versions))
-            ]
-        )
-        columns = rows.drop("_age").columns
-        values = [name for name in columns if name not in self.keys]
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = rows.groupBy(*self.keys).agg(*(F.min_by(name, "_age").alias(name) for name in values))
-        return rows.where(~F.col(self.DELETED).eqNullSafe(True)).select(*columns).drop(self.DELETED)
+
+    def compact(self) -> None:
+        self._add_version(self.read(), uuid.uuid4().hex + self._FULL)
+
+    def read(self) -> DataFrame:
+        paths = [f"{self.path}/{version}" for version in self._live_versions()]
+        rows = self._load(paths) if paths else empty_table(self.spark, self.schema)
+        if self.combine:
+            return self.combine(rows)
+        if len(paths) > 1:
+            version = F.substring_index("_metadata.file_path", "/", -2)
+            newest = F.max_by(F.struct(*rows.columns), version).alias("newest")
+            rows = rows.groupBy(*self.keys).agg(newest).select("newest.*")
+        return rows.where(~F.col(self.DELETED).eqNullSafe(True)).drop(self.DELETED)
 
     def _live_versions(self) -> list[str]:
         versions = self.versions()

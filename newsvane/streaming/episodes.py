@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsvane.functions.times import shifted, window_start
 from newsvane.operators.skew import lookup_join
-from newsvane.session import cached
+from newsvane.session import materialize
 from newsvane.settings import LATENESS
+from newsvane.sources.storage import CommittedFolder
 from newsvane.sources.stored import AppendTable, SnapshotTable
 from newsvane.streaming.runtime import start_batches
 
@@ -20,10 +21,9 @@ EPISODES = """
     articles bigint, mean_score double
 """
 
-_OPEN = """
-    region string, entity string, slot timestamp, url string, first_time timestamp,
-    last_time timestamp, mention_count bigint, score_sum double, score_count bigint
-"""
+_FIGURES = "first_time timestamp, last_time timestamp, mention_count bigint, score_sum double, score_count bigint"
+_ARTICLES = f"region string, entity string, slot timestamp, url string, {_FIGURES}"
+_SLOTS = f"region string, entity string, slot timestamp, {_FIGURES}, batches array<string>"
 
 _KEY = ["region", "entity"]
 
@@ -32,9 +32,10 @@ class CoverageEpisodes:
     """Appends each episode to ``finished`` when no mention that is still on time can extend it.
 
     A session window would have to gather all URLs of an episode in one state row to count them, and
-    a leading entity's episode may never end. So ``open`` keeps one row for each article and slot of
-    time. A slot is as long as the silence, so none falls inside it, and episodes can be cut from
-    the slots' first and last times alone.
+    a leading entity's episode may never end. So each batch's ``articles`` are written once and read
+    only when an episode of theirs finishes, and ``open`` keeps just a summary of each slot of time.
+    A slot is as long as the silence, so none falls inside it, and episodes can be cut from the
+    slots' first and last times alone.
     """
 
     def __init__(
@@ -45,7 +46,9 @@ class CoverageEpisodes:
         lateness: timedelta = LATENESS,
     ):
         self.finished = AppendTable(spark, f"{folder}/finished", EPISODES)
-        self.open = SnapshotTable(spark, f"{folder}/open", _OPEN, keep=2)
+        self.open = SnapshotTable(spark, f"{folder}/open", _SLOTS, keep=2)
+        self.articles = AppendTable(spark, f"{folder}/articles", _ARTICLES)
+        self._own_batches: dict[str, CommittedFolder] = {}
         self._checkpoint = f"{folder}/checkpoint"
         self._silence = silence
         self._lateness = lateness
@@ -58,20 +61,27 @@ class CoverageEpisodes:
         if self.open.has(label):
             return
         state = self.open.read()
-        merged = self._on_time(mentions, state).unionByName(state)
-        with (
-            cached(merged.groupBy(*_KEY, "slot", "url").agg(*_combined())) as articles,
-            cached(self._slot_episodes(articles)) as slots,
-        ):
-            placed = lookup_join(articles, slots, [*_KEY, "slot"], size="size")
-            episodes = (
-                placed.where("is_over")
-                .groupBy(*_KEY, "episode")
-                .agg(*_combined(), F.count_distinct("url").alias("articles"))
-                .withColumn("mean_score", F.try_divide("score_sum", "score_count"))
-            )
-            self.finished.append(episodes.drop("episode", "score_sum", "score_count"), label)
-            self.open.replace(placed.where(~F.col("is_over")).select(*state.columns), label)
+        fresh = self._on_time(mentions, state).groupBy(*_KEY, "slot", "url").agg(*_combined())
+        if written := self.articles.append(fresh, label):
+            self._own_batches[label] = written
+        added = self.articles.read(label).drop("url").withColumn("batches", F.lit([label]))
+        slots = materialize(self._slot_episodes(added.unionByName(state)))
+        self._finish(slots.where("is_over"), label)
+        self.open.replace(slots.where(~F.col("is_over")).select(*state.columns), label)
+        for released in self._own_batches.keys() - _batches_of(self.open.read()):
+            self._own_batches.pop(released).discard()
+
+    def _finish(self, slots: DataFrame, label: str) -> None:
+        if not (batches := _batches_of(slots)):
+            return
+        places = slots.select(*_KEY, "slot", "episode", F.col("mention_count").alias("size"))
+        episodes = (
+            lookup_join(self.articles.read(*batches), places, [*_KEY, "slot"], size="size")
+            .groupBy(*_KEY, "episode")
+            .agg(*_combined(), F.count_distinct("url").alias("articles"))
+            .withColumn("mean_score", F.try_divide("score_sum", "score_count"))
+        )
+        self.finished.append(episodes.drop("episode", "score_sum", "score_count"), label)
 
     def _watermark(self, rows: DataFrame) -> Column:
         """The newest mention is always in an open episode, so the state tells the watermark."""
@@ -91,21 +101,25 @@ class CoverageEpisodes:
             F.col("sentiment").isNotNull().cast("bigint").alias("score_count"),
         )
 
-    def _slot_episodes(self, articles: DataFrame) -> DataFrame:
-        """For each slot: its number of rows, its ``episode`` and whether that ``is_over``."""
+    def _slot_episodes(self, rows: DataFrame) -> DataFrame:
+        """The summary of each slot, with its ``episode`` and whether that ``is_over``."""
         in_time = Window.partitionBy(*_KEY).orderBy("slot")
         begins = F.col("first_time") > shifted(F.lag("last_time").over(in_time), self._silence)
         last_time = F.max("last_time").over(Window.partitionBy(*_KEY, "episode"))
         return (
-            articles.groupBy(*_KEY, "slot")
-            .agg(*_combined(), F.count("*").alias("size"))
-            .withColumns({"begins": begins, "watermark": self._watermark(articles)})
+            rows.groupBy(*_KEY, "slot")
+            .agg(*_combined(), F.flatten(F.collect_set("batches")).alias("batches"))
+            .withColumns({"begins": begins, "watermark": self._watermark(rows)})
             .withColumn("episode", F.count_if("begins").over(in_time))
             .withColumn("is_over", shifted(last_time, self._silence) <= F.col("watermark"))
-            .select(*_KEY, "slot", "size", "episode", "is_over")
+            .drop("begins", "watermark")
         )
 
 
+def _batches_of(slots: DataFrame) -> set[str]:
+    return {label for (label,) in slots.select(F.explode("batches")).distinct().collect()}
+
+
 def _combined() -> list[Column]:
     return [
         F.min("first_time").alias("first_time"),

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsvane.operators.rollup import pooled_mean, score_totals
-from newsvane.session import materialize
 from newsvane.sources.stored import KeyedTable
 from newsvane.streaming.runtime import start_batches
 
-# Superseded versions stay this long for readers that are still at work on them.
-_KEPT = 32
-
 _KEY = ["region", "entity"]
 _ARTICLE_KEY = [*_KEY, "url"]
 
-_ARTICLES = "region string, entity string, url string, score_sum double, score_count bigint"
 _TOTALS = """
     region string, entity string, mention_count bigint, articles bigint, sentiment_sum double,
     last_time timestamp
@@ -25,62 +20,46 @@ _TOTALS = """
 
 
 class EntityTotals:
-    """A table that each batch changes only where it has mentions.
+    """A table that each batch changes only where it has mentions, at a cost that ignores the past.
 
-    An article can span batches, so its scores so far are stored as well. A batch moves an entity's
-    totals by the difference it makes to those articles; the entity's other articles are not needed.
+    An article can span batches, so Spark's state store holds its scores so far. A batch moves an
+    entity's totals by the difference it makes to those articles. Readers add the moves up; call
+    ``table.compact()`` between runs to do that for them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._articles = KeyedTable(spark, f"{folder}/articles", _ARTICLES, keys=_ARTICLE_KEY, keep=_KEPT)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, keys=_KEY, keep=_KEPT)
+        self.table = KeyedTable(spark, f"{folder}/totals", _TOTALS, combine=_added_up)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, mentions: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        return start_batches(mentions, self.apply, self._checkpoint, every)
+        figures = F.struct(F.count("*").alias("mention_count"), *score_totals())
+        running = mentions.groupBy(*_ARTICLE_KEY).agg(figures.alias("so_far"))
+        # The state tells only an article's new figures. The old ones follow from the batch's mentions.
+        both = running.unionByName(mentions.select(*_ARTICLE_KEY, "sentiment", "event_time"), True)
+        return start_batches(both, self._apply, self._checkpoint, every, "update")
 
     def read(self) -> DataFrame:
         average = (F.col("sentiment_sum") / F.col("articles")).alias("avg_sentiment")
-        return self._totals.read().select(*_KEY, "mention_count", "articles", average, "last_time")
+        return self.table.read().select(*_KEY, "mention_count", "articles", average, "last_time")
 
-    def apply(self, mentions: DataFrame, label: str) -> None:
-        """Add a batch. The articles are stored last, so a retry still finds their earlier scores."""
-        if self._articles.has(label):
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        if self.table.has(label):
+            # A replayed batch still has to run, or its state would not be saved.
+            batch.write.format("noop").mode("append").save()
             return
-        changed = materialize(self._changed_articles(mentions))
-        totals = (
-            changed.drop("url", "score_sum", "score_count")
-            .unionByName(self._totals.read(only=changed.select(*_KEY).distinct()))
-            .groupBy(*_KEY)
-            .agg(
-                F.sum("mention_count").alias("mention_count"),
-                F.sum("articles").alias("articles"),
-                F.sum("sentiment_sum").alias("sentiment_sum"),
-                F.max("last_time").alias("last_time"),
-            )
-        )
-        self._totals.upsert(totals, label)
-        self._articles.upsert(changed.select(*_ARTICLE_KEY, "score_sum", "score_count"), label)
-
-    def _changed_articles(self, mentions: DataFrame) -> DataFrame:
-        """The batch's articles with their new scores and what each adds to its entity's totals."""
-        fresh = mentions.groupBy(*_ARTICLE_KEY).agg(
-            F.count("*").alias("mention_count"),
-            F.max("event_time").alias("last_time"),
-            *score_totals(),
-        )
-        urls = mentions.select("url").distinct()
-        known = self._articles.read(only=urls).toDF(*_ARTICLE_KEY, "old_sum", "old_count")
-        old_sum, old_count = F.col("old_sum"), F.col("old_count")
-        new_sum = F.col("score_sum") + F.coalesce(old_sum, F.lit(0.0))
-        new_count = F.col("score_count") + F.coalesce(old_count, F.lit(0))
-        change = pooled_mean(new_sum, new_count) - pooled_mean(old_sum, old_count)
-        return fresh.join(known, _ARTICLE_KEY, "left").select(
-            *_ARTICLE_KEY,
-            new_sum.alias("score_sum"),
-            new_count.alias("score_count"),
-            "mention_count",
-            old_count.isNull().cast("bigint").alias("articles"),
+        new_sum, new_count = F.max("so_far.score_sum"), F.max("so_far.score_count")
+        old_sum = new_sum - F.coalesce(F.sum("sentiment"), F.lit(0.0))
+        change = pooled_mean(new_sum, new_count) - pooled_mean(old_sum, new_count - F.count("sentiment"))
+        fresh = F.count_if(F.col("so_far").isNull())
+        moves = batch.groupBy(*_ARTICLE_KEY).agg(
+            fresh.alias("mention_count"),
+            (fresh == F.max("so_far.mention_count")).cast("bigint").alias("articles"),
             change.alias("sentiment_sum"),
-            "last_time",
+            F.max("event_time").alias("last_time"),
         )
+        self.table.upsert(_added_up(moves), label)
+
+
+def _added_up(moves: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("mention_count", "articles", "sentiment_sum"))
+    return moves.groupBy(*_KEY).agg(*sums, F.max("last_time").alias("last_time"))

@@ -56,7 +56,7 @@ def test_partitions_are_replaced_one_by_one(spark, frame, tmp_path):
 
 
 def test_keyed_table_follows_changes_through_a_compaction(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     changes = [
         [(1, "a", None), (2, "b", None), (3, "c", None)],
         [(None, "a", False), (None, "b", True)],
@@ -65,18 +65,22 @@ def test_keyed_table_follows_changes_through_a_compaction(spark, frame, tmp_path
     ]
     for number, rows in [*enumerate(changes), (0, changes[0])]:
         table.upsert(frame(f"{SCHEMA}, deleted boolean", rows), f"change-{number}")
+        if number == 2:
+            table.compact()
     assert dict(rows_of(table.read(), "key", "amount")) == {"a": None, "b": 5, "d": 4}
-    assert rows_of(table.read(only=frame("key string", [("b",), ("c",)]))) == [(5, "b")]
     assert not any("change-0" in name for name in table.read().inputFiles())
 
 
 def test_keyed_table_prunes_only_what_a_compaction_has_replaced(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], max_changes=2, keep=1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=["key"], keep=1)
     for count, key in enumerate("abcd", start=1):
         table.upsert(frame(SCHEMA, [(1, key)]), key)
         assert table.read().count() == count
         assert table.has(key)
-    assert [name.split("-", 1)[1] for name in table.versions()] == ["c.full", "d"]
+        if key == "c":
+            table.compact()
+    compacted, change = table.versions()
+    assert compacted.endswith(".full") and change.endswith("-d")
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
