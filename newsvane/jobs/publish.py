@@ -1,6 +1,6 @@
 """Publishing the report: as nested JSON, as word-cloud data, and as a table kept by changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsvane.operators import display
@@ -9,13 +9,12 @@ from newsvane.sources.stored import KeyedTable, SnapshotTable
 
 FLAT_REPORT = "country string, name string, value bigint, avg_sentiment double"
 
-NESTED_REPORT = """
-    country string,
-    entities array<struct<
-        name: string, value: bigint, avg_sentiment: double, score_count: bigint,
-        url_sentiments: array<struct<url: string, sentiment: double>>
-    >>
-"""
+NESTED_ENTITY = """struct<
+    name: string, value: bigint, avg_sentiment: double, score_count: bigint,
+    url_sentiments: array<struct<url: string, sentiment: double>>
+>"""
+
+NESTED_REPORT = f"country string, part int, first_entity_no bigint, entities array<{NESTED_ENTITY}>"
 
 WORD_CLOUDS = """
     country string, name string, value bigint, font_size double, title string, width int,
@@ -36,16 +35,19 @@ class PublishedReport:
         return display.flatten_report(self.table.read())
 
     def entities(self) -> DataFrame:
-        return display.whole_entities(self.table.read())
+        return display.listed_entities(self.table.read())
+
+
+def country_slug(country: Column | str) -> Column:
+    """A file name. Its hash keeps apart countries that are empty or differ only in case or punctuation."""
+    readable = F.regexp_replace(F.lower(F.left(country, F.lit(40))), "[^a-z0-9]+", "_")
+    return F.ltrim(F.concat(readable, F.lit("_"), F.left(F.md5(country), F.lit(12))), F.lit("_"))
 
 
 def publish_word_clouds(report: DataFrame, styles: DataFrame, path: str) -> SnapshotTable:
     """Replace the word-cloud data, with one folder for each country."""
-    # The hash keeps apart countries that are empty or differ only in case or punctuation.
-    readable = F.regexp_replace(F.lower(F.left("country", F.lit(40))), "[^a-z0-9]+", "_")
-    panel = F.concat(readable, F.lit("_"), F.left(F.md5("country"), F.lit(12)))
     table = SnapshotTable(report.sparkSession, path, WORD_CLOUDS, "json", partition_by="panel")
-    words = display.word_clouds(report, styles).withColumn("panel", panel)
+    words = display.word_clouds(report, styles).withColumn("panel", country_slug("country"))
     table.replace(words.hint("rebalance", "panel"))
     return table
 

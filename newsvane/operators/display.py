@@ -1,12 +1,13 @@
 """The report in the shapes that the word-cloud page needs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvane.functions import markup
+from newsvane.functions.arrays import mean_or_zero
 from newsvane.operators.report_views import number_articles
 from newsvane.operators.rollup import REPORT_KEY, report_of
-from newsvane.operators.skew import lookup_join, number_rows, paginate
+from newsvane.operators.skew import lookup_join, total_before
 
 ARTICLES_PER_LINE = 50_000
 
@@ -17,55 +18,54 @@ DEFAULT_STYLE = {"width": 800, "height": 600, "title_color": "#fff"}
 
 
 def nest_report(articles: DataFrame, articles_per_line: int = ARTICLES_PER_LINE) -> DataFrame:
-    """Nest articles under entities under countries: ``country`` and its ``entities``.
+    """Nest articles under entities under countries: ``country``, ``part``, ``first_entity_no``, ``entities``.
 
-    Entities come by falling ``value`` and then by name, their articles by URL. A large country
-    continues on further rows of at most ``articles_per_line`` articles, and so can an entity,
-    which then repeats its totals. A ``score_count`` column is added up for each entity.
+    Entities come by falling ``value`` and then by name, each once and with all its articles by URL.
+    A country of up to ``articles_per_line`` articles is one row. A larger one continues in a new
+    ``part`` whenever its running total has passed another multiple of that, so the rows depend on
+    the data alone. A ``score_count`` column is added up for each entity.
     """
-    figures = {"value": F.count("*"), "avg_sentiment": F.avg("sentiment")}
-    if "score_count" in articles.columns:
-        figures["score_count"] = F.sum("score_count")
-    totals = articles.groupBy(*REPORT_KEY).agg(
-        *(figure.alias(name) for name, figure in figures.items())
+    sizes = articles.groupBy(*REPORT_KEY).agg(F.count("*").alias("value"))
+    placed = total_before(sizes, ["country"], [F.desc("value"), "name"], F.col("value"), "before").select(
+        *REPORT_KEY, "value", F.expr(f"before div {articles_per_line}").alias("line")
     )
-    rows = lookup_join(
-        articles.select(*REPORT_KEY, "url", "sentiment"), totals, REPORT_KEY, size="value"
+    in_order = Window.partitionBy("country").orderBy("line")
+    numbers = placed.groupBy("country", "line").count().select(
+        "country",
+        "line",
+        F.row_number().over(in_order).alias("part"),
+        (F.sum("count").over(in_order) - F.col("count") + 1).alias("first_entity_no"),
     )
+
+    summed = [name for name in articles.columns if name == "score_count"]
     by_url = F.sort_array(F.collect_list(F.struct("url", "sentiment")))
-    ranked_entity = F.struct(
-        (-F.col("value")).alias("rank"), F.struct("name", *figures, "url_sentiments").alias("entity")
-    )
+    average = mean_or_zero(F.col("url_sentiments.sentiment")).alias("avg_sentiment")
+    entity = F.struct("name", "value", average, *summed, "url_sentiments")
     return (
-        paginate(rows, ["country", F.desc("value"), "name", "url"], articles_per_line)
-        .repartition("country", "page")
-        .groupBy("country", "page", "name")
-        .agg(*(F.max(name).alias(name) for name in figures), by_url.alias("url_sentiments"))
-        .groupBy("country", "page")
-        .agg(F.sort_array(F.collect_list(ranked_entity)).entity.alias("entities"))
-        .drop("page")
+        articles.groupBy(*REPORT_KEY)
+        .agg(by_url.alias("url_sentiments"), *(F.sum(name).alias(name) for name in summed))
+        .join(placed, list(REPORT_KEY))
+        .groupBy("country", "line")
+        .agg(F.collect_list(F.struct(-F.col("value"), entity.alias("entity"))).alias("ranked"))
+        .join(numbers, ["country", "line"])
+        .select("country", "part", "first_entity_no", F.sort_array("ranked").entity.alias("entities"))
     )
 
 
 def flatten_report(nested: DataFrame) -> DataFrame:
     """The totals of each country and name in a nested report, without the articles."""
-    entities = nested.select("country", F.inline("entities")).drop("url_sentiments")
-    figures = [name for name in entities.columns if name not in REPORT_KEY]
-    return entities.groupBy(*REPORT_KEY).agg(*(F.max(name).alias(name) for name in figures))
-
-
-def whole_entities(nested: DataFrame) -> DataFrame:
-    """Each entity of a nested report on one row, with all its articles and its ``entity_no``."""
-    articles = (
-        nested.select("country", F.inline("entities"))
-        .groupBy(*REPORT_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list("url_sentiments"))).alias("url_sentiments"))
-    )
-    order = [F.desc("value"), "name"]
-    return (
-        number_rows(flatten_report(nested), ["country"], order, "entity_no")
-        .join(articles, list(REPORT_KEY))
-        .select(*REPORT_KEY, "entity_no", "value", "avg_sentiment", "url_sentiments")
+    return nested.select("country", F.inline("entities")).drop("url_sentiments")
+
+
+def listed_entities(nested: DataFrame) -> DataFrame:
+    """Each entity of a nested report just as it stands there, with its place as ``entity_no``."""
+    return nested.select("country", "first_entity_no", F.posexplode("entities").alias("place", "entity")).select(
+        "country",
+        "entity.name",
+        (F.col("first_entity_no") + F.col("place")).alias("entity_no"),
+        "entity.value",
+        "entity.avg_sentiment",
+        "entity.url_sentiments",
     )
 
 

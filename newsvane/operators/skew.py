@@ -4,16 +4,17 @@ A window over a country or a join on an entity sends all rows of that key to one
 helpers here give the same exact results while every task sees only a part of a hot key.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructType, TimestampType
 
 from newsvane.session import checkpoint, estimated_bytes, materialize
 
 ROWS_PER_SHARD = 200_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key beyond this many larger ones holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
@@ -42,27 +43,36 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with few rows for each key (inner, left, semi or anti).
 
-    The lookup is broadcast if it is known to be small: by ``lookup_rows``, a counted upper bound,
-    or by Spark's own statistics. Otherwise this is a :func:`salted_join`. A session that turns
-    automatic broadcasts off always gets the latter.
+    The lookup is broadcast if it is known to be small: by Spark's own statistics, or by
+    ``lookup_rows``, a counted upper bound, together with its bytes. Otherwise this is a
+    :func:`salted_join`. A session that turns automatic broadcasts off always gets the latter.
     """
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if lookup_rows is None:
-        is_small = estimated_bytes(lookup) <= limit
-    else:
-        is_small = limit >= 0 and lookup_rows <= MAX_BROADCAST_ROWS
+    is_small = estimated_bytes(lookup) <= limit
+    if not is_small and limit >= 0 and lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
+        is_small = _measured_bytes(lookup, lookup_rows) <= MAX_BROADCAST_BYTES
     if is_small:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how, size)
 
 
-def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _measured_bytes(rows: DataFrame, count: int) -> int:
+    """The size of ``count`` rows. Only columns without a fixed width have to be read for it."""
+    fixed = (NumericType, BooleanType, TimestampType)
+    variable = [field.name for field in rows.schema if not isinstance(field.dataType, fixed)]
+    size = count * 8 * (len(rows.columns) + 1)
+    if count and variable:
+        size += rows.agg(F.sum(F.octet_length(F.struct(*variable).cast("string")))).first()[0] or 0
+    return size
+
+
+def summary_join(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """:func:`lookup_join` to an aggregate that should be tiny, such as one row for each country.
 
     Spark would take it to be as large as its input and shuffle the facts, so it is counted first.
     """
     summary = materialize(summary)
-    return lookup_join(facts, summary, keys, lookup_rows=summary.count())
+    return lookup_join(facts, summary, keys, how, summary.count())
 
 
 def salted_join(
@@ -89,15 +99,25 @@ def salted_join(
         .select(*keys, F.ceil(F.col("count") / rows_per_shard).alias("_shards"))
     )
     shards = F.coalesce("_shards", F.lit(1))
-    # A sum of floats may differ in its last bit when a lost task is redone; a shard must not.
-    stable = [name for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
-    own_shard = F.when(shards > 1, F.pmod(F.xxhash64(*stable), shards)).otherwise(0)
+    # The partition tells apart rows that are equal in all else, so the salt is never constant.
+    salt = F.xxhash64(F.spark_partition_id(), *_stable_fields(facts.schema))
+    own_shard = F.when(shards > 1, F.pmod(salt, shards)).otherwise(0)
     all_shards = F.explode(F.sequence(F.lit(0), shards - 1))
     left = facts.join(hot_keys, keys, "left").select(*facts.columns, own_shard.alias("_shard"))
     right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, all_shards.alias("_shard"))
     return left.join(right, [*keys, "_shard"], how).drop("_shard")
 
 
+def _stable_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """The fields at any depth that a redone task gives exactly again, as a sum of floats may not."""
+    for field in schema:
+        path = f"{prefix}`{field.name.replace('`', '``')}`"
+        if isinstance(field.dataType, StructType):
+            yield from _stable_fields(field.dataType, f"{path}.")
+        elif isinstance(field.dataType, (IntegralType, StringType, TimestampType)):
+            yield path
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -107,13 +127,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def paginate(rows: DataFrame, order: Order, page_size: int) -> DataFrame:
-    """Add ``page``, which cuts the rows, in an order without ties, into runs of at most ``page_size``."""
-    # The ids count up within a partition and leave a wide gap before the next one.
-    page = F.expr(f"monotonically_increasing_id() div {page_size}")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("page", page)
-
-
 def total_before(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def sentiment_swings(
 def polarization(mentions: DataFrame, min_articles: int = 2) -> DataFrame:
     """Per region and entity: articles for, neutral and against, their median and their spread."""
     keys = ["region", "entity"]
-    articles = materialize(url_sentiment(mentions, *keys).drop("url"))
+    # A hash of the URL is enough to deal a hot entity's articles out over tasks.
+    articles = materialize(url_sentiment(mentions, *keys).withColumn("url", F.hash("url")))
     leaning = F.col("leaning")
     figures = {
         "articles": F.count("*"),

@@ -14,8 +14,10 @@ from newsvane import schemas
 from newsvane.jobs.publish import FLAT_REPORT, PublishedReport, publish_word_clouds
 from newsvane.operators import display
 from newsvane.operators.report_views import sample_articles
+from newsvane.operators.rollup import report_articles
 from newsvane.plans import report as plans
 from newsvane.plans.report_sql import ENTITY_REPORT, PUBLISH_NESTED_REPORT
+from newsvane.sources.tables import read_table
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -42,23 +44,43 @@ def test_each_publication_replaces_the_nested_report(spark, frame, tmp_path):
         {"name": "Lima", "value": 2, "avg_sentiment": 0.25, "url_sentiments": lima_articles},
         {"name": "Cusco", "value": 1, "avg_sentiment": 1.0, "url_sentiments": cusco_articles},
     ]
-    assert json_lines(report.table.current_path()) == [{"country": "peru", "entities": entities}]
+    assert json_lines(report.table.current_path()) == [
+        {"country": "peru", "part": 1, "first_entity_no": 1, "entities": entities}
+    ]
 
     report.publish(frame(ARTICLES, []))
     assert json_lines(report.table.current_path()) == []
     assert report.totals().isEmpty()
 
 
-def test_large_countries_and_entities_continue_on_further_lines(frame, as_if_large):
-    articles = frame(ARTICLES, HOT_ARTICLES)
-    paged = display.nest_report(articles, articles_per_line=25)
-    for _, entities in rows_of(paged):
-        assert sum(len(entity["url_sentiments"]) for entity in entities) <= 25
-    assert_same_rows(
-        rows_of(display.whole_entities(paged)),
-        rows_of(display.whole_entities(display.nest_report(articles))),
-    )
-    assert ("peru", "Lima", 120, 0.0) in rows_of(display.flatten_report(paged))
+def test_large_countries_continue_on_further_lines_between_entities(frame, as_if_large):
+    sizes = {"Lima": 120, "B": 3, "A": 3, "C": 2, "D": 1}
+    articles = frame(ARTICLES, [("peru", name, f"u{n}", 0.5) for name, size in sizes.items() for n in range(size)])
+    lines = sorted(rows_of(display.nest_report(articles, articles_per_line=25)))
+    assert [(*line[1:3], [entity["name"] for entity in line[3]]) for line in lines] == [
+        (1, 1, ["Lima"]),
+        (2, 2, ["A", "B"]),
+        (3, 4, ["C", "D"]),
+    ]
+    assert {entity["name"]: len(entity["url_sentiments"]) for line in lines for entity in line[3]} == sizes
+
+
+def test_published_lines_are_whole_and_do_not_depend_on_partitions(
+    spark, large_sample_dir, configured, as_if_large, tmp_path
+):
+    articles = report_articles(read_table(spark, large_sample_dir, "mentions")).checkpoint()
+    editions = []
+    for partitions in ("1", "8"):
+        report = PublishedReport(spark, str(tmp_path / partitions))
+        with configured({"spark.sql.shuffle.partitions": partitions}):
+            report.publish(articles.repartition(int(partitions)))
+        editions.append(sorted(json_lines(report.table.current_path()), key=lambda line: line["country"]))
+
+    assert editions[0] == editions[1]
+    assert len(editions[0]) == articles.select("country").distinct().count()
+    entities = [entity for line in editions[0] for entity in line["entities"]]
+    assert all(entity["value"] == len(entity["url_sentiments"]) for entity in entities)
+    assert sum(entity["value"] for entity in entities) == articles.count()
 
 
 def test_word_clouds_scale_sizes_and_fill_in_settings(spark, data_dir):

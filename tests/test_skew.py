@@ -93,9 +93,20 @@ def test_median_is_exact_for_large_and_small_groups(frame, max_in_memory):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_pages_are_bounded_and_in_order(frame):
-    paged = skew.paginate(frame(SCHEMA, ROWS), ["id"], page_size=50)
-    pages = [page for _, page in sorted(rows_of(paged, "id", "page"))]
-    assert len(pages) == len(ROWS)
-    assert pages == sorted(pages)
-    assert max(Counter(pages).values()) == 50
+@pytest.mark.parametrize("varying", ["struct(string(id) AS url, id / 7 AS sentiment)", "id / 7"])
+def test_salt_varies_with_nested_fields_and_with_nothing_but_floats(spark, frame, varying):
+    facts = spark.range(20_000, numPartitions=1 if "url" in varying else 40).selectExpr("'hot' AS key", varying)
+    lookup = frame("key string, size int", [("hot", 20_000)])
+    joined = skew.salted_join(facts.toDF("key", "value"), lookup, ["key"], size="size", rows_per_shard=100)
+    loads = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert len(loads) == 4 and max(loads.values()) < 10_000
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark, configured):
+    def is_salted(width: int) -> bool:
+        urls = spark.range(1000).select("id", F.rpad(F.col("id").cast("string"), width, "x").alias("url"))
+        joined = skew.lookup_join(spark.range(10**12), urls, ["id"], lookup_rows=1000)
+        return "_shard" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        assert (is_salted(100), is_salted(50_000)) == (False, True)
