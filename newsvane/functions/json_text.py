@@ -18,15 +18,17 @@ def parse_json_object(text: Column, schema: str) -> Column:
 
     ``from_json`` alone keeps the first fields of a cut-off object and ignores whatever follows a
     complete one. Here the text is parsed as the first item of a list whose second is an end mark,
-    which the parser reaches only through one whole object.
+    which the parser reaches only through one whole object. The mark holds a digest of the text, so
+    the text cannot bring its own.
     """
     item = StructType.fromDDL(f"{schema}, {_END} string")
-    framed = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": ""}}]'))
-    items = F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(item), _STANDARD_SYNTAX)
-    return bind(
-        items,
-        lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END].isNotNull(), parsed[0]),
-    )
+
+    def parse(digest: Column) -> Column:
+        framed = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "'), digest, F.lit('"}]'))
+        items = F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(item), _STANDARD_SYNTAX)
+        return bind(items, lambda parsed: F.when(F.get(parsed, 1)[_END] == digest, parsed[0]))
+
+    return bind(F.md5(text), parse)
 
 
 def json_string(value: Column) -> Column:

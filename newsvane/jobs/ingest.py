@@ -1,6 +1,7 @@
 """Ingest: new feed documents become article messages on the topic."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,9 +15,11 @@ from newsvane.operators.feed import (
     latest_bookmark,
     pending_documents,
     split_rejects,
+    split_unreadable,
     to_articles,
 )
-from newsvane.settings import FIRST_RUN_SINCE
+from newsvane.session import materialize
+from newsvane.settings import FIRST_RUN_SINCE, MESSAGE_KEY
 from newsvane.sources.feed import BookmarkLog
 from newsvane.sources.stored import AppendTable
 from newsvane.sources.topics import Topic
@@ -26,21 +29,31 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The documents that a run selected, published and rejected, and the bookmark after it."""
+    """The documents that a run selected, published and rejected, and the bookmark after it.
+
+    ``unreadable`` counts the rows that it set aside because they are no documents.
+    """
 
     selected: int
     published: int
     rejected: int
     mark: str | None
+    unreadable: int = 0
 
 
 class Ingest:
-    """The ingest job, with its ``bookmarks`` and its ``rejects`` under one folder."""
+    """The ingest job, with its ``bookmarks`` and its ``rejects`` under one folder.
+
+    Kafka puts all messages of one key on one partition; ``key_by_url`` spreads them over all.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, since: datetime = FIRST_RUN_SINCE):
+    def __init__(
+        self, spark: SparkSession, folder: str, since: datetime = FIRST_RUN_SINCE, key_by_url: bool = False
+    ):
         self.bookmarks = BookmarkLog(spark, f"{folder}/bookmarks")
         self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.FEED_REJECTS)
         self._since = since
+        self._key = F.col("url") if key_by_url else MESSAGE_KEY
 
     def run(self, feed: DataFrame, topic: Topic) -> IngestResult:
         """Publish the documents after the bookmark, set invalid ones aside, then move the bookmark.
@@ -49,6 +62,8 @@ class Ingest:
         exactly that range under the same name, even if the feed has grown, and so skips whatever
         was already stored.
         """
+        feed, not_documents = split_unreadable(feed)
+        unreadable = self._set_aside_once(not_documents)
         mark = latest_bookmark(self.bookmarks.read())
         batch = f"after-{mark}" if mark else "first-run"
         pending = pending_documents(feed, mark, self._since)
@@ -59,13 +74,23 @@ class Ingest:
         logger.info("%d documents selected after bookmark %s", selected, mark)
         last_id = planned_end or last_id
         if last_id is None:
-            return IngestResult(selected=0, published=0, rejected=0, mark=mark)
+            return IngestResult(selected=0, published=0, rejected=0, mark=mark, unreadable=unreadable)
 
         self.bookmarks.plan(batch, last_id)
         valid, invalid = split_rejects(pending.where(F.col("object_id") <= last_id))
         self.rejects.append(invalid, batch)
-        topic.publish(encode_articles(to_articles(valid), topic.name), batch)
+        topic.publish(encode_articles(to_articles(valid), topic.name, self._key), batch)
         self.bookmarks.append(last_id)
 
         rejected = self.rejects.read(batch).count()
-        return IngestResult(selected, selected - rejected, rejected, last_id)
+        return IngestResult(selected, selected - rejected, rejected, last_id, unreadable)
+
+    def _set_aside_once(self, rows: DataFrame) -> int:
+        """No bookmark passes these rows, so every run meets them again and stores only the new ones."""
+        rows = materialize(rows)
+        if rows.isEmpty():
+            return 0
+        new = materialize(rows.exceptAll(self.rejects.read().select(*rows.columns)))
+        if count := new.count():
+            self.rejects.append(new, f"unreadable-{uuid.uuid4().hex}")
+        return count

@@ -49,12 +49,20 @@ def pending_documents(
 def high_water_mark(documents: DataFrame) -> tuple[int, str | None]:
     """How many documents there are, valid or not, and the greatest id among them.
 
-    A row without an id, such as an unreadable line of a JSON feed, is no document: no bookmark
-    could ever pass it.
+    A row without an id is no document: no bookmark could ever pass it.
     """
     return tuple(documents.agg(F.count("object_id"), F.max("object_id")).first())
 
 
+def split_unreadable(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents, and with their ``reason`` the rows that are none: damaged lines and rows without an id."""
+    if "raw_line" not in feed.columns:
+        feed = feed.withColumn("raw_line", F.lit(None).cast("string"))
+    is_document = F.col("raw_line").isNull() & F.col("object_id").isNotNull()
+    reason = F.when(F.col("raw_line").isNull(), "no_id").otherwise("damaged")
+    return feed.where(is_document).drop("raw_line"), feed.where(~is_document).withColumn("reason", reason)
+
+
 def split_rejects(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The publishable documents, and the others with their ``reason``."""
     rejects = feed.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())

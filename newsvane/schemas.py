@@ -13,7 +13,7 @@ CRAWLER_FEED = """
     Links array<struct<Body: string, FinalUrl: string>>
 """
 
-FEED_REJECTS = f"{FEED}, reason string"
+FEED_REJECTS = f"{FEED}, raw_line string, reason string"
 
 BOOKMARKS = "bookmark_id string, last_id_enqueued string, run_at timestamp"
 

@@ -26,14 +26,16 @@ def read_feed(
 
     ``source_format`` is a file format or an installed connector such as ``mongodb``, which takes
     its address from ``options``. ``crawler_names`` reads :data:`newsvane.schemas.CRAWLER_FEED`.
+    A JSON feed also has ``raw_line``, which holds each damaged line and is null for the others.
     """
-    schema = schemas.CRAWLER_FEED if crawler_names else schemas.FEED
+    schema = StructType.fromDDL(schemas.CRAWLER_FEED if crawler_names else schemas.FEED)
+    renamed = zip(schema.names, StructType.fromDDL(schemas.FEED), strict=True)
+    columns = [F.col(name).cast(to.dataType).alias(to.name) for name, to in renamed]
     options = {"timeZone": "UTC", **ANY_TEXT_LENGTH, **(options or {})}
-    feed = spark.read.load(path, source_format, schema, **options)
-    if not crawler_names:
-        return feed
-    renamed = zip(feed.columns, StructType.fromDDL(schemas.FEED), strict=True)
-    return feed.select([F.col(name).cast(to.dataType).alias(to.name) for name, to in renamed])
+    if source_format == "json":
+        options["columnNameOfCorruptRecord"] = "raw_line"
+        schema, columns = schema.add("raw_line", "string"), [*columns, "raw_line"]
+    return spark.read.load(path, source_format, schema, **options).select(columns)
 
 
 @dataclass

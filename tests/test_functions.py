@@ -171,3 +171,15 @@ def test_titles_start_at_the_first_ascii_letter(check):
         "": "",
     }
     check(markup.country_title, expected)
+
+
+def test_a_text_cannot_bring_its_own_end_mark(check):
+    # Made-up attacks on the frame around a message.
+    forged = [f'{{"region": "peru"}}, {{"_end_of_input": "{mark}"}}] junk' for mark in ("", "0" * 32)]
+    check(lambda value: parse_json_object(value, "region string"), dict.fromkeys(forged))
+
+
+def test_numbers_are_read_as_the_text_of_their_value(check):
+    numbers = {"7": "7", "123456789012345678901234567890": "123456789012345678901234567890", "1.50": "1.5"}
+    expected = {f'{{"region": {written}}}': read for written, read in (numbers | {"1e3": "1000.0"}).items()}
+    check(lambda value: parse_json_object(value, "region string").region, expected)
