@@ -1,7 +1,7 @@
 """Sentences, names and scored mentions from article bodies, by rules and word lists.
 
-The work stays inside each row, so it needs no shuffle and runs unchanged on a stream. Each
-operator passes the columns other than ``body`` through to its result.
+The work stays inside each row, so it needs no shuffle. Each operator passes the columns other than
+``body`` through to its result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,15 +34,20 @@ def sentence_polarity(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     sentences = articles.select(
         *others, F.posexplode(text.sentences("body")).alias("sentence_no", "sentence")
     )
-    return with_lexicon_hits(sentences, "sentence", lexicon).select(
+    return with_lexicon_polarity(sentences, lexicon, "polarity").select(
         *others,
         "sentence_no",
         F.regexp_count("sentence", F.lit(text.WORD)).alias("word_count"),
         F.size("hits").alias("hits"),
-        mean_or_zero(F.col("hits.polarity")).alias("polarity"),
+        "polarity",
     )
 
 
+def with_lexicon_polarity(sentences: DataFrame, lexicon: DataFrame, name: str) -> DataFrame:
+    """Add each ``sentence``'s lexicon ``hits`` and, as ``name``, their mean polarity or 0 with none."""
+    return with_lexicon_hits(sentences, "sentence", lexicon).withColumn(name, mean_or_zero(F.col("hits.polarity")))
+
+
 def polarity_by_language(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each body's score by the whole lexicon beside its score by the words of its own ``lang``."""
     own_hits = F.filter("hits", lambda hit: hit.lang == F.col("lang"))
@@ -65,13 +70,28 @@ def find_entities(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_words(articles.select(*_other_columns(articles), occurrences), stop_words)
 
 
+def articles_with_mentions(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The articles, bodies included, in which :func:`find_entities` finds something. Works on streams."""
+    lists = stop_words.groupBy("lang").agg(F.collect_list("word").alias("_stop_words"))
+
+    def is_mention(name: Column) -> Column:
+        return ~F.array_contains("_stop_words", F.lower(name)).eqNullSafe(True)
+
+    return articles.join(lists, "lang", "left").where(F.exists(text.names("body"), is_mention)).drop("_stop_words")
+
+
 def extract_mentions(
-    articles: DataFrame, stop_words: DataFrame, lexicon: DataFrame, with_offsets: bool = False
+    articles: DataFrame,
+    stop_words: DataFrame,
+    lexicon: DataFrame,
+    with_offsets: bool = False,
+    with_hits: bool = False,
 ) -> DataFrame:
     """``entity`` and ``sentiment`` for each occurrence of a name, scored by its sentence.
 
     Only sentences with a name are scored, each of them once. ``with_offsets`` adds
-    ``start_offset``, at the price of a second pass over the text.
+    ``start_offset``, at the price of a second pass over the text, and ``with_hits`` the sentence's
+    lexicon ``hits``.
     """
     others = _other_columns(articles)
 
@@ -83,9 +103,9 @@ def extract_mentions(
     sentences = articles.select(
         *others, F.inline(bind(text.sentence_scopes("body"), with_scopes)).alias(*fields)
     ).where(F.col("scope").rlike(text.NAME))
-    scored = with_lexicon_hits(sentences, "sentence", lexicon).withColumn(
-        "sentiment", mean_or_zero(F.col("hits.polarity"))
-    )
+    scored = with_lexicon_polarity(sentences, lexicon, "sentiment")
+    if with_hits:
+        others = [*others, "hits"]
     if with_offsets:
         mentions = scored.select(
             "*", F.inline(text.located_names("scope")).alias("entity", "offset_in_scope")

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 
 from newsvane.functions.text import NAME, SENTENCE, WORD
 from newsvane.operators.annotations import Annotation, Model, ModelLoader
-from newsvane.operators.word_lists import MAX_INLINE_WORDS
+
+# Every Python worker holds its models in memory; this many words take about half a gigabyte.
+MAX_MODEL_WORDS = 2_000_000
 
 _LINE_BREAKS_TO_SPACES = str.maketrans("\r\n", "  ")
 
 
-def word_list_models(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> ModelLoader:
+def word_list_models(lexicon: DataFrame, max_words: int = MAX_MODEL_WORDS) -> ModelLoader:
     """Baseline models that need no download: capitalised names, and each language's own words."""
     entries = [tuple(row) for row in lexicon.select("lang", "word", "polarity").take(max_words + 1)]
     if len(entries) > max_words:

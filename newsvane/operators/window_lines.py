@@ -33,32 +33,48 @@ LINE_SCHEMA = f"""
 _PAIRS = "array<struct<url: string, sentiment: double>>"
 
 # Variants keep the JSON type of a value, so a number cannot pass for a string.
-_UNCHECKED_LINE = (
-    f"window variant, region variant, entity variant, `{SCORES_KEY}` variant, `{URLS_KEY}` variant"
-)
+_UNCHECKED_LINE = f"""
+    window struct<start: variant>, region variant, entity variant, `{SCORES_KEY}` variant, `{URLS_KEY}` variant
+"""
+
 
+def oversized_groups(mentions: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame | None:
+    """The groups with more than ``pairs_per_line`` mentions, and their ``size``; ``None`` if none has."""
+    sizes = mentions.groupBy(*GROUP).agg(F.sum(_copies(mentions)).alias("size"))
+    if (sizes.agg(F.max("size")).first()[0] or 0) <= pairs_per_line:
+        return None
+    return materialize(sizes.where(F.col("size") > pairs_per_line))
 
-def window_groups(mentions: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame:
+
+def window_groups(
+    mentions: DataFrame, oversized: DataFrame | None, pairs_per_line: int = PAIRS_PER_LINE
+) -> DataFrame:
     """For each window, region and entity, the sorted ``pairs`` of URL and score of its mentions.
 
     The mentions need their ``window_start``; with a ``copies`` column, a row stands for that many.
-    A group with more than ``pairs_per_line`` mentions is dealt out over rows of about that size,
+    Each of the :func:`oversized_groups` is dealt out over rows of about ``pairs_per_line`` pairs,
     which different tasks build. The roll-up pools a group's lines, so that changes no result.
     """
-    copies = F.col("copies") if "copies" in mentions.columns else F.lit(1)
-    rows = mentions.select(*GROUP, F.struct("url", "sentiment").alias("pair"), copies.alias("copies"))
-    sizes = rows.groupBy(*GROUP).agg(F.sum("copies").alias("size"))
-    large = materialize(sizes.where(F.col("size") > pairs_per_line))
-    if large_count := large.count():
-        sized = lookup_join(rows, large, GROUP, "left", large_count, "size")
-        dealt = _deal_out(sized.where(F.col("size").isNotNull()), pairs_per_line)
-        rows = sized.where(F.col("size").isNull()).unionByName(dealt, allowMissingColumns=True)
-    else:
+    rows = mentions.select(*GROUP, F.struct("url", "sentiment").alias("pair"), _copies(mentions).alias("copies"))
+    if oversized is None:
         rows = rows.withColumn("line", F.lit(0))
+    else:
+        ordinary, large = _split_off(rows, oversized)
+        rows = ordinary.unionByName(_deal_out(large, pairs_per_line), allowMissingColumns=True)
     pairs = F.flatten(F.collect_list(F.array_repeat("pair", F.col("copies").cast("int"))))
     return rows.groupBy(*GROUP, "line").agg(F.sort_array(pairs).alias("pairs")).drop("line")
 
 
+def _copies(mentions: DataFrame) -> Column:
+    return F.col("copies") if "copies" in mentions.columns else F.lit(1)
+
+
+def _split_off(rows: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of oversized ones with their ``size``."""
+    sized = lookup_join(rows, oversized, GROUP, "left", oversized.count(), "size")
+    return sized.where(F.col("size").isNull()).drop("size"), sized.where(F.col("size").isNotNull())
+
+
 def _deal_out(rows: DataFrame, pairs_per_line: int) -> DataFrame:
     """Give each row a ``line``. Even the copies of one pair may fill several, so they go in bundles."""
     bundle = max(pairs_per_line // 100, 1)
@@ -127,8 +143,7 @@ def _check(line: Column) -> Column:
             F.transform(json_strings(line[SCORES_KEY]), parse_score).alias("scores"),
         )
 
-    start_text = json_string(F.try_variant_get(line.window, "$.start", "variant"))
-    return bind(bind(start_text, read_leaves), validate)
+    return bind(bind(json_string(line.window.start), read_leaves), validate)
 
 
 def accepted_groups(checked: DataFrame) -> DataFrame:
@@ -162,17 +177,17 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def whole_groups(groups: DataFrame) -> DataFrame:
-    """Put each group back on a single row with parallel lists, for readers that need it whole."""
-    return (
-        groups.groupBy(*GROUP)
-        .agg(F.sort_array(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-        .select(
-            "window_start",
-            shifted("window_start", WINDOW).alias("window_end"),
-            "region",
-            "entity",
-            F.col("pairs.url").alias("urls"),
-            F.col("pairs.sentiment").alias("sentiments"),
-        )
+def whole_groups(groups: DataFrame, oversized: DataFrame | None) -> DataFrame:
+    """Each group on a single row with parallel lists. Only the ``oversized`` ones have to be regrouped."""
+    if oversized is not None:
+        ordinary, split = _split_off(groups, oversized)
+        pairs = F.sort_array(F.flatten(F.collect_list("pairs")))
+        groups = ordinary.unionByName(split.groupBy(*GROUP).agg(pairs.alias("pairs")))
+    return groups.select(
+        "window_start",
+        shifted("window_start", WINDOW).alias("window_end"),
+        "region",
+        "entity",
+        F.col("pairs.url").alias("urls"),
+        F.col("pairs.sentiment").alias("sentiments"),
     )

@@ -13,19 +13,16 @@ MAX_INLINE_WORDS = 100_000
 def with_lexicon_hits(
     rows: DataFrame, text: str, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
 ) -> DataFrame:
-    """Add ``hits``: ``struct<lang, polarity>`` for each word of ``text`` that the lexicon lists.
+    """Add ``hits``: ``struct<word, lang, polarity>`` for each word of ``text`` that the lexicon lists.
 
-    A lexicon of up to ``max_inline_words`` travels with the plan, so that scoring needs no shuffle
-    and no state. A larger one is joined, which works on tables only.
+    ``rows`` is a table or one batch of a stream. A lexicon of up to ``max_inline_words`` travels
+    with the plan, so that scoring needs no shuffle. A larger one is joined, with the same result.
     """
     entries = lexicon.select("word", "lang", "polarity").take(max_inline_words + 1)
     if len(entries) > max_inline_words:
-        if rows.isStreaming:
-            raise ValueError(f"A stream can use a lexicon of at most {max_inline_words} words.")
         return _join_lexicon(rows, text, lexicon)
     look_up = dictionary(
-        {word: {"lang": lang, "polarity": polarity} for word, lang, polarity in entries},
-        "struct<lang: string, polarity: double>",
+        {entry.word: entry.asDict() for entry in entries}, "struct<word: string, lang: string, polarity: double>"
     )
     return rows.withColumn("hits", F.array_compact(F.transform(words(text), look_up)))
 
@@ -38,7 +35,7 @@ def _join_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
         .select("_digest", F.explode(words(text)).alias("word"))
         .join(lexicon, "word")
         .groupBy("_digest")
-        .agg(F.collect_list(F.struct("lang", "polarity")).alias("hits"))
+        .agg(F.collect_list(F.struct("word", "lang", "polarity")).alias("hits"))
     )
     scored = lookup_join(keyed, hits, ["_digest"], "left")
     return scored.select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))

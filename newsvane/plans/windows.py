@@ -12,10 +12,11 @@ from newsvane.sources.window_files import WindowFiles
 
 def window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the window files from the stored mentions, and return the groups that they hold."""
-    mentions = read_table(spark, data_dir, "mentions").dropna(subset="sentiment")
+    mentions = rollup.windowed(read_table(spark, data_dir, "mentions").dropna(subset="sentiment"))
+    oversized = window_lines.oversized_groups(mentions)
     files = WindowFiles(spark, work_folder(spark, "windows"))
-    files.append_groups(window_lines.window_groups(rollup.windowed(mentions)), "backfill")
-    return window_lines.whole_groups(files.read_groups())
+    files.append_groups(window_lines.window_groups(mentions, oversized), "backfill")
+    return window_lines.whole_groups(files.read_groups(), oversized)
 
 
 def window_url_scores(spark: SparkSession, data_dir: str) -> DataFrame:

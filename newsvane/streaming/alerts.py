@@ -10,6 +10,7 @@ from newsvane.functions.times import interval_text
 from newsvane.session import cached
 from newsvane.settings import WINDOW
 from newsvane.sources.stored import AppendTable
+from newsvane.streaming.event_clock import EventClock
 from newsvane.streaming.redeliveries import drop_repeats
 from newsvane.streaming.runtime import start_batches
 
@@ -40,9 +41,10 @@ class BreakingAlerts:
         return start_batches(qualifying, self._raise_new, self._checkpoint, every, "update")
 
     def _qualifying(self, mentions: DataFrame) -> DataFrame:
-        timed = mentions.where(F.col("event_time").isNotNull())
+        timed, start = mentions.where(F.col("event_time").isNotNull()), F.col("window.start")
         if self._forget_after is not None:
-            timed = timed.withWatermark("event_time", interval_text(self._forget_after))
+            clock = EventClock()
+            timed, start = clock.watermarked(timed, self._forget_after), clock.real(start)
         windowed = timed.withColumn("window", F.window("event_time", interval_text(WINDOW)))
         article_key = ["window", "entity", "url"]
         new_articles = drop_repeats(windowed.select(*article_key), article_key)
@@ -56,7 +58,7 @@ class BreakingAlerts:
                 (F.min("region") < F.max("region")).alias("crosses_borders"),
             )
             .where((F.col("articles_at_alert") >= self._min_articles) & F.col("crosses_borders"))
-            .select(F.col("window.start").alias("window_start"), "entity", "articles_at_alert")
+            .select(start.alias("window_start"), "entity", "articles_at_alert")
         )
 
     def _raise_new(self, qualifying: DataFrame, label: str) -> None:

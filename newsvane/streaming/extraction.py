@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsvane import schemas
 from newsvane.functions.times import interval_text
 from newsvane.operators.annotations import ModelLoader, align_mentions, annotate_with_model
 from newsvane.operators.articles import usable_articles
-from newsvane.operators.extraction import extract_mentions
-from newsvane.operators.window_lines import window_groups
-from newsvane.operators.word_lists import MAX_INLINE_WORDS
+from newsvane.operators.extraction import articles_with_mentions, extract_mentions
+from newsvane.operators.window_lines import oversized_groups, window_groups
 from newsvane.session import cached
 from newsvane.settings import LATENESS, WINDOW
-from newsvane.sources import storage
-from newsvane.sources.stored import AppendTable
 from newsvane.sources.window_files import WindowFiles
+from newsvane.streaming.event_clock import EventClock
 from newsvane.streaming.runtime import start_batches
 
 
@@ -31,26 +28,21 @@ def start_extraction(
 ) -> StreamingQuery:
     """Extract mentions by rules and word lists. Unusable messages are skipped, never fatal.
 
-    A lexicon that is too large to travel with the plan has to be joined, which a stream cannot do
-    ahead of its windows. Each batch is then scored as a table, and its mentions are handed on to a
-    second query. A checkpoint stays with the route that it began on.
+    Open windows hold the articles that have a mention, and are scored as a table when they close.
+    So the lexicon has no part in the stream's state or timing: it can be of any size, and a restart
+    with another one applies it to all windows that are still open.
     """
-    spark = messages.sparkSession
-    articles = usable_articles(messages).select("event_time", "region", "url", "lang", "body")
-    scored = AppendTable(spark, f"{checkpoint}/mentions", schemas.MENTIONS)
-    is_large = lexicon.count() > MAX_INLINE_WORDS
-    if is_large and not storage.child_names(spark, checkpoint):
-        scored.create()
-    if not storage.exists(spark, scored.path):
-        mentions = extract_mentions(articles, stop_words, lexicon)
-        return start_window_files(mentions, windows, checkpoint, every)
 
-    def score_and_hand_on(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            scored.append(extract_mentions(batch, stop_words, lexicon).drop("lang"), label)
-        start_window_files(scored.stream(), windows, f"{checkpoint}/windowing").awaitTermination()
+    def score_and_write(closed: DataFrame, label: str) -> None:
+        with cached(closed):
+            # Counting runs every partition, which commits the state even if nothing is written.
+            if closed.count():
+                with cached(extract_mentions(closed, stop_words, lexicon)) as mentions:
+                    _write_groups(mentions, windows, label)
 
-    return start_batches(articles, score_and_hand_on, f"{checkpoint}/scoring", every)
+    articles = articles_with_mentions(usable_articles(messages), stop_words)
+    tallies = _closed_tallies(articles, LATENESS, "region", "url", "lang", "body")
+    return start_batches(tallies, score_and_write, checkpoint, every)
 
 
 def start_model_extraction(
@@ -82,18 +74,25 @@ def start_window_files(
     the state of an entity that is in every article is spread over all partitions.
     """
 
-    def write_closed(tallies: DataFrame, label: str) -> None:
-        with cached(tallies):
-            # Counting runs every partition, which commits the state even if nothing is written.
-            if tallies.count():
-                windows.append_groups(window_groups(tallies), label)
+    def write_closed(closed: DataFrame, label: str) -> None:
+        with cached(closed):
+            if closed.count():
+                _write_groups(closed, windows, label)
+
+    tallies = _closed_tallies(mentions.dropna(subset="sentiment"), lateness, "region", "entity", "url", "sentiment")
+    return start_batches(tallies, write_closed, checkpoint, every)
 
-    closed = (
-        mentions.dropna(subset=["event_time", "sentiment"])
-        .withWatermark("event_time", interval_text(lateness))
-        .groupBy(F.window("event_time", interval_text(WINDOW)), "region", "entity", "url", "sentiment")
+
+def _closed_tallies(rows: DataFrame, lateness: timedelta, *keys: str) -> DataFrame:
+    """The ``copies`` of each combination of ``keys`` in a window, once it has closed."""
+    clock = EventClock()
+    return (
+        clock.watermarked(rows.select("event_time", *keys), lateness)
+        .groupBy(F.window("event_time", interval_text(WINDOW)), *keys)
         .agg(F.count("*").alias("copies"))
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+        .select(clock.real("window.start").alias("window_start"), *keys, "copies")
     )
-    return start_batches(closed, write_closed, checkpoint, every)
+
+
+def _write_groups(mentions: DataFrame, windows: WindowFiles, label: str) -> None:
+    windows.append_groups(window_groups(mentions, oversized_groups(mentions)), label)

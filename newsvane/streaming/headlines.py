@@ -1,5 +1,6 @@
 """Joining the mention stream with the article stream."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,57 +9,59 @@ from pyspark.sql import functions as F
 from newsvane.functions.times import interval_text, shifted, window_start
 from newsvane.operators.articles import readable_articles
 from newsvane.settings import LATENESS
+from newsvane.streaming.event_clock import EventClock
 
 TOLERANCE = timedelta(minutes=15)
 
 
+def busiest_urls(mentions: DataFrame, min_mentions: int = 10_000, limit: int = 1000) -> list[str]:
+    """The URLs of stored mentions that are worth sharding. Any other has under 1/``limit`` of them."""
+    busy = mentions.groupBy("url").count().where(F.col("count") >= min_mentions)
+    return [row.url for row in busy.orderBy(F.desc("count"), "url").take(limit)]
+
+
 def mentions_with_headlines(
     mentions: DataFrame,
     messages: DataFrame,
+    hot_urls: Sequence[str] = (),
     tolerance: timedelta = TOLERANCE,
     lateness: timedelta = LATENESS,
     shards: int = 8,
 ) -> DataFrame:
     """Pair each mention with every message of its URL and region dated within ``tolerance``.
 
-    The watermarks and the time bounds let Spark release rows that can no longer match. The join key
-    also holds a period of time and a shard, so that a URL that keeps coming back neither piles up
-    in one task nor is compared with its whole past. Messages, by far the fewer, are copied to the
-    shards of the two periods that they reach.
+    The watermarks and the time bounds let Spark release rows that can no longer match, and a message
+    is held once. Only for ``hot_urls`` does the join key also have a period of time and a shard, so
+    that such a URL neither piles up in one task nor is compared with its whole past; its messages
+    are copied to the shards of the two periods that they reach. Keep the list as it is for as long
+    as a checkpoint is in use.
     """
-    period = 2 * tolerance
-    left = (
-        mentions.where(F.col("event_time").isNotNull())
-        .select(
-            "entity",
-            "sentiment",
-            "url",
-            "region",
-            "event_time",
-            window_start("event_time", period).alias("period"),
-            F.pmod(F.hash("entity", "event_time"), shards).alias("shard"),
-        )
-        .withWatermark("event_time", interval_text(lateness))
-        .alias("mention")
+    clock, period, is_hot = EventClock(), 2 * tolerance, F.col("url").isin(list(hot_urls))
+    own_period = F.unix_seconds(window_start("event_time", period))
+    left = mentions.select(
+        "entity",
+        "sentiment",
+        "url",
+        "region",
+        "event_time",
+        F.when(is_hot, own_period).otherwise(0).alias("period"),
+        F.when(is_hot, F.pmod(F.hash("entity", "event_time"), shards)).otherwise(0).alias("shard"),
     )
-    reached = [window_start(shifted("event_time", by), period) for by in (-tolerance, tolerance)]
+    reached = [F.unix_seconds(window_start(shifted("event_time", by), period)) for by in (-tolerance, tolerance)]
     right = (
         readable_articles(messages)
-        .where(F.col("event_time").isNotNull())
         .select("url", "region", "event_time", "msg_offset", "title", "raw_category")
-        .withColumn("period", F.explode(F.array(*reached)))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withWatermark("event_time", interval_text(lateness))
-        .alias("message")
+        .withColumn("period", F.explode(F.when(is_hot, F.array(*reached)).otherwise(F.lit([0]))))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0))))
     )
-    same_key = [
-        F.col(f"mention.{key}") == F.col(f"message.{key}")
-        for key in ("url", "region", "period", "shard")
-    ]
+    same_key = [F.col(f"mention.{key}") == F.col(f"message.{key}") for key in ("url", "region", "period", "shard")]
     dated, margin = F.col("message.event_time"), F.expr(f"INTERVAL {interval_text(tolerance)}")
     close_in_time = F.col("mention.event_time").between(dated - margin, dated + margin)
     return (
-        left.join(right, [*same_key, close_in_time])
+        clock.watermarked(left, lateness)
+        .alias("mention")
+        .join(clock.watermarked(right, lateness).alias("message"), [*same_key, close_in_time])
         .select("mention.*", "msg_offset", "title", "raw_category")
         .drop("period", "shard")
+        .withColumn("event_time", clock.real("event_time"))
     )

@@ -1,9 +1,10 @@
 """Passing each article on once, however often the topic delivers it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from newsvane.operators.articles import usable_articles
 
@@ -12,14 +13,17 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, for all time.
 
     Streaming deduplication has no map-side step, so a flood of copies would reach a single task.
-    A first stage, keyed by input partition as well, lets at most one copy from each through.
+    A stateless first stage lets only one copy through from each batch of rows that a task reads.
     """
-    return (
-        stream.withColumn("_origin", F.spark_partition_id())
-        .dropDuplicates([*keys, "_origin"])
-        .drop("_origin")
-        .dropDuplicates(list(keys))
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = pa.table(batch).select(list(keys)).flatten()
+            numbered = fields.append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(fields.column_names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:

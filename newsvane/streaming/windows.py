@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsvane.functions.times import interval_text
 from newsvane.operators.rollup import pooled_mean, score_totals
 from newsvane.settings import LATENESS, WINDOW
+from newsvane.streaming.event_clock import EventClock
 
 
 def window_coverage(
@@ -23,10 +24,10 @@ def window_coverage(
     so one aggregation reduces mentions to articles and a second one counts those. The first is
     keyed by URL, which also spreads a dominant entity over all partitions.
     """
+    clock = EventClock(slide or size)
     window = F.window("event_time", interval_text(size), interval_text(slide or size))
     return (
-        mentions.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", interval_text(lateness))
+        clock.watermarked(mentions, lateness)
         .groupBy(window, "region", "entity", "url")
         .agg(F.count("*").alias("mention_count"), *score_totals())
         .groupBy("window", "region", "entity")
@@ -36,6 +37,6 @@ def window_coverage(
             F.sum("score_sum").alias("score_sum"),
             F.avg(pooled_mean(F.col("score_sum"), F.col("score_count"))).alias("avg_sentiment"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumns({"window_start": clock.real("window.start"), "window_end": clock.real("window.end")})
         .drop("window")
     )

@@ -108,7 +108,7 @@ def test_changes_turn_the_stored_report_into_the_current_one(spark, awkward_dir,
 def test_window_files_hold_paired_lists_of_strings(spark, frame, tmp_path):
     mentions = [mention("b---1", "10:05", "Foo-"), mention("a", "10:29", "Foo-", sentiment=-1.0)]
     timed = rollup.windowed(frame(schemas.MENTIONS, mentions))
-    WindowFiles(spark, str(tmp_path)).append_groups(window_lines.window_groups(timed), "batch")
+    WindowFiles(spark, str(tmp_path)).append_groups(window_lines.window_groups(timed, None), "batch")
     [line] = [line for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
     assert json.loads(line) == {
         "window": {"start": "2018-08-08T10:00:00.000Z", "end": "2018-08-08T10:30:00.000Z"},
@@ -124,12 +124,15 @@ def test_a_hot_group_spreads_over_lines_and_comes_back_whole(spark, frame, tmp_p
     mentions = copies + [mention(f"u{n}", "10:00") for n in range(1500)] + [mention("u", "10:00", "Cold")]
     timed = rollup.windowed(frame(schemas.MENTIONS, mentions))
     files = WindowFiles(spark, str(tmp_path))
-    files.append_groups(window_lines.window_groups(timed, pairs_per_line=300), "batch")
+    oversized = window_lines.oversized_groups(timed, pairs_per_line=300)
+    files.append_groups(window_lines.window_groups(timed, oversized, pairs_per_line=300), "batch")
 
     groups = window_lines.accepted_groups(window_lines.check_lines(files.read_lines()))
     assert max(rows_of(groups.select(F.size("pairs")))) < (450,)
     scores = rows_of(window_lines.unzip_groups(groups), "entity", "sentiment", "url")
     assert sorted(scores) == sorted(row[:3] for row in mentions)
+    whole = dict(rows_of(window_lines.whole_groups(files.read_groups(), oversized), "entity", "urls"))
+    assert whole == {"Lima": sorted(row[2] for row in mentions[:-1]), "Cold": ["u"]}
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, configured, as_if_large, tmp_path):
@@ -171,3 +174,10 @@ def test_backfill_replaces_only_the_dates_it_covers(frame, tmp_path):
         (date(2018, 8, 7), "Lima"),
         (date(2018, 8, 8), "Cusco"),
     ]
+    assert rows_of(backfill({8: "El"}).read(), "report_date", "name") == [(date(2018, 8, 7), "Lima")]
+
+
+def test_the_end_of_a_window_cannot_reject_its_line(frame):
+    ends = ['"end": 1, "end": 2', '"end": {"a": 1, "a": 2}', '"end": null']
+    lines = frame("json_line string", [(window_line().replace('"start"', f'{end}, "start"'),) for end in ends])
+    assert rows_of(window_lines.check_lines(lines), "reason", "window_start") == [(None, at("10:00"))] * 3

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -22,6 +23,7 @@ from newsvane.streaming.extraction import (
     start_window_files,
 )
 from newsvane.streaming.headlines import mentions_with_headlines
+from newsvane.streaming.redeliveries import drop_repeats
 from newsvane.streaming.rolling_report import RollingReport
 from newsvane.streaming.runtime import SMALL_STATE, default_settings, start_appending
 from newsvane.streaming.totals import EntityTotals
@@ -29,6 +31,7 @@ from newsvane.streaming.windows import window_coverage
 from tests.builders import (
     LEXICON,
     STOP_WORDS,
+    arrow_table,
     article_json,
     at,
     mention,
@@ -122,14 +125,19 @@ def test_extraction_limits_batches_and_survives_a_crash(spark, frame, tmp_path,
     assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "peru", "Lima", 1, 1, 0.75)]
 
 
-def test_extraction_joins_a_lexicon_that_is_too_large_to_inline(spark, frame, tmp_path):
+@pytest.mark.parametrize("sizes", ["small small small", "large large large", "small large small"])
+def test_the_size_of_the_lexicon_changes_neither_results_nor_restarts(spark, frame, tmp_path, sizes):
+    stop_words, small = frame(schemas.STOP_WORDS, STOP_WORDS), frame(schemas.LEXICON, LEXICON)
     filler = spark.range(MAX_INLINE_WORDS).selectExpr("string(id)", "'en'", "0D")
-    word_lists = frame(schemas.STOP_WORDS, STOP_WORDS), frame(schemas.LEXICON, LEXICON).union(filler)
-    topic, files = FolderTopic(spark, str(tmp_path / "topic")), WindowFiles(spark, str(tmp_path / "out"))
-    for minute in ("05", "10", "45"):
-        value = article_json(timestamp=f"2018-08-08 10:{minute}:00")
-        topic.publish(frame(schemas.MESSAGES, [message(0, value)]), minute)
-        start_extraction(topic.stream(), *word_lists, files, str(tmp_path / "progress")).awaitTermination()
+    topic = FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=1)
+    files = WindowFiles(spark, str(tmp_path / "out"))
+    # The message of 10:10 is in time because it comes in the batch right after the one that ends its window.
+    for size, minutes in zip(sizes.split(), [["05"], ["45", "10"], ["15"]]):
+        for minute in minutes:
+            value = article_json(timestamp=f"2018-08-08 10:{minute}:00")
+            topic.publish(frame(schemas.MESSAGES, [message(0, value)]).coalesce(1), minute)
+        lexicon = small.union(filler) if size == "large" else small
+        start_extraction(topic.stream(1), stop_words, lexicon, files, str(tmp_path / "progress")).awaitTermination()
     assert rows_of(summarize_groups(files.read_groups())) == [(at("10:00"), "peru", "Lima", 2, 1, 1.5)]
 
 
@@ -197,8 +205,13 @@ def test_rolling_report_refreshes_while_it_runs(spark, frame, tmp_path):
 def test_totals_follow_an_article_across_batches_and_a_crash(spark, deliver, tmp_path, monkeypatch):
     job = EntityTotals(spark, str(tmp_path / "totals"))
     deliver(job.start, [mention("a", "10:00", sentiment=None), mention("z", None, "Quito")])
+
+    def write_then_crash(rows, label, write=job.table.upsert):
+        write(rows, label)
+        raise OSError("crash")
+
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        fail_on(patch, KeyedTable, "upsert", "articles")
+        patch.setattr(job.table, "upsert", write_then_crash)
         deliver(job.start, [mention("a", "09:00", sentiment=1.0), mention("b", None, sentiment=-1.0)])
     deliver(job.start, [])
     deliver(job.start, [mention("a", "09:00", sentiment=0.0)])
@@ -244,7 +257,9 @@ def test_episodes_span_batches_and_release_their_state(spark, deliver, tmp_path,
     deliver(job.start, [])
     deliver(job.start, [mention("too late", "11:10")])
     assert rows_of(job.finished.read()) == [("peru", "Lima", at("10:00"), at("10:40"), 3, 2, 0.75)]
-    assert sorted(rows_of(job.open.read(), "url")) == [("c",), ("d",)]
+    assert rows_of(job.open.read(), "slot", "mention_count") == [(at("11:00"), 2)]
+    assert sorted(rows_of(job.articles.read(), "url")) == [("a",), ("c",), ("d",)]
+    assert len(job.articles.labels()) == 2
 
 
 def test_each_article_passes_once_as_one_of_its_deliveries(spark, data_dir):
@@ -260,11 +275,12 @@ def test_each_article_passes_once_as_one_of_its_deliveries(spark, data_dir):
     assert sorted(row[:3] for row in passed) == sorted({row[:3] for row in deliveries})
 
 
-def test_headline_join_includes_both_limits_and_releases_state(spark, frame, deliver, tmp_path):
+@pytest.mark.parametrize(("hot_urls", "copies"), [([], 1), (["u"], 16)])
+def test_headline_join_includes_both_limits_and_releases_state(spark, frame, deliver, tmp_path, hot_urls, copies):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
 
     def start(mentions):
-        joined = mentions_with_headlines(mentions, topic.stream(), shards=1)
+        joined = mentions_with_headlines(mentions, topic.stream(), hot_urls)
         return start_appending(joined, str(tmp_path / "out"), str(tmp_path / "progress"))
 
     def publish(clock: str):
@@ -278,4 +294,51 @@ def test_headline_join_includes_both_limits_and_releases_state(spark, frame, del
         query = deliver(start, [mention("other", "20:00")])
     pairs = rows_of(spark.read.parquet(str(tmp_path / "out")), "event_time", "title")
     assert sorted(pairs) == [(at("09:50"), "t"), (at("10:20"), "t")]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + copies
+
+
+@pytest.mark.parametrize("day", ["0001-01-02", "1969-12-31", "1970-01-01"])
+def test_old_dates_are_not_late(spark, tmp_path, day):
+    times = [at("00:00", day), at("10:00")]
+    tables = {
+        "mentions": [("Lima", 0.75, "u", "peru", time, at("12:00")) for time in times],
+        "news_messages": [message(n, article_json(timestamp=str(time)[:19])) for n, time in enumerate(times)],
+        "stop_words": STOP_WORDS,
+        "polarity_lexicon": LEXICON,
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(schemas.TABLES[name], rows), tmp_path / f"{name}.parquet")
+    windowed = [plans.mention_stream, plans.stream_window_article_counts, plans.stream_sliding_report]
+    for query in [*windowed, plans.window_stream_restart]:
+        assert (times[0],) in rows_of(query(spark, str(tmp_path)), "window_start")
+    assert (times[0],) in rows_of(plans.stream_mentions_with_headlines(spark, str(tmp_path)), "event_time")
+
+
+def test_a_small_batch_of_totals_neither_reads_nor_rewrites_the_past(spark, deliver, tmp_path, monkeypatch):
+    job = EntityTotals(spark, str(tmp_path / "totals"))
+    deliver(job.start, [mention(f"u{n}", "10:00", f"E{n % 100}") for n in range(1000)])
+    fail_on(monkeypatch, KeyedTable, "read")
+    query = deliver(job.start, [mention("u1", "10:00", "E1")])
+    assert [operator.numRowsUpdated for operator in query.lastProgress.stateOperators] == [1]
+    assert spark.read.parquet(f"{job.table.path}/{job.table.versions()[-1]}").count() == 1
+
+
+def test_an_endless_episode_is_neither_read_nor_rewritten(spark, frame, tmp_path, monkeypatch):
+    job, read = CoverageEpisodes(spark, str(tmp_path)), []
+    job.apply(frame(schemas.MENTIONS, [mention(f"u{n}", "10:00") for n in range(1000)]), "large")
+    original = job.articles.read
+    monkeypatch.setattr(job.articles, "read", lambda *labels: read.append(labels) or original(*labels))
+    job.apply(frame(schemas.MENTIONS, [mention("new", "10:20")]), "small")
+    assert read == [("small",)]
+    assert (original("small").count(), rows_of(job.open.read(), "mention_count")) == (1, [(1001,)])
+
+
+def test_deduplication_holds_each_key_once(spark, deliver, tmp_path):
+    def start(stream):
+        passed = drop_repeats(stream.repartition(4), ["url"])
+        return start_appending(passed, str(tmp_path / "out"), str(tmp_path / "progress"))
+
+    with default_settings(spark, SMALL_STATE):
+        [operator] = deliver(start, [mention(url, "10:00") for url in "ab" * 500]).lastProgress.stateOperators
+    assert operator.numRowsTotal == 2
+    assert operator.customMetrics["numDroppedDuplicateRows"] <= 6
