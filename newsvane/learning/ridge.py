@@ -22,14 +22,13 @@ def fit_ridge(
     examples: DataFrame,
     penalty: float,
     min_examples: int = 1,
-    steps: int | None = None,
     max_shared_terms: int = MAX_SHARED_TERMS,
 ) -> DataFrame:
     """The ``weight`` of each ``term`` that occurs in at least ``min_examples`` of the ``examples``.
 
     An example has a list of ``terms`` and a ``label``, and is predicted as the sum of its terms'
     weights. The weights minimise the squared errors plus ``penalty`` times their own squares.
-    ``steps`` stops the search early, for when predictions matter and the exact weights do not.
+    The search runs until it has converged, so ``max_shared_terms`` changes only the plan.
     """
     examples = materialize(examples)
     vocabulary = materialize(
@@ -42,13 +41,11 @@ def fit_ridge(
     if size == 0:
         return vocabulary.withColumn("weight", F.lit(0.0))
     if size > max_shared_terms:
-        return _fit_by_joins(examples, vocabulary, penalty, steps)
-    return vocabulary.join(_fit_with_mllib(examples, vocabulary, size, penalty, steps), "term")
+        return _fit_by_joins(examples, vocabulary, penalty)
+    return vocabulary.join(_fit_with_mllib(examples, vocabulary, size, penalty), "term")
 
 
-def _fit_with_mllib(
-    examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float, steps: int | None
-) -> DataFrame:
+def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, size: int, penalty: float) -> DataFrame:
     """The penalty enters as one more example for each term, which says that it alone is worth 0.
 
     MLlib's own penalty is scaled by the spread of the labels, and it ignores a term that has the
@@ -63,16 +60,14 @@ def _fit_with_mllib(
         weightCol="importance",
         fitIntercept=False,
         solver="l-bfgs",
-        maxIter=steps or _MAX_STEPS,
+        maxIter=_MAX_STEPS,
         tol=1e-9,
     ).fit(materialize(counter.transform(rows).drop("terms").hint("rebalance")))
     weights = pa.table({"term": list(counter.vocabulary), "weight": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(weights)
 
 
-def _fit_by_joins(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, steps: int | None
-) -> DataFrame:
+def _fit_by_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Preconditioned conjugate gradients, with every vector kept as a column of a table.
 
     No weight is further from its optimum than the residual's length divided by the penalty.
@@ -87,11 +82,11 @@ def _fit_by_joins(
         .withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
     )
     previous_energy = 1.0
-    for taken in range(_MAX_STEPS):
+    for _ in range(_MAX_STEPS):
         energy, length = state.agg(
             F.sum(F.col("residual") * scaled_residual), F.sqrt(F.sum(F.col("residual") ** 2))
         ).first()
-        if length <= _WEIGHT_TOLERANCE * penalty or taken == steps:
+        if length <= _WEIGHT_TOLERANCE * penalty:
             return state.select("term", "examples", "weight")
         direction = scaled_residual + F.col("direction") * (energy / previous_energy)
         state = _with_image(state.withColumn("direction", direction), occurrences, penalty)

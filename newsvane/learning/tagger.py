@@ -15,10 +15,14 @@ from newsvane.session import materialize
 # A dotted abbreviation, a word with its hyphens and tag sign, a number, or any other single sign.
 _TOKEN = rf"(?:\p{{Lu}}\.){{2,}}+|#?\p{{L}}[\p{{L}}\p{{M}}-]*+|\p{{N}}++|[^{SPACE}]"
 
+# A sentence like those that readers mark: a dotted abbreviation does not end it.
+_SENTENCE = r"(?:(?:\p{Lu}\.){2,}+|\p{L}++|[^.!?])++[.!?]*+"
+
 _OUTSIDE, _BEGINS, _CONTINUES = 0.0, 1.0, 2.0
 
 # Features are hashed, so the model has this size however large the vocabulary is.
 _FEATURE_SLOTS = 2**15
+_MAX_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,15 +36,18 @@ class NameTagger:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, sentences: DataFrame, steps: int = 20, penalty: float = 1.0) -> Self:
-        """Learn from the rows that have both a ``sentence`` and ``name_spans``."""
+    def fit(cls, sentences: DataFrame, penalty: float = 1.0, tolerance: float = 1e-3) -> Self:
+        """Learn from the rows that have both a ``sentence`` and ``name_spans``.
+
+        The search ends when the loss has stopped falling by more than ``tolerance`` of its start.
+        """
         marked = sentences.dropna(subset=["sentence", "name_spans"])
         tokens = _tokens(marked).select("clues", "label")
         # One clueless example of each class keeps all three defined, however few sentences there are.
         anchors = sentences.sparkSession.range(3, numPartitions=1).select(F.array(), "id")
         examples = materialize(_hashed(tokens.union(anchors)).drop("clues"))
         learner = LogisticRegression(
-            maxIter=steps, regParam=penalty / examples.count(), standardization=False
+            maxIter=_MAX_STEPS, tol=tolerance, regParam=penalty / examples.count(), standardization=False
         )
         return cls(learner.fit(examples))
 
@@ -68,6 +75,13 @@ class NameTagger:
             .select(key, start, end, F.substr("sentence", start + 1, end - start).alias("entity"))
         )
 
+    def tag_articles(self, articles: DataFrame, key: str) -> DataFrame:
+        """``key``, ``start_offset`` and ``entity`` of each name in a ``body``, sentence by sentence."""
+        sentences = articles.select(key, F.inline(located_matches(F.col("body"), _SENTENCE)).alias("sentence", "at"))
+        names = self.tag(sentences.withColumn("origin", F.struct(key, "at")), "origin")
+        start = F.col("origin.at") + F.col("start_offset")
+        return names.select(f"origin.{key}", start.alias("start_offset"), "entity")
+
 
 def _hashed(tokens: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS)

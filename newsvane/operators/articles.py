@@ -72,6 +72,13 @@ def decode_articles(messages: DataFrame, excluded: Sequence[str] = EXCLUDED_REGI
     )
 
 
+def readable_bodies(messages: DataFrame, excluded: Sequence[str] = ()) -> DataFrame:
+    """Every readable article that has a body, with its ``lang``, but for those of ``excluded`` regions."""
+    is_excluded = F.col("region").isin(list(excluded)).eqNullSafe(True)
+    with_body = readable_articles(messages).where(F.col("body").isNotNull() & ~is_excluded)
+    return with_body.withColumn("lang", region_language("region"))
+
+
 def usable_articles(messages: DataFrame, need_time: bool = True) -> DataFrame:
     """The decoded articles that can yield mentions. Windowing them also takes a valid time."""
     required = ["body", "url", "event_time"] if need_time else ["body", "url"]

@@ -6,6 +6,7 @@ each node are broadcast if that count is small, and joined with the hubs salted
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ EDGES_PER_SHARD = 20_000
 _STEPS_BETWEEN_CHECKPOINTS = 10
 
 # If all nodes changed their community at once, neighbours would keep swapping places.
-_MOVING_PERCENT = 70
+_MOVING_SHARE = 0.7
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -90,58 +91,78 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(groups, names, ["group"], lookup_rows=node_count, size="size").drop("group")
 
 
-def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """A ``group`` for each ``node`` such that groups are densely linked. The result is repeatable.
 
     Nodes move to the neighbouring group that raises modularity most; then each group becomes one
-    node and the same is done again (Blondel et al., "Fast unfolding of communities", 2008).
+    node and the same is done again (Blondel et al., "Fast unfolding of communities", 2008). It ends
+    when the moves that are left would gain less than ``tolerance`` in modularity.
     """
     edges = materialize(edges)
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     merges = []
-    for level in range(levels):
-        state = nodes.withColumn("group", F.col("node"))
-        for seed in range(level * sweeps, (level + 1) * sweeps):
-            state = materialize(_move_nodes(edges, state, node_count, total_strength or 1, seed))
-        merges.append(state.select("node", "group"))
-        if level + 1 < levels:
-            edges = materialize(
-                _regroup(edges, state, node_count)
-                .where(F.col("node") != F.col("neighbour"))
-                .groupBy("node", "neighbour")
-                .agg(F.sum("weight").alias("weight"))
-            )
-            strength = F.sum("strength").alias("strength")
-            nodes = state.groupBy(F.col("group").alias("node")).agg(strength)
-    return _compose(merges, node_count)
-
-
-def _move_nodes(
-    edges: DataFrame, state: DataFrame, node_count: int, total_strength: float, seed: int
-) -> DataFrame:
-    """One sweep, in which most nodes take the best of their neighbours' groups."""
-    join = partial(lookup_join, lookup_rows=node_count)
+    while True:
+        appraise = partial(_appraise, edges, node_count=node_count, total_strength=total_strength or 1)
+        start = best = appraise(nodes.withColumn("group", F.col("node")))
+        share, sweep = _MOVING_SHARE, 0
+        while share * best.possible_gain > tolerance:
+            moves = F.pmod(F.xxhash64(F.lit([len(merges), sweep]), "node"), 2**20) < share * 2**20
+            tried = appraise(best.nodes.withColumn("group", F.when(moves, F.col("choice")).otherwise(F.col("group"))))
+            if tried.modularity < best.modularity + tolerance:
+                share /= 2
+            best, sweep = tried if tried.modularity > best.modularity else best, sweep + 1
+        if best is start:
+            return _compose(merges or [best.nodes.select("node", "group")], node_count)
+        merges.append(best.nodes.select("node", "group"))
+        edges = materialize(
+            _regroup(edges, best.nodes, node_count)
+            .where(F.col("node") != F.col("neighbour"))
+            .groupBy("node", "neighbour")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        nodes = best.nodes.groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength"))
+
+
+class _Appraisal(NamedTuple):
+    """A grouping: its ``nodes`` with each one's best ``choice``, and what all those moves promise.
+
+    ``modularity`` leaves out the edges inside nodes, which no move changes.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    possible_gain: float
+
+
+def _appraise(edges: DataFrame, state: DataFrame, node_count: int, total_strength: float) -> _Appraisal:
+    join, state = partial(lookup_join, lookup_rows=node_count), state.select("node", "strength", "group")
     volumes = state.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
     offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option"), "strength")
     staying = state.select("node", F.col("group").alias("option"), F.lit(0).alias("weight"))
     options = (
-        join(edges.where(may_move), offers, ["neighbour"], size="strength")
+        join(edges, offers, ["neighbour"], size="strength")
         .drop("neighbour", "strength")
         .unionByName(staying)
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    own_part = F.when(F.col("option") == F.col("group"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total_strength * (F.col("volume") - own_part)
-    # A nudge of a billionth settles equal gains the same way in whatever order the rows come.
-    tie_break = F.hash("option") * 1e-18
-    return (
+    is_own, fraction = F.col("option") == F.col("group"), F.col("strength") / total_strength
+    worth = F.col("weight") - fraction * (F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0))
+    # A nudge of a billionth settles equal worths the same way in any order of rows, and for staying.
+    nudge = F.when(is_own, 3e-9).otherwise(F.hash("option") * 1e-18) * F.col("strength")
+    nodes = materialize(
         join(join(options, volumes, ["option"], size="volume"), state, ["node"], size="strength")
-        .groupBy("node", "strength")
-        .agg(F.max_by("option", gain * (1 + tie_break)).alias("group"))
+        .groupBy("node", "strength", "group")
+        .agg(
+            F.max_by("option", worth + nudge).alias("choice"),
+            F.max(worth).alias("best_worth"),
+            F.max(F.when(is_own, worth)).alias("own_worth"),
+        )
     )
+    modularity = F.sum(F.col("own_worth") / total_strength - fraction**2)
+    possible_gain = 2 * F.sum(F.col("best_worth") - F.col("own_worth")) / total_strength
+    return _Appraisal(nodes, *(round(figure or 0, 9) for figure in nodes.agg(modularity, possible_gain).first()))
 
 
 def _regroup(edges: DataFrame, groups: DataFrame, node_count: int) -> DataFrame:

@@ -100,3 +100,10 @@ def test_communities_cover_every_entity_and_are_dense(spark, sample_dir):
     total = sum(volumes.values())
     modularity = inside / total - sum((volume / total) ** 2 for volume in volumes.values())
     assert modularity > 0.6
+
+
+def test_louvain_runs_until_a_ring_is_well_divided(frame):
+    ring = [(node, (node + 1) % 1000, 1) for node in range(1000)]
+    group = dict(rows_of(graph.louvain(graph.both_directions(frame(EDGES, ring)))))
+    inside = sum(group[one] == group[other] for one, other, _ in ring) / 1000
+    assert inside - sum((size / 1000) ** 2 for size in Counter(group.values()).values()) >= 0.92
