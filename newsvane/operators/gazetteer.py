@@ -120,21 +120,16 @@ def preferred_names(gazetteer: DataFrame) -> DataFrame:
 
 def unlisted_entities(mentions: DataFrame, gazetteer: DataFrame, min_articles: int = 3) -> DataFrame:
     """The entities in at least ``min_articles`` articles that no entry matches, ignoring case."""
-    articles = (
-        mentions.select("entity", "url")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.count("*").alias("articles"), F.min("url").alias("example_url"))
-        .where(F.col("articles") >= min_articles)
-    )
-    reach = mentions.groupBy("entity").agg(
-        F.count_distinct("region").alias("regions"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-    )
     listed = gazetteer.select(F.lower("entity").alias("listed"))
     return (
-        articles.join(reach, "entity")
-        .join(listed, F.lower("entity") == F.col("listed"), "left_anti")
-        .select("entity", "articles", "regions", "first_time", "last_time", "example_url")
+        mentions.join(listed, F.lower("entity") == F.col("listed"), "left_anti")
+        .groupBy("entity")
+        .agg(
+            F.count_distinct("url").alias("articles"),
+            F.count_distinct("region").alias("regions"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.min("url").alias("example_url"),
+        )
+        .where(F.col("articles") >= min_articles)
     )

@@ -116,7 +116,9 @@ def sized_links(postings: DataFrame) -> DataFrame:
     """The links with each end's own number of articles, ``articles_a`` and ``articles_b``."""
     counts = materialize(postings.groupBy("entity").count())
     join = partial(lookup_join, lookup_rows=counts.count())
-    links = entity_links(postings)
+    # An entity with a single article can never share two.
+    linkable = join(postings, counts.where(F.col("count") >= 2), ["entity"], "left_semi", size="count")
+    links = entity_links(linkable)
     for end in "ab":
         ends = counts.toDF(f"entity_{end}", f"articles_{end}")
         links = join(links, ends, [f"entity_{end}"], size=f"articles_{end}")

@@ -6,7 +6,7 @@ each region, however often its entity is mentioned.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvane.functions.times import shifted, whole_seconds, window_start
@@ -20,7 +20,7 @@ from newsvane.operators.rollup import (
     url_sentiment,
     windowed,
 )
-from newsvane.operators.skew import join_null_safe, lookup_join, top_per_group
+from newsvane.operators.skew import lookup_join, top_per_group
 from newsvane.session import materialize
 from newsvane.settings import WINDOW
 
@@ -135,36 +135,31 @@ def entity_spread(mentions: DataFrame) -> DataFrame:
 def coverage_totals(mentions: DataFrame) -> DataFrame:
     """Volume and mood by region and hour, by region, by hour, and overall.
 
-    Distinct counts do not add up, so every grain is computed from the mentions. They are reduced
-    once at the finest grain before the cube multiplies them.
+    Distinct counts do not add up, so every grain is computed from the mentions. One scan reduces
+    them to a row for each article and one for each entity before the cube multiplies them.
     """
     keys = ["region", "hour_start"]
     timed = mentions.where(F.col("event_time").isNotNull()).withColumn(
         "hour_start", window_start("event_time", timedelta(hours=1))
     )
-
-    def at_every_grain(rows: DataFrame, item: str, *figures: Column) -> DataFrame:
-        grains = [[*keys, item], ["region", item], ["hour_start", item], [item]]
-        labels = F.lit(["region_hour", "region", "hour", "all"])
-        grain = labels[2 * F.grouping("region") + F.grouping("hour_start")]
-        return rows.groupingSets(grains, *keys, item).agg(grain.alias("grain"), *figures)
-
-    articles = at_every_grain(
-        timed.groupBy(*keys, "url").agg(F.count("*").alias("count"), *score_totals()),
-        "url",
-        F.sum("count").alias("count"),
-        pooled_mean(F.sum("score_sum"), F.sum("score_count")).alias("sentiment"),
-    )
-    volume = articles.groupBy("grain", *keys).agg(
-        F.sum("count").alias("mention_count"),
-        F.count("*").alias("articles"),
-        F.avg("sentiment").alias("avg_sentiment"),
+    items = ["url", "entity"]
+    finest = timed.groupingSets([[*keys, item] for item in items], *keys, *items).agg(
+        F.count("*").alias("count"), *score_totals()
     )
-    variety = (
-        at_every_grain(timed.select(*keys, "entity").distinct(), "entity")
+    grains = [[*kept, *items] for kept in (keys, ["region"], ["hour_start"], [])]
+    grain = F.lit(["region_hour", "region", "hour", "all"])[2 * F.grouping("region") + F.grouping("hour_start")]
+    return (
+        finest.groupingSets(grains, *keys, *items)
+        .agg(
+            grain.alias("grain"),
+            F.sum("count").alias("count"),
+            pooled_mean(F.sum("score_sum"), F.sum("score_count")).alias("sentiment"),
+        )
         .groupBy("grain", *keys)
-        .agg(F.count("*").alias("entities"))
-    )
-    return join_null_safe(volume, variety, ["grain", *keys]).select(
-        "grain", *keys, "mention_count", "articles", "entities", "avg_sentiment"
+        .agg(
+            F.sum(F.when(F.col("url").isNotNull(), F.col("count"))).alias("mention_count"),
+            F.count("url").alias("articles"),
+            F.count("entity").alias("entities"),
+            F.avg(F.when(F.col("url").isNotNull(), F.col("sentiment"))).alias("avg_sentiment"),
+        )
     )
