@@ -11,9 +11,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane import schemas, settings
-from newsvane.jobs.end_to_end import run_all_stages
+from newsvane.jobs.country_documents import CountryDocuments
+from newsvane.jobs.end_to_end import AllStages
 from newsvane.jobs.history import compact_window_lines, describe_score_history
 from newsvane.jobs.ingest import Ingest
+from newsvane.jobs.learned_extraction import LearnedExtraction
+from newsvane.jobs.trace import trace_documents
 from newsvane.plans import analytics, ingest, learning, network, report, streams, text, windows
 from newsvane.session import build_session
 from newsvane.sources.feed import read_feed
@@ -42,8 +45,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the feed documents added since the last run to the topic."""
-    result = Ingest(spark, args.folder, args.since).run(_feed(spark, args), _topic(spark, args))
-    print(json.dumps(asdict(result)))
+    job = Ingest(spark, args.folder, args.since, args.key_by_url)
+    print(json.dumps(asdict(job.run(_feed(spark, args), _topic(spark, args)))))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,7 +67,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold new window files into the saved state and publish the per-country report."""
-    job, files = RollingReport(spark, args.folder), WindowFiles(spark, args.windows)
+    documents = CountryDocuments(spark, args.documents) if args.documents else None
+    job, files = RollingReport(spark, args.folder, documents=documents), WindowFiles(spark, args.windows)
     if args.once:
         job.run_cycle(files)
         print(job.report.table.current_path())
@@ -75,10 +79,25 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, extraction and roll-up in a row, through a topic kept in the folder."""
     inputs = _feed(spark, args), _stop_words(spark, args), _lexicon(spark, args)
-    published = run_all_stages(*inputs, args.folder, args.since)
+    published = AllStages(spark, args.folder, args.since).run(*inputs)
     print(published.table.current_path())
 
 
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run all stages and record for every line of the feed whether it is reported, or why not."""
+    inputs = _feed(spark, args), _stop_words(spark, args), _lexicon(spark, args)
+    print(trace_documents(*inputs, args.folder, args.since).current_path())
+
+
+def _extract_learned(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a name tagger and a sentence scorer, extract the topic with them and publish the report."""
+    job = LearnedExtraction(spark, args.folder)
+    sentences = spark.read.schema(schemas.LABELED_SENTENCES).parquet(args.sentences).where("fold = 'train'")
+    messages = spark.read.schema(schemas.MESSAGES).parquet(args.messages, recursiveFileLookup=True)
+    job.run(sentences, messages, _stop_words(spark, args), _lexicon(spark, args))
+    print(job.report.table.current_path())
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the window files into one typed history table and show its totals."""
     scores, _ = compact_window_lines(WindowFiles(spark, args.windows).read_lines(), args.folder)
@@ -127,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    command("ingest", _ingest, _folder_option, _feed_options, _topic_options)
+    command("ingest", _ingest, _folder_option, _feed_options, _topic_options).add_argument(
+        "--key-by-url", action="store_true", help="key messages by URL, to use all of Kafka's partitions"
+    )
 
     extract = command(
         "extract", _extract, _folder_option, _topic_options, _word_list_options, _windows_option
@@ -148,8 +169,14 @@ def _parser() -> argparse.ArgumentParser:
 
     rollup = command("rollup", _rollup, _folder_option, _windows_option)
     _schedule_options(rollup, default=settings.REFRESH_INTERVAL)
+    rollup.add_argument("--documents", help="also keep one JSON file for each country, and an index, in this folder")
+
+    learned = command("extract-learned", _extract_learned, _folder_option, _word_list_options)
+    learned.add_argument("--sentences", required=True, help="Parquet of rated sentences with marked names")
+    learned.add_argument("--messages", required=True, help="a topic folder, or Parquet of stored messages")
 
     command("run-all", _run_all, _folder_option, _feed_options, _word_list_options)
+    command("trace", _trace, _folder_option, _feed_options, _word_list_options)
     command("compact", _compact, _folder_option, _windows_option)
 
     query = command("query", _query)

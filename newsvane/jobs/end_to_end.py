@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.jobs.ingest import Ingest
 from newsvane.jobs.publish import PublishedReport
@@ -14,22 +14,18 @@ from newsvane.streaming.extraction import start_extraction
 from newsvane.streaming.rolling_report import RollingReport
 
 
-def run_all_stages(
-    feed: DataFrame,
-    stop_words: DataFrame,
-    lexicon: DataFrame,
-    folder: str,
-    since: datetime = FIRST_RUN_SINCE,
-) -> PublishedReport:
-    """Ingest, extract and roll up whatever is new. Each stage resumes where it stopped."""
-    spark = feed.sparkSession
-    topic = FolderTopic(spark, f"{folder}/topic")
-    windows = WindowFiles(spark, f"{folder}/windows")
-    rollup = RollingReport(spark, f"{folder}/rollup")
+class AllStages:
+    def __init__(self, spark: SparkSession, folder: str, since: datetime = FIRST_RUN_SINCE):
+        self.ingest = Ingest(spark, f"{folder}/ingest", since)
+        self.topic = FolderTopic(spark, f"{folder}/topic")
+        self.windows = WindowFiles(spark, f"{folder}/windows")
+        self.rollup = RollingReport(spark, f"{folder}/rollup")
+        self._checkpoint = f"{folder}/extraction"
 
-    Ingest(spark, f"{folder}/ingest", since).run(feed, topic)
-    messages = spread_over_cores(topic.stream(), topic.read())
-    extraction = start_extraction(messages, stop_words, lexicon, windows, f"{folder}/extraction")
-    extraction.awaitTermination()
-    rollup.run_cycle(windows)
-    return rollup.report
+    def run(self, feed: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> PublishedReport:
+        """Ingest, extract and roll up whatever is new. Each stage resumes where it stopped."""
+        self.ingest.run(feed, self.topic)
+        messages = spread_over_cores(self.topic.stream(), self.topic.read())
+        start_extraction(messages, stop_words, lexicon, self.windows, self._checkpoint).awaitTermination()
+        self.rollup.run_cycle(self.windows)
+        return self.rollup.report

@@ -79,10 +79,11 @@ def entity_positions(annotations: DataFrame, stop_words: DataFrame) -> DataFrame
     )
 
 
-def align_mentions(annotations: DataFrame, stop_words: DataFrame) -> DataFrame:
+def align_mentions(annotations: DataFrame, stop_words: DataFrame, with_offsets: bool = False) -> DataFrame:
     """Give each valid span the polarity of the first sentence that ends at or after its start.
 
     This forward as-of join is a binary search inside the article's row, so it needs no shuffle.
+    ``with_offsets`` adds each span's ``start_offset``.
     """
     numbered = F.transform(
         "sentence_scores",
@@ -117,6 +118,7 @@ def align_mentions(annotations: DataFrame, stop_words: DataFrame) -> DataFrame:
             "url",
             "region",
             "event_time",
+            *(["span.start_offset"] if with_offsets else []),
         )
     )
 

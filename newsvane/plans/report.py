@@ -1,11 +1,14 @@
 """The per-country entity report and the views of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsvane.jobs.country_documents import CountryDocuments
 from newsvane.jobs.history import backfill_daily_reports
 from newsvane.jobs.publish import PublishedReport, ReportTable, publish_word_clouds
-from newsvane.operators import display, enrichment, report_views, rollup
+from newsvane.operators import display, enrichment, report_views, rollup, window_lines
 from newsvane.session import materialize, work_folder
+from newsvane.settings import RETENTION
 from newsvane.sources.tables import read_table
 
 
@@ -81,6 +84,21 @@ def publish_nested_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.entities()
 
 
+def publish_country_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a file for each country from the saved state, then with the waiting lines, and describe both."""
+    documents = CountryDocuments(spark, work_folder(spark, "country-documents"))
+
+    def edition(number: int, state: DataFrame) -> DataFrame:
+        documents.publish(materialize(rollup.merge_windows(state).drop("score_count")))
+        return materialize(documents.describe().select(F.lit(number).alias("edition"), "*"))
+
+    saved = read_table(spark, data_dir, "saved_state")
+    checked = window_lines.check_lines(read_table(spark, data_dir, "window_lines", spread=True))
+    waiting = materialize(rollup.as_state(window_lines.unzip_groups(window_lines.accepted_groups(checked))))
+    first = edition(1, rollup.retain_recent(saved))
+    return first.union(edition(2, rollup.merge_state(saved, waiting, RETENTION)))
+
+
 def word_cloud_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what each country's word cloud needs: title, panel, word sizes and colours."""
     styles = read_table(spark, data_dir, "country_styles")

@@ -1,6 +1,7 @@
 """The results of :mod:`newsvane.plans.report`, stated in DuckDB SQL."""
 
 from newsvane.plans.common_sql import (
+    CHECKED_LINES,
     CURRENT_REPORT,
     EXTRACTED,
     MEAN_SCORE,
@@ -135,3 +136,24 @@ SELECT country, name,
     list(struct_pack(url, sentiment) ORDER BY url) AS url_sentiments
 FROM report_articles GROUP BY country, name
 """
+
+PUBLISH_COUNTRY_DOCUMENTS = f"""
+WITH {CHECKED_LINES},
+scores AS (
+    SELECT unnest([1, 2]) AS edition, * FROM saved_state
+    UNION ALL BY NAME
+    SELECT 2 AS edition, window_start, region, entity, url, sentiment AS score_sum, 1 AS score_count FROM line_scores
+),
+links AS (
+    SELECT edition, region AS country, entity, sum(score_sum) / sum(score_count) AS sentiment,
+        count(*) OVER (PARTITION BY edition, region, entity) AS value
+    FROM (FROM scores QUALIFY window_start >= max(window_start) OVER (PARTITION BY edition) - INTERVAL 1800 SECOND)
+    GROUP BY edition, region, entity, url
+)
+SELECT edition, country,
+    'countries/' || ltrim(regexp_replace(lower(country[:40]), '[^a-z0-9]+', '_', 'g') || '_', '_')
+        || md5(country)[:12] || '.json' AS path,
+    count(DISTINCT entity) AS entity_count, count(*) AS link_count, avg(sentiment) AS mean_sentiment,
+    first(entity ORDER BY value DESC, entity) AS first_name
+FROM links GROUP BY edition, country
+"""

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsvane.jobs.end_to_end import run_all_stages
+from newsvane.jobs.end_to_end import AllStages
 from newsvane.operators.rollup import REPORT_KEY, with_report_names
 from newsvane.operators.window_lines import GROUP, summarize_groups
 from newsvane.session import work_folder
@@ -15,8 +15,9 @@ from newsvane.sources.window_files import WindowFiles
 from newsvane.streaming.alerts import BreakingAlerts
 from newsvane.streaming.episodes import CoverageEpisodes
 from newsvane.streaming.extraction import start_extraction
-from newsvane.streaming.headlines import mentions_with_headlines
+from newsvane.streaming.headlines import busiest_urls, mentions_with_headlines
 from newsvane.streaming.heavy_entities import HeavyEntities
+from newsvane.streaming.late_mentions import RepairableHistory
 from newsvane.streaming.redeliveries import first_deliveries
 from newsvane.streaming.replay import (
     catch_up,
@@ -35,14 +36,15 @@ RESTART_TIMES = (
     datetime(2018, 8, 8, 6, tzinfo=timezone.utc),
 )
 
+BATCH_ENDS = tuple(datetime(2018, 8, 8, hour, tzinfo=timezone.utc) for hour in (4, 7, 9))
+
 
 def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, extraction and roll-up in a row, and return the published report."""
-    report = run_all_stages(
+    report = AllStages(spark, work_folder(spark, "all-stages")).run(
         read_table(spark, data_dir, "feed_documents"),
         read_table(spark, data_dir, "stop_words"),
         read_table(spark, data_dir, "polarity_lexicon"),
-        work_folder(spark, "all-stages"),
     )
     return report.totals().drop("score_count")
 
@@ -96,6 +98,15 @@ def window_stream_restart(
     return replay_through(deliveries, work_folder(spark, "window-groups"), closed_groups)
 
 
+def late_mention_repair(spark: SparkSession, data_dir: str, batch_ends: Sequence[datetime] = BATCH_ENDS) -> DataFrame:
+    """Stream the mentions into a history, add those that came too late, and return what that changed."""
+    folder = work_folder(spark, "repaired-history")
+    job = RepairableHistory(spark, folder)
+    replay(split_at(read_table(spark, data_dir, "mentions"), "arrived_at", batch_ends), folder, job.start)
+    job.repair()
+    return job.corrections()
+
+
 def stream_window_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct articles and their sentiment for each closed half hour, country and entity."""
     counts = window_coverage(stream_table(spark, data_dir, "mentions"))
@@ -126,7 +137,9 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mentions_with_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions with the headline and section of their article, by a join of the two streams."""
     joined = mentions_with_headlines(
-        stream_table(spark, data_dir, "mentions"), stream_table(spark, data_dir, "news_messages")
+        stream_table(spark, data_dir, "mentions"),
+        stream_table(spark, data_dir, "news_messages"),
+        hot_urls=busiest_urls(read_table(spark, data_dir, "mentions")),
     )
     return _caught_up(joined, data_dir, "mentions", "news_messages")
 

@@ -139,3 +139,26 @@ FROM (
 )
 GROUP BY ALL
 """
+
+LATE_MENTION_REPAIR = f"""
+WITH {TIMED},
+delivered AS (
+    SELECT *, CASE WHEN arrived_at < TIMESTAMPTZ '2018-08-08 04:00:00+00' THEN 1
+        WHEN arrived_at < TIMESTAMPTZ '2018-08-08 07:00:00+00' THEN 2
+        WHEN arrived_at < TIMESTAMPTZ '2018-08-08 09:00:00+00' THEN 3 ELSE 4 END AS delivery
+    FROM timed
+),
+judged AS (
+    SELECT *, coalesce(window_start + INTERVAL 45 MINUTE
+        <= (SELECT max(event_time) FROM delivered earlier WHERE earlier.delivery < own.delivery), false) AS is_late
+    FROM delivered own
+)
+SELECT window_start, region, entity, sum(late)::BIGINT AS late_mentions,
+    count(before) AS old_articles, avg(before) AS old_sentiment, count(*) AS new_articles, avg(after) AS new_sentiment
+FROM (
+    SELECT window_start, region, entity, url, count(*) FILTER (is_late) AS late, {MEAN_SCORE} AS after,
+        CASE WHEN NOT bool_and(is_late) THEN coalesce(avg(sentiment) FILTER (NOT is_late), 0) END AS before
+    FROM judged GROUP BY ALL
+)
+GROUP BY ALL HAVING sum(late) > 0
+"""

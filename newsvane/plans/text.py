@@ -1,14 +1,18 @@
 """Sentences, names and mentions, from article bodies and from language-model output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsvane.operators import annotations, extraction, rollup
-from newsvane.operators.articles import decode_articles, usable_articles
+from newsvane.operators.articles import readable_bodies, usable_articles
+from newsvane.operators.drivers import sentiment_drivers
 from newsvane.operators.feed import article_bodies
 from newsvane.operators.gazetteer import find_listed_names
 from newsvane.operators.language_models import word_list_models
 from newsvane.session import materialize, store
-from newsvane.sources.tables import read_table
+from newsvane.sources.tables import has_table, read_table
+from newsvane.sources.word_lists import starter_lexicon
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +63,26 @@ def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(mentions.select(*columns), "mentions")
 
 
+def entity_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each lexicon word contributes to each entity's sentiment in each country."""
+    articles = usable_articles(read_table(spark, data_dir, "news_messages", spread=True), need_time=False)
+    word_lists = (read_table(spark, data_dir, name) for name in ("stop_words", "polarity_lexicon"))
+    return sentiment_drivers(extraction.extract_mentions(articles, *word_lists, with_hits=True))
+
+
 def annotate_with_model(
-    spark: SparkSession, data_dir: str, loader: annotations.ModelLoader | None = None
+    spark: SparkSession, data_dir: str, loader: annotations.ModelLoader | None = None, excluded: Sequence[str] = ()
 ) -> DataFrame:
-    """Run each article through the model of its language, giving a ``model_annotations`` table.
+    """Run every article through the model of its language, giving a ``model_annotations`` table.
 
-    Without a ``loader``, baseline models are built from the lexicon.
+    Without a ``loader``, baseline models are built from the lexicon table, or from the starter
+    lexicon if there is none.
     """
-    loader = loader or word_list_models(read_table(spark, data_dir, "polarity_lexicon"))
-    articles = decode_articles(read_table(spark, data_dir, "news_messages", spread=True)).select(
+    if loader is None:
+        has_lexicon = has_table(spark, data_dir, "polarity_lexicon")
+        lexicon = read_table(spark, data_dir, "polarity_lexicon") if has_lexicon else starter_lexicon(spark)
+        loader = word_list_models(lexicon)
+    articles = readable_bodies(read_table(spark, data_dir, "news_messages", spread=True), excluded).select(
         "msg_offset", "region", "lang", "url", "event_time", "body"
     )
     annotated = annotations.annotate_with_model(articles, loader)

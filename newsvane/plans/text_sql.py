@@ -122,3 +122,19 @@ FROM (
 )
 GROUP BY ALL
 """
+
+ENTITY_SENTIMENT_DRIVERS = f"""
+WITH {READABLE}, texts AS (SELECT msg_offset AS id, * FROM readable WHERE {USABLE}),
+{SCORED_SENTENCES}, {FOUND_NAMES},
+weighed AS (
+    SELECT n.id, sentence_no, region, entity, url,
+        hits * count(*) OVER (PARTITION BY region, entity, url)
+            * count(DISTINCT url) OVER (PARTITION BY region, entity) AS divisor
+    FROM found_names n
+        ASOF JOIN scored_sentences s ON n.id = s.id AND n.start_offset <= s.end_offset
+        JOIN texts t ON t.id = n.id
+)
+SELECT region AS country, entity AS name, word, count(DISTINCT url) AS articles,
+    sum(polarity / divisor) AS contribution
+FROM weighed JOIN sentence_words USING (id, sentence_no) JOIN polarity_lexicon USING (word) GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsvane import schemas
 from newsvane.session import estimated_bytes
+from newsvane.sources import storage
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -14,6 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_over_cores(table, table) if spread else table
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return storage.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table in place as a stream whose first batch holds all of it."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from newsvane.jobs.country_documents import CountryDocuments
 from newsvane.jobs.publish import PublishedReport
 from newsvane.jobs.state import SavedState
 from newsvane.operators import rollup, window_lines
@@ -21,7 +22,10 @@ VERSIONS_KEPT = 12
 
 
 class RollingReport:
-    """The roll-up job, with its ``state``, ``report``, ``bad_lines`` and progress under one folder."""
+    """The roll-up job, with its ``state``, ``report``, ``bad_lines`` and progress under one folder.
+
+    With ``documents``, every report is also published there.
+    """
 
     def __init__(
         self,
@@ -29,12 +33,15 @@ class RollingReport:
         folder: str,
         retention: timedelta = RETENTION,
         initial_state: DataFrame | None = None,
+        states_kept: int = VERSIONS_KEPT,
+        documents: CountryDocuments | None = None,
     ):
-        self.state = SavedState(spark, f"{folder}/state", initial_state, keep=VERSIONS_KEPT)
+        self.state = SavedState(spark, f"{folder}/state", initial_state, keep=states_kept)
         self.report = PublishedReport(spark, f"{folder}/report", keep=VERSIONS_KEPT)
         self.bad_lines = AppendTable(spark, f"{folder}/bad_lines", BAD_LINES)
         self._checkpoint = f"{folder}/checkpoint"
         self._retention = retention
+        self._documents = documents
 
     def start(
         self, windows: WindowFiles, every: timedelta | None = REFRESH_INTERVAL
@@ -46,12 +53,22 @@ class RollingReport:
         """Take the files that no earlier cycle has taken. A report exists afterwards in any case."""
         self.start(windows, every=None).awaitTermination()
         if self.report.table.current_path() is None:
-            self.report.publish(rollup.merge_windows(self.state.read()))
+            self._publish(label=None)
 
     def apply(self, lines: DataFrame, label: str) -> None:
         """One cycle. Each step is skipped if it was completed under this label before."""
         with cached(window_lines.check_lines(lines)) as checked:
-            self.bad_lines.append(window_lines.rejected_lines(checked), label)
-            scores = window_lines.unzip_groups(window_lines.accepted_groups(checked))
-            self.state.merge(scores, label, self._retention)
-        self.report.publish(rollup.merge_windows(self.state.read()), label)
+            self.apply_checked(checked, label)
+
+    def apply_checked(self, checked: DataFrame, label: str) -> None:
+        """The same for lines that have been through :func:`window_lines.check_lines`."""
+        self.bad_lines.append(window_lines.rejected_lines(checked), label)
+        scores = window_lines.unzip_groups(window_lines.accepted_groups(checked))
+        self.state.merge(scores, label, self._retention)
+        self._publish(label)
+
+    def _publish(self, label: str | None) -> None:
+        articles = rollup.merge_windows(self.state.read())
+        self.report.publish(articles, label)
+        if self._documents:
+            self._documents.publish(articles.drop("score_count"))

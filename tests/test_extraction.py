@@ -17,7 +17,6 @@ from newsvane.operators.language_models import spacy_models, word_list_models
 from newsvane.operators.word_lists import with_lexicon_hits
 from newsvane.plans import text as plans
 from newsvane.plans.common_sql import READABLE, language
-from newsvane.sources.tables import stream_table
 from newsvane.sources.word_lists import default_stop_words, starter_lexicon
 from tests.awkward_tables import random_text
 from tests.builders import LEXICON, STOP_WORDS, rows_of
@@ -85,9 +84,10 @@ def test_a_joined_lexicon_finds_what_an_inlined_one_does(random_articles, word_l
     assert_same_rows(hits(2), hits(100))
 
 
-def test_a_stream_refuses_a_lexicon_that_it_cannot_hold(spark, awkward_dir, word_lists):
-    with pytest.raises(ValueError, match="at most 2 words"):
-        with_lexicon_hits(stream_table(spark, awkward_dir, "documents"), "text", word_lists[1], 2)
+def test_articles_with_mentions_are_those_in_which_names_are_found(random_articles, word_lists):
+    found = extraction.find_entities(random_articles, word_lists[0]).select("article_id").distinct()
+    chosen = extraction.articles_with_mentions(random_articles, word_lists[0])
+    assert_same_rows(rows_of(chosen, "article_id"), rows_of(found))
 
 
 def test_listed_names_equal_a_scan_of_every_position(spark, data_dir):
@@ -154,7 +154,7 @@ def test_every_article_with_a_body_is_annotated_to_its_end(spark, data_dir):
     )
     expected = f"""
         WITH {READABLE} SELECT msg_offset, lang, nullif(length(body), 0) FROM readable
-        WHERE body IS NOT NULL AND region <> 'canada'
+        WHERE body IS NOT NULL
     """
     assert_same_rows(rows_of(annotated), sql_rows(expected, data_dir))
 

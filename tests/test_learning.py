@@ -1,6 +1,7 @@
 """The learned jobs: exact solutions where there is one, held-out quality where there is not."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -16,7 +17,7 @@ from newsvane.learning.sections import categorize_pending
 from newsvane.learning.tagger import NameTagger
 from newsvane.learning.topics import NO_TOPIC, assign_topics, describe_topics
 from newsvane.plans import learning as plans
-from newsvane.plans.common_sql import MARK, READABLE, TIMED, USABLE
+from newsvane.plans.common_sql import MARK, READABLE, TIMED
 from tests.builders import at, document, mention, object_id, rows_of
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -64,13 +65,15 @@ def test_learned_lexicon_is_the_minimiser_of_each_language(spark, data_dir):
     assert all(polarity == listed.get(word) for _, word, _, _, polarity in learned)
 
 
-def test_polarity_model_beats_the_mean_on_unseen_sentences(spark, sample_dir):
-    predicted = dict(rows_of(plans.learn_sentence_polarity(spark, sample_dir), "sentence_id", "polarity"))
-    ratings = dict(sql_rows(f"SELECT sentence_id, rating FROM {TESTING}", sample_dir))
-    [(mean,)] = sql_rows(f"SELECT avg(rating) FROM {TRAINING}", sample_dir)
+@pytest.mark.parametrize(("tables", "share_of_error"), [("sample_dir", 0.8), ("large_sample_dir", 0.75)])
+def test_polarity_model_beats_the_mean_on_unseen_sentences(spark, request, tables, share_of_error):
+    folder = request.getfixturevalue(tables)
+    predicted = dict(rows_of(plans.learn_sentence_polarity(spark, folder), "sentence_id", "polarity"))
+    ratings = dict(sql_rows(f"SELECT sentence_id, rating FROM {TESTING}", folder))
+    [(mean,)] = sql_rows(f"SELECT avg(rating) FROM {TRAINING}", folder)
     assert predicted.keys() == ratings.keys()
     pairs = np.array([(predicted[key], rating) for key, rating in ratings.items() if rating is not None])
-    assert np.mean((pairs[:, 0] - pairs[:, 1]) ** 2) < 0.8 * np.mean((mean - pairs[:, 1]) ** 2)
+    assert np.mean((pairs[:, 0] - pairs[:, 1]) ** 2) < share_of_error * np.mean((mean - pairs[:, 1]) ** 2)
 
 
 def test_polarity_is_bounded_and_depends_on_the_language(spark, frame, tmp_path):
@@ -169,9 +172,10 @@ def test_topics_separate_subjects_and_are_labelled_by_them(frame):
     assigned = assign_topics(articles, topics=24)
     described = rows_of(describe_topics(assigned, frame(schemas.STOP_WORDS, [("en", "the")])))
     assert sum(articles for _, _, articles, _, _ in described) == len(rows)
-    assert {row[:3] for row in described if row[1] == NO_TOPIC} == {("en", 0, 1), ("pt", 0, 1)}
-    for _, topic, _, words, entities in described:
-        if topic != NO_TOPIC:
+    assert {row[:3] for row in described if row[1] == NO_TOPIC} == {("en", 0, 1)}
+    assert ("pt", 1, 1, ["só", "um"], []) in described
+    for lang, topic, _, words, entities in described:
+        if lang == "en" and topic != NO_TOPIC:
             [subject] = {word[0] for word in words}
             assert entities == [f"{subject.upper()}NAME"]
 
@@ -180,7 +184,7 @@ def test_topics_follow_the_news_sections(spark, sample_dir):
     topics = rows_of(plans.article_topics(spark, sample_dir), "msg_offset", "lang", "topic")
     sections = dict(
         sql_rows(
-            f"WITH {READABLE} SELECT msg_offset, lower(trim(raw_category)) FROM readable WHERE {USABLE}",
+            f"WITH {READABLE} SELECT msg_offset, lower(trim(raw_category)) FROM readable WHERE body IS NOT NULL",
             sample_dir,
         )
     )
@@ -194,3 +198,12 @@ def test_topics_follow_the_news_sections(spark, sample_dir):
 
     described = rows_of(plans.cluster_article_topics(spark, sample_dir), "lang", "topic", "articles")
     assert {row[:2]: row[2] for row in described} == Counter(row[1:] for row in topics)
+
+
+def test_a_large_vocabulary_leaves_no_article_without_a_topic(frame):
+    words = ["".join(letters) for letters in product("abcdefghijklmno", repeat=4)]
+    rows = [(n, "u", "en", None, " ".join(words[n // 3 :: 100])) for n in range(300)] + [(300, "u", "en", None, "zz")]
+    articles = frame("msg_offset int, url string, lang string, title string, body string", rows)
+    topics = [topic for (topic,) in rows_of(assign_topics(articles), "topic")]
+    assert len(words) > 50_000 and len(topics) == len(rows)
+    assert NO_TOPIC not in topics
