@@ -40,6 +40,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
+_LETTER = r"\p{L}"
 _HASH_BITS = 16
 _LONGEST_NGRAM = 3
 _SVM_COST = 4.0
@@ -104,7 +105,7 @@ class LanguageIdentifier:
         ``pt-BR`` belongs to the family of ``pt``; a language outside ``family_of`` is its own family.
         """
         labelled = docs.select(F.col(lang_column).alias("label"), F.col(text_column).alias("text"))
-        usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
         sample = balanced_sample(usable, "text", max_training_rows)
         rows, examples = collect_examples(sample, _ngram_features, max_training_rows)
 
@@ -136,7 +137,12 @@ class LanguageIdentifier:
 def keep_identified(
     docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose text is in a learned language with at least ``min_score``, with all columns."""
+    """The rows whose text is in a learned language with at least ``min_score``, with all columns.
+
+    An identifier that has learned no language rejects only texts without a letter.
+    """
+    if not identifier.within:
+        return docs.where(F.col(text_column).rlike(_LETTER))
     guesses = docs.select(F.struct("*").alias("row"), identifier.predict(text_column).alias("guess"))
     is_identified = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return guesses.where(is_identified).select("row.*")

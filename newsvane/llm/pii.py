@@ -129,9 +129,19 @@ def redacted(text: Column, spans: Column) -> Column:
     return bind(spans, rewrite_if_any)
 
 
-def redact_personal_data(docs: DataFrame, model: PiiModel, text_column: str = "text") -> DataFrame:
-    """The same rows and columns, with the spans that ``model`` finds replaced by tags."""
-    return docs.withColumn(text_column, redacted(F.col(text_column), model.spans(text_column)))
+def redact_personal_data(
+    docs: DataFrame, model: PiiModel, text_column: str = "text", length_column: str | None = None
+) -> DataFrame:
+    """The same rows and columns, with the spans that ``model`` finds replaced by tags.
+
+    Where that changes a text, its ``length_column`` is counted again.
+    """
+    both = docs.select(F.struct("*").alias("row"), redacted(F.col(text_column), model.spans(text_column)).alias("new"))
+    old, new = F.col("row"), F.col("new")
+    row = old.withField(text_column, new)
+    if length_column:
+        row = row.withField(length_column, F.when(new != old[text_column], F.length(new)).otherwise(old[length_column]))
+    return both.select(row.alias("row")).select("row.*")
 
 
 def estimate_reliabilities(

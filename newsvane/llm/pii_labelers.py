@@ -168,7 +168,8 @@ def candidates(text: Column) -> Column:
     guards = sorted({finder.needs for finder in FINDERS})
 
     def search(passed: Column) -> Column:
-        return F.array_compact(F.array(*[_search(text, finder, passed[guards.index(finder.needs)]) for finder in FINDERS]))
+        found = [_search(text, finder, passed[guards.index(finder.needs)]) for finder in FINDERS]
+        return F.array_compact(F.array(*found))
 
     searches = bind(F.array(*[text.rlike(guard) for guard in guards]), search)
     return F.flatten(F.transform(searches, _describe_matches))

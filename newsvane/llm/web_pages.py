@@ -49,7 +49,8 @@ def parse_html(html: str) -> Page:
             values = {name.lower(): unescape("".join(forms)) for name, *forms in _ATTRIBUTE.findall(attributes)}
             if element == "meta":
                 metas.append(values)
-            links += [{"path": f"{element.upper()}@/{key}", "url": values[key]} for key in ("href", "src") if key in values]
+            linking = (key for key in ("href", "src") if key in values)
+            links += [{"path": f"{element.upper()}@/{key}", "url": values[key]} for key in linking]
         flow.append(following)
     return Page(tidy_lines(unescape("".join(flow))), title, metas, links)
 

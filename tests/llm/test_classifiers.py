@@ -76,7 +76,9 @@ def test_related_languages_and_odd_rows(frame):
     [([], ("und", 0.0)), ([(1, "b", "fr")], ("fr", 1.0)), ([(1, "b", "fr"), (2, "b", "es")], ("es", 0.5))],
 )
 def test_languages_from_no_labels_one_label_and_a_tie(frame, training, expected):
-    guess = LanguageIdentifier.fit(frame(LABELLED, training)).predict("text").alias("guess")
+    model = LanguageIdentifier.fit(frame(LABELLED, training))
+    guess = model.predict("text").alias("guess")
+    assert rows_of(keep_identified(frame(DOCS, [(1, "b"), (2, "3"), (3, None)]), model)) == [(1, "b")]
     assert rows_of(frame(DOCS, [(1, "b")]).select(guess), "guess.*") == [expected]
     assert frame(DOCS, []).select(guess).collect() == []
 

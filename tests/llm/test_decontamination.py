@@ -50,12 +50,18 @@ def test_filter_and_band_find_what_full_alignment_finds(alphabet, rule):
     passages = [noise(generator.randint(rule.min_chars, rule.passage_chars)) for _ in range(5)]
     passages.append(noise(rule.passage_chars))
     texts = [
-        noise(generator.choice([0, 3, 60])) + edited(generator, passage, edits, alphabet) + noise(generator.choice([0, 50]))
+        noise(generator.choice([0, 3, 60]))
+        + edited(generator, passage, edits, alphabet)
+        + noise(generator.choice([0, 50]))
         for passage in passages
         for edits in range(12)
     ]
     texts += [passages[0][:-15], passages[0][-15:], ""]
-    distances = {(row, number): fewest_edits(passage, text) for row, text in enumerate(texts) for number, passage in enumerate(passages)}
+    distances = {
+        (row, number): fewest_edits(passage, text)
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+    }
     expected = {key: edits for key, edits in distances.items() if edits <= rule.error_rate * len(passages[key[1]])}
     index = PassageIndex(pa.table({"item_id": range(len(passages)), "passage": passages}), rule)
     assert expected
@@ -76,7 +82,7 @@ def test_a_rule_that_the_filter_cannot_guarantee_is_refused():
 def test_odd_rows(frame, as_if_large, block_passages):
     generator, rule = random.Random(5), LeakRule(block_passages=block_passages)
     essay, long = (" ".join(random_words(generator, length)) for length in (150, 300_000))
-    benchmark = frame(ITEMS, [(8, QUESTION), (7, QUESTION), (7, QUESTION), (None, essay), (1, None), (2, ""), (3, "yes")])
+    benchmark = frame(ITEMS, [(8, QUESTION), *[(7, QUESTION)] * 2, (None, essay), (1, None), (2, ""), (3, "yes")])
     shouted = QUESTION.upper().replace(" ", "\n ")
     docs = [(1, None), (2, ""), (3, "yes"), (3, shouted), (4, QUESTION[:50]), (None, QUESTION.replace("old", "new"))]
     docs += [(5, f"{long} {QUESTION}"), (6, essay[333:483]), (6, essay[333:483])]

@@ -51,12 +51,13 @@ def test_probabilities_sum_to_one_in_every_context(network):
 
 def test_gradient_matches_finite_differences(network):
     generator = np.random.default_rng(12)
-    contexts, targets, noise = generator.integers(5, size=(2, 6)), generator.integers(7, size=6), generator.integers(7, size=(2, 4))
+    contexts, targets = generator.integers(5, size=(2, 6)), generator.integers(7, size=6)
+    noise = generator.integers(7, size=(2, 4))
 
     def loss(parameters: np.ndarray) -> float:
         model = network.with_parameters(parameters)
-        fake = [model.scores(contexts, np.repeat(draw, 3)) for draw in noise.T]
-        return np.logaddexp(0, np.log(4) - model.scores(contexts, targets)).sum() + np.logaddexp(0, fake - np.log(4)).sum()
+        real, fake = model.scores(contexts, targets), [model.scores(contexts, np.repeat(draw, 3)) for draw in noise.T]
+        return np.logaddexp(0, np.log(4) - real).sum() + np.logaddexp(0, fake - np.log(4)).sum()
 
     nudges = np.eye(len(network.parameters)) * 0.01
     slopes = [(loss(network.parameters + nudge) - loss(network.parameters - nudge)) / 0.02 for nudge in nudges]

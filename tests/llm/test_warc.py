@@ -83,7 +83,10 @@ def test_files_round_trip_with_one_gzip_member_for_each_record(spark, frame, tmp
 
 def test_derivative_files_refer_to_their_response(spark, tmp_path):
     block = http(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a=1", "Set-Cookie: b=2")
-    digests = [f"WARC-Block-Digest: sha256:{sha256(block).hexdigest()}", f"WARC-Payload-Digest: {sha1_digest(PAGE.encode())}"]
+    digests = [
+        f"WARC-Block-Digest: sha256:{sha256(block).hexdigest()}",
+        f"WARC-Payload-Digest: {sha1_digest(PAGE.encode())}",
+    ]
     response = record("a", block, *digests, "X-Note: folded\r\n  line")
     content = serialized(*record("q", b"GET /", kind="request")) + serialized(*response)
     (tmp_path / "crawl.warc").write_bytes(content + b"junk")
@@ -98,7 +101,8 @@ def test_derivative_files_refer_to_their_response(spark, tmp_path):
         assert (fields["WARC-Type"], fields["WARC-Refers-To"]) == (kind, "<urn:a>")
         assert (fields["WARC-Target-URI"], fields["WARC-Date"]) == ("http://example.org/a", "2020-02-02T02:02:02Z")
         assert fields["WARC-Block-Digest"] == sha1_digest(own_block)
-    assert wet.select(header_field("warc-record-id"), header_field("X-None")).first() == (wat_fields["WARC-Concurrent-To"], None)
+    looked_up = wet.select(header_field("warc-record-id"), header_field("X-None")).first()
+    assert looked_up == (wat_fields["WARC-Concurrent-To"], None)
     assert text.decode() == TEXT
     described = json.loads(metadata)
     assert [": ".join(field) for field in described["WARC-Headers"]][4:7] == [*digests, "X-Note: folded line"]
@@ -124,7 +128,8 @@ def test_odd_responses(frame):
     result = build_derivatives(with_clashing_columns(frame(RECORDS, records))).collect()
 
     texts = {row.refers_to[5:-1]: row.block.decode() for row in result if row.warc_type == "conversion"}
-    assert texts == {"coded": "olé", "plain": "a <b>\nc", "empty": "", "long": "\n".join(["word"] * 200_000), "forged": "x"}
+    assert texts.pop("long") == "\n".join(["word"] * 200_000)
+    assert texts == {"coded": "olé", "plain": "a <b>\nc", "empty": "", "forged": "x"}
     problems = {row.refers_to[5:-1]: row.problem for row in result if row.problem}
     assert problems == {"forged": "digest_mismatch", "broken": "undecodable", "null": "not_http"}
     assert (len(result), len(set(result)), len({row.record_id for row in result})) == (15, 13, 13)
