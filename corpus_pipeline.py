@@ -25,7 +25,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that are null, have no letter or resemble none of the corpus's languages.
 
     The model learns from the ``lang`` labels; unlabelled documents are judged by their text like
-    the rest. A corpus without any label has no languages, so all its documents go.
+    the rest. In a corpus without any label, every document with a letter stays.
     """
     return keep_identified(docs, LanguageIdentifier.fit(docs))
 
@@ -41,9 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``. Every row stays, and a null text stays null."""
-    redacted = redact_personal_data(docs, PiiModel.fit(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags and recount ``n_chars``. All other rows, null texts too, stay as they are."""
+    return redact_personal_data(docs, PiiModel.fit(docs), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
