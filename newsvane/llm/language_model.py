@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain, compress, repeat
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,10 @@ END = b""
 
 _LONGEST_HEAD_WORD = 64
 _MIN_COUNT_FOR_VECTOR = 5
-_WORDS_COUNTED_AT_ONCE = 1_000_000
-_BYTES_SHUFFLED_AT_ONCE = 1 << 22
+_WORDS_COUNTED_AT_ONCE = 500_000
+_BYTES_SHUFFLED_AT_ONCE = 1 << 20
+_PARAMETER_SHARDS = 256
+_SHARDS = "shard long, values binary"
 
 
 @dataclass(frozen=True)
@@ -104,9 +105,9 @@ class LanguageModel:
         network = LogBilinear(prior, head.context_words + 2, size.width)
         for epoch in range(epochs if total else 0):
             train = partial(_train_partition, head=head, start=network, epoch=epoch)
-            copies = texts.mapInArrow(train, "weighted binary").rdd
-            summed = copies.map(lambda row: np.frombuffer(row.weighted, np.float32)).treeReduce(add, depth=3)
-            network = network.with_parameters(summed / total)
+            shards = texts.mapInArrow(train, _SHARDS).repartition("shard").mapInArrow(_sum_shards, _SHARDS)
+            summed = b"".join(values for _, values in sorted(shards.collect()))
+            network = network.with_parameters(np.frombuffer(summed) / total)
         return cls(counts, total, distinct, head, network)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -176,14 +177,27 @@ def _head(counts: DataFrame, size: ModelSize) -> Head:
 def _train_partition(
     batches: Iterator[pa.RecordBatch], head: Head, start: LogBilinear, epoch: int
 ) -> Iterator[pa.RecordBatch]:
-    """The parameters after one pass over the partition, times its number of tokens."""
+    """The parameters after one pass over the partition, times its number of tokens, in shards."""
     trainer, token_count = Trainer(start, [epoch, TaskContext.get().partitionId()]), 0
     for batch in pieces(batches, "text", _BYTES_SHUFFLED_AT_ONCE):
         _, contexts, targets = head.encode(_tokens(batch))
         trainer.learn(contexts, targets)
         token_count += len(targets)
     if token_count:
-        yield pa.record_batch({"weighted": [(trainer.model.parameters * token_count).tobytes()]})
+        yield _packed(dict(enumerate(np.array_split(trainer.model.parameters * token_count, _PARAMETER_SHARDS))))
+
+
+def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in pieces(batches, "values"):
+        for shard, values in zip(batch["shard"].to_pylist(), batch["values"].to_pylist()):
+            sums[shard] = sums.get(shard, 0) + np.frombuffer(values, np.float32).astype(np.float64)
+    if sums:
+        yield _packed(sums)
+
+
+def _packed(shards: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"shard": list(shards), "values": [values.tobytes() for values in shards.values()]})
 
 
 def _score_texts(
