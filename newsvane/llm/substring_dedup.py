@@ -49,8 +49,8 @@ def remove_repeated_passages(
 
     # Both joins with the texts belong to one plan, which shuffles them once.
     doubtful = texts.join(_by_document(shared.where(~F.col("is_copy"))), "key")
-    windows = doubtful.mapInArrow(partial(_windows, window=window), f"{_KEY}, digest binary, start int")
-    repeats = _repeated_windows(windows).select("key", "start", (F.col("start") + window).alias("stop"))
+    windows = doubtful.mapInArrow(partial(_windows, window=window), f"{_KEY}, digest binary, start int, stop int")
+    repeats = _repeated_windows(windows).select("key", "start", "stop")
     removals = _by_document(shared.where("is_copy").select("key", "start", "stop").union(repeats))
     return texts.join(removals, "key", "left").mapInArrow(
         _remove,
@@ -145,16 +145,25 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows within the texts' stretches. Equal ones that touch, as in a run, share one row."""
     for batch in pieces(batches, "text"):
         words = _Words(batch)
         texts, starts, stops = words.locate(batch["stretches"])
         counts = stops - starts - window + 1
         texts, places = np.repeat(texts, counts), ranges(starts, counts)
+        digests = pa.array(map(xxh3_128_digest, words.spell(places, places + window)), pa.binary())
+
+        kinds = digests.dictionary_encode().indices.to_numpy()
+        order = np.lexsort((places, kinds))
+        breaks = (np.diff(kinds[order]) != 0) | (np.diff(texts[order]) != 0) | (np.diff(places[order]) > window)
+        firsts, lasts = order[np.append(True, breaks)], order[np.append(breaks, True)]
+        origins = words.offsets[texts[firsts]]
         yield pa.record_batch(
             {
-                "key": batch["key"].take(texts),
-                "digest": pa.array(map(xxh3_128_digest, words.spell(places, places + window)), pa.binary()),
-                "start": (places - words.offsets[texts]).astype(np.int32),
+                "key": batch["key"].take(texts[firsts]),
+                "digest": digests.take(firsts),
+                "start": (places[firsts] - origins).astype(np.int32),
+                "stop": (places[lasts] - origins + window).astype(np.int32),
             }
         )
 
