@@ -1,3 +1,3 @@
 """Entity and sentiment analytics over news articles, in batch and as streams, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
