@@ -1,5 +1,7 @@
 """Strict JSON parsing."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -11,6 +13,7 @@ ANY_TEXT_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_TEXT_LENGTH}
 _END = "_end_of_input"
+_END_MARK = secrets.token_hex(16)
 
 
 def parse_json_object(text: Column, schema: str) -> Column:
@@ -18,17 +21,13 @@ def parse_json_object(text: Column, schema: str) -> Column:
 
     ``from_json`` alone keeps the first fields of a cut-off object and ignores whatever follows a
     complete one. Here the text is parsed as the first item of a list whose second is an end mark,
-    which the parser reaches only through one whole object. The mark holds a digest of the text, so
-    the text cannot bring its own.
+    which the parser reaches only through one whole object. The mark is drawn at random, so a text
+    cannot bring its own.
     """
     item = StructType.fromDDL(f"{schema}, {_END} string")
-
-    def parse(digest: Column) -> Column:
-        framed = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "'), digest, F.lit('"}]'))
-        items = F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(item), _STANDARD_SYNTAX)
-        return bind(items, lambda parsed: F.when(F.get(parsed, 1)[_END] == digest, parsed[0]))
-
-    return bind(F.md5(text), parse)
+    framed = F.concat(F.lit("["), text, F.lit(f', {{"{_END}": "{_END_MARK}"}}]'))
+    items = F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(item), _STANDARD_SYNTAX)
+    return bind(items, lambda parsed: F.when(F.get(parsed, 1)[_END] == _END_MARK, parsed[0]))
 
 
 def json_string(value: Column) -> Column:

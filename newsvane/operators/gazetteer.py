@@ -123,12 +123,14 @@ def unlisted_entities(mentions: DataFrame, gazetteer: DataFrame, min_articles: i
     listed = gazetteer.select(F.lower("entity").alias("listed"))
     return (
         mentions.join(listed, F.lower("entity") == F.col("listed"), "left_anti")
+        .groupingSets([["entity", "url"], ["entity", "region"]], "entity", "url", "region")
+        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
         .groupBy("entity")
         .agg(
-            F.count_distinct("url").alias("articles"),
-            F.count_distinct("region").alias("regions"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
+            F.count("url").alias("articles"),
+            F.count("region").alias("regions"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
             F.min("url").alias("example_url"),
         )
         .where(F.col("articles") >= min_articles)
