@@ -1,7 +1,6 @@
 """Handing texts to numpy code on the executors, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays are many times the size of their texts, and should stay in the processor's cache.
-PIECE_SIZE = 1 << 18
+from newsvane.llm.ragged import PIECE_SIZE, offsets_of, slices
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -45,12 +43,6 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def slices(sizes: np.ndarray, limit: int = PIECE_SIZE) -> Iterator[slice]:
-    """Cut items into consecutive runs whose sizes add up to about ``limit``; no item is cut."""
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(sizes)]))
-
-
 def value_sizes(values: pa.Array) -> np.ndarray:
     """The length of each list or byte string, plus one so that empty ones count too."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -77,17 +69,6 @@ def map_pieces(compute: Callable[[pa.Array], pa.Array], values: Column, result_t
     return in_pieces.asNondeterministic()(values)
 
 
-def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``range(start, start + size)`` for every start, one after the other."""
-    offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-
-
 def to_lists(values: np.ndarray | pa.Array, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import code_points, decoded, document_key, offsets_of, pieces, ranges, slices, text_bytes
+from newsvane.llm.batches import code_points, decoded, document_key, pieces, text_bytes
+from newsvane.llm.ragged import offsets_of, ranges, slices
 from newsvane.operators.skew import lookup_join, number_rows
 from newsvane.session import store
 from newsvane.sources.tables import empty_table

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import from_lists, offsets_of, pieces, to_lists
+from newsvane.llm.batches import from_lists, pieces, to_lists
 from newsvane.llm.components import Forest
+from newsvane.llm.ragged import offsets_of
 from newsvane.session import store
 
 BRANCH_SIZE = 2048

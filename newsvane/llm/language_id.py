@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.llm.batches import code_points, decoded, map_pieces, text_bytes, to_struct
-from newsvane.llm.linear import SparseRows, balanced_sample, collect_examples, inner, minimize
+from newsvane.llm.examples import balanced_sample, collect_examples, featurized
+from newsvane.llm.linear import SparseRows, inner, minimize
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
@@ -125,7 +126,7 @@ class LanguageIdentifier:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.within:
             has_letter = np.array([any(map(str.isalpha, text)) for text in decoded(texts)])
-            rows = SparseRows.of_texts(texts, _ngram_features)
+            rows = featurized(texts, _ngram_features)
             families, family_chances = self.families.predict(rows)
             for family in set(families[has_letter]):
                 own = has_letter & (families == family)

@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import offsets_of, pieces, text_bytes, to_lists
+from newsvane.llm.batches import pieces, text_bytes, to_lists
 from newsvane.llm.log_bilinear import CONTEXT_TOKENS, LogBilinear, Trainer
+from newsvane.llm.ragged import offsets_of
 from newsvane.operators.skew import lookup_join
 from newsvane.session import store
 
@@ -171,7 +172,8 @@ def _head(counts: DataFrame, size: ModelSize) -> Head:
     head = short.where(in_head).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     head_counts = head["count"].to_numpy()
     frequent = int(np.sum(head_counts >= _MIN_COUNT_FOR_VECTOR))
-    return Head(head["word"].to_pylist(), head_counts, min(frequent, size.target_words), min(frequent, size.context_words))
+    target_words, context_words = min(frequent, size.target_words), min(frequent, size.context_words)
+    return Head(head["word"].to_pylist(), head_counts, target_words, context_words)
 
 
 def _train_partition(

@@ -12,8 +12,8 @@ from math import prod
 
 import numpy as np
 
-from newsvane.llm.batches import offsets_of
 from newsvane.llm.linear import sigmoid
+from newsvane.llm.ragged import offsets_of
 
 CONTEXT_TOKENS = 2
 
@@ -54,8 +54,12 @@ class LogBilinear:
         return last.take(contexts[0], axis=0) + second_last.take(contexts[1], axis=0)
 
     def scores(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        vectors = self.target_vectors.take(targets, axis=0)
-        return np.einsum("ij,ij->i", self.predicted(contexts), vectors) + self.biases[targets]
+        scores = self.biases[targets]
+        for start in range(0, len(targets), _EXAMPLES_PER_STEP):
+            run = slice(start, start + _EXAMPLES_PER_STEP)
+            vectors = self.target_vectors.take(targets[run], axis=0)
+            scores[run] += np.einsum("ij,ij->i", self.predicted(contexts[:, run]), vectors)
+        return scores
 
     def log_normalisers(self) -> np.ndarray:
         """The exact log Z of every pair of context tokens.

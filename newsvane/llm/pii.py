@@ -56,8 +56,9 @@ class PiiModel:
         if not tallies:
             return cls(np.full((len(KINDS), len(LABELERS)), _PRIOR_ACCURACY), np.zeros((len(KINDS), _WIDTH)))
         kinds, votes, shapes, words, counts = map(np.array, zip(*tallies))
-        reliabilities, labels = estimate_reliabilities(kinds, votes, counts)
-        return cls(reliabilities, _fit_classifier(kinds, votes, shapes, words, counts, labels))
+        ballots, ballot_of = np.unique(np.column_stack([kinds, votes]), axis=0, return_inverse=True)
+        reliabilities, labels = estimate_reliabilities(ballots[:, 0], ballots[:, 1:], np.bincount(ballot_of, counts))
+        return cls(reliabilities, _fit_classifier(kinds, votes, shapes, words, counts, labels[ballot_of]))
 
     def spans(self, text: Column | str, min_probability: float = MIN_PROBABILITY) -> Column:
         """The personal data in ``text``, by kind in the order of ``KINDS`` and then by ``start``.

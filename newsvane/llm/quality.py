@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.llm.batches import map_pieces, text_bytes, to_struct
-from newsvane.llm.linear import SparseRows, balanced_sample, collect_examples, inner, minimize, sigmoid
+from newsvane.llm.examples import balanced_sample, collect_examples, featurized
+from newsvane.llm.linear import SparseRows, inner, minimize, sigmoid
 
 MAX_TRAINING_ROWS = 12_000
 TOXIC, JUNK, CLEAN = range(3)
@@ -119,7 +120,7 @@ class QualityModel:
         return -np.diff(sigmoid(scores[:, None] - self.thresholds), prepend=1, append=0)
 
     def _predict(self, texts: pa.Array, min_grade: int) -> pa.Array:
-        chances = self.probabilities(SparseRows.of_texts(texts, _text_features))
+        chances = self.probabilities(featurized(texts, _text_features))
         tail = np.clip(chances @ (self.grades >= min_grade), 0, 1)
         return to_struct(expected_grade=chances @ self.grades, tail_probability=tail)
 

@@ -18,6 +18,7 @@ import numpy as np
 
 # A symbol of this many words is rarely shared by chance, so a longer one is no better as an anchor.
 _DISTINCTIVE_WORDS = 8
+_WINDOWS_AT_ONCE = 1 << 16
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -41,6 +42,12 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     Equal windows get equal keys, and neighbouring windows mostly share theirs. A window without
     an interior symbol, as within a long run, gets zero.
     """
+    # A key depends only on its window, so a long text can be parsed in overlapping parts.
+    starts = range(0, max(len(words), 1), _WINDOWS_AT_ONCE)
+    return np.concatenate([_best_keys(words[start:][: _WINDOWS_AT_ONCE + window - 1], window) for start in starts])
+
+
+def _best_keys(words: np.ndarray, window: int) -> np.ndarray:
     # best[k][i] is the best key among the symbols that serve all of the 2**k windows from i on.
     best = np.zeros((window.bit_length(), len(words)), np.uint64)
     for symbols in _new_symbols(words, window):

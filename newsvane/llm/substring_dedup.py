@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from newsvane.llm.batches import document_key, offsets_of, pieces, ranges, text_bytes, value_sizes
+from newsvane.llm.batches import document_key, pieces, text_bytes, value_sizes
+from newsvane.llm.ragged import offsets_of, ranges
 from newsvane.llm.recompression import window_anchors
 from newsvane.operators.skew import lookup_join
 from newsvane.session import store

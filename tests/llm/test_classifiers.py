@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsvane.llm import queries
+from newsvane.llm.examples import balanced_sample
 from newsvane.llm.language_id import LanguageIdentifier, keep_identified
-from newsvane.llm.linear import SparseRows, balanced_sample, minimize
+from newsvane.llm.linear import SparseRows, minimize
 from newsvane.llm.quality import CLEAN, QualityModel, grade_documents, grade_of
 from newsvane.llm.tables import read_corpus_table
 from tests.builders import rows_of

@@ -12,7 +12,6 @@ from newsvane.llm import queries
 from newsvane.llm.pii import PiiModel, estimate_reliabilities, redact_personal_data
 from newsvane.llm.pii_labelers import LABELERS
 from tests.builders import arrow_table, rows_of
-from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCS, table_rows, with_clashing_columns
 
 

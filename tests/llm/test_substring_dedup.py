@@ -79,10 +79,10 @@ def test_odd_rows(frame):
     passage, other, long = (" ".join(random_words(generator, length)) for length in (50, 60, 120_000))
     docs = [(1, None), (2, ""), (None, other), (3, f"{passage} x {passage}"), (3, passage), (4, other)]
     docs += [(5, f"é {passage} y z"), (5, f"é {passage} y z"), (6, passage.upper()), (None, passage)]
-    docs += [(7, long), (8, f"{long} end")]
+    docs += [(7, long), (8, f"so {long} end")]
     result = remove_repeated_passages(with_clashing_columns(frame(DOCS, docs))).toArrow().to_pylist()
     removed = {row["doc_id"]: stretches for row in result if (stretches := row.pop("removed"))}
-    assert removed == {5: [{"start": 1, "stop": 51}], 8: [{"start": 0, "stop": 120_000}]}
+    assert removed == {5: [{"start": 1, "stop": 51}], 8: [{"start": 1, "stop": 120_001}]}
     assert_same_rows([row.values() for row in result], brute_force(docs, 50))
 
 
