@@ -1,16 +1,14 @@
 """Other cuts of the current report: its leaders, its articles, and names merged in two ways."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvane.functions.spelling import spelling_key
 from newsvane.operators.gazetteer import preferred_names
 from newsvane.operators.rollup import (
     REPORT_KEY,
-    article_counts,
     pooled_mean,
     recent_mentions,
-    report_of,
     score_totals,
 )
 from newsvane.operators.skew import lookup_join, number_rows, top_per_group
@@ -19,13 +17,20 @@ from newsvane.session import materialize
 
 def top_entities(articles: DataFrame, limit: int = 50) -> DataFrame:
     """Each country's most covered entities, with the share of its articles that mention them."""
-    leaders = top_per_group(report_of(articles), ["country"], [F.desc("value"), "name"], limit)
-    return leaders.join(article_counts(articles, "country"), "country").select(
-        *REPORT_KEY,
-        "place",
-        "value",
-        "avg_sentiment",
-        (F.col("value") / F.col("articles")).alias("article_share"),
+    # One scan serves both: a row without a name counts the country's articles, and ranks first.
+    is_total, order = F.col("name").isNull(), [F.col("name").isNotNull(), F.desc("value"), "name"]
+    figures = (
+        articles.groupingSets([REPORT_KEY, ["country", "url"]], *REPORT_KEY, "url")
+        .agg(F.count("*").alias("count"), F.avg("sentiment").alias("mean"))
+        .groupBy(*REPORT_KEY)
+        .agg(F.sum(F.when(is_total, 1).otherwise(F.col("count"))).alias("value"), F.max("mean").alias("avg_sentiment"))
+    )
+    share = F.col("value") / F.max("value").over(Window.partitionBy("country"))
+    return (
+        top_per_group(figures, ["country"], order, limit + 1)
+        .withColumns({"place": F.col("place") - 1, "article_share": share})
+        .where(F.col("place") > 0)
+        .select(*REPORT_KEY, "place", "value", "avg_sentiment", "article_share")
     )
 
 
