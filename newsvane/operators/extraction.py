@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsvane.functions import text
 from newsvane.functions.arrays import bind, boundaries, mean_or_zero
+from newsvane.operators.skew import broadcast_if_small
 from newsvane.operators.word_lists import drop_stop_words, with_lexicon_hits
 
 
@@ -72,7 +73,7 @@ def find_entities(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def articles_with_mentions(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The articles, bodies included, in which :func:`find_entities` finds something. Works on streams."""
-    lists = stop_words.groupBy("lang").agg(F.collect_list("word").alias("_stop_words"))
+    lists = broadcast_if_small(stop_words.groupBy("lang").agg(F.collect_list("word").alias("_stop_words")))
 
     def is_mention(name: Column) -> Column:
         return ~F.array_contains("_stop_words", F.lower(name)).eqNullSafe(True)

@@ -56,6 +56,12 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, size)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast behind a check of its bytes, for joins with streams, which cannot be salted."""
+    is_tiny = estimated_bytes(lookup) <= MAX_BROADCAST_BYTES // 32
+    return F.broadcast(lookup) if is_tiny or _measured_bytes(lookup, lookup.count()) <= MAX_BROADCAST_BYTES else lookup
+
+
 def _measured_bytes(rows: DataFrame, count: int) -> int:
     """The size of ``count`` rows. Only columns without a fixed width have to be read for it."""
     fixed = (NumericType, BooleanType, TimestampType)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsvane.functions.times import interval_text
+from newsvane.functions.times import interval_text, utc_date
 from newsvane.operators.annotations import ModelLoader, align_mentions, annotate_with_model
 from newsvane.operators.articles import usable_articles
 from newsvane.operators.extraction import articles_with_mentions, extract_mentions
@@ -35,10 +35,9 @@ def start_extraction(
 
     def score_and_write(closed: DataFrame, label: str) -> None:
         with cached(closed):
-            # Counting runs every partition, which commits the state even if nothing is written.
-            if closed.count():
+            if day := _newest_day(closed):
                 with cached(extract_mentions(closed, stop_words, lexicon)) as mentions:
-                    _write_groups(mentions, windows, label)
+                    _write_groups(mentions, windows, day, label)
 
     articles = articles_with_mentions(usable_articles(messages), stop_words)
     tallies = _closed_tallies(articles, LATENESS, "region", "url", "lang", "body")
@@ -76,8 +75,8 @@ def start_window_files(
 
     def write_closed(closed: DataFrame, label: str) -> None:
         with cached(closed):
-            if closed.count():
-                _write_groups(closed, windows, label)
+            if day := _newest_day(closed):
+                _write_groups(closed, windows, day, label)
 
     tallies = _closed_tallies(mentions.dropna(subset="sentiment"), lateness, "region", "entity", "url", "sentiment")
     return start_batches(tallies, write_closed, checkpoint, every)
@@ -94,5 +93,11 @@ def _closed_tallies(rows: DataFrame, lateness: timedelta, *keys: str) -> DataFra
     )
 
 
-def _write_groups(mentions: DataFrame, windows: WindowFiles, label: str) -> None:
-    windows.append_groups(window_groups(mentions, oversized_groups(mentions)), label)
+def _newest_day(closed: DataFrame) -> str | None:
+    """This runs every partition of the batch, which commits the state even if no window has closed."""
+    return closed.agg(utc_date(F.max("window_start")).cast("string")).first()[0]
+
+
+def _write_groups(mentions: DataFrame, windows: WindowFiles, day: str, label: str) -> None:
+    """A batch's folder starts with the day of its newest window, so that old ones can be expired by name."""
+    windows.append_groups(window_groups(mentions, oversized_groups(mentions)), f"{day}-{label}")

@@ -83,6 +83,7 @@ def test_a_window_takes_old_rows_until_it_closes(spark, deliver, tmp_path):
     assert closed_after(c="10:10", d="10:45") == [first]
     assert closed_after() == [first]
     assert closed_after(e="10:20", f="11:15") == [first, (at("10:30"), ["b", "d"])]
+    assert [folder.name[:10] for folder in (tmp_path / "windows").iterdir()] == ["2018-08-08"] * 2
 
 
 def test_a_new_checkpoint_does_not_take_stored_batches_for_its_own(spark, frame, tmp_path):
