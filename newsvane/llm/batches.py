@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from newsvane.llm.ragged import PIECE_SIZE, offsets_of, slices
 
+DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: long, content: long>"
+
 
 def text_bytes(text: Column | str) -> Column:
     """The text as UTF-8, with null as the empty text.
@@ -24,14 +26,15 @@ def text_bytes(text: Column | str) -> Column:
 def document_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null and tells apart different texts under one id.
 
-    Keys sort by ``doc_id``, with missing ids last.
+    Keys sort by ``doc_id``, with missing ids last. They have exactly the type that they have when
+    read from Parquet, since a join that had to convert them would shuffle the rows again.
     """
     doc_id = F.col(id_column).cast("long")
     return F.struct(
         doc_id.isNull().alias("unnamed"),
         doc_id.alias("doc_id"),
         F.xxhash64(text_bytes(text_column)).alias("content"),
-    )
+    ).cast(DOCUMENT_KEY)
 
 
 def decoded(texts: pa.Array) -> list[str]:

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import code_points, decoded, document_key, pieces, text_bytes
+from newsvane.llm.batches import DOCUMENT_KEY, code_points, decoded, document_key, pieces, text_bytes
 from newsvane.llm.ragged import offsets_of, ranges, slices
 from newsvane.operators.skew import lookup_join, number_rows
 from newsvane.session import store
 from newsvane.sources.tables import empty_table
 
-_LEAKS = "key struct<unnamed: boolean, doc_id: long, content: long>, item_id long, passage string, edits int"
+_LEAKS = f"key {DOCUMENT_KEY}, item_id long, passage string, edits int"
 _BYTES_AT_ONCE = 1 << 20
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 13

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from newsvane.llm.batches import document_key, pieces, text_bytes, value_sizes
+from newsvane.llm.batches import DOCUMENT_KEY, document_key, pieces, text_bytes, value_sizes
 from newsvane.llm.ragged import offsets_of, ranges
 from newsvane.llm.recompression import window_anchors
 from newsvane.operators.skew import lookup_join
@@ -26,7 +26,7 @@ from newsvane.session import store
 
 WINDOW_WORDS = 50
 
-_KEY = "key struct<unnamed: boolean, doc_id: long, content: long>"
+_KEY = f"key {DOCUMENT_KEY}"
 
 
 def remove_repeated_passages(
@@ -44,9 +44,12 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
-    key = document_key(id_column, text_column)
-    texts = docs.select(key.alias("key"), text_bytes(text_column).alias("text"))
-    shared = _shared_segments(texts.where(~F.col("key.unnamed")), window)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(document_key(id_column, text_column).alias("key"), text_bytes(text_column).alias("text"))
+
+    texts = keyed(docs)
+    shared = _shared_segments(keyed(docs.where(F.col(id_column).isNotNull())), window)
 
     # Both joins with the texts belong to one plan, which shuffles them once.
     doubtful = texts.join(_by_document(shared.where(~F.col("is_copy"))), "key")

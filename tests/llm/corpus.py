@@ -22,6 +22,19 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in rows.columns})
 
 
+def shuffles_of(column: str, result: DataFrame) -> int:
+    """Run a query, and count the shuffles that carried ``column``, at any depth."""
+    result.collect()
+    pending, found = [result._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        children = node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        found += node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString()
+    return found
+
+
 def random_words(generator: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{generator.randrange(vocabulary)}" for _ in range(count)]
 

@@ -10,7 +10,7 @@ from newsvane.llm.hamming_trie import close_links
 from newsvane.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import DOCS, components_of, random_words, table_rows, with_clashing_columns
+from tests.llm.corpus import DOCS, components_of, random_words, shuffles_of, table_rows, with_clashing_columns
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -68,10 +68,11 @@ def test_groups_of_odd_rows(frame, as_if_large):
     assert_same_rows([(doc_id, value % 2**64, name) for doc_id, value, name in result], brute_force_groups(docs))
 
 
-def test_exactly_one_row_of_each_group_stays(frame):
+def test_exactly_one_row_of_each_group_stays(frame, as_if_large):
     docs = with_clashing_columns(frame(DOCS, odd_corpus()))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert shuffles_of("text", kept) == 1
     assert_same_rows(rows_of(kept, "doc_id"), zip([0, 3, 3, 5, -5, 7, 8, 9, 10, 20, None]))
 
 

@@ -12,7 +12,7 @@ from newsvane.llm.recompression import window_anchors
 from newsvane.llm.substring_dedup import remove_repeated_passages
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import DOCS, random_words, table_rows, with_clashing_columns
+from tests.llm.corpus import DOCS, random_words, shuffles_of, table_rows, with_clashing_columns
 
 NAMES = np.random.default_rng(0).integers(0, 2**64, 5000, dtype=np.uint64)
 
@@ -90,6 +90,10 @@ def test_empty_table(frame):
     assert remove_repeated_passages(frame(DOCS, [])).collect() == []
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, as_if_large):
+    assert shuffles_of("text", remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))) == 1
+
+
 def test_repeated_passages_query(spark, sample_dir):
     expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), 50)
     digested = [(*figures, sha256(kept.encode()).hexdigest()) for *figures, kept in expected]
