@@ -68,13 +68,13 @@ class PiiModel:
         """
         weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "array<array<double>>")
 
-        def judge(span: Column) -> Column:
+        def assess(span: Column) -> Column:
             own, votes = weights[span["kind"]], span["votes"]
             logit = own[span["shape"] + _FIRST_SHAPE] + own[span["word"] + _FIRST_WORD]
             logit = sum((own[labeler] * votes[labeler] for labeler in range(len(LABELERS))), logit)
             probability = 1 / (1 + F.exp(-logit))
             # The fields sort a span before those that it contains.
-            judged = F.struct(
+            scored = F.struct(
                 span["start"].alias("start"),
                 (-span["end"]).alias("longest_first"),
                 (votes[_RULE] == 0).alias("is_added"),
@@ -82,7 +82,7 @@ class PiiModel:
                 span["end"].alias("end"),
                 probability.alias("probability"),
             )
-            return F.when((votes[_RULE] == 1) | ((votes[_RULE] == 0) & (probability >= min_probability)), judged)
+            return F.when((votes[_RULE] == 1) | ((votes[_RULE] == 0) & (probability >= min_probability)), scored)
 
         def unless_covered(span: Column, reach: Column) -> Column:
             by_kind = F.struct(span["kind"].alias("kind"), span.alias("span"))
@@ -98,7 +98,7 @@ class PiiModel:
             )
 
         proposed = candidates(F.col(text) if isinstance(text, str) else text)
-        accepted = F.sort_array(F.array_compact(F.transform(proposed, judge)))
+        accepted = F.sort_array(F.array_compact(F.transform(proposed, assess)))
         outermost = bind(accepted, lambda spans: F.zip_with(spans, _reaches(spans), unless_covered))
         return F.transform(F.sort_array(F.array_compact(outermost))["span"], named)
 
@@ -177,12 +177,13 @@ def _fit_classifier(
 ) -> np.ndarray:
     """Logistic regression on the probabilistic labels.
 
-    Every example is also shown with its votes hidden, so that the classifier learns the contexts in
-    which personal data stand and finds spans that no labeler knows.
+    Every example is also shown with its weak votes hidden, so that the classifier learns the contexts
+    in which personal data stand and finds spans that no labeler knows. A base rule's vote stays
+    visible, or any number would look like a phone number of its length.
     """
     labelers = np.broadcast_to(np.arange(len(LABELERS)), votes.shape)
     columns = kinds[:, None] * _WIDTH + np.column_stack([labelers, _FIRST_SHAPE + shapes, _FIRST_WORD + words])
-    values = np.pad(np.vstack([votes, np.zeros_like(votes)]), ((0, 0), (0, 2)), constant_values=1)
+    values = np.pad(np.vstack([votes, votes * (labelers == _RULE)]), ((0, 0), (0, 2)), constant_values=1)
     rows = SparseRows(np.tile(columns.ravel(), 2), values.ravel(), np.full(len(values), values.shape[1]))
     targets, importance = np.tile(labels, 2), np.concatenate([counts, counts * _HIDDEN_VOTES_SHARE])
     # Counts span many orders of magnitude; in these units all weights have a similar curvature.

@@ -86,9 +86,10 @@ def test_redaction_adds_learned_spans_and_leaves_lookalikes(frame):
         "so said nurse Oz Brak today": "so said nurse [NAME] today",
         "x@y.org é " * 3000: "[EMAIL] é " * 3000,
     }
-    unchanged = [None, "", "order 123-45-6789 of 2020-01-31, version 555.010.9999 at 12:30:45", "1234567"]
+    unchanged = [None, "", "order 123-45-6789 of 2020-01-31, version 555.010.9999 at 12:30:45", "123456789"]
     unchanged += ["the John Smith Foundation in New Town", "4111111111111112", "a" * 200_000 + "@", "1 " * 100_000]
     background = ["we saw nurse Anna Weber", "ask nurse Ana Lee", "near Cold Harbour", "in Blue Hills"] * 20
+    background += ["+15550109999"] * 50
     texts = [*changed, *unchanged, *background]
     docs = with_clashing_columns(frame(DOCS, enumerate(texts)))
 
