@@ -3,6 +3,9 @@
 Every stage works on all that the one before it kept. Its result is written as Parquet to the
 session's shared folder and read again, so a lost executor costs at most part of one stage.
 
+All stages take whole texts of any length, pass extra columns of any name and nulls in them through,
+and turn an empty table into an empty one. Only deduplication looks at ids or drops repeated rows.
+
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -31,7 +34,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: one with the smallest id, if any has an id."""
+    """Keep one row of each group of exact and near copies; null and blank texts are one group.
+
+    It is the row with the smallest id. Among equal or null ids, a hash of the text decides.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -46,9 +52,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, in place of any columns so named. A null text has no tokens."""
-    encoded = docs.withColumn("token_ids", word_tokenizer().encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids``, ``n_tokens`` and ``decoded_sha256``, in place of any columns so named.
+
+    The last is a digest of the ids' decoding, by which a reader can tell that it has the right
+    vocabulary. Every row stays, and a null or empty text has no tokens.
+    """
+    tokenizer = word_tokenizer()
+    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns(
+        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
+    )
 
 
 STAGES = [
