@@ -105,7 +105,7 @@ class LanguageIdentifier:
 
         ``pt-BR`` belongs to the family of ``pt``; a language outside ``family_of`` is its own family.
         """
-        labelled = docs.select(F.col(lang_column).alias("label"), F.col(text_column).alias("text"))
+        labelled = docs.select(F.col(lang_column).cast("string").alias("label"), F.col(text_column).alias("text"))
         usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
         sample = balanced_sample(usable, "text", max_training_rows)
         rows, examples = collect_examples(sample, _ngram_features, max_training_rows)

@@ -47,7 +47,7 @@ class SparseRows(NamedTuple):
 
 
 def inner(left: np.ndarray, right: np.ndarray) -> float:
-    """A dot product on one thread; on a busy driver, waking the BLAS threads takes far longer."""
+    """A dot product on one thread; on a busy machine, waking the BLAS threads takes far longer."""
     return np.einsum("i,i", left, right)
 
 

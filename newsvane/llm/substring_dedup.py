@@ -14,7 +14,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -88,7 +88,7 @@ def _repeated_windows(windows: DataFrame) -> DataFrame:
     that most documents hold is never gathered in one task.
     """
 
-    def has_earlier(*group: str):
+    def has_earlier(*group: str) -> Column:
         return F.col("key.doc_id") > F.min("key.doc_id").over(Window.partitionBy(*group))
 
     heats = windows.withColumn("heat", F.spark_partition_id())

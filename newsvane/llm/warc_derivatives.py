@@ -57,9 +57,9 @@ def derive_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Turn the WARC files at ``source`` into files in the new folders ``target/wat`` and ``target/wet``.
 
     Returns the ``file``, ``offset`` and ``problem`` of the damaged records, which have no derivatives.
+    Using that result reads the files a second time.
     """
-    records = store(read_warc(spark, source), "warc-records")
-    is_sound = F.col("problem").isNull()
+    records, is_sound = read_warc(spark, source), F.col("problem").isNull()
     derivatives = store(build_derivatives(records.where(is_sound)), "warc-derivatives")
     for warc_type, name in (("metadata", "wat"), ("conversion", "wet")):
         write_warc(derivatives.where(F.col("warc_type") == warc_type), f"{target}/{name}", f".warc.{name}.gz")

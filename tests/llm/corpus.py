@@ -14,7 +14,7 @@ DOCS = "doc_id long, text string"
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "key row node leader component_id fingerprint anchor digest start stop stretches vector tile "
-    "copies kept n_links score spans kind lang_pred grade word count hits draw token_ids n_tokens"
+    "copies kept n_links score spans kind lang_pred grade word count hits draw token_ids n_tokens decoded_sha256"
 ).split()
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -44,9 +45,19 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
     for row in docs.collect():
         assert row.text == (dict(texts) | {7: "mail me at [EMAIL] now"})[row.doc_id]
         assert row.token_ids == library.encode(row.text, add_special_tokens=False).ids
+        assert row.decoded_sha256 == sha256(library.decode(row.token_ids).encode()).hexdigest()
         assert (row.n_chars, row.n_tokens) == (len(row.text) if row.doc_id == 7 else None, len(row.token_ids))
 
 
+@pytest.mark.parametrize(("place", "survivors"), list(enumerate([3, 2, 5, 5, 5])))
+def test_each_stage_takes_nulls_and_repeated_rows_by_itself(spark, frame, tmp_path, place, survivors):
+    rows = [(None,) * 5, (1, "", "en", "s", 0), *[(2, "a text", None, None, 6)] * 2, (None, "a text", None, "", 6)]
+    docs = with_clashing_columns(frame(TABLES["documents"], rows))
+    result = rows_of(corpus_pipeline.STAGES[place][1](spark, docs, write_tables(tmp_path, [])))
+    assert len(result) == survivors
+    assert {row[:5] for row in result} <= set(rows)
+
+
 @pytest.mark.parametrize(("texts", "expected"), [([], []), ([(2, "same text"), (1, "Same text")], [(1, 2)])])
 def test_run(spark, tmp_path, texts, expected):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, texts)), "doc_id", "n_tokens") == expected
