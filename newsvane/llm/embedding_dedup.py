@@ -13,7 +13,7 @@ No link is missed, at the price of products that grow with the square of the dis
 """
 
 from collections.abc import Iterator
-from functools import partial
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +26,12 @@ from newsvane.operators.skew import lookup_join, summary_join
 from newsvane.session import store
 
 THRESHOLD = 0.9
-TILE_SIZE = 4096
+MAX_TILE_VALUES = 1 << 22
 
 _LEVELS = 127
-_ROWS_AT_ONCE = 128
+_MIN_TILE_ROWS = 2048
+_TILE_PAIRS_PER_CORE = 4
+_PRODUCTS_AT_ONCE = 1 << 20
 _VALUES_AT_ONCE = 1 << 18
 # Covers the rounding of the bound's own single-precision arithmetic.
 _SLACK = 1e-5
@@ -44,7 +46,7 @@ def near_duplicate_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     threshold: float = THRESHOLD,
-    tile_size: int = TILE_SIZE,
+    max_tile_values: int = MAX_TILE_VALUES,
 ) -> DataFrame:
     """One row for each input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -53,7 +55,7 @@ def near_duplicate_vectors(
     links reach, and that id is ``kept``. A vector that is null, empty or zero, or has a null or
     non-finite component, links with nothing, nor do vectors of different lengths. A row without
     an id links like any other but is never kept. Other columns are ignored, and an empty table
-    gives an empty result. ``tile_size`` bounds a task's memory and does not change the result.
+    gives an empty result. ``max_tile_values`` bounds a task's memory and does not change the result.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
@@ -64,7 +66,7 @@ def near_duplicate_vectors(
     copies = comparable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = store(copies.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    findings = store(_compare(distinct, threshold, tile_size), "vector-links")
+    findings = store(_compare(distinct, threshold, max_tile_values), "vector-links")
     forest = findings.select("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     described = store(with_leader(distinct, forest, "first_id").join(degrees, "node", "left"), "groups")
@@ -101,8 +103,9 @@ def possible_pairs(
     # BLAS has no integer product, but floats hold these sums of integer products exactly.
     exact = np.float32 if left.codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
     columns, widest_error = right.codes.T.astype(exact), right.errors.max()
-    for start in range(0, len(left.codes), _ROWS_AT_ONCE):
-        codes, steps, errors = (part[start : start + _ROWS_AT_ONCE] for part in left)
+    height = _PRODUCTS_AT_ONCE // len(right.codes) + 1
+    for start in range(0, len(left.codes), height):
+        codes, steps, errors = (part[start : start + height] for part in left)
         products = codes.astype(exact) @ columns
         products *= right.steps
         needed = threshold - _SLACK - errors
@@ -113,26 +116,26 @@ def possible_pairs(
         yield (rows[rows < others], others[rows < others]) if left is right else (rows, others)
 
 
-def _compare(distinct: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """For each pair of tiles, its linked nodes with their number of ``links`` and a tree ``neighbour``."""
+def _compare(distinct: DataFrame, threshold: float, max_tile_values: int) -> DataFrame:
+    """For each pair of tiles, its linked nodes with their number of ``links`` and a tree ``neighbour``.
+
+    Every tile is sent to every other, so there are only as many as memory and the cores call for.
+    """
+    enough = isqrt(2 * _TILE_PAIRS_PER_CORE * distinct.sparkSession.sparkContext.defaultParallelism)
+    for_cores = F.least(F.ceil(F.count("*") / _MIN_TILE_ROWS), F.lit(enough))
+    for_memory = F.ceil(F.count("*") * F.col("width") / max_tile_values)
     sized = distinct.withColumn("width", F.size("vector"))
-    counts = sized.groupBy("width").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
-    tile = F.pmod(F.hash("node"), F.col("tiles"))
-    dealt = summary_join(sized, counts, ["width"]).withColumn("tile", tile)
-    tiles = store(dealt.groupBy("width", "tile").applyInArrow(_pack_tile, _TILES), "int8-tiles")
-
-    # As at a round-robin tournament, each tile meets itself and the next half of the circle.
-    reach = F.expr("(tiles - 1) div 2 + int(tiles % 2 = 0 AND tile < tiles div 2)")
-    partners = F.transform(F.sequence(F.lit(0), reach), lambda step: (F.col("tile") + step) % F.col("tiles"))
-    schedule = tiles.select("width", "tile", F.explode(partners.cast("array<int>")).alias("other_tile"))
-    content, meeting = F.struct("nodes", *Quantised._fields), ["width", "tile", "other_tile"]
+    counts = sized.groupBy("width").agg(F.greatest(for_cores, for_memory).cast("int").alias("tiles"))
+    dealt = summary_join(sized, counts, ["width"]).withColumn("tile", F.pmod(F.hash("node"), F.col("tiles")))
+    tiles = dealt.groupBy("width", "tile").applyInArrow(_pack_tile, _TILES)
+
+    own, partner, meeting = F.col("own_tile"), F.col("partner"), ["width", "tile", "other_tile"]
     suspects = (
-        schedule.join(tiles.select("width", "tile", content.alias("own")), ["width", "tile"])
-        .join(
-            tiles.select("width", F.col("tile").alias("other_tile"), content.alias("other")),
-            ["width", "other_tile"],
-        )
-        .mapInArrow(partial(_screen, threshold=threshold), _SUSPECTS)
+        tiles.withColumnRenamed("tile", "own_tile")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"tile": F.least(own, partner), "other_tile": F.greatest(own, partner)})
+        .groupBy(*meeting)
+        .applyInArrow(lambda pair: _screen(pair, threshold), _SUSPECTS)
     )
     full = suspects.join(distinct.select("node", "vector", "copies"), "node")
     return full.groupBy(*meeting).applyInArrow(lambda rows: _recompute(rows, threshold), _FINDINGS)
@@ -157,19 +160,18 @@ def _unpack_tile(packed: dict[str, bytes]) -> tuple[np.ndarray, Quantised]:
     return nodes, Quantised(codes, steps, errors)
 
 
-def _screen(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """The nodes of each pair of tiles that may have a link in it."""
-    for meeting in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-        is_diagonal = meeting["tile"] == meeting["other_tile"]
-        nodes, own = _unpack_tile(meeting["own"])
-        other_nodes, other = (nodes[:0], own) if is_diagonal else _unpack_tile(meeting["other"])
-        suspected = np.zeros(len(nodes) + len(other_nodes), bool)
+def _screen(pair: pa.Table, threshold: float) -> pa.Table:
+    """The nodes that may have a link between two tiles, or within one. A tile without rows never arrives."""
+    first, *second = pair.sort_by("own_tile").to_pylist()
+    nodes, own = _unpack_tile(first)
+    other_nodes, other = _unpack_tile(*second) if second else (nodes[:0], own)
+    suspected = np.zeros(len(nodes) + len(other_nodes), bool)
+    if second or first["tile"] == first["other_tile"]:
         for rows, others in possible_pairs(own, other, threshold):
-            suspected[rows] = suspected[others + (0 if is_diagonal else len(nodes))] = True
-        places = np.flatnonzero(suspected)
-        names = {key: np.full(len(places), meeting[key], np.int32) for key in ("width", "tile", "other_tile")}
-        found = {"is_other": places >= len(nodes), "node": np.concatenate([nodes, other_nodes])[places]}
-        yield pa.record_batch(names | found)
+            suspected[rows] = suspected[others + len(nodes) * len(second)] = True
+    places = np.flatnonzero(suspected)
+    names = {key: np.full(len(places), first[key], np.int32) for key in ("width", "tile", "other_tile")}
+    return pa.table(names | {"is_other": places >= len(nodes), "node": np.concatenate([nodes, other_nodes])[places]})
 
 
 def _recompute(suspects: pa.Table, threshold: float) -> pa.Table:

@@ -40,21 +40,24 @@ def test_the_bound_misses_no_pair_and_passes_only_near_misses(width):
     assert exact[possible].min() > 0.86
 
 
-@pytest.mark.parametrize("tile_size", [4096, 250, 100, 90])
-def test_matches_all_pairs_for_any_tiling(frame, as_if_large, tile_size):
+@pytest.mark.parametrize("tile_rows", [4096, 250, 90])
+def test_matches_all_pairs_for_any_tiling(frame, as_if_large, tile_rows):
     vectors = clusters_near_the_threshold(32)
     rows = list(enumerate(np.concatenate([vectors, vectors[[0] * 250], vectors[300:320]]).tolist()))
-    assert_same_rows(rows_of(near_duplicate_vectors(frame(VECTORS, rows), tile_size=tile_size)), brute_force(rows))
+    result = near_duplicate_vectors(frame(VECTORS, rows), max_tile_values=32 * tile_rows)
+    assert_same_rows(rows_of(result), brute_force(rows))
 
 
-def test_odd_rows(frame):
+@pytest.mark.parametrize("max_tile_values", [1000, 1])
+def test_odd_rows(frame, max_tile_values):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, nan], [infinity, 0.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, -0.0]), (11, [1e300, 1e299]), (12, [1e-300, 0.0])]
     rows += [(None, [2.0, 0.1]), (13, [1.0, 0.0, 0.0]), (14, [-1.0, 0.0]), (None, [0.0, 1.0])]
     expected = [(number, 0, number, True) for number in [*range(len(unusable)), 13, 14]]
     expected += [(number, 4, 10, number == 10) for number in (10, 10, 11, 12, None)] + [(None, 0, None, False)]
-    assert_same_rows(rows_of(near_duplicate_vectors(with_clashing_columns(frame(VECTORS, rows)))), expected)
+    result = near_duplicate_vectors(with_clashing_columns(frame(VECTORS, rows)), max_tile_values=max_tile_values)
+    assert_same_rows(rows_of(result), expected)
 
 
 def test_a_cosine_equal_to_the_threshold_links(frame):
