@@ -15,7 +15,7 @@ from newsvane.functions.json_text import json_string, json_strings, parse_json_o
 from newsvane.functions.text import parse_score
 from newsvane.functions.times import format_window_edge, parse_window_start, shifted
 from newsvane.operators.skew import lookup_join
-from newsvane.session import materialize
+from newsvane.session import cached, materialize
 from newsvane.settings import WINDOW
 
 GROUP = ("window_start", "region", "entity")
@@ -41,9 +41,8 @@ _UNCHECKED_LINE = f"""
 def oversized_groups(mentions: DataFrame, pairs_per_line: int = PAIRS_PER_LINE) -> DataFrame | None:
     """The groups with more than ``pairs_per_line`` mentions, and their ``size``; ``None`` if none has."""
     sizes = mentions.groupBy(*GROUP).agg(F.sum(_copies(mentions)).alias("size"))
-    if (sizes.agg(F.max("size")).first()[0] or 0) <= pairs_per_line:
-        return None
-    return materialize(sizes.where(F.col("size") > pairs_per_line))
+    with cached(sizes.where(F.col("size") > pairs_per_line)) as large:
+        return materialize(large) if large.count() else None
 
 
 def window_groups(
@@ -53,28 +52,25 @@ def window_groups(
 
     The mentions need their ``window_start``; with a ``copies`` column, a row stands for that many.
     Each of the :func:`oversized_groups` is dealt out over rows of about ``pairs_per_line`` pairs,
-    which different tasks build. The roll-up pools a group's lines, so that changes no result.
+    which different tasks build and ``is_split`` marks. The roll-up pools a group's lines, so
+    that changes no result.
     """
     rows = mentions.select(*GROUP, F.struct("url", "sentiment").alias("pair"), _copies(mentions).alias("copies"))
+    one_line = {"is_split": F.lit(False), "line": F.lit(0)}
     if oversized is None:
-        rows = rows.withColumn("line", F.lit(0))
+        rows = rows.withColumns(one_line)
     else:
-        ordinary, large = _split_off(rows, oversized)
-        rows = ordinary.unionByName(_deal_out(large, pairs_per_line), allowMissingColumns=True)
+        sized = lookup_join(rows, oversized, GROUP, "left", oversized.count(), "size")
+        dealt = _deal_out(sized.where(F.col("size").isNotNull()), pairs_per_line).withColumn("is_split", F.lit(True))
+        rows = sized.where(F.col("size").isNull()).withColumns(one_line).unionByName(dealt, allowMissingColumns=True)
     pairs = F.flatten(F.collect_list(F.array_repeat("pair", F.col("copies").cast("int"))))
-    return rows.groupBy(*GROUP, "line").agg(F.sort_array(pairs).alias("pairs")).drop("line")
+    return rows.groupBy(*GROUP, "is_split", "line").agg(F.sort_array(pairs).alias("pairs"))
 
 
 def _copies(mentions: DataFrame) -> Column:
     return F.col("copies") if "copies" in mentions.columns else F.lit(1)
 
 
-def _split_off(rows: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of oversized ones with their ``size``."""
-    sized = lookup_join(rows, oversized, GROUP, "left", oversized.count(), "size")
-    return sized.where(F.col("size").isNull()).drop("size"), sized.where(F.col("size").isNotNull())
-
-
 def _deal_out(rows: DataFrame, pairs_per_line: int) -> DataFrame:
     """Give each row a ``line``. Even the copies of one pair may fill several, so they go in bundles."""
     bundle = max(pairs_per_line // 100, 1)
@@ -177,13 +173,10 @@ def summarize_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def whole_groups(groups: DataFrame, oversized: DataFrame | None) -> DataFrame:
-    """Each group on a single row with parallel lists. Only the ``oversized`` ones have to be regrouped."""
-    if oversized is not None:
-        ordinary, split = _split_off(groups, oversized)
-        pairs = F.sort_array(F.flatten(F.collect_list("pairs")))
-        groups = ordinary.unionByName(split.groupBy(*GROUP).agg(pairs.alias("pairs")))
-    return groups.select(
+def whole_groups(unsplit: DataFrame, split: DataFrame) -> DataFrame:
+    """Each group on a single row with parallel lists. Only the ``split`` ones are shuffled for that."""
+    pairs = F.sort_array(F.flatten(F.collect_list("pairs")))
+    return unsplit.unionByName(split.groupBy(*GROUP).agg(pairs.alias("pairs"))).select(
         "window_start",
         shifted("window_start", WINDOW).alias("window_end"),
         "region",

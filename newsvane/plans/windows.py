@@ -15,8 +15,11 @@ def window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = rollup.windowed(read_table(spark, data_dir, "mentions").dropna(subset="sentiment"))
     oversized = window_lines.oversized_groups(mentions)
     files = WindowFiles(spark, work_folder(spark, "windows"))
-    files.append_groups(window_lines.window_groups(mentions, oversized), "backfill")
-    return window_lines.whole_groups(files.read_groups(), oversized)
+    groups = window_lines.window_groups(mentions, oversized)
+    files.append_groups(groups.where("NOT is_split"), "backfill")
+    if oversized is not None:
+        files.append_groups(groups.where("is_split"), "backfill-split")
+    return window_lines.whole_groups(files.read_groups("backfill"), files.read_groups("backfill-split"))
 
 
 def window_url_scores(spark: SparkSession, data_dir: str) -> DataFrame:

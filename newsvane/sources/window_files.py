@@ -22,9 +22,9 @@ class WindowFiles:
         """Add raw lines, such as archived ones or repaired ones from the quarantine."""
         self._text.append(lines.select("json_line"), label)
 
-    def read_groups(self) -> DataFrame:
-        """The groups of a folder that only :meth:`append_groups` has written to."""
-        return decode_groups(self._json.read())
+    def read_groups(self, *labels: str) -> DataFrame:
+        """The groups of all batches or the given ones, which only :meth:`append_groups` has written."""
+        return decode_groups(self._json.read(*labels))
 
     def read_lines(self) -> DataFrame:
         """Every ``json_line`` with its ``file_name`` and its ``line_no`` from 1."""

@@ -125,14 +125,16 @@ def test_a_hot_group_spreads_over_lines_and_comes_back_whole(spark, frame, tmp_p
     timed = rollup.windowed(frame(schemas.MENTIONS, mentions))
     files = WindowFiles(spark, str(tmp_path))
     oversized = window_lines.oversized_groups(timed, pairs_per_line=300)
-    files.append_groups(window_lines.window_groups(timed, oversized, pairs_per_line=300), "batch")
+    dealt = window_lines.window_groups(timed, oversized, pairs_per_line=300)
+    files.append_groups(dealt.where("NOT is_split"), "cold")
+    files.append_groups(dealt.where("is_split"), "hot")
 
     groups = window_lines.accepted_groups(window_lines.check_lines(files.read_lines()))
     assert max(rows_of(groups.select(F.size("pairs")))) < (450,)
     scores = rows_of(window_lines.unzip_groups(groups), "entity", "sentiment", "url")
     assert sorted(scores) == sorted(row[:3] for row in mentions)
-    whole = dict(rows_of(window_lines.whole_groups(files.read_groups(), oversized), "entity", "urls"))
-    assert whole == {"Lima": sorted(row[2] for row in mentions[:-1]), "Cold": ["u"]}
+    whole = rows_of(window_lines.whole_groups(files.read_groups("cold"), files.read_groups("hot")), "entity", "urls")
+    assert sorted(whole) == [("Cold", ["u"]), ("Lima", sorted(row[2] for row in mentions[:-1]))]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, configured, as_if_large, tmp_path):
