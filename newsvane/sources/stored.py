@@ -10,7 +10,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ class AppendTable(_Table):
         return storage.exists(self.spark, storage.child(self.path, label))
 
     def labels(self) -> list[str]:
-        return [name for name in storage.child_names(self.spark, self.path) if name[0].isalnum()]
+        return self._visible_names(self.path)
 
     def append(self, rows: DataFrame, label: str) -> storage.CommittedFolder | None:
         """Add a batch and return its folder, unless the label is already there."""
@@ -72,7 +72,9 @@ class AppendTable(_Table):
     def read(self, *labels: str) -> DataFrame:
         """All rows, or those of the given batches."""
         wanted = [storage.child(self.path, label) for label in labels] or [self.path]
-        if not (paths := [path for path in wanted if storage.exists(self.spark, path)]):
+        # Without a single partition folder, Spark would look for the partition column in the files.
+        is_readable = self._visible_names if self.partition_by else partial(storage.exists, self.spark)
+        if not (paths := list(filter(is_readable, wanted))):
             return empty_table(self.spark, self.schema)
         return self._load(paths, recursiveFileLookup=str(self.partition_by is None))
 
@@ -84,6 +86,9 @@ class AppendTable(_Table):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.load(self.path, self.file_format, self.schema)
 
+    def _visible_names(self, folder: str) -> list[str]:
+        return [name for name in storage.child_names(self.spark, folder) if not name.startswith(("_", "."))]
+
 
 @dataclass
 class _VersionedTable(_Table):

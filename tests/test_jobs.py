@@ -95,6 +95,7 @@ def test_inbox_is_emptied_only_after_saving_and_counts_nothing_twice(spark, fram
 def test_an_earlier_runs_delivery_is_counted_once_and_left_in_place(spark, frame, tmp_path):
     WindowInbox(spark, str(tmp_path)).deliver(frame(schemas.WINDOW_LINES, [("a", 1, window_line(), None)]), "old")
     inbox = WindowInbox(spark, str(tmp_path))
+    inbox.deliver(frame(schemas.WINDOW_LINES, []), "without-files")
     for _ in range(2):
         inbox.run_cycles()
     assert rows_of(inbox.log.read()) == [("a", 1, 1, 0, 1, 1)]
