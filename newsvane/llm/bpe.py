@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsvane.llm.batches import decoded, map_pieces, text_bytes, to_lists
+from newsvane.llm.batches import decoded, map_pieces, text_bytes, to_lists, to_struct
 
 # How the format's ByteLevel step splits a text into words.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -64,13 +64,8 @@ class BpeTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, as ``array<int>``."""
-        words = _WordCache(self._encode_word)
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids = [np.frombuffer(self._encode_text(text, words), np.int32) for text in decoded(texts)]
-            return to_lists(np.concatenate(ids), [len(own) for own in ids])
-
-        return map_pieces(encode_texts, text_bytes(text), "array<int>")
+        encode = partial(self._encode_texts, words=_WordCache(self._encode_word))
+        return map_pieces(encode, text_bytes(text), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The vocabulary strings of ``ids`` in a row. Unknown and null ids are left out.
@@ -78,17 +73,29 @@ class BpeTokenizer:
         A file with a byte-level decoder gives back the text itself. One without a decoder gives
         the strings as the vocabulary spells them, joined by spaces. A null list gives null.
         """
-        token_bytes, separator = self._token_bytes, self._separator
+        return map_pieces(self._concatenate, F.col(ids) if isinstance(ids, str) else ids, "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and their ``decoded`` form. It takes one Python worker a task, not two in a row."""
+        words = _WordCache(self._encode_word)
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = self._encode_texts(texts, words)
+            return to_struct(ids=ids, decoded=self._concatenate(ids))
+
+        return map_pieces(encode_and_decode, text_bytes(text), "ids array<int>, decoded string")
 
-        def concatenate(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
-            tokens = token_bytes.take(pa.array(flat, mask=(flat < 0) | (flat >= len(token_bytes))))
-            owners = pc.list_parent_indices(lists).filter(tokens.is_valid()).to_numpy()
-            known = to_lists(tokens.drop_null(), np.bincount(owners, minlength=len(lists)))
-            return pc.if_else(lists.is_valid(), pc.binary_join(known, separator), None)
+    def _concatenate(self, lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
+        tokens = self._token_bytes.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._token_bytes))))
+        owners = pc.list_parent_indices(lists).filter(tokens.is_valid()).to_numpy()
+        known = to_lists(tokens.drop_null(), np.bincount(owners, minlength=len(lists)))
+        texts = pa.array(decoded(pc.binary_join(known, self._separator)), pa.string())
+        return pc.if_else(lists.is_valid(), texts, None)
 
-        joined = map_pieces(concatenate, F.col(ids) if isinstance(ids, str) else ids, "binary")
-        return F.make_valid_utf8(joined.cast("string"))
+    def _encode_texts(self, texts: pa.Array, words: "_WordCache") -> pa.Array:
+        ids = [np.frombuffer(self._encode_text(text, words), np.int32) for text in decoded(texts)]
+        return to_lists(np.concatenate(ids), [len(own) for own in ids])
 
     def _encode_text(self, text: str, words: "_WordCache") -> bytes:
         packed = []

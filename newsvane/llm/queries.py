@@ -34,13 +34,12 @@ def word_tokenizer(tokenizer_dir: str | None = None) -> BpeTokenizer:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of their decoding."""
-    tokenizer = word_tokenizer(tokenizer_dir)
-    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    tokens = word_tokenizer(tokenizer_dir).round_trip("text")
+    return _documents(spark, data_dir).select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -77,4 +77,6 @@ def test_round_trip_query(spark, sample_dir):
         ids = library.encode(text or "", add_special_tokens=False).ids
         texts = [" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)]
         expected.append((doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in texts)))
-    assert_same_rows(rows_of(queries.bpe_round_trip(spark, sample_dir)), expected)
+    result = queries.bpe_round_trip(spark, sample_dir)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_same_rows(rows_of(result), expected)
