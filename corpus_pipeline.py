@@ -57,9 +57,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last is a digest of the ids' decoding, by which a reader can tell that it has the right
     vocabulary. Every row stays, and a null or empty text has no tokens.
     """
-    tokenizer = word_tokenizer()
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
+    tokens = F.col("token_ids")
+    return docs.withColumn("token_ids", word_tokenizer().round_trip("text")).withColumns(
+        {
+            "token_ids": tokens.ids,
+            "n_tokens": F.size(tokens.ids).cast("long"),
+            "decoded_sha256": F.sha2(tokens.decoded, 256),
+        }
     )
 
 
