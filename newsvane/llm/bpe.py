@@ -6,7 +6,6 @@ from array import array
 from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +19,13 @@ from newsvane.llm.batches import decoded, map_pieces, text_bytes, to_lists, to_s
 
 # How the format's ByteLevel step splits a text into words.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split of vocabularies that mark word ends. It drops white space, and keeps a run of letters whole.
+SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 64
 _NO_SYMBOL = -1
+_COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
 class BpeTokenizer:
@@ -42,13 +44,17 @@ class BpeTokenizer:
         model, vocabulary = spec["model"], spec["model"]["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
+        self._ranks = _ranks_by_symbol(self._merges, max(vocabulary.values()) + 1)
 
         letters, suffix = _byte_letters(), model.get("end_of_word_suffix") or ""
         self._byte_ids = [vocabulary[letter] for letter in letters]
         self._last_byte_ids = [vocabulary[letter + suffix] for letter in letters]
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._word_pattern = regex.compile(_word_pattern(spec["pre_tokenizer"]))
+        self._drops_space = self._word_pattern.pattern == SPACELESS_PATTERN
+        steps = _steps(spec["normalizer"], "normalizers")
+        if self._drops_space and [step for step in steps if step["type"] == "Replace"] == [_COLLAPSE_SPACE]:
+            steps.remove(_COLLAPSE_SPACE)
+        self._normalizers = [_normalizer(step) for step in steps]
 
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._special_ids, key=len, reverse=True))
@@ -64,7 +70,7 @@ class BpeTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, as ``array<int>``."""
-        encode = partial(self._encode_texts, words=_WordCache(self._encode_word))
+        encode = partial(self._encode_texts, words=self._new_cache())
         return map_pieces(encode, text_bytes(text), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
@@ -77,7 +83,7 @@ class BpeTokenizer:
 
     def round_trip(self, text: Column | str) -> Column:
         """A text's ``ids`` and their ``decoded`` form. It takes one Python worker a task, not two in a row."""
-        words = _WordCache(self._encode_word)
+        words = self._new_cache()
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             ids = self._encode_texts(texts, words)
@@ -85,6 +91,12 @@ class BpeTokenizer:
 
         return map_pieces(encode_and_decode, text_bytes(text), "ids array<int>, decoded string")
 
+    def _new_cache(self) -> "_WordCache":
+        return _WordCache(self._encode_word, self._find_words if self._drops_space else None)
+
+    def _find_words(self, text: str) -> list[str]:
+        return self._word_pattern.findall(text, concurrent=False)
+
     def _concatenate(self, lists: pa.Array) -> pa.Array:
         flat = lists.flatten().fill_null(_NO_SYMBOL).to_numpy()
         tokens = self._token_bytes.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._token_bytes))))
@@ -105,7 +117,7 @@ class BpeTokenizer:
                 continue
             for normalize in self._normalizers:
                 part = normalize(part)
-            packed.extend(map(words.__getitem__, self._word_pattern.findall(part, concurrent=False)))
+            packed.extend(map(words.__getitem__, part.split(" ") if self._drops_space else self._find_words(part)))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
@@ -118,39 +130,50 @@ class BpeTokenizer:
         """Apply merges by rank, then from the left, to a doubly linked list of symbols.
 
         A merge leaves the queue entries of the pairs that it destroys in place. They are
-        recognised as stale when their turn comes.
+        recognised as stale when their turn comes. An entry is one number, which orders as its
+        rank and place would.
         """
-        merges, rank_of = self._merges, self._ranks.get
-        ranks = map(rank_of, pairwise(symbols))
-        queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
+        merges, ranks, size = self._merges, self._ranks, len(symbols)
+        queue = [
+            rank * size + place
+            for place in range(size - 1)
+            if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
+        ]
         heapify(queue)
         # One sentinel closes both ends of the list, since place -1 is also the last.
         symbols.append(_NO_SYMBOL)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
         while queue:
-            rank, left = heappop(queue)
+            entry = heappop(queue)
+            left = entry % size
             right = after[left]
-            first, second, merged = merges[rank]
+            first, second, merged = merges[entry // size]
             if symbols[left] != first or symbols[right] != second:
                 continue
             symbols[left], symbols[right] = merged, _NO_SYMBOL
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(queue, rank * size + previous)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
 class _WordCache(dict):
-    """The packed ids of the words that a task has met; it starts afresh when it is full."""
+    """The packed ids of the words that a task has met; it starts afresh when it is full.
+
+    Given a way to ``split`` it, it also takes what stands between two spaces. Most such stretches
+    are one known word, and so never meet the pattern.
+    """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], split: Callable[[str], list[str]] | None):
         super().__init__()
-        self._encode = encode
+        self._encode, self._split = encode, split
 
     def __missing__(self, word: str) -> bytes:
+        if self._split and not word.isalpha() and (parts := self._split(word)) != [word]:
+            return b"".join([self[part] for part in parts])
         ids = self._encode(word)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
@@ -172,6 +195,14 @@ def _check_supported(spec: dict) -> None:
         raise ValueError(f"Unsupported tokenizer options: {', '.join(sorted(set(used)))}.")
 
 
+def _ranks_by_symbol(merges: list[tuple[int, int, int]], symbol_count: int) -> list[dict[int, int]]:
+    """A merge's rank by its left and then its right symbol. The last entry is that of ``_NO_SYMBOL``."""
+    partners, none = {}, {}
+    for rank, (left, right, _) in enumerate(merges):
+        partners.setdefault(left, {})[right] = rank
+    return [partners.get(left, none) for left in range(symbol_count + 1)]
+
+
 def _byte_letters() -> list[str]:
     """How a vocabulary spells each byte: as itself if it is visible, else as a letter from U+0100 on."""
     spare = iter(range(256, 512))

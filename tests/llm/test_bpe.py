@@ -23,6 +23,7 @@ ODD_TEXTS = [
     "no break line\x85next\x1cfile\x00nul",
     "日本語のテキスト 👩‍👩‍👧 ½ ٣",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|>",
+    " word word, word\tword\nword's 's 'sword !'s ' s 1 12 a1 \u0301 e \u0301\x1f \u3000",
     "a" * 50_001,
     "!" * 999 + "ab" * 5_000,
     "many short words " * 40_000,
