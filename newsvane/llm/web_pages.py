@@ -3,10 +3,14 @@
 import codecs
 import re
 import zlib
+from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 from html import unescape
 from typing import NamedTuple
 
+import zstandard
+
 # A payload that unpacks to more is taken for a decompression bomb, and reported.
 MAX_UNPACKED_BYTES = 1 << 28
 
@@ -26,6 +30,20 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASCII)
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9A-Fa-f]{1,8})(?:;[^\n]*)?\r?\n")
 _CHARSET_DECLARED_WITHIN = 1024
+# Browsers read pages in these character sets as their wider successors, and pages rely on that.
+_WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
+# The first bytes of a gzip member, a Zstandard frame and a skippable Zstandard frame.
+_NEXT_FRAME = re.compile(rb"\x1f\x8b\x08|\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18")
+# This many bytes unpack to 32 MB at most.
+_PACKED_AT_ONCE = 1024
 
 
 class Page(NamedTuple):
@@ -70,17 +88,32 @@ def unpacked(payload: bytes, fields: dict[str, str]) -> bytes:
     coding = fields.get("content-encoding", "").lower()
     if coding in ("", "identity"):
         return payload
+    if coding == "zstd":
+        with suppress(zstandard.ZstdError):
+            return _decompressed(payload, zstandard.ZstdDecompressor().decompressobj)
     if coding in ("gzip", "x-gzip", "deflate"):
         # Servers send "deflate" both with and without its header.
         for header_choice in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
             with suppress(zlib.error):
-                unpacker = zlib.decompressobj(header_choice)
-                content = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-                if unpacker.eof:
-                    return content
+                return _decompressed(payload, partial(zlib.decompressobj, header_choice))
     raise ValueError(f"Cannot undo the content coding {coding!r}.")
 
 
+def _decompressed(payload: bytes, new_unpacker: Callable) -> bytes:
+    """The content of all frames in a row; other bytes after the last are ignored."""
+    content, place, unpacker = bytearray(), 0, new_unpacker()
+    while packed := payload[place : place + _PACKED_AT_ONCE]:
+        content += unpacker.decompress(packed)
+        place += len(packed) - len(unpacker.unused_data)
+        if len(content) > MAX_UNPACKED_BYTES:
+            raise ValueError("The payload unpacks to too many bytes.")
+        if unpacker.eof:
+            if not _NEXT_FRAME.match(payload, place):
+                return bytes(content)
+            unpacker = new_unpacker()
+    raise ValueError("The payload is cut off.")
+
+
 def decoded_text(content: bytes, content_type: str) -> str:
     """Decode by the byte order mark, the HTTP header or the page's own declaration, else as UTF-8."""
     if content.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
@@ -88,5 +121,8 @@ def decoded_text(content: bytes, content_type: str) -> str:
     for declaration in (content_type, content[:_CHARSET_DECLARED_WITHIN].decode("latin-1")):
         if declared := _CHARSET.search(declaration):
             with suppress(LookupError, UnicodeError):
-                return content.decode(declared[1], "replace")
+                charset = codecs.lookup(declared[1]).name
+                # A page whose own declaration could be read byte by byte is not in UTF-16 or UTF-32.
+                if declaration is content_type or not charset.startswith(("utf-16", "utf-32")):
+                    return content.decode(_WIDER_CHARSETS.get(charset, charset), "replace")
     return content.decode(errors="replace")

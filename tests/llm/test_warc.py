@@ -3,14 +3,18 @@
 import gzip
 import io
 import json
+import random
+import zlib
 from base64 import b32encode
 from hashlib import sha1, sha256
 
 import pytest
+import zstandard
 
+from newsvane.llm import web_pages
 from newsvane.llm.warc import header_field, parse_fields, parse_records, read_warc, write_warc
 from newsvane.llm.warc_derivatives import build_derivatives, derive_archives
-from newsvane.llm.web_pages import parse_html
+from newsvane.llm.web_pages import decoded_text, parse_html, unpacked
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -56,6 +60,32 @@ def test_markup_that_never_closes_hides_the_rest(opening):
     assert parse_html("seen" + opening * 100_000).text == "seen"
 
 
+@pytest.mark.parametrize(("coding", "compress"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_every_frame_of_a_payload_is_unpacked(coding, compress, monkeypatch):
+    first, fields = random.Random(1).randbytes(5000), {"content-encoding": coding}
+    payload = compress(first) + compress(b"") + compress(b"last")
+    assert unpacked(payload, fields) == unpacked(payload + b"\r\n", fields) == first + b"last"
+    with pytest.raises(ValueError, match="cut off"):
+        unpacked(payload[:-3], fields)
+    with pytest.raises(ValueError, match="Cannot undo"):
+        unpacked(b"\xff" * 20, fields)
+    monkeypatch.setattr(web_pages, "MAX_UNPACKED_BYTES", 5003)
+    with pytest.raises(ValueError, match="too many"):
+        unpacked(payload, fields)
+
+
+@pytest.mark.parametrize("header_choice", [zlib.MAX_WBITS, -zlib.MAX_WBITS])
+def test_deflate_with_and_without_its_header(header_choice):
+    assert unpacked(zlib.compress(b"page", wbits=header_choice), {"content-encoding": "deflate"}) == b"page"
+
+
+def test_character_sets_are_read_as_browsers_read_them():
+    assert decoded_text("“olé” €".encode("cp1252"), "text/html; charset=ISO-8859-1") == "“olé” €"
+    assert decoded_text("<meta charset=gb2312>镕".encode("gbk"), "text/html").endswith(">镕")
+    assert decoded_text("<meta charset=utf-16>é".encode(), "text/html").endswith(">é")
+    assert decoded_text("é".encode("utf-16-le"), "text/html; charset=utf-16le") == "é"
+
+
 def test_plain_and_gzipped_files_read_alike():
     records = [record("a", serialized(*record("nested", b"\0\xff"))), record("b", b"")]
     parts = [serialized(*own) for own in records]
@@ -135,6 +165,12 @@ def test_odd_responses(frame):
     assert (len(result), len(set(result)), len({row.record_id for row in result})) == (15, 13, 13)
 
 
+def test_a_zstandard_response_is_converted(frame):
+    response = record("a", http(zstandard.compress(PAGE.encode()), "Content-Encoding: zstd"))
+    converted = build_derivatives(frame(RECORDS, [response])).where("warc_type = 'conversion'")
+    assert rows_of(converted, "block", "problem") == [(TEXT.encode(), None)]
+
+
 def test_empty_table(spark, frame, tmp_path):
     write_warc(frame(RECORDS, []), str(tmp_path / "out"))
     assert build_derivatives(read_warc(spark, str(tmp_path / "out"))).collect() == []
