@@ -9,21 +9,19 @@ The counts grow with the corpus and stay in a table. Tasks get only its bounded
 words are joined.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain, compress, repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.llm.batches import pieces, text_bytes, to_lists
 from newsvane.llm.log_bilinear import CONTEXT_TOKENS, LogBilinear, Trainer
-from newsvane.llm.ragged import offsets_of
 from newsvane.operators.skew import lookup_join
 from newsvane.session import store
 
@@ -32,7 +30,8 @@ END = b""
 
 _LONGEST_HEAD_WORD = 64
 _MIN_COUNT_FOR_VECTOR = 5
-_WORDS_COUNTED_AT_ONCE = 500_000
+_BYTES_COUNTED_AT_ONCE = 1 << 25
+_BYTES_SCORED_AT_ONCE = 1 << 21
 _BYTES_SHUFFLED_AT_ONCE = 1 << 20
 _PARAMETER_SHARDS = 256
 _SHARDS = "shard long, values binary"
@@ -56,19 +55,15 @@ class ModelSize:
 class Head:
     """The most frequent training ``words`` with their ``counts``, in descending order."""
 
-    words: list[bytes]
+    words: pa.Array
     counts: np.ndarray
     target_words: int
     context_words: int
 
-    @cached_property
-    def _places(self) -> dict[bytes, int]:
-        return {word: place for place, word in enumerate(self.words)}
-
-    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every token's place in the head or just past it, its contexts and its target vector."""
-        places = np.fromiter(map(self._places.get, chain.from_iterable(texts), repeat(len(self.words))), np.int64)
-        starts, before_text = offsets_of(list(map(len, texts)))[:-1], self.context_words + 1
+        places = pc.index_in(texts.flatten(), self.words).fill_null(len(self.words)).to_numpy()
+        starts, before_text = texts.offsets.to_numpy()[:-1], self.context_words + 1
         contexts = [np.minimum(places, self.context_words)]
         for _ in range(CONTEXT_TOKENS):
             contexts.append(np.roll(contexts[-1], 1))
@@ -143,22 +138,25 @@ class LanguageModel:
         )
 
 
-def _tokens(batch: pa.RecordBatch) -> list[list[bytes]]:
-    return [[*text.lower().split(), END] for text in batch["text"].to_pylist()]
+def _tokens(batch: pa.RecordBatch) -> pa.ListArray:
+    """Each text's tokens. A closing space makes the split end in an empty word, which is ``END``."""
+    closed = pc.binary_join_element_wise(batch["text"], END, b" ").view(pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(closed))).cast(pa.list_(pa.binary()))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
+    held, size = [], 0
 
     def counted() -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(list(counts), pa.binary()), "count": list(counts.values())})
+        return pa.record_batch(pa.chunked_array(held).value_counts().flatten(), ["word", "count"])
 
     for batch in pieces(batches, "text"):
-        counts.update(chain.from_iterable(_tokens(batch)))
-        if len(counts) >= _WORDS_COUNTED_AT_ONCE:
+        held.append(_tokens(batch).flatten())
+        size += held[-1].nbytes
+        if size >= _BYTES_COUNTED_AT_ONCE:
             yield counted()
-            counts.clear()
-    if counts:
+            held, size = [], 0
+    if held:
         yield counted()
 
 
@@ -173,7 +171,7 @@ def _head(counts: DataFrame, size: ModelSize) -> Head:
     head_counts = head["count"].to_numpy()
     frequent = int(np.sum(head_counts >= _MIN_COUNT_FOR_VECTOR))
     target_words, context_words = min(frequent, size.target_words), min(frequent, size.context_words)
-    return Head(head["word"].to_pylist(), head_counts, target_words, context_words)
+    return Head(head["word"].combine_chunks(), head_counts, target_words, context_words)
 
 
 def _train_partition(
@@ -207,12 +205,12 @@ def _score_texts(
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but the counts of its ``rare`` words, those outside the head."""
     log_counts = np.append(np.log10(head.counts + 1), 0)
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", _BYTES_SCORED_AT_ONCE):
         texts = _tokens(batch)
         places, contexts, targets = head.encode(texts)
         gains = network.scores(contexts, targets) - normalisers[tuple(contexts)]
-        offsets, is_rare = offsets_of(list(map(len, texts))), places == len(head.words)
-        rare = pa.array(list(compress(chain.from_iterable(texts), is_rare.tolist())), pa.binary())
+        offsets, is_rare = texts.offsets.to_numpy().astype(np.int64), places == len(head.words)
+        rare = texts.flatten().filter(is_rare)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -106,7 +106,7 @@ class Trainer:
         self.model = start.with_parameters(start.parameters)
         self._random = np.random.default_rng(seed)
         self._cumulative_prior = np.cumsum(start.prior)[:-1]
-        self._squares = np.ones_like(start.parameters)
+        self._squares, self._scratch = np.ones_like(start.parameters), np.empty_like(start.parameters)
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
         """One pass over the examples in random order; a few repeat to fill the last run."""
@@ -117,8 +117,8 @@ class Trainer:
             draws = self._random.random((len(chosen) // _EXAMPLES_SHARING_NOISE, _NOISE_SAMPLES))
             noise = np.searchsorted(self._cumulative_prior, draws)
             gradient = self.model.contrast_gradient(contexts[:, chosen], targets[chosen], noise)
-            self._squares += gradient * gradient
-            gradient *= _LEARNING_RATE / np.sqrt(self._squares)
+            self._squares += np.square(gradient, out=self._scratch)
+            gradient *= np.divide(_LEARNING_RATE, np.sqrt(self._squares, out=self._scratch), out=self._scratch)
             self.model.parameters -= gradient
 
 

@@ -5,6 +5,7 @@ from math import fsum, log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsvane.llm import queries
@@ -27,9 +28,9 @@ def unigram_figures(counts: Counter, text: str | None) -> tuple[int, int, float]
 def softmax_score(model: LanguageModel, counts: Counter, text: str | None) -> float:
     """The text's log10 probability, normalised word by word over all words and one unknown one."""
     vocabulary = [*counts, b"an unknown word"]
-    vectors = model.head.encode([vocabulary])[2]
+    vectors = model.head.encode(pa.array([vocabulary]))[2]
     frequencies, total = np.array([counts[word] + 1 for word in vocabulary]), 0.0
-    for token, context in zip(tokens(text), model.head.encode([tokens(text)])[1].T):
+    for token, context in zip(tokens(text), model.head.encode(pa.array([tokens(text)]))[1].T):
         masses = frequencies * np.exp(model.network.scores(np.repeat(context[:, None], len(vectors), 1), vectors))
         total += log10(masses[vocabulary.index(token) if token in counts else -1] / masses.sum())
     return total
@@ -68,6 +69,7 @@ def test_gradient_matches_finite_differences(network):
 def test_odd_rows_match_brute_force(frame, as_if_large, size):
     generator = random.Random(13)
     training = [None, "", "A a\tÉ é", "A a\tÉ é", "x" * 500, " ".join(random_words(generator, 100_000, 60))]
+    training += [" \t\r\n", "  a\x0b\x0cB \n", "a\x1cb\x85c\xa0d \x00"]
     docs = [*enumerate(training), (1, "w1 w2 never seen w59"), (None, "w3"), (None, "w3")]
     counts = Counter(token for text in training for token in tokens(text))
 
