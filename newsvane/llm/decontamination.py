@@ -1,11 +1,12 @@
 """Documents that contain passages of a benchmark, verbatim or lightly edited.
 
 By the q-gram lemma, a text within k edits of a passage of m characters shares at least
-m - q + 1 - kq of its q-grams, all on k + 1 neighbouring diagonals. Shared q-grams are counted in
-overlapping bands of diagonals, and only a band that reaches this bound is verified, by an alignment
-confined to it. The filter loses no match (Rasmussen, Stoye and Myers, 2006).
+m - q + 1 - kq of its q-grams, all on k + 1 neighbouring diagonals. An item's q-grams are indexed
+once for all its passages. Shared ones are counted in overlapping bands of diagonals, in a window that
+slides along the band, and only a passage that reaches this bound is verified, by an alignment confined
+to the band. The filter loses no match (Rasmussen, Stoye and Myers, 2006).
 
-The corpus is never shuffled for the search: it is scanned once for each block of passages.
+The corpus is never shuffled for the search: it is scanned once for each block of the benchmark.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,11 @@ from newsvane.sources.tables import empty_table
 _LEAKS = f"key {DOCUMENT_KEY}, item_id long, passage string, edits int"
 _BYTES_AT_ONCE = 1 << 20
 _HITS_AT_ONCE = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 17
 _BANDS_AT_ONCE = 1 << 13
+_ROWS_AT_ONCE = 12
+_SECTION_PASSAGES = 4
+_NO_MATCH = np.iinfo(np.int64).max
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Normalised texts hold no line breaks, so a row of them keeps neighbouring texts apart.
 _FILLER = "\n"
@@ -36,10 +41,12 @@ _FILLER = "\n"
 class LeakRule:
     """What counts as a leak. Texts are compared without regard to case and kind of white space.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so any quotation of one
-    and a half passages is found. A shorter item is one passage, and one under ``min_chars`` is too
-    common to prove anything. A passage may differ by ``error_rate`` edits for each character.
-    ``q`` and ``block_passages``, the most that a task holds at once, do not change the result.
+    A passage is any run of ``passage_words`` words or of ``passage_chars`` characters of an item, so
+    a quotation that reaches either length is found wherever it starts. A shorter item is one passage.
+    Under ``min_chars``, a text is too common to prove anything: such an item is no passage, and such
+    a run takes in further words. A passage may differ by ``error_rate`` edits for each character.
+    ``q`` and ``block_passages``, about how many passage lengths of text a task holds at once, do not
+    change the result.
     """
 
     passage_chars: int = 100
@@ -47,11 +54,14 @@ class LeakRule:
     error_rate: float = 0.08
     q: int = 9
     block_passages: int = 20_000
+    passage_words: int = 13
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
         if not len(lengths) or self.shared_qgrams(lengths).min() < 1:
             raise ValueError("Some passages could match without a shared q-gram: lower q or error_rate.")
+        if self.passage_words < 1:
+            raise ValueError("A passage needs at least one word.")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         return np.floor(np.round(lengths * self.error_rate, 9)).astype(np.int64)
@@ -61,9 +71,31 @@ class LeakRule:
 
     def passages(self, item: str) -> list[str]:
         text = normalized(item)
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, (self.passage_chars + 1) // 2), last] if len(text) >= self.min_chars else []
-        return [text[start : start + self.passage_chars] for start in starts]
+        return [text[start:stop] for start, stop in self.spans(text).tolist()]
+
+    def spans(self, text: str) -> np.ndarray:
+        """The start and stop of every passage of a normalised text, in ascending order."""
+        width = min(len(text), self.passage_chars)
+        by_chars = np.arange(len(text) - width + 1)[:, None] + [0, width]
+        spaces = np.flatnonzero(code_points(text) == ord(" "))
+        starts, stops = np.append(0, spaces + 1), np.append(spaces, len(text))
+        long_enough = np.searchsorted(stops, starts + self.min_chars)
+        lasts = np.maximum(np.arange(len(starts)) + self.passage_words - 1, long_enough)
+        by_words = np.column_stack([starts[lasts < len(stops)], stops[lasts[lasts < len(stops)]]])
+        # A longer run of words holds a run of characters, and is found by that.
+        spans = np.concatenate([by_words[by_words[:, 1] - by_words[:, 0] < width], by_chars])
+        return spans[np.argsort(spans[:, 0], stable=True)] if width >= self.min_chars else spans[:0]
+
+    def sections(self, item: str) -> list[str]:
+        """Overlapping parts of bounded length that together have exactly the item's passages."""
+        text, width = normalized(item), self.passage_chars
+        sections, step = [], (_SECTION_PASSAGES - 1) * width
+        for start in range(0, max(len(text) - width, 1), step) if len(text) >= self.min_chars else []:
+            # A word is cut only if the part that stays is too long to pass for a word of a run.
+            earliest, stop = max(start - width, 0), start + step + width
+            before, after = text.rfind(" ", earliest, start), text.find(" ", stop, stop + width)
+            sections.append(text[max(before + 1, earliest) : after if after >= 0 else stop + width])
+        return sections
 
 
 def normalized(text: str) -> str:
@@ -77,9 +109,10 @@ def find_leaks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every ``passage`` that a document holds, with ``doc_id``, ``item_id`` and the fewest ``edits``.
+    """A row for each document and section of an item that it quotes: ``doc_id``, ``item_id``, ``passage``, ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A passage that several items share is reported for
+    Passages overlap at every offset, so the row names the one with the fewest edits, on a tie the first.
+    ``benchmark`` has ``item_id`` and ``text``. A section that several items share is reported for
     the smallest id. Null and empty texts on either side match nothing, and long ones are searched
     whole. Repeated document rows repeat their leaks, and null ids are reported as null.
     """
@@ -129,45 +162,60 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, id_column: str, text_column: str) -> DataFrame:
-    passages = _numbered_passages(benchmark, rule)
+    sections, block_size = _numbered_sections(benchmark, rule), max(rule.block_passages // _SECTION_PASSAGES, 1)
     texts = docs.select(document_key(id_column, text_column).alias("key"), text_bytes(text_column).alias("text"))
     found = [empty_table(docs.sparkSession, _LEAKS)]
-    for done in range(0, passages.count(), rule.block_passages):
-        block = passages.where(F.col("number").between(done + 1, done + rule.block_passages))
+    for done in range(0, sections.count(), block_size):
+        block = sections.where(F.col("number").between(done + 1, done + block_size))
         found.append(store(texts.mapInArrow(PassageIndex(block.toArrow(), rule).scan, _LEAKS), "leaks"))
     return reduce(DataFrame.union, found)
 
 
-def _numbered_passages(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _numbered_sections(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            passages = pa.array(map(rule.passages, decoded(batch["text"])), pa.list_(pa.string()))
-            items = batch["item_id"].take(passages.value_parent_indices())
-            yield pa.record_batch({"item_id": items, "passage": passages.flatten()})
+            sections = pa.array(map(rule.sections, decoded(batch["text"])), pa.list_(pa.string()))
+            items = batch["item_id"].take(sections.value_parent_indices())
+            yield pa.record_batch({"item_id": items, "passage": sections.flatten()})
 
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes("text").alias("text"))
-    passages = items.mapInArrow(cut, "item_id long, passage string")
-    distinct = passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
-    return store(number_rows(distinct, [], ["passage"], "number"), "passages")
+    sections = items.mapInArrow(cut, "item_id long, passage string")
+    distinct = sections.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    return store(number_rows(distinct, [], ["passage"], "number"), "sections")
 
 
 class PassageIndex:
-    """The q-grams of a block of passages by hash. A collision can only add a band to verify."""
+    """The q-grams of a block of sections by hash. A collision can only add a band to verify.
+
+    Each ``passage`` of the block is a section, which stands for all the passages within it.
+    """
 
     def __init__(self, block: pa.Table, rule: LeakRule):
-        self._block, self._rule = block.select(["item_id", "passage"]).combine_chunks().to_batches()[0], rule
-        passages = block["passage"].to_pylist()
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets, self._needed = rule.edit_budget(self._lengths), rule.shared_qgrams(self._lengths)
+        self._item_ids, self._rule = block["item_id"].combine_chunks(), rule
+        self._sections = block["passage"].to_pylist()
+        sizes = np.array([len(section) for section in self._sections])
+        self._points, self._origins = code_points("".join(self._sections)), offsets_of(sizes)
+        self._width = int(sizes.max())
+
+        spans = [rule.spans(section).astype(np.int32) for section in self._sections]
+        passage_counts = [len(own) for own in spans]
+        self._first_passages = offsets_of(passage_counts)[:-1]
+        self._starts, stops = np.concatenate(spans).T
+        self._lengths = stops - self._starts
+        self._needed = rule.shared_qgrams(self._lengths).astype(np.int32)
+        self._least_needed = np.minimum.reduceat(self._needed, self._first_passages)
+        # Most bands have few hits, and need only try those passages of their section that ask no more.
+        demands = np.repeat(np.arange(len(sizes)) * rule.passage_chars, passage_counts) + self._needed
+        self._by_demand = np.argsort(demands, stable=True).astype(np.int32)
+        self._satisfied = np.cumsum(np.bincount(demands, minlength=len(sizes) * rule.passage_chars + 1))
         # A band is two cells of diagonals, so that any k + 1 neighbouring ones lie within some band.
-        self._cell = max(int(self._budgets.max()), 1)
+        self._cell = max(int(rule.edit_budget(self._lengths.max())), 1)
 
-        points = code_points("".join(passage.ljust(rule.passage_chars) for passage in passages))
-        self._points = points.reshape(len(passages), rule.passage_chars)
-        places = ranges(np.arange(len(passages)) * rule.passage_chars, self._lengths - rule.q + 1)
-        hashes = _qgram_hashes(points, rule.q)[places]
+        places = ranges(self._origins[:-1], sizes - rule.q + 1)
+        hashes = _qgram_hashes(self._points, rule.q)[places]
         order = np.argsort(hashes)
-        self._passage, self._offset = np.divmod(places[order].astype(np.int32), rule.passage_chars)
+        self._section = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - rule.q + 1)[order]
+        self._offset = (places[order] - self._origins[self._section]).astype(np.int32)
         self._hashes, self._counts = np.unique(hashes, return_counts=True)
         self._firsts = offsets_of(self._counts)
 
@@ -177,27 +225,51 @@ class PassageIndex:
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", _BYTES_AT_ONCE):
-            if found := self.search(decoded(batch["text"])):
-                rows, passages = map(list, zip(*found))
-                leaks = self._block.take(passages).add_column(0, "key", batch["key"].take(rows))
-                yield leaks.append_column("edits", pa.array(found.values(), pa.int32()))
+            if found := self.closest(decoded(batch["text"])):
+                (rows, sections), (edits, passages) = map(list, zip(*found)), zip(*found.values())
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"].take(rows),
+                        "item_id": self._item_ids.take(sections),
+                        "passage": pa.array(passages, pa.string()),
+                        "edits": pa.array(edits, pa.int32()),
+                    }
+                )
 
     def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
-        """The fewest edits for every text and passage that match, by their places."""
-        gap = _FILLER * (self._rule.passage_chars + 3 * self._cell)
+        """The fewest edits for every text and section that match, by their places."""
+        return {pair: edits for pair, (edits, _) in self.closest(texts).items()}
+
+    def closest(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, str]]:
+        """The edits of :meth:`search`, each with the first passage that needs no more."""
+        gap = _FILLER * (self._rule.passage_chars + 4 * self._cell + 2)
         parts = [normalized(text) + gap for text in texts]
-        points, starts = code_points(gap + "".join(parts)), len(gap) + offsets_of(list(map(len, parts)))
-        fewest = {}
-        for passages, diagonals in self._promising_bands(points):
-            edits, ends = self._align(points, passages, diagonals)
-            rows = np.searchsorted(starts, ends, side="right") - 1
-            matches = np.column_stack([rows, passages, edits])[edits <= self._budgets[passages]]
-            for row, passage, count in matches.tolist():
-                fewest[row, passage] = min(count, fewest.get((row, passage), count))
-        return fewest
-
-    def _promising_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that meets the lemma's bound."""
+        points, borders = code_points(gap + "".join(parts)), len(gap) // 2 + offsets_of(list(map(len, parts)))[1:-1]
+        best = {}
+        for sections, passages, diagonals, least_edits in self._promising_passages(points):
+            rows = np.searchsorted(borders, diagonals + self._lengths[passages] // 2)
+            pairs, pair = np.unique(rows << 32 | sections, return_inverse=True)
+            # A rank is edits, then passage. Each pair's best hope goes first, which mostly rules out the rest.
+            hopes, (best_hopes, ranks) = least_edits << 32 | passages, np.full((2, len(pairs)), _NO_MATCH)
+            np.minimum.at(best_hopes, pair, hopes)
+            for turn in (hopes == best_hopes[pair], hopes > best_hopes[pair]):
+                waiting = np.flatnonzero(turn & (hopes < ranks[pair]))
+                for start in range(0, len(waiting), _BANDS_AT_ONCE):
+                    own = waiting[start : start + _BANDS_AT_ONCE]
+                    edits = self._align(points, sections[own], passages[own], diagonals[own])
+                    matches = edits <= self._rule.edit_budget(self._lengths[passages[own]])
+                    np.minimum.at(ranks, pair[own][matches], (edits << 32 | passages[own])[matches])
+            for key, rank in np.column_stack([pairs, ranks])[ranks < _NO_MATCH].tolist():
+                best[key] = min(rank, best.get(key, rank))
+
+        found = {}
+        for key, rank in best.items():
+            (row, section), (edits, passage) = divmod(key, 1 << 32), divmod(rank, 1 << 32)
+            found[row, section] = edits, self._sections[section][self._starts[passage] :][: self._lengths[passage]]
+        return found
+
+    def _shared_qgrams(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each hit's place in the text and in the index, in runs that overlap by the reach of a match."""
         hashes = _qgram_hashes(points, self._rule.q)
         places = np.flatnonzero(self._sieve[hashes >> self._sieve_shift])
         entries = np.searchsorted(self._hashes[:-1], hashes[places])
@@ -207,33 +279,63 @@ class PassageIndex:
         reach = self._rule.passage_chars + self._cell
         for run in slices(counts, _HITS_AT_ONCE):
             run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + reach))
-            hits = ranges(firsts[run], counts[run])
-            diagonals = np.repeat(places[run], counts[run]) - self._offset[hits]
-            cells = self._passage[hits].astype(np.int64) << 32 | diagonals // self._cell
+            yield np.repeat(places[run], counts[run]), ranges(firsts[run], counts[run])
+
+    def _promising_passages(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each passage that meets the lemma's bound in a band.
+
+        It is given by its section, its number, where the band's first diagonal puts its start in the
+        text, and the fewest edits that its missing q-grams allow.
+        """
+        q, width = self._rule.q, self._width
+        cell_count = (len(points) + width) // self._cell + 2
+        for places, entries in self._shared_qgrams(points):
+            offsets = self._offset[entries]
+            cells = self._section[entries].astype(np.int64) * cell_count + (places - offsets + width) // self._cell
+            hits = np.sort(cells * width + offsets)
             cells, shared = np.unique(cells, return_counts=True)
             shared[:-1] += np.where(np.diff(cells) == 1, shared[1:], 0)
-            cells = cells[shared >= self._needed[cells >> 32]]
-            for start in range(0, len(cells), _BANDS_AT_ONCE):
-                passages, first_cells = np.divmod(cells[start : start + _BANDS_AT_ONCE], 1 << 32)
-                yield passages, first_cells * self._cell
+            enough = shared >= self._least_needed[cells // cell_count]
+            cells, shared = cells[enough], np.minimum(shared[enough], self._rule.passage_chars)
+            easiest = self._first_passages[cells // cell_count]
+            counts = self._satisfied[cells // cell_count * self._rule.passage_chars + shared] - easiest
+            for run in slices(counts, _WINDOWS_AT_ONCE):
+                bands, passages = np.repeat(cells[run], counts[run]), self._by_demand[ranges(easiest[run], counts[run])]
+                firsts, qgrams = bands * width + self._starts[passages], self._lengths[passages] - q + 1
+                inside = sum(hits.searchsorted(at + qgrams) - hits.searchsorted(at) for at in (firsts, firsts + width))
+                kept = inside >= self._needed[passages]
+                sections, first_cells = np.divmod(bands[kept], cell_count)
+                diagonals = first_cells * self._cell - width + self._starts[passages[kept]]
+                yield sections, passages[kept], diagonals, (np.maximum(qgrams - inside, 0)[kept] + q - 1) // q
 
     def _align(
-        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The least edit distance of each passage within its band, and where that alignment ends.
+        self, points: np.ndarray, sections: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """The least edit distance of each passage within its band, or any number over its budget.
 
         A band is named after the first cell with a hit, so its alignment may stray one cell lower.
         """
-        band = np.arange(-self._cell, 2 * self._cell)
-        lengths, wanted = self._lengths[passages], self._points[passages]
-        region = points[diagonals[:, None] + np.arange(band[0], band[-1] + lengths.max())]
-        costs = np.zeros((len(passages), len(band)), np.int64)
-        for row in range(lengths.max()):
-            step = costs + (region[:, row : row + len(band)] != wanted[:, row, None])
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            with_insertions = np.minimum.accumulate(step - band, axis=1) + band
-            np.copyto(costs, with_insertions, where=(row < lengths)[:, None])
-        return costs.min(axis=1), diagonals + band[costs.argmin(axis=1)] + lengths
+        band, lengths = np.arange(-self._cell, 2 * self._cell), self._lengths[passages]
+        origins, budgets = self._origins[sections] + self._starts[passages], self._rule.edit_budget(lengths)
+        edits, alive = np.zeros(len(passages), np.int64), np.arange(len(passages))
+        costs = np.zeros((len(band), len(passages)), np.int32)
+        for first in range(0, lengths.max(), _ROWS_AT_ONCE):
+            rows, columns = first + np.arange(_ROWS_AT_ONCE), first + np.arange(band[0], band[-1] + _ROWS_AT_ONCE)
+            wanted = self._points.take(origins[alive] + rows[:, None], mode="clip")
+            region = points.take(diagonals[alive] + columns[:, None], mode="clip")
+            for row in range(_ROWS_AT_ONCE):
+                step = costs + (region[row : row + len(band)] != wanted[row])
+                np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
+                for place in range(1, len(band)):
+                    np.minimum(step[place], step[place - 1] + 1, out=step[place])
+                costs = np.where(first + row < lengths[alive], step, costs)
+            # The least cost never falls from row to row, so an alignment over its budget can be given up.
+            edits[alive] = costs.min(axis=0)
+            hopeful = edits[alive] <= budgets[alive]
+            alive, costs = alive[hopeful], costs.compress(hopeful, axis=1)
+            if not len(alive):
+                break
+        return edits
 
 
 def _qgram_hashes(points: np.ndarray, q: int) -> np.ndarray:

@@ -1,10 +1,11 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsvane.llm import queries
+from newsvane.llm import decontamination, queries
 from newsvane.llm.decontamination import (
     LeakRule,
     PassageIndex,
@@ -68,6 +69,49 @@ def test_filter_and_band_find_what_full_alignment_finds(alphabet, rule):
     assert index.search(texts) == expected
 
 
+def test_partial_quotations_are_found_at_every_offset(frame):
+    # The items and the text around the quotations are made up.
+    generator = random.Random(6)
+    words, unspaced = random_words(generator, 160), "".join(generator.choices("山川日月水火木金土人", k=750))
+    spaced = " ".join(words)
+    quotes = [(1, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+    quotes += [(1, spaced[start : start + 100]) for start in range(len(spaced) - 99)]
+    quotes += [(2, unspaced[start : start + 100]) for start in range(len(unspaced) - 99)]
+    quotes += [(None, " ".join(words[start : start + 10])) for start in range(len(words) - 9)]
+    docs = frame(DOCS, [(number, f"As they say, {quote} and so on.") for number, (_, quote) in enumerate(quotes)])
+    report = contamination_report(docs, frame(ITEMS, [(1, spaced), (2, unspaced)]))
+    expected = [(number, item_id, 0 if item_id else None) for number, (item_id, _) in enumerate(quotes)]
+    assert sorted(rows_of(report, "doc_id", "item_id", "edits")) == expected
+
+
+@pytest.mark.parametrize("alphabet", ["ab ", "aaaaaaab ", "abcdefé中  "])
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(40, 20, 0.2, 3, passage_words=5)])
+def test_edited_partial_quotations_match_as_in_full_alignment(alphabet, rule, monkeypatch):
+    # Made-up items, quoted with deliberate damage. Small runs of hits put their borders inside matches.
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
+    generator = random.Random(7)
+    items = [normalized("".join(generator.choices(alphabet, k=rule.passage_chars + 40))) for _ in range(2)]
+    quotes = [item[generator.randrange(40) :][: generator.randint(30, 120)] for item in items * 8]
+    texts = [edited(generator, quote, generator.randrange(9), alphabet) for quote in quotes]
+    expected = {}
+    for (row, text), (number, item) in product(enumerate(texts), enumerate(items)):
+        distances = [(fewest_edits(passage, normalized(text)), passage) for passage in rule.passages(item)]
+        if matches := [(edits, passage) for edits, passage in distances if edits <= rule.error_rate * len(passage)]:
+            expected[row, number] = min(matches, key=lambda match: match[0])
+    assert expected
+    assert PassageIndex(pa.table({"item_id": [1, 2], "passage": items}), rule).closest(texts) == expected
+
+
+@pytest.mark.parametrize("word_lengths", [[1], [2, 5, 9], [3] * 20 + [90, 250], [2000]])
+def test_sections_have_exactly_the_passages_of_their_item(word_lengths):
+    generator, rule = random.Random(8), LeakRule()
+    text = " ".join("".join(generator.choices("abcdefgh", k=generator.choice(word_lengths))) for _ in range(800))
+    for length in (0, 29, 30, 100, 101, 400, 401, 402, 701, 1500):
+        sections = rule.sections(text[:length])
+        assert all(len(section) <= 6 * rule.passage_chars for section in sections)
+        assert {own for section in sections for own in rule.passages(section)} == set(rule.passages(text[:length]))
+
+
 def test_a_long_run_against_a_run():
     index = PassageIndex(pa.table({"item_id": [1], "passage": ["-" * 90 + "x" * 10]}), LeakRule())
     assert index.search(["-" * 50_000, "-" * 50_000 + "xxxxxxxx"]) == {(1, 0): 2}
