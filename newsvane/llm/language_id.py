@@ -2,6 +2,7 @@
 
 Both steps are one-versus-one linear support vector machines over hashed character n-grams. A
 machine for two related languages sees only their texts, so it weighs what tells just them apart.
+Machines only choose among the learned languages; a text in another one shows by its unfamiliar n-grams.
 """
 
 from collections.abc import Mapping
@@ -47,6 +48,12 @@ _LONGEST_NGRAM = 3
 _SVM_COST = 4.0
 # Every task gets the model, at 256 KB for each machine.
 _MAX_MACHINES = 1024
+# An n-gram is familiar if this share of some language's texts has it.
+_FAMILIAR_SHARE = 0.01
+# The labelled texts beyond this quantile may be junk, and do not set a language's usual novelty.
+_USUAL_QUANTILE = 0.9
+# Over the root of a text's distinct n-grams, this leaves room for a few names in a short text.
+_NOVELTY_ALLOWANCE = 2.0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLANK_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -80,6 +87,31 @@ class OneVersusOne:
         return self.labels[winners], closest[winners, np.arange(len(winners))]
 
 
+@dataclass(frozen=True)
+class Coverage:
+    """Which n-grams are ``familiar``, and each language's ``usual_novelty``: the share of the others in a text."""
+
+    familiar: np.ndarray
+    usual_novelty: dict[str, float]
+
+    @classmethod
+    def fit(cls, rows: SparseRows, languages: np.ndarray) -> "Coverage":
+        """Each text is judged as if it were held out, by what the other texts of its language make familiar."""
+        familiar, usual_novelty = np.zeros(1 << _HASH_BITS, bool), {}
+        for language in np.unique(languages):
+            own = rows.where(languages == language)
+            texts_with = np.bincount(own.columns, minlength=len(familiar))
+            enough = max(_FAMILIAR_SHARE * len(own.sizes), 1)
+            familiar |= texts_with >= enough
+            usual_novelty[language] = float(np.quantile(_novelty(own, texts_with - 1 >= enough), _USUAL_QUANTILE))
+        return cls(familiar, usual_novelty)
+
+    def covers(self, rows: SparseRows, languages: np.ndarray) -> np.ndarray:
+        """Whether each text is about as familiar as texts of its language are."""
+        usual = np.array([self.usual_novelty.get(language, 0.0) for language in languages])
+        return (_novelty(rows, self.familiar) - usual) * np.sqrt(rows.sizes) <= _NOVELTY_ALLOWANCE
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Predicts ``lang_pred`` and a ``score`` from 0 to 1 from a whole text and nothing else.
@@ -91,6 +123,7 @@ class LanguageIdentifier:
 
     families: OneVersusOne
     within: dict[str, OneVersusOne]
+    coverage: Coverage
 
     @classmethod
     def fit(
@@ -117,22 +150,35 @@ class LanguageIdentifier:
         if sum(comb(size, 2) for size in group_sizes) > _MAX_MACHINES:
             raise ValueError(f"These languages need over {_MAX_MACHINES} machines; regroup them in family_of.")
         within = {family: OneVersusOne.fit(rows.where(own), languages[own]) for family, own in members.items()}
-        return cls(OneVersusOne.fit(rows, families), within)
+        return cls(OneVersusOne.fit(rows, families), within, Coverage.fit(rows, languages))
 
     def predict(self, text: Column | str) -> Column:
         return map_pieces(self._predict, text_bytes(text), "lang_pred string, score double")
 
+    def identifies(self, text: Column | str, min_score: float = MIN_SCORE) -> Column:
+        """Whether a text gets a language with at least ``min_score``, and the learned n-grams cover it."""
+
+        def judge(texts: pa.Array) -> pa.Array:
+            rows = featurized(texts, _ngram_features)
+            languages, scores = self._guess(texts, rows)
+            return pa.array((languages != UNDETERMINED) & (scores >= min_score) & self.coverage.covers(rows, languages))
+
+        return map_pieces(judge, text_bytes(text), "boolean")
+
     def _predict(self, texts: pa.Array) -> pa.Array:
+        languages, scores = self._guess(texts, featurized(texts, _ngram_features))
+        return to_struct(lang_pred=pa.array(languages, pa.string()), score=scores)
+
+    def _guess(self, texts: pa.Array, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.within:
             has_letter = np.array([any(map(str.isalpha, text)) for text in decoded(texts)])
-            rows = featurized(texts, _ngram_features)
             families, family_chances = self.families.predict(rows)
             for family in set(families[has_letter]):
                 own = has_letter & (families == family)
                 languages[own], chances = self.within[family].predict(rows.where(own))
                 scores[own] = family_chances[own] * chances
-        return to_struct(lang_pred=pa.array(languages, pa.string()), score=scores)
+        return languages, scores
 
 
 def keep_identified(
@@ -144,9 +190,13 @@ def keep_identified(
     """
     if not identifier.within:
         return docs.where(F.col(text_column).rlike(_LETTER))
-    guesses = docs.select(F.struct("*").alias("row"), identifier.predict(text_column).alias("guess"))
-    is_identified = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
-    return guesses.where(is_identified).select("row.*")
+    judged = docs.select(F.struct("*").alias("row"), identifier.identifies(text_column, min_score).alias("identified"))
+    return judged.where("identified").select("row.*")
+
+
+def _novelty(rows: SparseRows, familiar: np.ndarray) -> np.ndarray:
+    """The share of each text's n-grams that are not ``familiar``."""
+    return rows._replace(values=np.square(rows.values)).dot(~familiar)
 
 
 def _ngram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -13,18 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from newsvane.llm.language_id import LanguageIdentifier, OneVersusOne
+from newsvane.llm.language_id import Coverage, LanguageIdentifier, OneVersusOne
 from newsvane.llm.language_model import Head, LanguageModel
 from newsvane.llm.log_bilinear import LogBilinear
 from newsvane.llm.pii import PiiModel
 from newsvane.llm.quality import QualityModel
 
 # Weights only make sense with the features they were fitted on: raise this when features change.
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 
 Model = LanguageIdentifier | LanguageModel | PiiModel | QualityModel
 
-_CLASSES = {own.__name__: own for own in (*Model.__args__, Head, LogBilinear, OneVersusOne)}
+_CLASSES = {own.__name__: own for own in (*Model.__args__, Coverage, Head, LogBilinear, OneVersusOne)}
 _OUTLINE = "outline"
 
 
@@ -34,7 +34,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
 
     def outline(value: object, name: str) -> list:
         match value:
-            case int():
+            case int() | float():
                 return ["number", value]
             case list():
                 return ["list", [outline(item, f"{name}-{place}") for place, item in enumerate(value)]]

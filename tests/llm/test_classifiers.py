@@ -72,6 +72,20 @@ def test_related_languages_and_odd_rows(frame):
     assert_same_rows(rows_of(kept, "doc_id", "text", "lang"), fresh)
 
 
+@pytest.mark.parametrize("learned", [["es"], ["es", "de"], ["es", "it", "de", "nl"]])
+def test_an_unlearned_language_in_the_same_script_goes_and_short_texts_stay(frame, learned):
+    generator = random.Random(15)
+    model = LanguageIdentifier.fit(frame(LABELLED, [(1, prose(generator, lang), lang) for lang in learned * 40]))
+    clean = [(1, prose(generator, lang, words)) for lang in learned for words in (2, 3, 5, 200)]
+    clean.append((2, f"{prose(generator, 'es', 5)} Jyväskylä"))
+    # Made-up sentences in Finnish and Polish.
+    foreign = [
+        (3, "Kaupungin läpi virtaa leveä joki, jonka yli kulkee seitsemän vanhaa siltaa ja yksi uusi rautatie."),
+        (4, "Przez miasto płynie szeroka rzeka, nad którą stoi siedem starych mostów i jedna nowa kładka."),
+    ]
+    assert_same_rows(rows_of(keep_identified(frame(DOCS, clean + foreign), model)), clean)
+
+
 @pytest.mark.parametrize(
     ("training", "expected"),
     [([], ("und", 0.0)), ([(1, "b", "fr")], ("fr", 1.0)), ([(1, "b", "fr"), (2, "b", "es")], ("es", 0.5))],
