@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsvane.functions import text
 from newsvane.functions.arrays import bind, boundaries, mean_or_zero
 from newsvane.operators.skew import broadcast_if_small
-from newsvane.operators.word_lists import drop_stop_words, with_lexicon_hits
+from newsvane.operators.word_lists import MAX_INLINE_WORDS, drop_stop_words, with_lexicon_hits, with_sentence_polarities
 
 
 def split_sentences(articles: DataFrame) -> DataFrame:
@@ -122,6 +122,20 @@ def extract_mentions(
     return drop_stop_words(mentions, stop_words)
 
 
+def annotate_with_rules(articles: DataFrame, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
+    """Replace ``body`` by ``sentence_scores`` and ``spans`` as a model would, with a lexicon of any size.
+
+    Spans are the capitalised names, and sentences are scored by the words of the article's own ``lang``.
+    """
+    readable = articles.dropna(subset=["body", "lang"])
+    ends = F.filter(boundaries(text.sentences("body")), lambda end: end > 0)
+    scores = F.arrays_zip(ends, "_polarities").cast("array<struct<end_offset: int, polarity: double>>")
+    spans = text.located_names("body").cast("array<struct<surface: string, start_offset: int>>")
+    return with_sentence_polarities(readable, lexicon, "_polarities", max_inline_words).select(
+        *_other_columns(articles), scores.alias("sentence_scores"), spans.alias("spans")
+    )
+
+
 def index_names(documents: DataFrame) -> DataFrame:
     """Per ``lang`` and name in a plain text archive: occurrences, documents and the first of them."""
     # Marking each name's first occurrence inside the row saves the shuffle of a distinct count.

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.functions.arrays import dictionary
-from newsvane.functions.text import words
+from newsvane.functions.arrays import bind, dictionary, mean_or_zero
+from newsvane.functions.text import sentences, words
 from newsvane.operators.skew import lookup_join
 
 MAX_INLINE_WORDS = 100_000
@@ -41,6 +41,44 @@ def _join_lexicon(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))
 
 
+def with_sentence_polarities(
+    articles: DataFrame, lexicon: DataFrame, name: str, max_inline_words: int = MAX_INLINE_WORDS
+) -> DataFrame:
+    """Add, as ``name``, a list with the polarity of each sentence of ``body`` by the words of its ``lang``.
+
+    A lexicon of over ``max_inline_words`` is joined instead of travelling with the plan, with the same result.
+    """
+    lexicon = lexicon.select("lang", "word", "polarity")
+    if lexicon.limit(max_inline_words + 1).count() > max_inline_words:
+        return _join_sentence_polarities(articles, lexicon, name)
+    look_up = dictionary({f"{lang} {word}": polarity for lang, word, polarity in lexicon.collect()}, "double")
+
+    def polarity_of(sentence: Column) -> Column:
+        scores = F.transform(words(sentence), lambda word: look_up(F.concat("lang", F.lit(" "), word)))
+        return bind(F.array_compact(scores), mean_or_zero)
+
+    return articles.withColumn(name, F.transform(sentences("body"), polarity_of))
+
+
+def _join_sentence_polarities(articles: DataFrame, lexicon: DataFrame, name: str) -> DataFrame:
+    keyed, key = articles.withColumn("_digest", F.sha2("body", 256)), ["_digest", "lang"]
+    occurrences = (
+        keyed.select(*key, "body")
+        .distinct()
+        .select(*key, F.posexplode(sentences("body")).alias("sentence_no", "sentence"))
+        .select(*key, "sentence_no", F.explode_outer(words("sentence")).alias("word"))
+    )
+    polarities = (
+        lookup_join(occurrences, lexicon, ["lang", "word"], "left")
+        .groupBy(*key, "sentence_no")
+        .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("polarity"))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("sentence_no", "polarity"))).polarity.alias(name))
+    )
+    scored = lookup_join(keyed, polarities, key, "left")
+    return scored.select(*articles.columns, F.coalesce(name, F.array()).alias(name))
+
+
 def drop_stop_words(entities: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove each ``entity`` that is, as a whole and in lower case, a stop word of its ``lang``."""
     return entities.join(_renamed(stop_words), _is_stop_word(), "left_anti")

@@ -9,7 +9,6 @@ from newsvane.operators.articles import readable_bodies, usable_articles
 from newsvane.operators.drivers import sentiment_drivers
 from newsvane.operators.feed import article_bodies
 from newsvane.operators.gazetteer import find_listed_names
-from newsvane.operators.language_models import word_list_models
 from newsvane.session import materialize, store
 from newsvane.sources.tables import has_table, read_table
 from newsvane.sources.word_lists import starter_lexicon
@@ -75,17 +74,18 @@ def annotate_with_model(
 ) -> DataFrame:
     """Run every article through the model of its language, giving a ``model_annotations`` table.
 
-    Without a ``loader``, baseline models are built from the lexicon table, or from the starter
+    Without a ``loader``, Spark itself applies the text rules and the lexicon table, or the starter
     lexicon if there is none.
     """
-    if loader is None:
-        has_lexicon = has_table(spark, data_dir, "polarity_lexicon")
-        lexicon = read_table(spark, data_dir, "polarity_lexicon") if has_lexicon else starter_lexicon(spark)
-        loader = word_list_models(lexicon)
     articles = readable_bodies(read_table(spark, data_dir, "news_messages", spread=True), excluded).select(
         "msg_offset", "region", "lang", "url", "event_time", "body"
     )
-    annotated = annotations.annotate_with_model(articles, loader)
+    if loader is None:
+        has_lexicon = has_table(spark, data_dir, "polarity_lexicon")
+        lexicon = read_table(spark, data_dir, "polarity_lexicon") if has_lexicon else starter_lexicon(spark)
+        annotated = extraction.annotate_with_rules(articles, lexicon)
+    else:
+        annotated = annotations.annotate_with_model(articles, loader)
     return annotated.withColumnRenamed("msg_offset", "article_id")
 
 

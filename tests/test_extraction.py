@@ -159,6 +159,33 @@ def test_every_article_with_a_body_is_annotated_to_its_end(spark, data_dir):
     assert_same_rows(rows_of(annotated), sql_rows(expected, data_dir))
 
 
+def test_default_annotation_runs_no_python_and_equals_the_word_list_models(spark, data_dir):
+    annotated = plans.annotate_with_model(spark, data_dir)
+    assert "MapInArrow" not in annotated._jdf.queryExecution().optimizedPlan().toString()
+    loader = word_list_models(spark.read.parquet(f"{data_dir}/polarity_lexicon.parquet"))
+    assert_same_annotations(annotated, plans.annotate_with_model(spark, data_dir, loader))
+
+
+@pytest.mark.parametrize("max_inline_words", [0, 10])
+def test_rules_annotate_by_each_languages_own_words_inline_or_joined(frame, max_inline_words):
+    entries = [("real", "en", 0.25), ("real", "es", -0.5), ("good", "en", 1.0)]
+    lexicon = frame("word string, lang string, polarity double", entries)
+    # The bodies are made up.
+    bodies = [None, "", "...", "😀 Real good, good! 12. In São\nPaulo.Lima is real"] * 2
+    articles = frame(ARTICLES, [(n, lang, body) for n, body in enumerate(bodies) for lang in ("en", "es", "pt", None)])
+    assert_same_annotations(
+        extraction.annotate_with_rules(articles, lexicon, max_inline_words),
+        annotations.annotate_with_model(articles, word_list_models(lexicon)),
+    )
+
+
+def assert_same_annotations(actual, expected):
+    assert actual.dtypes == expected.dtypes
+    for name in ("sentence_scores", "spans"):
+        placed = (own.select("article_id", "lang", F.posexplode_outer(name)) for own in (actual, expected))
+        assert_same_rows(*(rows_of(own, "article_id", "lang", "pos", "col.*") for own in placed))
+
+
 def test_spacy_models_read_sentences_and_entities(monkeypatch):
     """A stand-in with the same attributes replaces spaCy."""
 
