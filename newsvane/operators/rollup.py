@@ -4,13 +4,14 @@ Two rules hold throughout. Coverage counts distinct articles, not mentions. Sent
 of the articles' own means, so that a live blog has no more say than a short note.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.times import shifted, window_start
-from newsvane.operators.skew import summary_join
+from newsvane.operators.skew import TASK, deal, summary_join, task_count
 from newsvane.settings import RETENTION, WINDOW
 
 REPORT_KEY = ("country", "name")
@@ -161,6 +162,49 @@ def retention_by_country(mentions: DataFrame, retention: timedelta = RETENTION)
     )
 
 
+def sliding_coverage(mentions: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
+    """Mentions, distinct articles and sentiment for each region and entity in windows that may overlap.
+
+    A mention is shuffled once, and copied to its windows only inside a task of bounded size. The
+    subtotals of neighbouring windows then travel side by side, where they compress well.
+    """
+    timed = mentions.where(F.col("event_time").isNotNull())
+    copies = math.ceil(size / slide)
+    tasks = task_count(timed, copies)
+
+    def rounded_down(time: str, step: timedelta) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) - F.pmod(F.unix_micros(time), step // timedelta.resolution))
+
+    starts = F.array(*(shifted(rounded_down("event_time", slide), -step * slide) for step in range(copies)))
+    end = shifted("window_start", size)
+    group = ("window_start", "region", "entity")
+    sums = [F.sum(name).alias(name) for name in ("mention_count", "articles", "score_sum", "sentiment")]
+    return (
+        deal(timed, tasks, "region", "entity", "url")
+        .withColumn("window_start", F.explode(starts))
+        .where(F.col("event_time") < end)
+        .groupBy(TASK, *group, "url")
+        .agg(F.count("*").alias("mention_count"), *score_totals())
+        .withColumns({"articles": F.lit(1), "sentiment": pooled_mean(F.col("score_sum"), F.col("score_count"))})
+        .groupBy(TASK, *group)
+        .agg(*sums)
+        .withColumn("period", rounded_down("window_start", copies * size))
+        .repartition(tasks, "period", "region", "entity")
+        .groupBy("period", *group)
+        .agg(*sums)
+        .select(
+            "region",
+            "entity",
+            "mention_count",
+            "articles",
+            "score_sum",
+            (F.col("sentiment") / F.col("articles")).alias("avg_sentiment"),
+            "window_start",
+            end.alias("window_end"),
+        )
+    )
+
+
 def report_history(mentions: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """The report ``as_of`` every window in which any region has a mention."""
     reports_reached = F.array(

@@ -4,6 +4,7 @@ A window over a country or a join on an entity sends all rows of that key to one
 helpers here give the same exact results while every task sees only a part of a hot key.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,17 +14,30 @@ from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 from newsvane.session import checkpoint, estimated_bytes, materialize
 
 ROWS_PER_SHARD = 200_000
+ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key beyond this many larger ones holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
 
+TASK = "_task"
 _SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
 
+def task_count(rows: DataFrame, copies: Column | int = 1) -> int:
+    """Enough tasks to occupy the cores and to bound each one's share, if a row turns into ``copies``."""
+    total = rows.agg(F.sum(F.lit(copies))).first()[0] or 0
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+
+
+def deal(rows: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` and add each row's ``TASK``. A grouping that includes it needs no further shuffle."""
+    return rows.withColumn(TASK, F.pmod(F.hash(*keys), tasks)).repartitionById(tasks, TASK)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 

@@ -28,6 +28,7 @@ from newsvane.streaming.replay import (
     state_sized_for,
 )
 from newsvane.streaming.rolling_report import RollingReport
+from newsvane.streaming.sliding_report import SlidingReport
 from newsvane.streaming.totals import EntityTotals
 from newsvane.streaming.windows import window_coverage
 
@@ -115,12 +116,11 @@ def stream_window_article_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hour-long report for every quarter of an hour."""
-    mentions = stream_table(spark, data_dir, "mentions")
-    hours = window_coverage(mentions, size=timedelta(hours=1), slide=timedelta(minutes=15))
-    reports = with_report_names(hours).select(
+    job = SlidingReport(spark, work_folder(spark, "sliding"), size=timedelta(hours=1), slide=timedelta(minutes=15))
+    job.start(stream_table(spark, data_dir, "mentions")).awaitTermination()
+    return with_report_names(job.closed.read()).select(
         "window_start", "window_end", *REPORT_KEY, F.col("articles").alias("value"), "avg_sentiment"
     )
-    return _caught_up(reports, data_dir, "mentions")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.times import interval_text
-from newsvane.operators.rollup import pooled_mean, score_totals
+from newsvane.operators.rollup import pooled_mean, score_totals, sliding_coverage
 from newsvane.settings import LATENESS, WINDOW
 from newsvane.streaming.event_clock import EventClock
 
@@ -23,7 +23,12 @@ def window_coverage(
     ``lateness`` past its end; later rows for it are dropped. Streams cannot count distinct values,
     so one aggregation reduces mentions to articles and a second one counts those. The first is
     keyed by URL, which also spreads a dominant entity over all partitions.
+
+    Stored mentions give all their windows and need no state. A stream's state holds an article
+    once for each of its windows, so where they overlap, run this through ``SlidingReport``.
     """
+    if not mentions.isStreaming:
+        return sliding_coverage(mentions, size, slide or size)
     clock = EventClock(slide or size)
     window = F.window("event_time", interval_text(size), interval_text(slide or size))
     return (

@@ -26,6 +26,7 @@ from newsvane.streaming.headlines import mentions_with_headlines
 from newsvane.streaming.redeliveries import drop_repeats
 from newsvane.streaming.rolling_report import RollingReport
 from newsvane.streaming.runtime import SMALL_STATE, default_settings, start_appending
+from newsvane.streaming.sliding_report import SlidingReport
 from newsvane.streaming.totals import EntityTotals
 from newsvane.streaming.windows import window_coverage
 from tests.builders import (
@@ -343,3 +344,23 @@ def test_deduplication_holds_each_key_once(spark, deliver, tmp_path):
         [operator] = deliver(start, [mention(url, "10:00") for url in "ab" * 500]).lastProgress.stateOperators
     assert operator.numRowsTotal == 2
     assert operator.customMetrics["numDroppedDuplicateRows"] <= 6
+
+
+def test_a_sliding_report_holds_open_mentions_once_and_closes_each_window_once(spark, deliver, tmp_path, monkeypatch):
+    def job():
+        return SlidingReport(spark, str(tmp_path / "sliding"), timedelta(hours=1), timedelta(minutes=15))
+
+    backlog = [mention("old", "07:00"), mention("a", "10:00"), mention("b", "10:30"), mention("untimed", None)]
+    deliver(job().start, backlog)
+    assert sorted(rows_of(job().open.read(), "url")) == [("a",), ("b",)]
+
+    late = [mention("too late", "09:29"), mention("partly late", "09:30", sentiment=None), mention("a", "10:20")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_on(patch, SnapshotTable, "replace")
+        deliver(job().start, [*late, mention("c", "11:00")])
+    deliver(job().start, [])
+    expected = [(at(start), 1, 1, 0.5) for start in ("06:15", "06:30", "06:45", "07:00", "09:15")]
+    expected += [(at("09:30"), 3, 2, 0.25), (at("09:45"), 3, 2, 0.5)]
+    found = rows_of(job().closed.read(), "window_start", "mention_count", "articles", "avg_sentiment")
+    assert sorted(found) == expected
+    assert sorted(rows_of(job().open.read(), "url")) == [("a",), ("a",), ("b",), ("c",)]
