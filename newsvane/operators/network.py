@@ -6,57 +6,100 @@ cut short and no entity's partners are capped.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsvane.operators.graph import both_directions, connected_components, page_rank
-from newsvane.operators.skew import lookup_join, top_per_group
-from newsvane.session import materialize
+from newsvane.operators.skew import SHARD, TASK, Gathered, deal, lookup_join, number_rows, task_count, top_per_group
+from newsvane.session import materialize, store
 
 PAIR = ("entity_a", "entity_b")
+NODE_PAIR = ("node_a", "node_b")
 
 # An article with more entities than this is long, and is paired up in blocks of about this size.
 BLOCK_SIZE = 1000
 
 
 def article_entities(mentions: DataFrame) -> DataFrame:
-    """The distinct pairs of ``url`` and ``entity`` that the other operators here start from."""
-    return materialize(mentions.select("url", "entity").distinct())
+    """The distinct pairs of ``url`` and ``entity`` that the other operators here start from.
+
+    ``article`` is a number for each URL, which they shuffle in its place.
+    """
+    by_url = Gathered(mentions.select("url", "entity"), "url", split_by="entity")
+    # The shards of a hot URL lie in different tasks, so its number is agreed beforehand.
+    agreed = by_url.hot_keys.select("url", (-1 - F.monotonically_increasing_id()).alias("agreed"))
+    number = F.when(F.col("url").isNotNull(), F.coalesce("agreed", "first_row"))
+    postings = (
+        by_url.rows.distinct()
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("first_row", F.min("row").over(Window.partitionBy("url", SHARD)))
+        .join(F.broadcast(agreed), "url", "left")
+        .select("url", "entity", number.alias("article"))
+    )
+    return store(postings, "postings")
+
+
+def by_article(postings: DataFrame) -> DataFrame:
+    """Only ``article`` and ``entity``. Where the articles have no numbers, their URLs stand for them."""
+    return postings.select(F.col("article" if "article" in postings.columns else "url").alias("article"), "entity")
+
+
+class _Nodes:
+    """The ``entities`` that can have a link and their ``postings``, with a number as each one's ``node``.
+
+    Pairs far outnumber entities, so they are shuffled as numbers and get their names last. The
+    more articles an entity has, the smaller is its number.
+    """
+
+    def __init__(self, postings: DataFrame):
+        postings = by_article(postings)
+        # An entity with a single article can never share two.
+        linkable = postings.groupBy("entity").agg(F.count("*").alias("articles")).where(F.col("articles") >= 2)
+        self.entities = store(number_rows(linkable, [], [F.desc("articles"), "entity"], "node"), "entities")
+        self._join = partial(lookup_join, lookup_rows=self.entities.count())
+        numbered = self._join(postings, self.entities, ["entity"], size="articles")
+        self.postings = store(numbered.select("article", "node"), "numbered-postings")
+
+    def describe_ends(self, links: DataFrame, *columns: str) -> DataFrame:
+        """Add the ``articles`` and the other ``columns`` of both ends, with ``_a`` and ``_b`` appended."""
+        for end in "ab":
+            fields = (F.col(name).alias(f"{name}_{end}") for name in ("node", "articles", *columns))
+            links = self._join(links, self.entities.select(*fields), [f"node_{end}"], size=f"articles_{end}")
+        return links
 
 
 def entity_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each linked ``entity_a`` < ``entity_b`` with the number of articles ``shared``.
+    """Each linked ``entity_a`` < ``entity_b`` with the number of articles ``shared``."""
+    return sized_links(postings, block_size).select(*PAIR, "shared")
+
+
+def _node_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each linked ``node_a`` < ``node_b`` with the number of articles ``shared``.
 
     Pairing up a long article would take the square of its length, mostly for pairs that meet
     nowhere else. But of two shared articles, the shorter is neither entity's longest. So each
     entity sits out its longest long article, which loses no link, and only the pairs found
     elsewhere are looked up there (prefix filtering; Chaudhuri et al., 2006).
     """
-    sizes = postings.groupBy("url").agg(F.count("*").alias("size"))
+    sizes = postings.groupBy("article").agg(F.count("*").alias("size"))
     long_articles = materialize(sizes.where(F.col("size") > block_size))
     long_count = long_articles.count()
     if long_count == 0:
         return _count_pairs(postings.withColumn("blocks", F.lit(1))).where(F.col("shared") >= 2)
 
-    sized = materialize(lookup_join(postings, long_articles, ["url"], "left", long_count, "size"))
+    sized = store(lookup_join(postings, long_articles, ["article"], "left", long_count, "size"), "sized-postings")
     in_long = sized.where(F.col("size").isNotNull())
     longest = materialize(
-        in_long.groupBy("entity").agg(F.max(F.struct("size", "url")).alias("longest"))
+        in_long.groupBy("node").agg(F.max(F.struct("size", "article")).alias("longest"))
     )
     paired_up = (
-        lookup_join(in_long, longest, ["entity"])
-        .where(F.col("url") != F.col("longest.url"))
+        lookup_join(in_long, longest, ["node"])
+        .where(F.col("article") != F.col("longest.article"))
         .drop("longest")
         .unionByName(sized.where(F.col("size").isNull()))
         .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)))
     )
-    counted = materialize(_count_pairs(paired_up))
-    return (
-        counted.unionByName(_meetings_sat_out(counted.select(*PAIR), longest, in_long))
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= 2)
-    )
+    return _with_meetings_sat_out(store(_count_pairs(paired_up), "pairs"), longest, in_long)
 
 
 def _count_pairs(postings: DataFrame) -> DataFrame:
@@ -64,65 +107,80 @@ def _count_pairs(postings: DataFrame) -> DataFrame:
 
     Every two of an article's ``blocks`` meet in a tile of their own, so no task gets more than a
     bounded part of it. Equal tiles, as from a wire story that many outlets carry, are paired once.
+    A pair is added up where its rarer entity is, so hubs draw no load and the shuffle compresses well.
     """
     blocks, block, other = F.col("blocks"), F.col("block"), F.col("other")
+    tile = ("article", "low", "high")
 
     def side(belongs: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(belongs, F.col("entity"))))
+        return F.sort_array(F.collect_list(F.when(belongs, F.col("node"))))
 
-    tiles = (
+    tiles = store(
         postings.select(
-            "url",
-            "entity",
-            F.pmod(F.hash("entity"), blocks).alias("block"),
+            "article",
+            "node",
+            F.pmod(F.hash("node"), blocks).alias("block"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
         )
-        .groupBy("url", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .repartition(task_count(postings, blocks), *tile)
+        .groupBy(*tile)
         .agg(side(block <= other).alias("lower"), side(block > other).alias("upper"))
         .groupBy("lower", "upper", (F.col("low") == F.col("high")).alias("is_one_block"))
-        .count()
+        .count(),
+        "tiles",
     )
-    rest_of_block = F.slice("lower", F.col("place") + 2, F.size("lower"))
-    partners = F.when(F.col("is_one_block"), rest_of_block).otherwise(F.col("upper"))
+    mean_partners = F.when(F.col("is_one_block"), (F.size("lower") - 1) / 2).otherwise(F.size("upper"))
+    tasks = task_count(tiles, F.size("lower") * mean_partners)
+    earlier_in_block = F.slice("lower", F.lit(1), F.col("place"))
+    partners = F.when(F.col("is_one_block"), earlier_in_block).otherwise(F.col("upper"))
     return (
-        tiles.select("*", F.posexplode("lower").alias("place", "entity"))
-        .select("entity", "count", F.explode(partners).alias("partner"))
-        .groupBy(
-            F.least("entity", "partner").alias("entity_a"),
-            F.greatest("entity", "partner").alias("entity_b"),
-        )
+        deal(tiles, tasks, "lower", "upper")
+        .select("*", F.posexplode("lower").alias("place", "node"))
+        .select(TASK, "node", "count", F.explode(partners).alias("partner"))
+        .groupBy(TASK, F.least("node", "partner").alias("node_a"), F.greatest("node", "partner").alias("node_b"))
         .agg(F.sum("count").alias("shared"))
+        .repartition(tasks, "node_b")
+        .groupBy(*NODE_PAIR)
+        .agg(F.sum("shared").alias("shared"))
     )
 
 
-def _meetings_sat_out(pairs: DataFrame, longest: DataFrame, in_long: DataFrame) -> DataFrame:
-    """The pairs that also share an article that one of them sat out.
+def _with_meetings_sat_out(pairs: DataFrame, longest: DataFrame, in_long: DataFrame) -> DataFrame:
+    """The links among ``pairs``, counting also an article that one of the two sat out.
 
     That can only be the shorter of their two longest articles.
     """
-    with_a = materialize(lookup_join(pairs, longest.toDF("entity_a", "longest_a"), ["entity_a"]))
-    with_both = lookup_join(with_a, longest.toDF("entity_b", "longest_b"), ["entity_b"])
+    join = partial(lookup_join, how="left", lookup_rows=longest.count())
+    for end in "ab":
+        pairs = join(pairs, longest.toDF(f"node_{end}", f"longest_{end}"), [f"node_{end}"])
+    both_sat_out = F.col("longest_a").isNotNull() & F.col("longest_b").isNotNull()
     a_is_shorter = F.col("longest_a") <= F.col("longest_b")
-    questions = with_both.select(
-        *PAIR,
-        F.least("longest_a", "longest_b").url.alias("url"),
-        F.when(a_is_shorter, F.col("entity_b")).otherwise(F.col("entity_a")).alias("entity"),
+    questions = pairs.where(both_sat_out).select(
+        *NODE_PAIR,
+        "shared",
+        F.least("longest_a", "longest_b").article.alias("article"),
+        F.when(a_is_shorter, F.col("node_b")).otherwise(F.col("node_a")).alias("node"),
+    )
+    answers = lookup_join(store(questions, "questions"), in_long, ["article", "node"], "left", in_long.count())
+    return (
+        answers.select(*NODE_PAIR, (F.col("shared") + F.col("size").isNotNull().cast("int")).alias("shared"))
+        .unionByName(pairs.where(~both_sat_out).select(*NODE_PAIR, "shared"))
+        .where(F.col("shared") >= 2)
     )
-    confirmed = lookup_join(materialize(questions), in_long, ["url", "entity"], "left_semi")
-    return confirmed.select(*PAIR, F.lit(1).alias("shared"))
 
 
-def sized_links(postings: DataFrame) -> DataFrame:
+def sized_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The links with each end's own number of articles, ``articles_a`` and ``articles_b``."""
-    counts = materialize(postings.groupBy("entity").count())
-    join = partial(lookup_join, lookup_rows=counts.count())
-    # An entity with a single article can never share two.
-    linkable = join(postings, counts.where(F.col("count") >= 2), ["entity"], "left_semi", size="count")
-    links = entity_links(linkable)
-    for end in "ab":
-        ends = counts.toDF(f"entity_{end}", f"articles_{end}")
-        links = join(links, ends, [f"entity_{end}"], size=f"articles_{end}")
-    return links.select(*PAIR, "shared", "articles_a", "articles_b")
+    nodes = _Nodes(postings)
+    links = nodes.describe_ends(_node_links(nodes.postings, block_size), "entity")
+
+    def in_order_of_names(column: str) -> list[Column]:
+        a, b, is_in_order = F.col(f"{column}_a"), F.col(f"{column}_b"), F.col("entity_a") < F.col("entity_b")
+        return [F.when(is_in_order, a).otherwise(b), F.when(is_in_order, b).otherwise(a)]
+
+    ordered = links.select(*in_order_of_names("entity"), "shared", *in_order_of_names("articles"))
+    return ordered.toDF(*PAIR, "shared", "articles_a", "articles_b")
 
 
 def link_edges(links: DataFrame) -> DataFrame:

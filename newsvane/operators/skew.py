@@ -21,6 +21,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key beyond this many larger ones holds under a ten-thousandth of the rows and needs no salt.
 MAX_SALTED_KEYS = 10_000
 
+SHARD = "_shard"
 TASK = "_task"
 _SLICE = "_slice"
 
@@ -110,7 +111,20 @@ def salted_join(
     """
     keys = list(keys)
     counted = lookup.select(*keys, F.col(size).alias("count")) if size else facts.groupBy(*keys).count()
-    hot_keys = F.broadcast(
+    hot_keys = F.broadcast(_hot_keys(counted, keys, rows_per_shard))
+    shards = F.coalesce("_shards", F.lit(1))
+    # The partition tells apart rows that are equal in all else, so the salt is never constant.
+    salt = F.xxhash64(F.spark_partition_id(), *_stable_fields(facts.schema))
+    own_shard = F.when(shards > 1, F.pmod(salt, shards)).otherwise(0)
+    all_shards = F.explode(F.sequence(F.lit(0), shards - 1))
+    left = facts.join(hot_keys, keys, "left").select(*facts.columns, own_shard.alias(SHARD))
+    right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, all_shards.alias(SHARD))
+    return left.join(right, [*keys, SHARD], how).drop(SHARD)
+
+
+def _hot_keys(counted: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
+    """The keys whose ``count`` exceeds one shard, with the number of ``_shards`` that they need."""
+    return (
         counted.where(F.col("count") > rows_per_shard)
         .groupBy(*keys)
         .agg(F.max("count").alias("count"))
@@ -118,14 +132,28 @@ def salted_join(
         .limit(MAX_SALTED_KEYS)
         .select(*keys, F.ceil(F.col("count") / rows_per_shard).alias("_shards"))
     )
-    shards = F.coalesce("_shards", F.lit(1))
-    # The partition tells apart rows that are equal in all else, so the salt is never constant.
-    salt = F.xxhash64(F.spark_partition_id(), *_stable_fields(facts.schema))
-    own_shard = F.when(shards > 1, F.pmod(salt, shards)).otherwise(0)
-    all_shards = F.explode(F.sequence(F.lit(0), shards - 1))
-    left = facts.join(hot_keys, keys, "left").select(*facts.columns, own_shard.alias("_shard"))
-    right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, all_shards.alias("_shard"))
-    return left.join(right, [*keys, "_shard"], how).drop("_shard")
+
+
+class Gathered:
+    """The ``rows`` of each ``key`` side by side in tasks of bounded size, for several steps on one shuffle.
+
+    Only the ``hot_keys`` are cut up, by the column ``split_by``. A grouping or a window that
+    includes the key and ``SHARD`` needs no further shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, split_by: str):
+        self._key, self._tasks = key, task_count(rows)
+        # A hot key overfills its hash bucket, so only the keys of those buckets have to be counted.
+        hashed = rows.select(key, F.pmod(F.hash(key), 100 * self._tasks).alias("_bucket"))
+        full = F.broadcast(_hot_keys(hashed.groupBy("_bucket").count(), ["_bucket"], ROWS_PER_SHARD))
+        counted = hashed.join(full, "_bucket", "left_semi").groupBy(key).count()
+        self.hot_keys = materialize(_hot_keys(counted, [key], ROWS_PER_SHARD))
+        self.rows = self._sharded(rows, lambda shards: F.pmod(F.hash(split_by), shards))
+
+    def _sharded(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        marked = rows.join(F.broadcast(self.hot_keys), self._key, "left")
+        sharded = marked.select(*rows.columns, shard(F.coalesce("_shards", F.lit(1))).alias(SHARD))
+        return sharded.repartition(self._tasks, self._key, SHARD)
 
 
 def _stable_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
