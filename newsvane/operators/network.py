@@ -183,9 +183,9 @@ def sized_links(postings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     return ordered.toDF(*PAIR, "shared", "articles_a", "articles_b")
 
 
-def link_edges(links: DataFrame) -> DataFrame:
+def link_edges(links: DataFrame, ends: tuple[str, str] = PAIR) -> DataFrame:
     """The links as weighted edges in both directions, for the graph algorithms."""
-    return both_directions(links.select(*PAIR, "shared").toDF("node", "neighbour", "weight"))
+    return both_directions(links.select(*ends, "shared").toDF("node", "neighbour", "weight"))
 
 
 def _articles_with_either() -> Column:
@@ -220,13 +220,17 @@ def influence(postings: DataFrame) -> DataFrame:
 
 def stories(postings: DataFrame, one_in: int = 5) -> DataFrame:
     """Entities joined by chains of strong links: sharing one in ``one_in`` of their articles."""
-    strong = sized_links(postings).where(F.col("shared") * one_in >= _articles_with_either())
-    components = connected_components(link_edges(strong).drop("weight"))
-    members = materialize(components.toDF("entity", "story", "story_size"))
+    nodes = _Nodes(postings)
+    links = nodes.describe_ends(_node_links(nodes.postings))
+    strong = links.where(F.col("shared") * one_in >= _articles_with_either())
+    components = connected_components(link_edges(strong, NODE_PAIR).drop("weight"))
+    members = materialize(components.join(nodes.entities, "node"))
     join = partial(lookup_join, lookup_rows=members.count())
     reach = (
-        join(postings, members, ["entity"])
-        .groupBy("story")
-        .agg(F.count_distinct("url").alias("story_articles"))
+        join(nodes.postings, members.select("node", "component", "articles"), ["node"], size="articles")
+        .groupBy("component")
+        .agg(F.count_distinct("article").alias("story_articles"))
     )
-    return join(members, reach, ["story"]).select(*members.columns, "story_articles")
+    names = members.groupBy("component").agg(F.min("entity").alias("story"), F.max("size").alias("story_size"))
+    described = join(members, materialize(names.join(reach, "component")), ["component"], size="story_size")
+    return described.select("entity", "story", "story_size", "story_articles")

@@ -44,3 +44,9 @@ def test_pairs_are_counted_without_names_or_urls(chain, types_given_to, as_if_la
     expected = [("A", "Z", 1, 2, 0.5), ("B", "Z", 1, 2, 0.5), ("Z", "A", 1, 2, 0.5), ("Z", "B", 2, 2, 0.5)]
     assert_same_rows(rows_of(network.related_entities(chain)), expected)
     assert types <= {"int", "bigint"}
+
+
+def test_stories_are_found_on_numbers_and_named_after_their_smallest_entity(chain, types_given_to):
+    types = types_given_to("connected_components")
+    assert_same_rows(rows_of(network.stories(chain)), [(entity, "A", 3, 4) for entity in "ABZ"])
+    assert types == {"bigint"}
