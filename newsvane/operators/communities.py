@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.operators.graph import louvain
-from newsvane.operators.network import entity_links, link_edges
+from newsvane.operators.network import by_article, entity_links, link_edges
 from newsvane.operators.skew import lookup_join
 from newsvane.session import materialize
 
@@ -28,9 +28,9 @@ def entity_communities(postings: DataFrame) -> DataFrame:
     )
     join = partial(lookup_join, lookup_rows=entities.count())
     is_linked = F.col("group").isNotNull()
-    placed = join(postings, entities, ["entity"], size="articles")
-    leading = _commonest_group(placed.where(is_linked), "url")
-    votes = lookup_join(placed.where(~is_linked).select("url", "entity"), leading, ["url"])
+    placed = join(by_article(postings), entities, ["entity"], size="articles")
+    leading = _commonest_group(placed.where(is_linked), "article")
+    votes = lookup_join(materialize(placed.where(~is_linked).select("article", "entity")), leading, ["article"])
     adopted = _commonest_group(votes, "entity").toDF("entity", "adopted_by")
     members = materialize(
         entities.join(adopted, "entity", "left").select(

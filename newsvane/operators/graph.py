@@ -5,14 +5,16 @@ lists every edge in both directions. Each algorithm counts the nodes once. Table
 each node are broadcast if that count is small, and joined with the hubs salted if it is not.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsvane.operators.skew import lookup_join
-from newsvane.session import materialize
+from newsvane.operators.skew import TASK, deal, lookup_join, task_count
+from newsvane.session import cached, materialize
 
 EDGES_PER_SHARD = 20_000
 
@@ -91,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(groups, names, ["group"], lookup_rows=node_count, size="size").drop("group")
 
 
-def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 0.002, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """A ``group`` for each ``node`` such that groups are densely linked. The result is repeatable.
 
     Nodes move to the neighbouring group that raises modularity most; then each group becomes one
@@ -103,20 +105,22 @@ def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     merges = []
     while True:
-        appraise = partial(_appraise, edges, node_count=node_count, total_strength=total_strength or 1)
-        start = best = appraise(nodes.withColumn("group", F.col("node")))
-        share, sweep = _MOVING_SHARE, 0
-        while share * best.possible_gain > tolerance:
-            moves = F.pmod(F.xxhash64(F.lit([len(merges), sweep]), "node"), 2**20) < share * 2**20
-            tried = appraise(best.nodes.withColumn("group", F.when(moves, F.col("choice")).otherwise(F.col("group"))))
-            if tried.modularity < best.modularity + tolerance:
-                share /= 2
-            best, sweep = tried if tried.modularity > best.modularity else best, sweep + 1
+        with _settled(edges, nodes, edges_per_shard) as graph:
+            appraise = partial(_appraise, graph, total_strength=total_strength or 1)
+            start = best = appraise(nodes.withColumn("group", F.col("node")))
+            share, sweep = _MOVING_SHARE, 0
+            while share * best.possible_gain > tolerance:
+                moves = F.pmod(F.xxhash64(F.lit([len(merges), sweep]), "node"), 2**20) < share * 2**20
+                group = F.when(moves, F.col("choice")).otherwise(F.col("group"))
+                tried = appraise(best.nodes.withColumn("group", group))
+                if tried.modularity < best.modularity + tolerance:
+                    share /= 2
+                best, sweep = tried if tried.modularity > best.modularity else best, sweep + 1
         if best is start:
             return _compose(merges or [best.nodes.select("node", "group")], node_count)
         merges.append(best.nodes.select("node", "group"))
         edges = materialize(
-            _regroup(edges, best.nodes, node_count)
+            _regroup(edges, best.nodes, graph.node_count)
             .where(F.col("node") != F.col("neighbour"))
             .groupBy("node", "neighbour")
             .agg(F.sum("weight").alias("weight"))
@@ -124,6 +128,36 @@ def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
         nodes = best.nodes.groupBy(F.col("group").alias("node")).agg(F.sum("strength").alias("strength"))
 
 
+class _SettledGraph(NamedTuple):
+    """``edges`` that stay in their tasks, and for each node the tasks that are its ``readers``.
+
+    A node's edges lie in one task unless it ``is_hub``. A loop without weight stands for staying put.
+    """
+
+    edges: DataFrame
+    readers: DataFrame
+    tasks: int
+    node_count: int
+    has_hubs: bool
+
+
+@contextmanager
+def _settled(edges: DataFrame, nodes: DataFrame, edges_per_shard: int) -> Iterator[_SettledGraph]:
+    """Shuffle the edges once, so that each sweep has to send only the groups of the nodes."""
+    tasks = task_count(edges)
+    hubs = materialize(edges.groupBy("node").count().where(F.col("count") > edges_per_shard))
+    hub_count = hubs.count()
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    shards = F.coalesce(F.ceil(F.col("count") / edges_per_shard), F.lit(1))
+    sized = lookup_join(edges.unionByName(loops), hubs, ["node"], "left", hub_count, "count")
+    dealt = deal(sized, tasks, "node", F.pmod(F.hash("neighbour"), shards))
+    with cached(dealt.select(TASK, "node", "neighbour", "weight", (shards > 1).alias("is_hub"))) as placed:
+        ends = placed.select(TASK, F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+        lists = ends.repartition(tasks, "node").groupBy("node").agg(F.collect_list(TASK).alias("readers"))
+        with cached(lists) as readers:
+            yield _SettledGraph(placed, readers, tasks, readers.count(), hub_count > 0)
+
+
 class _Appraisal(NamedTuple):
     """A grouping: its ``nodes`` with each one's best ``choice``, and what all those moves promise.
 
@@ -135,34 +169,48 @@ class _Appraisal(NamedTuple):
     possible_gain: float
 
 
-def _appraise(edges: DataFrame, state: DataFrame, node_count: int, total_strength: float) -> _Appraisal:
-    join, state = partial(lookup_join, lookup_rows=node_count), state.select("node", "strength", "group")
-    volumes = state.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
-    offers = state.select(F.col("node").alias("neighbour"), F.col("group").alias("option"), "strength")
-    staying = state.select("node", F.col("group").alias("option"), F.lit(0).alias("weight"))
-    options = (
-        join(edges, offers, ["neighbour"], size="strength")
-        .drop("neighbour", "strength")
-        .unionByName(staying)
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
+def _appraise(graph: _SettledGraph, state: DataFrame, total_strength: float) -> _Appraisal:
+    state = state.select("node", "strength", "group")
+    volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
+    news = (
+        lookup_join(state, volumes, ["group"], lookup_rows=graph.node_count, size="volume")
+        .repartition(graph.tasks, "node")
+        .hint("shuffle_hash")
+        .join(graph.readers, "node")
+        .select("node", "strength", "group", "volume", F.explode("readers").alias(TASK))
     )
+    with cached(news.repartitionById(graph.tasks, TASK)) as known:
+        own = known.drop("volume")
+        others = known.select(TASK, F.col("node").alias("neighbour"), F.col("group").alias("option"), "volume")
+        offers = graph.edges.join(others.hint("shuffle_hash"), [TASK, "neighbour"])
+        offers = offers.join(own.hint("shuffle_hash"), [TASK, "node"])
+        choices = _choices(offers.where(~F.col("is_hub")), total_strength, TASK)
+        if graph.has_hubs:
+            choices = choices.unionByName(_choices(offers.where("is_hub"), total_strength))
+        nodes = materialize(choices)
+    modularity = F.sum(F.col("own_worth") / total_strength - (F.col("strength") / total_strength) ** 2)
+    possible_gain = 2 * F.sum(F.col("best_worth") - F.col("own_worth")) / total_strength
+    return _Appraisal(nodes, *(round(figure or 0, 9) for figure in nodes.agg(modularity, possible_gain).first()))
+
+
+def _choices(offers: DataFrame, total_strength: float, *within: str) -> DataFrame:
+    """Each node's best ``choice`` among the options that its edges offer, its worth and that of staying."""
+    node = (*within, "node", "strength", "group")
     is_own, fraction = F.col("option") == F.col("group"), F.col("strength") / total_strength
     worth = F.col("weight") - fraction * (F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0))
     # A nudge of a billionth settles equal worths the same way in any order of rows, and for staying.
     nudge = F.when(is_own, 3e-9).otherwise(F.hash("option") * 1e-18) * F.col("strength")
-    nodes = materialize(
-        join(join(options, volumes, ["option"], size="volume"), state, ["node"], size="strength")
-        .groupBy("node", "strength", "group")
+    return (
+        offers.groupBy(*node, "option", "volume")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*node)
         .agg(
             F.max_by("option", worth + nudge).alias("choice"),
             F.max(worth).alias("best_worth"),
             F.max(F.when(is_own, worth)).alias("own_worth"),
         )
+        .drop(*within)
     )
-    modularity = F.sum(F.col("own_worth") / total_strength - fraction**2)
-    possible_gain = 2 * F.sum(F.col("best_worth") - F.col("own_worth")) / total_strength
-    return _Appraisal(nodes, *(round(figure or 0, 9) for figure in nodes.agg(modularity, possible_gain).first()))
 
 
 def _regroup(edges: DataFrame, groups: DataFrame, node_count: int) -> DataFrame:

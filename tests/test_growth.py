@@ -1,8 +1,10 @@
 """What keeps shuffles narrow and tasks bounded as the tables grow."""
 
+from itertools import combinations
+
 import pytest
 
-from newsvane.operators import network, skew
+from newsvane.operators import graph, network, skew
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
@@ -50,3 +52,24 @@ def test_stories_are_found_on_numbers_and_named_after_their_smallest_entity(chai
     types = types_given_to("connected_components")
     assert_same_rows(rows_of(network.stories(chain)), [(entity, "A", 3, 4) for entity in "ABZ"])
     assert types == {"bigint"}
+
+
+@pytest.mark.parametrize("edges_per_shard", [4, 1000])
+def test_sweeps_leave_the_edges_in_place_and_shard_only_hubs(frame, monkeypatch, capsys, edges_per_shard):
+    sweeps, original = [], graph.materialize
+
+    def recording(rows):
+        result = original(rows)
+        if "choice" in rows.columns:
+            rows.explain()
+            sweeps.append(capsys.readouterr().out)
+        return result
+
+    monkeypatch.setattr(graph, "materialize", recording)
+    cliques = [list(range(5)), list(range(5, 10))]
+    edges = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)] + [(0, 5, 1)]
+    both_ways = graph.both_directions(frame("node int, neighbour int, weight bigint", edges))
+    groups = dict(rows_of(graph.louvain(both_ways, edges_per_shard=edges_per_shard)))
+    assert sorted([node for node in range(10) if groups[node] == group] for group in set(groups.values())) == cliques
+    assert sweeps
+    assert not any("Exchange" in plan.partition("InMemoryTableScan")[0] for plan in sweeps)
