@@ -215,7 +215,11 @@ def related_entities(postings: DataFrame, limit: int = 5) -> DataFrame:
 
 def influence(postings: DataFrame) -> DataFrame:
     """Each linked entity's number of ``neighbours`` and its weighted PageRank."""
-    return page_rank(link_edges(entity_links(postings))).toDF("entity", "neighbours", "influence")
+    nodes = _Nodes(postings)
+    ranks = page_rank(link_edges(_node_links(nodes.postings), NODE_PAIR))
+    return ranks.join(nodes.entities, "node").select(
+        "entity", F.col("degree").alias("neighbours"), F.col("rank").alias("influence")
+    )
 
 
 def stories(postings: DataFrame, one_in: int = 5) -> DataFrame:

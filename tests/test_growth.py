@@ -73,3 +73,13 @@ def test_sweeps_leave_the_edges_in_place_and_shard_only_hubs(frame, monkeypatch,
     assert sorted([node for node in range(10) if groups[node] == group] for group in set(groups.values())) == cliques
     assert sweeps
     assert not any("Exchange" in plan.partition("InMemoryTableScan")[0] for plan in sweeps)
+
+
+def test_influence_is_passed_on_between_numbers(chain, types_given_to):
+    types = types_given_to("page_rank")
+    middle = 1 / 3
+    for _ in range(20):
+        middle = 0.05 + 0.85 * (1 - middle)
+    expected = [("A", 1, (1 - middle) / 2), ("B", 1, (1 - middle) / 2), ("Z", 2, middle)]
+    assert_same_rows(rows_of(network.influence(chain)), expected)
+    assert types == {"bigint"}
