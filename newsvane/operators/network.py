@@ -194,7 +194,7 @@ def _articles_with_either() -> Column:
 
 def cooccurrence(postings: DataFrame) -> DataFrame:
     """The links with their ``lift``: how many times more often the two meet than by chance."""
-    articles = postings.agg(F.count_distinct("url").cast("double")).scalar()
+    articles = by_article(postings).agg(F.count_distinct("article").cast("double")).scalar()
     by_chance = F.col("articles_a").cast("double") * F.col("articles_b")
     return sized_links(postings).withColumn("lift", F.col("shared") * articles / by_chance)
 

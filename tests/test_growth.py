@@ -83,3 +83,13 @@ def test_influence_is_passed_on_between_numbers(chain, types_given_to):
     expected = [("A", 1, (1 - middle) / 2), ("B", 1, (1 - middle) / 2), ("Z", 2, middle)]
     assert_same_rows(rows_of(network.influence(chain)), expected)
     assert types == {"bigint"}
+
+
+def test_lift_counts_articles_by_number_and_a_sharded_one_once(frame, small_tasks, capsys):
+    mentions = [("live", f"E{n % 30}") for n in range(60)] + [("u", "E1"), ("u", "E2"), ("v", "E3"), (None, "E4")]
+    postings = network.article_entities(frame("url string, entity string", mentions))
+    assert_same_rows(rows_of(postings, "url", "entity"), set(mentions))
+    links = network.cooccurrence(postings)
+    assert rows_of(links) == [("E1", "E2", 2, 2, 2, 1.5)]
+    links.explain()
+    assert "url#" not in capsys.readouterr().out
