@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from newsvane.operators.window_lines import check_lines
 from newsvane.session import cached
+from newsvane.sources.small_files import SmallFiles, small_file_settings
 from newsvane.sources.storage import CommittedFolder
 from newsvane.sources.stored import AppendTable
 from newsvane.streaming.rolling_report import RollingReport
+from newsvane.streaming.runtime import default_settings
 
 RETIRED_FILES = """
     file_name string, cycle_no int, good_lines bigint, bad_lines bigint, score_count bigint,
@@ -25,20 +27,21 @@ class WindowInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.rollup = RollingReport(spark, folder, states_kept=1)
         self.log = AppendTable(spark, f"{folder}/retired", RETIRED_FILES)
-        self.waiting = AppendTable(spark, f"{folder}/inbox", "json_line string, file_name string", "text", "file_name")
+        self.waiting = SmallFiles(spark, f"{folder}/inbox")
+        self._spark = spark
         self._own_deliveries: dict[str, CommittedFolder] = {}
 
     def deliver(self, lines: DataFrame, label: str) -> None:
         """Put lines into the inbox, as one file for each ``file_name``."""
-        files = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-        if written := self.waiting.append(files.select("json_line", "file_name"), label):
+        if written := self.waiting.append_files(lines, label):
             self._own_deliveries[label] = written
 
     def run_cycles(self) -> None:
         """Roll up the waiting deliveries in order of label. After a failure, just call it again."""
         for label in self.waiting.labels():
             if not self.log.has(label):
-                self._roll_up(label)
+                with default_settings(self._spark, small_file_settings(self._spark)):
+                    self._roll_up(label)
             self.retire(label)
 
     def retire(self, label: str) -> None:

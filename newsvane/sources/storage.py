@@ -35,6 +35,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_visible_child(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything that Spark's readers do not skip, without fetching every name."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in children)
+
+
+def local_path(spark: SparkSession, path: str) -> str:
+    """A path that :func:`is_on_local_disk`, as the operating system names it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     if not file_system.mkdirs(location):

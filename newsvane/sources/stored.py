@@ -73,7 +73,7 @@ class AppendTable(_Table):
         """All rows, or those of the given batches."""
         wanted = [storage.child(self.path, label) for label in labels] or [self.path]
         # Without a single partition folder, Spark would look for the partition column in the files.
-        is_readable = self._visible_names if self.partition_by else partial(storage.exists, self.spark)
+        is_readable = partial(storage.has_visible_child if self.partition_by else storage.exists, self.spark)
         if not (paths := list(filter(is_readable, wanted))):
             return empty_table(self.spark, self.schema)
         return self._load(paths, recursiveFileLookup=str(self.partition_by is None))

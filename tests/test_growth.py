@@ -4,7 +4,10 @@ from itertools import combinations
 
 import pytest
 
+from newsvane import schemas
+from newsvane.jobs.inbox import WindowInbox
 from newsvane.operators import graph, network, skew
+from newsvane.sources import storage
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
@@ -93,3 +96,17 @@ def test_lift_counts_articles_by_number_and_a_sharded_one_once(frame, small_task
     assert rows_of(links) == [("E1", "E2", 2, 2, 2, 1.5)]
     links.explain()
     assert "url#" not in capsys.readouterr().out
+
+
+def test_a_delivery_takes_one_file_for_each_name_and_reads_alike_on_any_store(spark, frame, tmp_path, monkeypatch):
+    names = ["a.json", "../up", "50%41 +x=y:z", "_hidden", "[*]", ""]
+    lines = [(name, number, text, None) for name in names for number, text in [(2, ""), (3, "é"), (1, "first")]]
+    mounted, remote = (WindowInbox(spark, str(tmp_path / store)) for store in ("mounted", "remote"))
+    mounted.deliver(frame(schemas.WINDOW_LINES, lines), "one")
+    files = [path for path in (tmp_path / "mounted").rglob("*") if path.is_file()]
+    assert [path.read_bytes() for path in files] == ["first\n\né\n".encode()] * len(names)
+
+    monkeypatch.setattr(storage, "is_on_local_disk", lambda *_: False)
+    remote.deliver(frame(schemas.WINDOW_LINES, lines), "one")
+    for inbox in (mounted, remote):
+        assert_same_rows(rows_of(inbox.waiting.read("one")), [(text, name or None) for name, _, text, _ in lines])
