@@ -5,11 +5,12 @@ from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsvane.functions.arrays import bind
-from newsvane.functions.text import SPACE, located_matches
+from newsvane.functions.text import SPACE, located_matches, matches
+from newsvane.learning.clues import BEGINS, CONTINUES, OUTSIDE, combinations, name_finder
 from newsvane.session import materialize
 
 # A dotted abbreviation, a word with its hyphens and tag sign, a number, or any other single sign.
@@ -18,7 +19,9 @@ _TOKEN = rf"(?:\p{{Lu}}\.){{2,}}+|#?\p{{L}}[\p{{L}}\p{{M}}-]*+|\p{{N}}++|[^{SPAC
 # A sentence like those that readers mark: a dotted abbreviation does not end it.
 _SENTENCE = r"(?:(?:\p{Lu}\.){2,}+|\p{L}++|[^.!?])++[.!?]*+"
 
-_OUTSIDE, _BEGINS, _CONTINUES = 0.0, 1.0, 2.0
+# The columns that describe a token and its neighbours, by their distance from it.
+_SHAPES = {distance: f"_shape_{distance + 2}" for distance in range(-2, 3)}
+_WORDS = {distance: f"_word_{distance + 1}" for distance in range(-1, 2)}
 
 # Features are hashed, so the model has this size however large the vocabulary is.
 _FEATURE_SLOTS = 2**15
@@ -60,19 +63,17 @@ class NameTagger:
 
     def tag(self, sentences: DataFrame, key: str) -> DataFrame:
         """``key``, ``start_offset``, ``end_offset`` and ``entity`` of each name in a ``sentence``."""
-        texts = sentences.select(key, "sentence").dropna(subset="sentence")
-        tagged = self.model.transform(_hashed(_tokens(texts)))
-        in_order = Window.partitionBy(key).orderBy("place")
-        follows_name = F.lag("place").over(in_order).eqNullSafe(F.col("place") - 1)
+        texts = sentences.select(key, "sentence").dropna()
+        find_names = name_finder(self.model.coefficientMatrix.toArray(), self.model.interceptVector.toArray())
+
+        def describe(line: Column) -> Column:
+            pieces = matches("sentence", rf"\G{SPACE}*+(?:{_TOKEN})").alias("pieces")
+            return F.struct(line.alias("tokens"), F.lower(line).alias("words"), _shape(line).alias("shapes"), pieces)
+
+        names = find_names(bind(F.array_join(matches("sentence", _TOKEN), " "), describe))
         start, end = F.col("start_offset"), F.col("end_offset")
-        return (
-            tagged.where(F.col("prediction") != _OUTSIDE)
-            .withColumn("begins", (F.col("prediction") == _BEGINS) | ~follows_name)
-            .withColumn("name_no", F.count_if("begins").over(in_order))
-            .groupBy(key, "name_no")
-            .agg(F.min(start).alias("start_offset"), F.max(end).alias("end_offset"))
-            .join(texts, key)
-            .select(key, start, end, F.substr("sentence", start + 1, end - start).alias("entity"))
+        return texts.select("*", F.inline(names)).select(
+            key, start, end, F.substr("sentence", start + 1, end - start).alias("entity")
         )
 
     def tag_articles(self, articles: DataFrame, key: str) -> DataFrame:
@@ -89,32 +90,41 @@ def _hashed(tokens: DataFrame) -> DataFrame:
 
 
 def _tokens(sentences: DataFrame) -> DataFrame:
-    """One row for each token with its place, offsets, ``clues`` and, given ``name_spans``, ``label``."""
-
-    def describe(match: Column) -> Column:
-        return F.struct(
-            match.start_offset.alias("start_offset"),
-            (match.start_offset + F.length(match.text)).alias("end_offset"),
-            F.lower(match.text).alias("word"),
-            _shape(match.text).alias("shape"),
+    """One row for each token with its place, offsets, ``clues`` and, given ``name_spans``, ``label``.
+
+    Spark interprets lambdas but compiles plain columns. So spelling and shape are worked out for a
+    whole sentence at once, its tokens parted by spaces, and the clues only once they are rows.
+    """
+
+    def in_context(tokens: Column) -> Column:
+        count, line = F.size(tokens), F.array_join(tokens.text, " ")
+
+        def padded(text: Column, reach: int) -> Column:
+            return F.split(F.concat(F.lit(" " * reach), text, F.lit(" " * reach)), " ")
+
+        def shifts(items: Column, number: int) -> list[Column]:
+            return [F.slice(items, F.lit(first + 1), count) for first in range(number)]
+
+        def zipped(shapes: Column, words: Column) -> Column:
+            places = F.slice(F.sequence(F.lit(0), count), F.lit(1), count)
+            return F.arrays_zip(tokens, places, *shifts(shapes, len(_SHAPES)), *shifts(words, len(_WORDS)))
+
+        return bind(
+            padded(_shape(line), max(_SHAPES)),
+            lambda shapes: bind(padded(F.lower(line), max(_WORDS)), lambda words: zipped(shapes, words)),
         )
 
-    def in_context(tokens: Column, token: Column, place: Column) -> Column:
-        fields = {
-            "place": place,
-            "start_offset": token.start_offset,
-            "end_offset": token.end_offset,
-            "clues": _clues(tokens, place),
-        }
-        if "name_spans" in sentences.columns:
-            fields["label"] = _label(token.start_offset)
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    rows = bind(
-        F.transform(located_matches(F.col("sentence"), _TOKEN), describe),
-        lambda tokens: F.transform(tokens, lambda token, place: in_context(tokens, token, place)),
+    rows = F.inline(bind(located_matches(F.col("sentence"), _TOKEN), in_context))
+    start = F.col("_token.start_offset")
+    labels = [_label(start).alias("label")] if "name_spans" in sentences.columns else []
+    return sentences.select("*", rows.alias("_token", "place", *_SHAPES.values(), *_WORDS.values())).select(
+        *sentences.columns,
+        "place",
+        start,
+        (start + F.length("_token.text")).alias("end_offset"),
+        _clues().alias("clues"),
+        *labels,
     )
-    return sentences.select("*", F.inline(rows))
 
 
 def _shape(text: Column) -> Column:
@@ -124,27 +134,12 @@ def _shape(text: Column) -> Column:
     return text
 
 
-def _clues(tokens: Column, place: Column) -> Column:
-    def near(field: str, distance: int) -> Column:
-        return F.coalesce(F.get(tokens, place + distance)[field], F.lit(""))
-
-    shape = {distance: near("shape", distance) for distance in range(-2, 3)}
-    word = {distance: near("word", distance) for distance in range(-1, 2)}
-    combinations = [
-        [shape[0]],
-        [shape[-1], shape[0]],
-        [shape[-1], shape[0], shape[1]],
-        list(shape.values()),
-        [word[0]],
-        [word[-1], shape[0]],
-        [shape[0], word[1]],
-        [shape[0], F.right(word[0], F.lit(3))],
-        [shape[-1], shape[0], shape[1], F.length(word[0])],
-    ]
-    return F.array(*(F.concat_ws(" ", F.lit(n), *parts) for n, parts in enumerate(combinations)))
+def _clues() -> Column:
+    clues = combinations(_SHAPES, _WORDS, F.right(_WORDS[0], F.lit(3)), F.length(_WORDS[0]))
+    return F.array(*(F.concat_ws(" ", F.lit(n), *parts) for n, parts in enumerate(clues)))
 
 
 def _label(start: Column) -> Column:
     begins = F.exists("name_spans", lambda span: span.start_offset == start)
     inside = F.exists("name_spans", lambda span: start.between(span.start_offset, span.end_offset - 1))
-    return F.when(begins, _BEGINS).when(inside, _CONTINUES).otherwise(_OUTSIDE)
+    return F.when(begins, BEGINS).when(inside, CONTINUES).otherwise(OUTSIDE)

@@ -2,10 +2,13 @@
 
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from newsvane import schemas
 from newsvane.jobs.inbox import WindowInbox
+from newsvane.learning import clues, tagger
 from newsvane.operators import graph, network, skew
 from newsvane.sources import storage
 from tests.builders import rows_of
@@ -110,3 +113,32 @@ def test_a_delivery_takes_one_file_for_each_name_and_reads_alike_on_any_store(sp
     remote.deliver(frame(schemas.WINDOW_LINES, lines), "one")
     for inbox in (mounted, remote):
         assert_same_rows(rows_of(inbox.waiting.read("one")), [(text, name or None) for name, _, text, _ in lines])
+
+
+def test_batches_hash_clues_as_training_does(spark):
+    texts = ["", *("0 aé😀Ω bcdefghijk"[:length] for length in range(1, 17)), "ÿ" * 301]
+    hashing = HashingTF(numFeatures=1000)
+    assert clues.slots_of(pa.array(texts), 1000).tolist() == list(map(hashing.indexOf, texts))
+
+
+def test_names_are_tagged_without_a_shuffle(frame, capsys):
+    marked = [("we met Ana Lima today", [(7, 15)]), ("so Rui left", [(3, 6)]), ("nobody came", [])] * 20
+    model = tagger.NameTagger.fit(
+        frame("sentence string, name_spans array<struct<start_offset: int, end_offset: int>>", marked)
+    )
+    texts = ["\twe  met Ana\u00a0Lima today", "", " ", None, "so Rui left", "nobody came"]
+    names = model.tag(frame("id int, sentence string", list(enumerate(texts))), "id")
+    assert sorted(rows_of(names)) == [(0, 9, 17, "Ana\u00a0Lima"), (4, 3, 6, "Rui")]
+    names.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_clues_are_built_by_compiled_code(frame, capsys):
+    tokens = tagger._tokens(frame("sentence string", [(" U.S.\tΟΔΟΣ,2018",), (" ",), ("",)]))
+    found = sorted(rows_of(tokens, "place", "start_offset", "end_offset", "clues"))
+    assert [row[:3] for row in found] == [(0, 1, 5), (1, 6, 10), (2, 10, 11), (3, 11, 15)]
+    assert "|".join(found[1][3]) == "0 A|1 A.A. A|2 A.A. A ,|3  A.A. A , 0|4 οδος|5 u.s. A|6 A ,|7 A δος|8 A.A. A , 4"
+    tokens.explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "concat_ws" in step]
+    assert steps
+    assert not any("lambdafunction" in step for step in steps)
