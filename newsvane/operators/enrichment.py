@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from newsvane.functions.text import category_label
 from newsvane.operators.feed import newest_crawls
 from newsvane.operators.rollup import REPORT_KEY, coverage, url_sentiment
-from newsvane.operators.skew import lookup_join
+from newsvane.operators.skew import SHARD, Gathered, lookup_join
 
 
 def category_report(mentions: DataFrame, feed: DataFrame) -> DataFrame:
     """Coverage and sentiment of each entity by news section; ``''`` is the unknown section."""
     sections = newest_crawls(feed, category=category_label("raw_category"))
-    articles = lookup_join(url_sentiment(mentions, "entity"), sections, ["url"], "left")
+    by_url = Gathered(mentions.select("url", "entity", "sentiment"), "url", split_by="entity")
+    articles = by_url.left_join(url_sentiment(by_url.rows, SHARD, "entity"), sections)
     return coverage(articles.fillna({"category": ""}), "category", "entity")
 
 

@@ -150,6 +150,11 @@ class Gathered:
         self.hot_keys = materialize(_hot_keys(counted, [key], ROWS_PER_SHARD))
         self.rows = self._sharded(rows, lambda shards: F.pmod(F.hash(split_by), shards))
 
+    def left_join(self, facts: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join ``facts`` that were grouped from ``rows`` to a ``lookup``, of which only the latter is shuffled."""
+        copied = self._sharded(lookup, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
+        return facts.join(copied, [self._key, SHARD], "left").drop(SHARD)
+
     def _sharded(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
         marked = rows.join(F.broadcast(self.hot_keys), self._key, "left")
         sharded = marked.select(*rows.columns, shard(F.coalesce("_shards", F.lit(1))).alias(SHARD))

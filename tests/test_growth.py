@@ -1,5 +1,6 @@
 """What keeps shuffles narrow and tasks bounded as the tables grow."""
 
+import re
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,9 +10,9 @@ from pyspark.ml.feature import HashingTF
 from newsvane import schemas
 from newsvane.jobs.inbox import WindowInbox
 from newsvane.learning import clues, tagger
-from newsvane.operators import graph, network, skew
+from newsvane.operators import enrichment, graph, network, skew
 from newsvane.sources import storage
-from tests.builders import rows_of
+from tests.builders import mention, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -39,6 +40,18 @@ def types_given_to(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def url_shuffles(capsys):
+    """The number of partitions of each shuffle by URL in a plan."""
+
+    def find(rows) -> list[int]:
+        rows.explain()
+        found = re.findall(r"Exchange hashpartitioning\(.*\burl#.*, (\d+)\)", capsys.readouterr().out)
+        return list(map(int, found))
+
+    return find
+
+
 @pytest.fixture
 def chain(frame):
     """Postings in which Z shares two articles with A and two with B."""
@@ -142,3 +155,15 @@ def test_clues_are_built_by_compiled_code(frame, capsys):
     steps = [step for step in capsys.readouterr().out.splitlines() if "concat_ws" in step]
     assert steps
     assert not any("lambdafunction" in step for step in steps)
+
+
+def test_sections_reach_every_shard_of_an_article_in_one_shuffle(frame, small_tasks, url_shuffles, as_if_large):
+    mentions = [mention("live", "10:00", f"E{n % 7}", sentiment=float(n % 2)) for n in range(98)]
+    mentions += [mention("note", "10:00", "E0", sentiment=None), mention("unknown", "10:00", "E0")]
+    crawls = [("1", "Old", [("live",)]), ("2", " Sports", [("live",)]), ("3", "sports", [("note",)])]
+    feed = frame("object_id string, raw_category string, links array<struct<final_url: string>>", crawls)
+    report = enrichment.category_report(frame(schemas.MENTIONS, mentions), feed)
+    # Once the mentions and once the sections.
+    assert url_shuffles(report) == [5, 5]
+    expected = [("sports", f"E{n}", 1, 0.5) for n in range(1, 7)] + [("sports", "E0", 2, 0.25), ("", "E0", 1, 0.5)]
+    assert_same_rows(rows_of(report), expected)
