@@ -207,15 +207,11 @@ def sliding_coverage(mentions: DataFrame, size: timedelta, slide: timedelta) ->
 
 def report_history(mentions: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """The report ``as_of`` every window in which any region has a mention."""
-    reports_reached = F.array(
-        *(shifted("window_start", step * WINDOW) for step in range(retention // WINDOW + 1))
+    reach = retention // WINDOW * WINDOW
+    reports = with_report_names(sliding_coverage(mentions, reach + WINDOW, WINDOW)).select(
+        shifted("window_start", reach).alias("as_of"), *REPORT_KEY, F.col("articles").alias("value"), "avg_sentiment"
     )
-    timed = with_report_names(windowed(mentions))
-    articles = url_sentiment(
-        timed.withColumn("as_of", F.explode(reports_reached)), "as_of", *REPORT_KEY
-    )
-    busy_windows = timed.select(F.col("window_start").alias("as_of")).distinct()
-    reports = coverage(articles, "as_of", *REPORT_KEY, count_as="value")
+    busy_windows = windowed(mentions).select(F.col("window_start").alias("as_of")).distinct()
     return summary_join(reports, busy_windows, ["as_of"])
 
 

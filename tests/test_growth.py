@@ -10,9 +10,9 @@ from pyspark.ml.feature import HashingTF
 from newsvane import schemas
 from newsvane.jobs.inbox import WindowInbox
 from newsvane.learning import clues, tagger
-from newsvane.operators import enrichment, graph, network, skew
+from newsvane.operators import enrichment, graph, network, rollup, skew
 from newsvane.sources import storage
-from tests.builders import mention, rows_of
+from tests.builders import at, mention, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -167,3 +167,11 @@ def test_sections_reach_every_shard_of_an_article_in_one_shuffle(frame, small_ta
     assert url_shuffles(report) == [5, 5]
     expected = [("sports", f"E{n}", 1, 0.5) for n in range(1, 7)] + [("sports", "E0", 2, 0.25), ("", "E0", 1, 0.5)]
     assert_same_rows(rows_of(report), expected)
+
+
+@pytest.mark.parametrize("articles", [30, 60])
+def test_report_history_takes_more_tasks_for_more_mentions(frame, small_tasks, articles):
+    mentions = [mention(f"u{n}", time) for n in range(articles) for time in ("10:00", "10:30")]
+    history = rollup.report_history(frame(schemas.MENTIONS, mentions))
+    assert_same_rows(rows_of(history), [(at(time), "peru", "Lima", articles, 0.5) for time in ("10:00", "10:30")])
+    assert history.rdd.getNumPartitions() == articles // 5
