@@ -20,7 +20,7 @@ from newsvane.operators.rollup import (
     url_sentiment,
     windowed,
 )
-from newsvane.operators.skew import lookup_join, top_per_group
+from newsvane.operators.skew import lookup_join, task_count, top_per_group
 from newsvane.session import materialize
 from newsvane.settings import WINDOW
 
@@ -136,7 +136,8 @@ def coverage_totals(mentions: DataFrame) -> DataFrame:
     """Volume and mood by region and hour, by region, by hour, and overall.
 
     Distinct counts do not add up, so every grain is computed from the mentions. One scan reduces
-    them to a row for each article and one for each entity before the cube multiplies them.
+    them to a row for each article and one for each entity before the grains multiply them, which
+    happens inside tasks of bounded size that each hold all rows of their articles and entities.
     """
     keys = ["region", "hour_start"]
     timed = mentions.where(F.col("event_time").isNotNull()).withColumn(
@@ -146,12 +147,16 @@ def coverage_totals(mentions: DataFrame) -> DataFrame:
     finest = timed.groupingSets([[*keys, item] for item in items], *keys, *items).agg(
         F.count("*").alias("count"), *score_totals()
     )
-    grains = [[*kept, *items] for kept in (keys, ["region"], ["hour_start"], [])]
-    grain = F.lit(["region_hour", "region", "hour", "all"])[2 * F.grouping("region") + F.grouping("hour_start")]
+    grains = {"region_hour": keys, "region": ["region"], "hour": ["hour_start"], "all": []}
+    cells = [
+        F.struct(F.lit(grain).alias("grain"), *(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys))
+        for grain, kept in grains.items()
+    ]
     return (
-        finest.groupingSets(grains, *keys, *items)
+        finest.repartition(task_count(timed, len(grains)), *items)
+        .select(F.inline(F.array(*cells)), *items, "count", "score_sum", "score_count")
+        .groupBy("grain", *keys, *items)
         .agg(
-            grain.alias("grain"),
             F.sum("count").alias("count"),
             pooled_mean(F.sum("score_sum"), F.sum("score_count")).alias("sentiment"),
         )

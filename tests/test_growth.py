@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from newsvane import schemas
 from newsvane.jobs.inbox import WindowInbox
 from newsvane.learning import clues, tagger
-from newsvane.operators import enrichment, graph, network, rollup, skew
+from newsvane.operators import enrichment, graph, network, rollup, skew, trends
 from newsvane.sources import storage
 from tests.builders import at, mention, rows_of
 from tests.comparison import assert_same_rows
@@ -175,3 +175,12 @@ def test_report_history_takes_more_tasks_for_more_mentions(frame, small_tasks, a
     history = rollup.report_history(frame(schemas.MENTIONS, mentions))
     assert_same_rows(rows_of(history), [(at(time), "peru", "Lima", articles, 0.5) for time in ("10:00", "10:30")])
     assert history.rdd.getNumPartitions() == articles // 5
+
+
+@pytest.mark.parametrize("articles", [30, 60])
+def test_coverage_totals_take_more_tasks_for_more_mentions(frame, small_tasks, url_shuffles, articles):
+    totals = trends.coverage_totals(frame(schemas.MENTIONS, [mention(f"u{n}", "10:10") for n in range(articles)]))
+    assert url_shuffles(totals)[0] == articles // 5
+    hour = at("10:00")
+    cells = [("region_hour", "peru", hour), ("region", "peru", None), ("hour", None, hour), ("all", None, None)]
+    assert_same_rows(rows_of(totals), [(*cell, articles, articles, 1, 0.5) for cell in cells])
